@@ -70,7 +70,7 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or anti join on like-named ``keys`` in which null matches null."""
+    """An inner or left-sided join on like-named ``keys`` in which null matches null."""
     twins = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
     same = all_of(column(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())

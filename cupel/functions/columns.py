@@ -1,7 +1,8 @@
 """Building blocks for expressions over columns whose names and types come from the data."""
 
+import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -14,11 +15,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column called ``name``, even if that holds dots, spaces or backticks."""
     return F.col(quoted(name))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal of any size in one expression, which Catalyst folds before execution."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return _combine(list(conditions), operator.and_, empty=True)
 
@@ -35,6 +46,12 @@ def _combine(conditions: list[Column], join, empty: bool) -> Column:
     return join(_combine(conditions[:half], join, empty), _combine(conditions[half:], join, empty))
 
 
+def is_among(value: Column, choices: Collection) -> Column:
+    """Like ``isin``, but None is a choice like any other and the outcome is never null."""
+    listed = value.isNotNull() & value.isin([choice for choice in choices if choice is not None])
+    return listed | value.isNull() if None in choices else listed
+
+
 def computed_once(value: Column) -> Column:
     """``value`` as a column that later filters and joins read instead of evaluating again.
 

@@ -1,16 +1,16 @@
 """Split the text of a CSV record into all of its fields, however many there are.
 
-``from_csv`` needs the number of fields in advance and hides both surplus and missing ones.
+``from_csv`` needs the number of fields in advance, and hides both surplus and missing ones.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.text_types import matches
+# Two of the code points that Unicode reserves for a program's internal use.
+_NEXT_FIELD = "\ufdd3"
+_UNQUOTED = "\ufdd4"
 
 
 @dataclass(frozen=True)
@@ -23,32 +23,29 @@ class Dialect:
     trim_leading: bool = False
     trim_trailing: bool = False
 
-    @classmethod
-    def of(cls, options: Mapping[str, str]) -> Self:
-        quote = options.get("quote", '"')
-        return cls(
-            delimiter=options.get("delimiter", ",").replace("\\t", "\t"),
-            quote=quote,
-            escape=options.get("escape") or quote,
-            trim_leading=options.get("ignoreleadingwhitespace", "").lower() == "true",
-            trim_trailing=options.get("ignoretrailingwhitespace", "").lower() == "true",
-        )
-
     def split(self, record: Column) -> Column:
         """The record's fields without their quotes. A field with stray quotes stays as written."""
-        separator = _regex_literal(self.delimiter)
-        plain = F.split(record, separator)
-        if self.trim_leading or self.trim_trailing:
-            plain = F.transform(plain, self._trimmed)
+        delimiter = _regex_literal(self.delimiter)
         if not self.quote:
-            return plain
-
-        quoted = self._quoted_pattern()
-        padded = f"{' *' * self.trim_leading}{quoted}{' *' * self.trim_trailing}"
-        field = rf"(?s){separator}({padded}(?={separator}|\z)|(?:(?!{separator}).)*+)"
-        fields = F.regexp_extract_all(F.concat(F.lit(self.delimiter), record), F.lit(field), 1)
-        unquoted = F.transform(fields, lambda text: self._unquoted(self._trimmed(text)))
-        return F.when(record.contains(self.quote), unquoted).otherwise(plain)
+            return self._split_unquoted(record)
+        quote, escape = _regex_literal(self.quote), _regex_literal(self.escape)
+        # Possessive repeats keep Java's matcher from recursing on long fields.
+        escaped = quote if self.escape == self.quote else "."
+        quoted = self._padded(f"{quote}((?:[^{quote}{escape}]++|{escape}{escaped})*+){quote}")
+        plain = self._padded(rf"((?:(?!{' *+' * self.trim_trailing}(?:{delimiter}|\z)).)*+)")
+        marked = F.regexp_replace(
+            F.concat(F.lit(self.delimiter), record),
+            rf"(?s){delimiter}(?:{quoted}(?={delimiter}|\z)|{plain})",
+            f"{_NEXT_FIELD}$1{_UNQUOTED}$2",
+        )
+        unescaped = F.regexp_replace(
+            marked,
+            rf"\A{_NEXT_FIELD}|{_UNQUOTED}([^{_NEXT_FIELD}]*+)|{escape}([{quote}{escape}])",
+            "$1$2",
+        )
+        has_quotes = record.contains(self.quote)
+        fields = F.split(unescaped, _NEXT_FIELD)
+        return F.when(has_quotes, fields).otherwise(self._split_unquoted(record))
 
     def enclosed(self, value: Column) -> Column:
         """``value`` written as a quoted field."""
@@ -56,21 +53,14 @@ class Dialect:
         escaped = F.regexp_replace(value, special, _regex_literal(self.escape) + "$0")
         return F.concat(F.lit(self.quote), escaped, F.lit(self.quote))
 
-    def _quoted_pattern(self) -> str:
-        # Possessive repeats keep Java's matcher from recursing on long fields.
-        quote, escape = _regex_literal(self.quote), _regex_literal(self.escape)
-        escaped = quote if self.escape == self.quote else "(?s:.)"
-        return f"{quote}(?:[^{quote}{escape}]++|{escape}{escaped})*+{quote}"
-
-    def _unquoted(self, field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        escapes = f"{_regex_literal(self.escape)}([{_regex_literal(self.quote + self.escape)}])"
-        content = F.regexp_replace(inner, escapes, "$1")
-        return F.when(matches(field, self._quoted_pattern()), content).otherwise(field)
+    def _split_unquoted(self, record: Column) -> Column:
+        record = F.ltrim(record) if self.trim_leading else record
+        record = F.rtrim(record) if self.trim_trailing else record
+        delimiter = _regex_literal(self.delimiter)
+        return F.split(record, " *" * self.trim_trailing + delimiter + " *" * self.trim_leading)
 
-    def _trimmed(self, field: Column) -> Column:
-        field = F.ltrim(field) if self.trim_leading else field
-        return F.rtrim(field) if self.trim_trailing else field
+    def _padded(self, pattern: str) -> str:
+        return " *+" * self.trim_leading + pattern + " *+" * self.trim_trailing
 
 
 def _regex_literal(text: str) -> str:

@@ -1,9 +1,11 @@
 """Look into JSON whose schema is not known yet, with Spark's variant type.
 
-A variant says what kind each value is, which tells 7 from "7". It also sorts members and
-normalises numbers, so the text as it was sent is taken with ``from_json`` instead.
+A variant says what kind each value is, which tells 7 from "7", and it sorts an object's members,
+which gives every record a canonical text. The patterns here make up for what it does not do.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,28 +20,26 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from cupel.functions.columns import any_of
-from cupel.functions.text_types import fit
+from cupel.functions.columns import any_of, quoted
 
-CONTAINER_TYPES = (StructType, ArrayType, MapType, VariantType)
+CONTAINER_TYPES = (StructType, ArrayType, MapType)
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# ``from_json`` rewrites 1.50 as 1.5, so such numbers pass through it as strings behind a marker.
-# The marker is a code point that Unicode reserves for a program's internal use.
+# Spark's parsers rewrite 1.50 as 1.5, so such numbers pass through them as strings. A code point
+# that Unicode reserves for a program's internal use marks those that have to become numbers again.
 _MARKER = "\ufdd0"
-_INEXACT_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)({_INEXACT_NUMBER})'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)({_FRACTION})'
 
 
-def _shield_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARKER}$2"')
+def _quote_fractions(text: Column, marker: str = _MARKER) -> Column:
+    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{marker}$2"')
 
 
-def _restore_numbers(text: Column) -> Column:
-    restored = F.regexp_replace(text, rf'\A{_MARKER}|"{_MARKER}([^"]*+)"', "$1")
-    return F.when(text.contains(_MARKER), restored).otherwise(text)
+def _restore_fractions(text: Column) -> Column:
+    return F.regexp_replace(text, rf'\A{_MARKER}|"{_MARKER}([^"]*+)"', "$1")
 
 
 def _enveloped(text: Column) -> Column:
@@ -52,47 +52,70 @@ def looks_like_object(text: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON object, else null."""
+    """A struct: ``whole`` is true if ``text`` is exactly one object, and ``content`` is that."""
     envelope = F.try_parse_json(F.when(looks_like_object(text), _enveloped(text)))
-    parts = F.array(envelope.try_cast("struct<content: variant, whole: boolean>"))
-    return F.transform(parts, lambda part: F.when(part["whole"], part["content"]))[0]
+    return envelope.try_cast("struct<content: variant, whole: boolean>")
 
 
-def with_lower_case_names(value: Column, text: Column) -> Column:
-    """The variant parsed from ``text``, with member names in lower case at every depth."""
-    may_have_capitals = text.rlike(r'\\"|"[ -~&&[^A-Z"\\]]*+[^"]++"\s*+:')
-    tokens = F.regexp_extract_all(F.to_json(value), F.lit(f'{_STRING}:?|[^"]++'), 0)
+def with_lower_case_names(text: Column) -> Column:
+    """An object's text with its member names in lower case, at every depth."""
+    may_have_capitals = text.rlike(r'"[a-z0-9_]*+[^"]++"\s*+:') | text.contains('\\"')
+    # Parsing and printing turns the escapes in names into letters.
+    printed = F.to_json(F.try_parse_json(_quote_fractions(text)))
+    tokens = F.regexp_extract_all(printed, F.lit(f'{_STRING}:?|[^"]++'), 0)
     lowered = F.transform(tokens, lambda t: F.when(t.endswith('":'), F.lower(t)).otherwise(t))
-    return F.when(may_have_capitals, F.try_parse_json(F.array_join(lowered, ""))).otherwise(value)
+    rewritten = _restore_fractions(F.array_join(lowered, ""))
+    return F.when(may_have_capitals & parse_object(text)["whole"], rewritten).otherwise(text)
 
 
-def document_records(body: Column) -> Column:
-    """The texts of the records in a file of one object or one array of objects, else null."""
-    envelope = F.from_json(
-        _enveloped(_shield_numbers(body)), "content array<string>, whole boolean", _STANDARD_JSON
-    )
-    # A string element comes out decoded, so one that holds JSON would pass for an object.
-    elements = F.from_json(body, "array<variant>", _STANDARD_JSON)
-    hides_strings = body.contains('"{') & F.exists(elements, lambda e: as_object(e).isNull())
+def members_as_written(text: Column, names: Iterable[str]) -> Column:
+    """For :func:`as_written`, the named members of an object that may hold a number like 1.50."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    members = F.from_json(_quote_fractions(text), schema, _STANDARD_JSON)
+    return F.when(text.rlike("[0-9][.eE]"), members)
 
-    def records(part: Column) -> Column:
-        objects = F.forall(part["content"], lambda text: text.startswith("{"))
-        return F.when(part["whole"] & objects, F.transform(part["content"], _restore_numbers))
 
-    return (
-        F.when(parse_object(body).isNotNull(), F.array(body))
-        .when(hides_strings, None)
-        .otherwise(F.transform(F.array(envelope), records)[0])
-    )
+def as_written(members: Column, name: str) -> Column:
+    return _restore_fractions(members[name])
+
+
+def without_null_members(compact: Column) -> Column:
+    """Compact JSON with its null members left out, at every depth."""
+    null_member = f"{_STRING}:null,?"
+    pattern = rf",(?:{null_member})++(?=\}})|{null_member}|({_STRING})"
+    stripped = F.regexp_replace(compact, pattern, "$1")
+    return F.when(compact.contains(":null"), stripped).otherwise(compact)
+
+
+def array_records(body: Column) -> Column:
+    """The texts of the objects in a JSON array that holds nothing else. Null for any other text."""
+    schema = "content array<string>, whole boolean"
+    envelope = F.from_json(_enveloped(_quote_fractions(body)), schema, _STANDARD_JSON)
+
+    def objects(parsed: Column) -> Column:
+        texts = parsed["content"]
+        only_objects = parsed["whole"] & F.forall(texts, lambda text: text.startswith("{"))
+        return F.when(only_objects, F.transform(texts, _restore_fractions))
+
+    # A string element comes out decoded, so one that holds JSON would pass for an object.
+    elements = F.from_json(body, "array<variant>", _STANDARD_JSON)
+    hides_strings = body.contains('"{') & F.exists(elements, lambda item: as_object(item).isNull())
+    return F.when(~hides_strings, F.transform(F.array(envelope), objects)[0])
 
 
 def member_texts(text: Column) -> Column:
     """An object's members by lower-cased name: strings decoded, the rest as compact JSON."""
-    members = F.from_json(_shield_numbers(text), "map<string, string>", _STANDARD_JSON)
-    restored = F.transform_values(members, lambda _, value: _restore_numbers(value))
+    members = F.from_json(_quote_fractions(text), "map<string, string>", _STANDARD_JSON)
+    restored = F.transform_values(members, lambda _, value: _restore_fractions(value))
     return F.transform_keys(restored, lambda name, _: F.lower(name))
 
 
+def merge_objects(*objects: Column) -> Column:
+    """The members of several compact JSON objects, which may be null, as one object."""
+    members = [F.nullif(F.regexp_replace(o, r"\A\{|\}\z", ""), F.lit("")) for o in objects]
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
 def as_object(value: Column) -> Column:
     return value.try_cast("map<string, variant>")
 
@@ -101,66 +124,90 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
+def member(value: Column, name: str) -> Column:
+    """An object's member. A cast finds names that the path syntax of ``variant_get`` cannot."""
+    return value.try_cast(f"struct<{quoted(name.lower())}: variant>")[name.lower()]
+
+
 def is_present(value: Column) -> Column:
     """Whether a variant is neither absent nor a JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def filled_members(value: Column) -> Column:
-    """An object's non-null members, sorted by name."""
-    return F.map_filter(as_object(value), lambda _, member: ~F.is_variant_null(member))
-
-
 def kind(value: Column) -> Column:
     """'object', 'array', 'string', 'boolean', 'bigint' or 'double'; null for a null."""
-    scalars = {"STR": "string", "BOO": "boolean", "BIG": "bigint", "DEC": "double", "DOU": "double"}
-    by_prefix = F.create_map(*[F.lit(word) for pair in scalars.items() for word in pair])
+    scalars = F.str_to_map(F.lit("STR:string,BOO:boolean,BIG:bigint,DEC:double,DOU:double"))
     return (
         F.when(as_object(value).isNotNull(), "object")
         .when(as_array(value).isNotNull(), "array")
-        .otherwise(F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3)))
+        .otherwise(F.try_element_at(scalars, F.substring(F.schema_of_variant(value), 1, 3)))
     )
 
 
 def has_kind_of(value: Column, data_type: DataType) -> Column:
-    """Whether a value is of the JSON kind in which a scalar type is normally written."""
-    described = F.schema_of_variant(value)
-    if isinstance(data_type, NumericType | BooleanType):
-        return described != "STRING"
-    return described == "STRING"
+    """Whether a value is quoted exactly if a scalar of this type normally is."""
+    is_string = F.schema_of_variant(value) == "STRING"
+    return ~is_string if isinstance(data_type, NumericType | BooleanType) else is_string
 
 
-def _member(value: Column, name: str) -> Column:
-    return value.try_cast(StructType([StructField(name.lower(), VariantType())]))[name.lower()]
+def text_shape(data_type: DataType) -> DataType:
+    """The same nesting with text for every scalar, and fields lower-cased and sorted by name."""
+    if isinstance(data_type, StructType):
+        fields = {field.name.lower(): text_shape(field.dataType) for field in data_type}
+        return StructType([StructField(name, fields[name]) for name in sorted(fields)])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(text_shape(data_type.elementType))
+    if isinstance(data_type, MapType):
+        return MapType(StringType(), text_shape(data_type.valueType))
+    return data_type if isinstance(data_type, VariantType) else StringType()
+
 
+def holds_everything(texts: Column, canonical: Column) -> Column:
+    """Whether a variant cast to a text shape still says all that its ``canonical`` JSON says."""
+    printed = F.to_json(texts, {"ignoreNullFields": "true"})
 
-def convert(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``, with null for each part that does not fit."""
-    if isinstance(data_type, VariantType):
-        return value
+    def bare(text: Column) -> Column:
+        return F.replace(F.replace(text, F.lit('"')), F.lit("\\"))
+
+    # Only maps print their null members, so the second comparison is rarely reached.
+    wanted = bare(canonical)
+    return bare(printed).eqNullSafe(wanted) | bare(without_null_members(printed)).eqNullSafe(wanted)
+
+
+def fits_shape(value: Column, data_type: DataType) -> Column:
+    """Whether every part of a variant has a place in a nested type."""
+    shape = text_shape(data_type)
+    if shape in (ArrayType(StringType()), MapType(StringType(), StringType())):
+        return value.try_cast(shape).isNotNull()
+    return holds_everything(value.try_cast(shape), without_null_members(F.to_json(value)))
+
+
+def convert(texts: Column, data_type: DataType, fit: Callable[[Column, DataType], Column]) -> Column:
+    """A value of ``data_type``'s text shape as that type, with ``fit`` applied to each scalar."""
+    if data_type == text_shape(data_type):
+        return texts
     if isinstance(data_type, StructType):
-        fields = [convert(_member(value, f.name), f.dataType).alias(f.name) for f in data_type]
-        return F.when(as_object(value).isNotNull(), F.struct(*fields))
+        fields = [convert(texts[f.name.lower()], f.dataType, fit).alias(f.name) for f in data_type]
+        return F.when(texts.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
-        return F.transform(as_array(value), lambda item: convert(item, data_type.elementType))
+        return F.transform(texts, lambda item: convert(item, data_type.elementType, fit))
     if isinstance(data_type, MapType):
-        return F.transform_values(as_object(value), lambda _, v: convert(v, data_type.valueType))
-    return fit(value.try_cast("string"), data_type)
+        return F.transform_values(texts, lambda _, item: convert(item, data_type.valueType, fit))
+    return fit(texts, data_type)
 
 
-def loses_data(value: Column, data_type: DataType) -> Column:
-    """Whether :func:`convert` would drop any part of a variant."""
-    if isinstance(data_type, StringType | VariantType):
+def has_misfit(texts: Column, converted: Column, data_type: DataType) -> Column:
+    """Whether :func:`convert` turned any scalar into null."""
+    if data_type == text_shape(data_type):
         return F.lit(False)
     if isinstance(data_type, StructType):
-        known = [field.name.lower() for field in data_type]
-        unknown = F.exists(F.map_keys(filled_members(value)), lambda name: ~name.isin(known))
-        lost = unknown | any_of(loses_data(_member(value, f.name), f.dataType) for f in data_type)
-    elif isinstance(data_type, ArrayType):
-        lost = F.exists(as_array(value), lambda item: loses_data(item, data_type.elementType))
-    elif isinstance(data_type, MapType):
-        items = F.map_values(as_object(value))
-        lost = F.exists(items, lambda item: loses_data(item, data_type.valueType))
-    else:
-        lost = convert(value, data_type).isNull()
-    return is_present(value) & F.coalesce(lost, F.lit(True))
+        return any_of(
+            has_misfit(texts[f.name.lower()], converted[f.name], f.dataType) for f in data_type
+        )
+    if isinstance(data_type, MapType):
+        items = ArrayType(data_type.valueType)
+        return has_misfit(F.map_values(texts), F.map_values(converted), items)
+    if isinstance(data_type, ArrayType):
+        each = F.zip_with(texts, converted, lambda a, b: has_misfit(a, b, data_type.elementType))
+        return F.array_contains(each, True)
+    return texts.isNotNull() & converted.isNull()

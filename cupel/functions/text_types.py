@@ -1,6 +1,6 @@
 """Strict conversion of text to types, and the choice of a type that holds all of a column."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from cupel.functions.columns import quoted, sql_string
+
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = _INTEGER + r"(\.[0-9]++)?"
 _NUMBER = r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?"
@@ -53,7 +55,11 @@ TYPES_BY_NAME: Mapping[str, DataType] = {
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` matches a regular expression."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return text.rlike(_whole(pattern))
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A(?:{pattern})\z"
 
 
 def fit(
@@ -70,8 +76,8 @@ def fit(
         return text
     pattern = next((form for family, form in _PATTERNS if isinstance(data_type, family)), None)
     if pattern is None:
-        return text.try_cast(data_type)
-    value = F.when(matches(text, pattern), text.try_cast(data_type))
+        return text.try_cast(data_type.simpleString())
+    value = F.when(matches(text, pattern), text.try_cast(data_type.simpleString()))
     if isinstance(data_type, DateType) and date_format:
         return F.coalesce(F.try_to_date(text, date_format), value)
     if isinstance(data_type, TimestampType | TimestampNTZType) and timestamp_format:
@@ -90,24 +96,27 @@ class TypeLadder:
     types: tuple[str, ...]
     shapes: tuple[tuple[str, tuple[str, ...]], ...]
 
-    def vote(self, text: Column) -> Column:
-        """The bit mask of the types that hold one non-null value."""
-        ballots = [
-            F.when(
-                matches(text, pattern) & text.try_cast(TYPES_BY_NAME[holders[0]]).isNotNull(),
-                sum(1 << self.types.index(name) for name in holders),
-            )
+    def agreement(self, name: str) -> Column:
+        """An aggregate: the mask of the types that hold all of a column's non-empty values.
+
+        It is null without such values. Written as SQL, because wide tables need hundreds of them.
+        """
+        text = quoted(name)
+        ballots = " ".join(
+            f"WHEN {text} RLIKE {sql_string(_whole(pattern))} "
+            f"AND try_cast({text} AS {holders[0]}) IS NOT NULL "
+            f"THEN {sum(1 << self.types.index(holder) for holder in holders)}"
             for pattern, holders in self.shapes
-        ]
-        return F.coalesce(*ballots, F.lit(0))
-
-    def winner(self, votes: Column) -> Column:
-        """An aggregate: the first type that every vote allows, else 'string'."""
-        agreed = F.bit_and(votes)
-        choices = [
-            F.when(agreed.bitwiseAND(1 << rank) != 0, name) for rank, name in enumerate(self.types)
-        ]
-        return F.coalesce(*choices, F.lit("string"))
+        )
+        return F.expr(f"bit_and(CASE {ballots} WHEN {text} <> '' THEN 0 END)")
+
+    def choose(self, agreements: Iterable[int | None]) -> str:
+        """The first type on which all parts of a column agree, else 'string'."""
+        masks = [mask for mask in agreements if mask is not None]
+        for rank, name in enumerate(self.types):
+            if masks and all(mask >> rank & 1 for mask in masks):
+                return name
+        return "string"
 
 
 # For files: anything that reads as a number is one, zero-padded or not.

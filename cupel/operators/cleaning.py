@@ -121,15 +121,8 @@ def narrowest_types(rows: DataFrame) -> dict[str, str]:
     texts = [n for n in payload_columns(rows) if isinstance(rows.schema[n].dataType, StringType)]
     if not texts:
         return {}
-    text = F.col("text")
-    verdicts = (
-        rows.select(F.posexplode(F.array(*map(column, texts))).alias("position", "text"))
-        .where(text != "")
-        .groupBy("position")
-        .agg(LOSSLESS_TYPES.winner(LOSSLESS_TYPES.vote(text)))
-    )
-    chosen = dict(verdicts.collect())
-    return {name: chosen.get(position, "string") for position, name in enumerate(texts)}
+    masks = rows.agg(*map(LOSSLESS_TYPES.agreement, texts)).collect()[0]
+    return {name: LOSSLESS_TYPES.choose([mask]) for name, mask in zip(texts, masks, strict=True)}
 
 
 def cast_to_narrowest(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keep one of many: copies of a record, or versions of a key.
 
-All of these are aggregations rather than windows. They combine map-side, so a key or a record
+Winners are picked by aggregations rather than windows. They combine map-side, so a key or a record
 that makes up a third of the table sends one row per task through the shuffle.
 """
 
@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.frames import join_matching_nulls
 from cupel.functions.columns import column, comparables, is_orderable
 from cupel.functions.lineage import COPIES, FILE_PATH, INGEST_TIME, RECORD_HASH, payload_columns
 
+# A batch's keys are broadcast up to this many rows, about 200 MB.
+BROADCAST_KEYS = 2_000_000
+
 
 def one_per_record(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per record hash and ``within`` group: the copy with the smallest file path.
@@ -29,6 +33,18 @@ def one_per_record(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch``, which should be cached, whose distinct keys ``history`` lacks.
+
+    A routine batch is small enough to filter the scan of the history with a broadcast, so that the
+    history is not shuffled. A backfill takes a shuffle join instead. Null matches null.
+    """
+    known = history.select(*keys)
+    if batch.count() <= BROADCAST_KEYS:
+        known = join_matching_nulls(known, F.broadcast(batch.select(*keys)), keys, "left_semi")
+    return join_matching_nulls(batch, known, keys, "left_anti")
+
+
 def distinct_rows(rows: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
     """The distinct values of the named columns, each with ``aggregates`` over its copies."""
     values = [column(name) for name in names]

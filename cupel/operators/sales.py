@@ -77,26 +77,30 @@ def sales_lines(star: Star) -> DataFrame:
     return describe_lines(stack_channels(star), star).select(*GRAIN, *LINE_VALUES)
 
 
-def measures(orders: Column | None = None) -> list[Column]:
-    """The five gold aggregates. ``orders`` replaces the exact distinct count of order numbers.
-
-    The distinct count shuffles by group and order number, so a hot group is spread over all
-    tasks. Margin is summed per line: a line without a cost adds revenue but no margin.
-    """
-    revenue = F.sum("sales_amount")
-    orders = F.count_distinct("sales_order_number") if orders is None else orders
+def sums() -> list[Column]:
+    """The additive aggregates. A line without a cost adds to revenue but not to the margin."""
     return [
-        revenue.alias("revenue"),
+        F.sum("sales_amount").alias("revenue"),
         F.sum("order_quantity").alias("units"),
-        orders.alias("orders"),
         F.sum(F.col("sales_amount") - F.col("total_product_cost")).alias("gross_margin"),
-        F.try_divide(revenue.cast("double"), orders).alias("avg_order_value"),
     ]
 
 
+def order_count() -> Column:
+    """An exact count that shuffles by group and order number, so a hot group is spread out."""
+    return F.count_distinct("sales_order_number").alias("orders")
+
+
+def with_order_value(totals: DataFrame) -> DataFrame:
+    """Add the revenue per order, null without orders, and put the measures last, in order."""
+    groups = [name for name in totals.columns if name not in MEASURES]
+    average = F.try_divide(F.col("revenue").cast("double"), F.col("orders"))
+    return totals.withColumn("avg_order_value", average).select(*groups, *MEASURES)
+
+
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """The gold measures per month, channel, category and subcategory."""
-    return lines.groupBy(*GRAIN).agg(*measures())
+    return with_order_value(lines.groupBy(*GRAIN).agg(*sums(), order_count()))
 
 
 def leading_rows(gold: DataFrame, count: int = 10) -> DataFrame:
@@ -125,7 +129,8 @@ def sales_at_coarser_grains(lines: DataFrame) -> DataFrame:
     Order counts of finer groups cannot be added up, because an order spans several of them.
     """
     levels = {"month": "yyyymm", "channel": "channel", "category": "product_category"}
-    return _roll_up(lines, levels, measures()).fillna(0, ["orders"])
+    totals = _roll_up(lines, levels, [*sums(), order_count()])
+    return with_order_value(totals.fillna(0, ["orders"]))
 
 
 def order_sketches(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cupel.frames import bounded_rows
 from cupel.functions.columns import column
 
 SLICE = "slice_no"
@@ -29,8 +30,9 @@ def assign_slices(rows: DataFrame, by: Sequence[str], slices: int = 64) -> DataF
     if not 1 <= slices <= MAX_SLICES or slices.bit_count() != 1:
         raise ValueError(f"slices must be a power of two up to {MAX_SLICES}, not {slices}")
     points = rows.select(*map(column, by))
-    share = min(1.0, slices * _SAMPLE_PER_SLICE / max(points.count(), 1))
-    cells = [points.sample(fraction=share, seed=_SEED).collect()]
+    wanted = slices * _SAMPLE_PER_SLICE
+    sample = points.sample(fraction=min(1.0, wanted / max(points.count(), 1)), seed=_SEED)
+    cells = [bounded_rows(sample, 2 * wanted, "sampled points")]
 
     sliced = rows.withColumn(SLICE, F.lit(0))
     for level in range(slices.bit_length() - 1):

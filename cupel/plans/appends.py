@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 
 from cupel.frames import cached
 from cupel.functions.lineage import FILE_PATH, INGEST_DATE, RECORD_HASH
-from cupel.operators.dedupe import one_per_record
+from cupel.operators.dedupe import not_yet_in, one_per_record
 from cupel.sources import tables
 from cupel.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
-# A load's hashes are broadcast up to this many records, about 200 MB.
-BROADCAST_HASHES = 2_000_000
-
 
 @contextmanager
 def counting_rows(spark: SparkSession, table: str, overwrite: bool = False) -> Iterator[dict[str, int]]:
@@ -41,21 +38,14 @@ def counting_rows(spark: SparkSession, table: str, overwrite: bool = False) -> I
 def append_new_records(
     records: DataFrame, table: str, spec: TableSpec = tables.PLAIN, overwrite: bool = False
 ) -> None:
-    """Store, once each, the records whose hash the table does not hold yet.
-
-    Only the table's hash column is read. A routine load is small enough to filter that scan with
-    a broadcast, so the table is not shuffled; a backfill takes a shuffle join on the hash.
-    """
+    """Store, once each, the records that the table lacks. Only its hash column is read."""
     distinct = one_per_record(records)
     stored = None if overwrite else tables.read_if_exists(records.sparkSession, table)
     if stored is None:
         tables.replace(_arranged(distinct, spec), table, spec)
         return
     with cached(distinct):
-        held = stored.select(RECORD_HASH)
-        if distinct.count() <= BROADCAST_HASHES:
-            held = held.join(F.broadcast(distinct.select(RECORD_HASH)), RECORD_HASH, "left_semi")
-        new = distinct.join(held, RECORD_HASH, "left_anti")
+        new = not_yet_in(distinct, stored, [RECORD_HASH])
         tables.append(tables.evenly_sized(new, spec.partition_by), table, spec)
 
 

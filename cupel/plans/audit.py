@@ -22,9 +22,11 @@ INVENTORY = """
 """
 SAMPLE_ROWS = 3
 
-BRONZE_CHECKS = ("partitioned", "commented", "has_rows", "sample_read")
-SILVER_CHECKS = ("has_rows", "sample_read", "no_duplicates", "no_metadata", "stamped")
-GOLD_CHECKS = ("commented", "has_rows", "sample_read")
+LAYER_CHECKS = {
+    "bronze": ("partitioned", "commented", "has_rows", "sample_read"),
+    "silver": ("has_rows", "sample_read", "no_duplicates", "no_metadata", "stamped"),
+    "gold": ("commented", "has_rows", "sample_read"),
+}
 
 
 def _duplicate_rows(rows: DataFrame, _: TableSpec) -> int:

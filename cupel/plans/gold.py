@@ -1,5 +1,6 @@
 """Publish the gold layer from the silver schema."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import PreflightError, QualityError
 from cupel.frames import bounded_rows
+from cupel.functions.columns import any_of, is_among, sql_string
 from cupel.operators import customers, sales
 from cupel.sources import tables
 from cupel.sources.tables import Partition, TableSpec
@@ -76,7 +78,7 @@ class SilverStar:
         return f"{self._schema}.{self._tables[squeezed(name)]}"
 
     def read(self, name: str) -> DataFrame:
-        rows = self._spark.table(self.full_name(name))
+        rows = tables.read(self._spark, self.full_name(name))
         standard = {squeezed(column): column for column in _STAR_COLUMNS}
         return rows.toDF(*[standard.get(squeezed(column), column) for column in rows.columns])
 
@@ -93,7 +95,7 @@ def build_sales_base(spark: SparkSession, silver_schema: str) -> DataFrame:
     table = f"{silver_schema}.{SALES_BASE}"
     lines = sales.sales_lines(SilverStar(spark, silver_schema).frames())
     tables.replace(lines, table, TableSpec(comment="Sales lines with month and product names."))
-    return spark.table(table)
+    return tables.read(spark, table)
 
 
 def build_monthly_sales(
@@ -130,9 +132,14 @@ def one_file_per_month(gold: DataFrame) -> DataFrame:
 
 def in_partitions(partitions: Iterable[Partition]) -> Column:
     """Whether a row's (channel, yyyymm) is one of ``partitions``. Null matches null."""
-    labels = [f"{channel or ''}/{month or ''}" for channel, month in partitions]
-    values = [F.coalesce(name, F.lit("")) for name in MONTHLY_SALES_SPEC.partition_by]
-    return F.concat_ws("/", *values).isin(labels)
+    by_channel = defaultdict(list)
+    for channel, month in partitions:
+        by_channel[channel].append(month)
+    # Plain comparisons, so that they prune partitions and Parquet row groups.
+    return any_of(
+        is_among(F.col("channel"), [channel]) & is_among(F.col("yyyymm"), months)
+        for channel, months in by_channel.items()
+    )
 
 
 def refresh_monthly_sales(
@@ -161,7 +168,7 @@ def build_order_sketches(spark: SparkSession, silver_schema: str, gold_schema: s
     table = f"{gold_schema}.{ORDER_SKETCHES}"
     tables.create_schema(spark, gold_schema)
     tables.replace(sketches, table, TableSpec(comment="Mergeable order counts per gold row."))
-    return spark.table(table)
+    return tables.read(spark, table)
 
 
 def publish_lifetime_value(spark: SparkSession, silver_schema: str, gold_schema: str) -> DataFrame:
@@ -172,7 +179,7 @@ def publish_lifetime_value(spark: SparkSession, silver_schema: str, gold_schema:
     view = f"{gold_schema}.{LIFETIME_VALUE}"
     tables.create_schema(spark, gold_schema)
     spark.sql(
-        f"CREATE OR REPLACE VIEW {view} COMMENT {tables.sql_string(LIFETIME_VALUE_COMMENT)} "
+        f"CREATE OR REPLACE VIEW {view} COMMENT {sql_string(LIFETIME_VALUE_COMMENT)} "
         f"AS {definition.format(**sources)}"
     )
     published = spark.table(view)

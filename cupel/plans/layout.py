@@ -11,11 +11,13 @@ from cupel.functions.columns import column
 from cupel.operators.zorder import SLICE, assign_slices
 from cupel.sources import tables
 
+ROWS_PER_FILE = 5_000_000
+
 _TURN = "_compaction_turn"
 _SLOTS = "_compaction_slots"
 
 
-def compact(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) -> None:
+def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite each partition into close to the fewest files of at most ``rows_per_file`` rows.
 
     A partition that needs k files is dealt out to k slots, each a shuffle key of its own, so a

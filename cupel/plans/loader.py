@@ -101,7 +101,7 @@ class TableLoader:
         table, settings = self.plan.full_name, self.plan.settings
         stored = None if self._overwrite else tables.read_if_exists(files.spark, table)
         with open_readers(files, formats, settings) as readers:
-            schema = payload_schema(readers, settings, stored and stored.schema)
+            schema = payload_schema(readers, settings, None if stored is None else stored.schema)
             typed = union_all(reader.typed(schema) for reader in readers)
             stamped = with_lineage(typed, settings.identity, self.job.load_time)
             if settings.quarantine:

@@ -3,16 +3,18 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from itertools import starmap
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import PreflightError
-from cupel.frames import local_frame
+from cupel.frames import local_frame, union_all
 from cupel.functions.columns import utc_time
+from cupel.functions.lineage import INGEST_DATE
 from cupel.operators.sales import FACTS, STAR_TABLES
-from cupel.plans import gold, outcomes
+from cupel.plans import audit, gold, outcomes
 from cupel.plans.bronze import ingest
 from cupel.plans.discovery import Ingest
 from cupel.plans.silver import SilverSettings, load_silver
@@ -37,10 +39,14 @@ class Pipeline:
     cleaning: Mapping[str, SilverSettings] = field(default_factory=dict)
 
     def __post_init__(self):
-        schemas = {self.ingest.bronze_schema, self.silver_schema, self.gold_schema}
-        if not all(schemas) or len(schemas) < 3:
+        if len(set(filter(None, self.schemas.values()))) < len(self.schemas):
             raise PreflightError("each layer needs a schema of its own")
 
+    @property
+    def schemas(self) -> dict[str, str]:
+        bronze = self.ingest.bronze_schema
+        return {"bronze": bronze, "silver": self.silver_schema, "gold": self.gold_schema}
+
 
 def run_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     """Ingest, rebuild silver and rebuild gold, each from the stored tables of the layer below.
@@ -78,6 +84,20 @@ def run_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     return report
 
 
+def verify_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
+    """Run each layer's acceptance checks on all of its stored tables."""
+
+    def verify_layer(layer: str, schema: str) -> DataFrame:
+        names = tables.list_tables(spark, schema)
+        results = audit.verify_tables(spark, schema, names, audit.LAYER_CHECKS[layer])
+        return results.select(F.lit(layer).alias("layer"), "*")
+
+    overrides = pipeline.ingest.overrides
+    own_layout = [name for name in overrides if INGEST_DATE not in overrides[name].partition_by]
+    excused = (F.col("check_name") == "partitioned") & F.col("table_name").isin(own_layout)
+    return union_all(starmap(verify_layer, pipeline.schemas.items())).where(~excused)
+
+
 def _replaced(row_count: int | None) -> dict[str, int | None]:
     return {"rows_written": row_count, "table_rows": row_count}
 

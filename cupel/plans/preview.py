@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from cupel.plans.discovery import Ingest, TablePlan, plan_tables
 from cupel.plans.loader import open_readers, payload_schema
 from cupel.session import in_parallel
 from cupel.sources import records
-from cupel.sources.csv_files import CsvReader
+from cupel.sources.csv_files import ColumnType, CsvReader
 from cupel.sources.json_files import CONTAINER_KINDS, JsonReader, scalar_type
 from cupel.sources.landing import FileSet
 from cupel.sources.settings import TableSettings
@@ -25,6 +26,7 @@ SAMPLES = """
     table_name string, sample_no int, format string, rel_path string, record string,
     table_schema string
 """
+CSV_COLUMNS = "table_name string, column_name string, data_type string, filled bigint"
 JSON_FIELDS = "table_name string, field_path string, data_type string, filled bigint"
 
 
@@ -48,15 +50,18 @@ def sample_tables(spark: SparkSession, job: Ingest, size: int = 3) -> DataFrame:
             ]
 
     samples = in_parallel(spark, sample, plan_tables(spark, job))
-    return local_frame(spark, [row for rows in samples for row in rows], SAMPLES)
+    return local_frame(spark, chain.from_iterable(samples), SAMPLES)
 
 
 def csv_column_types(spark: SparkSession, job: Ingest) -> DataFrame:
     """The type of every column of every CSV table, judged by all of its values."""
-    return union_all(
-        CsvReader(files, settings).column_types(_table_of_file(job))
-        for files, settings in _read_alike(spark, job, "csv")
-    )
+
+    def infer(alike: tuple[FileSet, TableSettings]) -> list[ColumnType]:
+        with CsvReader(*alike) as reader:
+            return reader.column_types(_table_of_file(job))
+
+    columns = chain.from_iterable(in_parallel(spark, infer, _read_alike(spark, job, "csv")))
+    return local_frame(spark, [{**c._asdict(), "table_name": c.group} for c in columns], CSV_COLUMNS)
 
 
 def json_field_types(spark: SparkSession, job: Ingest) -> DataFrame:
@@ -78,7 +83,8 @@ def json_field_types(spark: SparkSession, job: Ingest) -> DataFrame:
 def csv_headers(spark: SparkSession, job: Ingest) -> DataFrame:
     """One row per CSV file: ``rel_path``, ``table_name`` and its header's ``names``."""
     readers = (CsvReader(files, settings) for files, settings in _read_alike(spark, job, "csv"))
-    return union_all(reader.headers() for reader in readers).select("*", _table_of_file(job))
+    headers = union_all(reader.headers() for reader in readers)
+    return headers.select("rel_path", _table_of_file(job), "names")
 
 
 def header_drift(headers: DataFrame, arrivals: DataFrame) -> DataFrame:

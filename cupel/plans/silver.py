@@ -81,7 +81,7 @@ def publish_silver(rows: DataFrame, table: str, comment: str, load_time: datetim
     """Stamp rows with the load time, replace a silver table with them and return what it holds."""
     stamped = rows.withColumn(SILVER_TIME, utc_time(load_time))
     tables.replace(stamped, table, TableSpec(comment=comment))
-    return rows.sparkSession.table(table)
+    return tables.read(rows.sparkSession, table)
 
 
 def _load(

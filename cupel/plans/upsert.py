@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.frames import cached, without_nulls
-from cupel.functions.columns import quoted
+from cupel.functions.columns import is_among, quoted, sql_string
 from cupel.functions.lineage import INGEST_TIME
 from cupel.operators.dedupe import latest_per_key, version_order, version_rank
 from cupel.sources import tables
@@ -45,7 +45,7 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str]) -> MergeCoun
     if stored is None:
         spec = TableSpec([LOAD_MONTH], f"The latest version of each {', '.join(keys)}")
         tables.replace(tables.evenly_sized(latest, [LOAD_MONTH]), table, spec)
-        counts = MergeCounts(batch.sparkSession.table(table).count(), 0)
+        counts = MergeCounts(tables.read(batch.sparkSession, table).count(), 0)
     else:
         counts = _merge(latest, stored, table, list(keys), order)
     log.info("%s: inserted %d rows, updated %d", table, counts.inserted, counts.updated)
@@ -81,7 +81,7 @@ def _merge(
 def _rewrite(
     months: set[str | None], changes: DataFrame, stored: DataFrame, table: str, keys: list[str]
 ) -> None:
-    touched = F.coalesce(LOAD_MONTH, F.lit("")).isin([month or "" for month in months])
+    touched = is_among(F.col(LOAD_MONTH), months)
     survivors = stored.where(touched).join(changes.select(keys), keys, "left_anti")
     rows = tables.evenly_sized(survivors.unionByName(changes), [LOAD_MONTH])
     tables.replace_partitions(rows, table, emptied={(month,) for month in months})
@@ -94,6 +94,6 @@ def publish_live_rows(spark: SparkSession, table: str, view: str, deleted: str)
     deleted key back.
     """
     spark.sql(
-        f"CREATE OR REPLACE VIEW {view} COMMENT {tables.sql_string(f'The live rows of {table}')} "
+        f"CREATE OR REPLACE VIEW {view} COMMENT {sql_string(f'The live rows of {table}')} "
         f"AS SELECT * EXCEPT ({LOAD_MONTH}) FROM {table} WHERE {quoted(deleted)} IS NOT TRUE"
     )

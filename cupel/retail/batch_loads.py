@@ -156,7 +156,7 @@ def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
     load_times = dataset.START_OF_2024, dataset.END_OF_ARRIVALS
     row_counts, added_in = {}, {}
     for load_no, (files, moment) in enumerate(zip(early_and_late(), load_times, strict=True), 1):
-        report = zone.land(files).ingest(method="batch", load_time=moment)
+        report = zone.land(files).ingest(load_time=moment)
         row_counts[load_no] = report.first().rows_written
         for name in lineage.payload_columns(zone.table("factinternetsales")):
             added_in.setdefault(name, load_no)

@@ -24,6 +24,12 @@ def _record_hash(columns: str) -> str:
     return f"sha1('{{' || concat_ws(',', {members}) || '}}')"
 
 
+def _in_address(name: str) -> str:
+    address = f"try_cast({json_text('address')} AS JSON)"
+    place = f"list_position([lower(k) FOR k IN json_keys({address})], '{name}')"
+    return f"json_extract_string({address}, '$.*')[{place}]"
+
+
 WEB_RECORDS = f"""
 {RECORDS}, web_files AS (FROM data_files WHERE source = 'FactInternetSales' AND ext = 'csv'),
 web_records AS (
@@ -85,8 +91,8 @@ SELECT
     {json_whole_number("customer_key")} AS customer_key,
     {json_text("full_name")} AS full_name,
     {json_text("yearly_income")} AS yearly_income,
-    try_cast({json_text("address")} AS JSON) ->> 'city' AS city,
-    try_cast({json_text("address")} AS JSON) ->> 'postal_code' AS postal_code,
+    {_in_address("city")} AS city,
+    {_in_address("postal_code")} AS postal_code,
     CASE WHEN kinds[list_position(names, 'tags')] = 'ARRAY' THEN coalesce(
         array_to_string(json_extract_string({json_text("tags")}, '$[*]'), '|'), ''
     ) END AS tags,

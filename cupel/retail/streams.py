@@ -16,7 +16,6 @@ from cupel.operators import sales
 from cupel.operators.integrity import ACCEPTED, VERDICT, judge_sales_lines
 from cupel.plans import gold
 from cupel.plans.loader import quarantine_table
-from cupel.plans.upsert import publish_live_rows
 from cupel.retail import dataset
 from cupel.streaming import dedupe
 from cupel.streaming.gold import stream_monthly_sales
@@ -71,16 +70,11 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_of(workspace, data_dir, "dim_customer")
     versions = replay.stream()
     versions = versions.select(*payload_columns(versions), INGEST_TIME)
-    view = f"{workspace.silver}.dim_customer"
-    table, checkpoint = f"{view}_with_closed", workspace.path("checkpoint")
+    table, checkpoint = f"{workspace.silver}.dim_customer", workspace.path("checkpoint")
+    start = partial(upsert_stream, versions, table, ["customer_key"], checkpoint, "is_closed")
     oldest, *later = _years()
-    _play(
-        [replay],
-        [*later, oldest],
-        lambda: upsert_stream(versions, table, ["customer_key"], checkpoint),
-    )
-    publish_live_rows(spark, table, view, deleted="is_closed")
-    return spark.table(view)
+    _play([replay], [*later, oldest], start)
+    return workspace.read(table)
 
 
 def stream_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,19 +15,31 @@ from cupel.errors import PreflightError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # A lookup table under this size is broadcast. A larger one is joined by a shuffle, in which
-    # adaptive execution splits the partitions of hot keys.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+JOB_DEFAULTS = {
+    # In a join too large to broadcast, always split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Landed files are mostly small. By default a task would take no more than 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Keeps one sketch per gold row in a hash table instead of sorting all the sales lines.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Stream state lives on the executors' disks, and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Many tables and streams in one application can share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -38,23 +50,34 @@ def build_session(
     builder = SparkSession.builder.appName("cupel")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of ``settings`` that the session's owner has not chosen a value for."""
-    for name, value in settings.items():
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set what the jobs rely on in any session, wherever its owner has not chosen a value."""
+    cores = str(max(spark.sparkContext.defaultParallelism, CONCURRENT_JOBS))
+    # Otherwise Spark starts a task for every single path that it lists.
+    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if is_local(spark):
+        sized["spark.sql.shuffle.partitions"] = cores
+    for name, value in (JOB_DEFAULTS | sized).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise PreflightError(f"set {SHARED_FOLDER_SETTING} to a folder that the cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
     return context.getCheckpointDir()

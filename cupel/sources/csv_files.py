@@ -5,24 +5,39 @@ values. Here it only cuts files into records, which keeps bulk exports splittabl
 fields are then bound to its own file's header.
 """
 
+import re
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from functools import cached_property
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cupel.frames import bounded_rows
-from cupel.functions.columns import any_of
+from cupel.functions.columns import any_of, computed_once, constant
 from cupel.functions.csv_text import Dialect
+from cupel.functions.json_text import merge_objects
 from cupel.functions.lineage import FILE_PATH, RESCUED, SOURCE_FORMAT
-from cupel.functions.text_types import FILE_TYPES, TYPES_BY_NAME, matches
+from cupel.functions.text_types import FILE_TYPES, TYPES_BY_NAME
 from cupel.sources import records
 from cupel.sources.settings import is_on
 
+MAX_LAYOUTS = 10_000
+
 # Characters that Unicode keeps out of text. With them as syntax, a line is read as one field.
 _NO_SYNTAX = {"sep": "\ufdd1", "quote": "\ufdd2", "escape": "\ufdd2"}
 _PASSED_TO_SPARK = ("encoding", "comment", "linesep")
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
+_BINDING = "struct<positions: array<int>, labels: array<string>, leaves_fields: boolean>"
+
+
+class ColumnType(NamedTuple):
+    group: str
+    column_name: str
+    data_type: str
+    filled: int
 
 
 class CsvReader(records.RecordReader):
@@ -30,7 +45,14 @@ class CsvReader(records.RecordReader):
 
     @cached_property
     def dialect(self) -> Dialect:
-        return Dialect.of(self.options)
+        quote = self.options.get("quote", '"')
+        return Dialect(
+            delimiter=self.options["delimiter"].replace("\\t", "\t"),
+            quote=quote,
+            escape=self.options.get("escape") or quote,
+            trim_leading=is_on(self.options, "ignoreleadingwhitespace"),
+            trim_trailing=is_on(self.options, "ignoretrailingwhitespace"),
+        )
 
     def headers(self) -> DataFrame:
         """Per file, the lower-cased ``names`` of its header; ``_c0`` and so on without one."""
@@ -39,155 +61,132 @@ class CsvReader(records.RecordReader):
         if is_on(self.options, "header"):
             names = F.transform(fields, lambda name: F.lower(name))
         else:
-            names = F.transform(fields, lambda _, position: _positional_name(position))
-        return firsts.select("rel_path", names.alias("names"))
+            names = F.transform(fields, lambda _, position: F.format_string("_c%d", position))
+        path = self.files.path_at(F.col("uri"))
+        return firsts.select("uri", path.alias("rel_path"), names.alias("names"))
 
-    def column_types(self, *groups: Column, headers: DataFrame | None = None) -> DataFrame:
-        """Per group of files and ``column_name``, the ``data_type`` and the count of ``filled``.
+    def column_types(self, group: Column | None = None) -> list[ColumnType]:
+        """Each column's type, judged by all of its values, per group of files.
 
-        Values are judged per file and position first, so only those tallies meet the headers.
+        ``group`` is an expression of a file's ``rel_path``. Values are judged by position within
+        each header layout, so a task hands on one row per layout, and names are matched after that.
         """
-        value = self._filled(F.col("value"))
-        tallies = (
-            self._rows.select("rel_path", F.posexplode_outer("fields").alias("position", "value"))
-            .where(value.isNotNull())
-            .groupBy("rel_path", "position")
-            .agg(F.bit_and(FILE_TYPES.vote(F.col("value"))).alias("vote"), F.count("*").alias("n"))
+        width = max((len(layout.names) for layout in self._layouts), default=0)
+        if not width:
+            return []
+        parts = self._kept_headers.select(
+            "uri", (F.lit("") if group is None else group).alias("group"), self._layout_number().alias("layout")
         )
-        named = (self.headers() if headers is None else headers).select(
-            "rel_path", F.posexplode_outer("names").alias("position", "column_name")
-        )
-        return (
-            named.join(tallies, ["rel_path", "position"], "left")
-            .groupBy(*groups, "column_name")
-            .agg(
-                FILE_TYPES.winner(F.col("vote")).alias("data_type"),
-                F.coalesce(F.sum("n"), F.lit(0)).alias("filled"),
-            )
+        cells = {f"cell_{position}": F.get("fields", position) for position in range(width)}
+        rows = records.join_file_facts(self._rows, parts, self._file_count, "inner")
+        tallies = (
+            # A header counts as a record without values, so that every column is reported.
+            rows.unionByName(parts, allowMissingColumns=True)
+            .withColumns(cells)
+            .withColumns({name: self._filled(F.col(name)) for name in cells})
+            .groupBy("group", "layout")
+            .agg(F.array(*map(FILE_TYPES.agreement, cells)), F.array(*map(F.count, cells)))
         )
+        masks, filled = defaultdict(list), Counter()
+        for label, layout, agreements, counts in bounded_rows(tallies, MAX_LAYOUTS, "layouts"):
+            for name, mask, count in zip(self._layouts[layout].names, agreements, counts, strict=False):
+                masks[label, name].append(mask)
+                filled[label, name] += count
+        return [ColumnType(*key, FILE_TYPES.choose(masks[key]), filled[key]) for key in masks]
 
     def discover(self, typed_already: Collection[str] = ()) -> StructType:
         """Only a new column costs a pass over the values."""
-        types = {seen.name: "string" for seen in self._header_names}
+        types = {name: "string" for layout in self._layouts for name in layout.names}
         if self.infers_types and set(types) - set(typed_already):
-            inferred = self.column_types(headers=self._kept_headers).collect()
-            types.update((row.column_name, row.data_type) for row in inferred)
+            types.update((found.column_name, found.data_type) for found in self.column_types())
         return StructType([StructField(name, TYPES_BY_NAME[kind]) for name, kind in types.items()])
 
     def typed(self, schema: StructType) -> DataFrame:
         names = [field.name.lower() for field in schema]
-        texts = [F.col(f"text_{i}") for i in range(len(names))]
-        values = [F.col(f"value_{i}") for i in range(len(names))]
+        texts = {name: F.col(f"text_{i}") for i, name in enumerate(names)}
+        values = {name: F.col(f"value_{i}") for i, name in enumerate(names)}
         rows = self._with_texts(names).withColumns(
-            {f"value_{i}": self.fit(texts[i], field.dataType) for i, field in enumerate(schema)}
+            {f"value_{i}": self.fit(texts[names[i]], f.dataType) for i, f in enumerate(schema)}
         )
 
-        misfits = [F.when(v.isNull(), text) for text, v in zip(texts, values, strict=True)]
-        is_misfit = {name: m.isNotNull() for name, m in zip(names, misfits, strict=True)}
-        has_misfit = any_of(is_misfit.values())
-        has_bad_value = any_of(is_misfit[name] for name in names if name in self.declared_names)
-        misfit_map = F.map_from_arrays(_string_array(names), F.array(*misfits).cast("array<string>"))
+        fallible = [f.name.lower() for f in schema if f.dataType != TYPES_BY_NAME["string"]]
+        misfits = {name: F.when(values[name].isNull(), texts[name]) for name in fallible}
+        is_misfit = {name: text.isNotNull() for name, text in misfits.items()}
         unbound = F.col("unbound")
-        rescued = F.map_concat(
-            F.map_filter(misfit_map, lambda _, text: text.isNotNull()),
-            F.coalesce(unbound, F.create_map()),
+        rescued = F.when(
+            any_of([*is_misfit.values(), unbound.isNotNull()]),
+            merge_objects(_json_object(misfits), unbound),
         )
-        by_name = [texts[names.index(name)].alias(name) for name in sorted(names)]
-        as_sent = F.to_json(F.struct(*by_name), {"ignoreNullFields": "true"})
-        surplus = F.size("fields") - F.size("labels")
+        surplus = F.size("fields") - F.size("binding.labels")
+        has_bad_value = any_of(is_misfit[name] for name in fallible if name in self.declared_names)
         fault = (
             F.when(surplus > 0, "too_many_fields")
             .when(surplus < 0, "too_few_fields")
             .when(has_bad_value, "bad_value")
         )
         return rows.select(
-            *[value.alias(field.name) for value, field in zip(values, schema, strict=True)],
-            F.when(has_misfit | unbound.isNotNull(), F.to_json(rescued)).alias(RESCUED),
-            F.col("rel_path").alias(FILE_PATH),
+            *[values[field.name.lower()].alias(field.name) for field in schema],
+            rescued.alias(RESCUED),
+            self.files.path_at(F.col("uri")).alias(FILE_PATH),
             F.lit(self.file_format).alias(SOURCE_FORMAT),
-            F.array(as_sent, F.to_json(unbound)).alias(records.AS_SENT),
+            F.array(_json_object(texts), unbound).alias(records.AS_SENT),
             F.col("text").alias(records.RAW_RECORD),
             F.lit(True).alias(records.IS_LINE),
             fault.alias(records.FAULT),
         )
 
-    def _with_texts(self, names: Sequence[str]) -> DataFrame:
-        """Add each column's text as ``text_<i>``, and the fields without a column as ``unbound``."""
-        fields, labels = F.col("fields"), F.col("labels")
+    def _with_texts(self, columns: Sequence[str]) -> DataFrame:
+        """The records with each column's text as ``text_<i>``, and the rest as ``unbound`` JSON."""
+        fields, labels = F.col("fields"), F.col("binding.labels")
+        spare_name = _spare_prefix(columns) + "%d"
 
         def labelled(text: Column, position: Column) -> Column:
-            surplus = position >= F.size(labels)
-            label = F.when(surplus, _spare_name(position, names)).otherwise(F.get(labels, position))
+            is_surplus = position >= F.size(labels)
+            label = F.when(is_surplus, F.format_string(spare_name, position))
+            label = label.otherwise(F.get(labels, position))
             return F.when(label.isNotNull() & self._filled(text).isNotNull(), F.struct(label, text))
 
-        entries = F.array_compact(F.transform(fields, labelled))
-        irregular = (F.size(fields) > F.size(labels)) | F.array_max(labels).isNotNull()
-        positions = F.col("positions")
-        return self._bound_rows(names).select(
-            "*",
-            *[
-                self._filled(F.get(fields, positions[i])).alias(f"text_{i}")
-                for i in range(len(names))
-            ],
-            F.when(
-                irregular & (F.size(entries) > 0), F.map_from_entries(F.sort_array(entries))
-            ).alias("unbound"),
-        )
+        entries = F.sort_array(F.array_compact(F.transform(fields, labelled)))
+        irregular = (F.size(fields) > F.size(labels)) | F.col("binding.leaves_fields")
+        unbound = F.when(irregular, F.nullif(F.to_json(F.map_from_entries(entries)), F.lit("{}")))
+        positions = F.col("binding.positions")
+        texts = {f"text_{i}": self._filled(F.get(fields, positions[i])) for i in range(len(columns))}
+        # A lambda takes its whole projection out of generated code, so this one stands apart.
+        return self._bound_rows(columns).withColumn("unbound", computed_once(unbound)).withColumns(texts)
 
     def _bound_rows(self, columns: Sequence[str]) -> DataFrame:
-        """The records with their file's binding.
-
-        ``positions`` says where each column's field stands, or -1. ``labels`` has an entry per
-        header field: null if the field has a column, else the name to rescue it under.
-        """
-        if self.settings.by_position:
-            return self._rows.withColumns(
-                {
-                    "positions": F.sequence(F.lit(0), F.lit(len(columns) - 1)),
-                    "labels": F.array_repeat(F.lit(None).cast("string"), len(columns)),
-                }
-            )
-        wanted, names = _string_array(columns), F.col("names")
-
-        def first_position(name: Column) -> Column:
-            return F.array_position(names, name).cast("int") - 1
-
-        def label(name: Column, position: Column) -> Column:
-            unknown = ~F.array_contains(wanted, name)
-            nameless = unknown & matches(name, "(_c[0-9]+)?")
-            repeated = first_position(name) < position
-            return F.when(nameless | repeated, _spare_name(position, columns)).when(unknown, name)
-
-        bindings = self._kept_headers.select(
-            "rel_path",
-            F.transform(wanted, first_position).alias("positions"),
-            F.transform(names, label).alias("labels"),
-        )
-        file_count = sum(seen.files_led for seen in self._header_names)
-        return records.join_file_facts(self._rows, bindings, file_count, "inner")
+        """The records with their file's ``binding``. Files that all agree need no join."""
+        layouts = [columns] if self.settings.by_position else [row.names for row in self._layouts]
+        bindings = [_bind(names, columns) for names in layouts or [columns]]
+        if len(bindings) == 1:
+            return self._rows.withColumn("binding", constant(bindings[0], _BINDING))
+        binding = constant(bindings, f"array<{_BINDING}>")[self._layout_number()]
+        per_file = self._kept_headers.select("uri", binding.alias("binding"))
+        return records.join_file_facts(self._rows, per_file, self._file_count, "inner")
+
+    def _layout_number(self) -> Column:
+        layouts = constant([layout.names for layout in self._layouts], "array<array<string>>")
+        return F.array_position(layouts, F.col("names")).cast("int") - 1
 
     @cached_property
     def _kept_headers(self) -> DataFrame:
         return self.keep(self.headers())
 
     @cached_property
-    def _header_names(self) -> list[Row]:
-        """The distinct header names in their usual order, and how many headers each one opens."""
-        seen = (
-            self._kept_headers.select(F.posexplode_outer("names").alias("position", "name"))
-            .groupBy("name")
-            .agg(
-                F.avg("position").alias("position"),
-                F.count_if(F.col("position") == 0).alias("files_led"),
-            )
-        )
-        found = bounded_rows(seen, records.MAX_FIELDS, "different header names")
-        return sorted(found, key=lambda row: (row.position, row.name))
+    def _layouts(self) -> list[Row]:
+        """The different headers, commonest first, each with its number of ``files``."""
+        seen = self._kept_headers.groupBy("names").agg(F.count("*").alias("files"))
+        layouts = bounded_rows(seen, MAX_LAYOUTS, "different headers")
+        return sorted(layouts, key=lambda layout: (-layout.files, layout.names))
+
+    @property
+    def _file_count(self) -> int:
+        return sum(layout.files for layout in self._layouts)
 
     @cached_property
     def _rows(self) -> DataFrame:
-        """One row per record: ``rel_path``, its ``text`` and its ``fields``."""
-        texts = self._scan(skip_header=is_on(self.options, "header")).select("rel_path", "text")
+        """One row per record: its file's ``uri``, its ``text`` and its ``fields``."""
+        texts = self._scan(skip_header=is_on(self.options, "header")).select("uri", "text")
         if is_on(self.options, "multiline"):
             largest = self.files.listing().agg(F.max("size_bytes")).collect()[0][0]
             texts = records.spread_if_large(texts, largest or 0)
@@ -216,9 +215,8 @@ class CsvReader(records.RecordReader):
         )
         only = records.without_line_end(F.col("only"))
         if spans_lines:
-            only = F.when(records.is_blank(only), "").otherwise(
-                dialect.enclosed(F.coalesce(only, F.lit("")))
-            )
+            enclosed = dialect.enclosed(F.coalesce(only, F.lit("")))
+            only = F.when(records.is_blank(only), "").otherwise(enclosed)
         text = F.coalesce(F.btrim("whole", F.lit("\r\n")), only)
         lines = self.files.scan(reader, self.file_format).withColumn("text", text)
         return lines.where(~records.is_blank(F.col("text"), except_for=dialect.delimiter))
@@ -227,15 +225,35 @@ class CsvReader(records.RecordReader):
         return self.unless_null_marker(F.when(text != "", text))
 
 
-def _string_array(texts: Sequence[str]) -> Column:
-    return F.array(*map(F.lit, texts)).cast("array<string>")
+def _json_object(members: dict[str, Column]) -> Column:
+    return F.to_json(F.struct(*[members[name].alias(name) for name in sorted(members)]), _WITHOUT_NULLS)
+
+
+def _is_positional(name: str) -> bool:
+    return re.fullmatch(r"_c[0-9]+", name) is not None
+
+
+def _spare_prefix(columns: Sequence[str]) -> str:
+    """Fields without a usable name are rescued by position, under names that no column has."""
+    return "_C" if any(map(_is_positional, columns)) else "_c"
+
 
+def _bind(header: Sequence[str], columns: Sequence[str]) -> dict[str, Any]:
+    """Where each column's field stands in a header, or -1, and what to rescue the others as.
 
-def _positional_name(position: Column) -> Column:
-    return F.concat(F.lit("_c"), position.cast("string"))
+    Of a repeated name, the first field counts.
+    """
+    first = {name: position for position, name in reversed(list(enumerate(header)))}
+    bound = {first[name] for name in columns if name in first}
 
+    def label(position: int, name: str) -> str | None:
+        if position in bound:
+            return None
+        is_usable = name and first[name] == position and not _is_positional(name)
+        return name if is_usable else f"{_spare_prefix(columns)}{position}"
 
-def _spare_name(position: Column, columns: Sequence[str]) -> Column:
-    """What a field without a usable name is rescued as. It never equals a column's name."""
-    name = _positional_name(position)
-    return F.when(name.isin(*columns), F.upper(name)).otherwise(name)
+    return {
+        "positions": [first.get(name, -1) for name in columns],
+        "labels": [label(position, name) for position, name in enumerate(header)],
+        "leaves_fields": len(bound) < len(header),
+    }

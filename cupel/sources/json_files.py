@@ -10,11 +10,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from cupel.frames import bounded_rows
 from cupel.functions import json_text
-from cupel.functions.columns import computed_once
+from cupel.functions.columns import computed_once, constant
 from cupel.functions.lineage import FILE_PATH, RESCUED, SOURCE_FORMAT
 from cupel.functions.text_types import TYPES_BY_NAME
 from cupel.sources import records
@@ -53,108 +53,125 @@ class JsonReader(records.RecordReader):
         )
 
     def typed(self, schema: StructType) -> DataFrame:
-        broken = F.col("value").isNull()
-        rows = self._records.withColumns(
-            {
-                "members": json_text.filled_members(F.col("value")),
-                "texts": F.when(~broken, json_text.member_texts(F.col("text"))),
-            }
+        record = F.col("value")
+        scalars = [field.name.lower() for field in schema if _is_scalar(field)]
+        written = json_text.members_as_written(F.when(record.isNotNull(), F.col("lowered")), scalars)
+        rows = (
+            self._records.withColumn("printed", F.to_json(record))
+            .withColumn("canonical", json_text.without_null_members(F.col("printed")))
+            .withColumn("texts", computed_once(record.try_cast(json_text.text_shape(schema))))
+            .withColumn("written", computed_once(written))
+            .withColumn("intact", json_text.holds_everything(F.col("texts"), F.col("canonical")))
+            .withColumns({f"value_{i}": self._value(field) for i, field in enumerate(schema)})
         )
-        rows = rows.withColumns({f"value_{i}": self._value(f) for i, f in enumerate(schema)})
         values = [F.col(f"value_{i}") for i in range(len(schema))]
         misfits = [
-            F.when(self._misfit(field, value), field.name.lower())
+            F.when(self._is_misfit(field, value), field.name.lower())
             for field, value in zip(schema, values, strict=True)
         ]
-        known = [field.name.lower() for field in schema]
+        rows = rows.withColumn("misfits", F.array(*misfits).cast("array<string>"))
+        # A lambda takes its whole projection out of generated code, so this one stands apart.
+        rows = rows.withColumn("rescued", computed_once(self._rescued(schema)))
 
-        def is_left_over(name: Column, text: Column) -> Column:
-            return text.isNotNull() & (~name.isin(known) | F.array_contains("misfits", name))
-
-        rows = rows.withColumn("misfits", computed_once(F.array(*misfits).cast("array<string>")))
-        rows = rows.withColumn("leftovers", F.map_filter("texts", is_left_over))
-        whole_text = F.create_map(F.lit(BROKEN_RECORD), F.col("text"))
-        rescued = F.when(broken, whole_text).when(F.size("leftovers") > 0, F.col("leftovers"))
-        has_bad_value = F.exists("misfits", lambda name: name.isin(self.declared_names))
-        fault = F.when(broken, "broken").when(has_bad_value, "bad_value")
+        broken = record.isNull()
+        has_bad_value = F.arrays_overlap("misfits", constant(self.declared_names, "array<string>"))
         return rows.select(
-            *[value.alias(field.name) for value, field in zip(values, schema, strict=True)],
-            F.to_json(rescued).alias(RESCUED),
-            F.col("rel_path").alias(FILE_PATH),
+            *[value.alias(field.name) for field, value in zip(schema, values, strict=True)],
+            F.col("rescued").alias(RESCUED),
+            self.files.path_at(F.col("uri")).alias(FILE_PATH),
             F.lit(self.file_format).alias(SOURCE_FORMAT),
-            F.array(F.to_json("members"), F.when(broken, F.col("text"))).alias(records.AS_SENT),
+            F.array("canonical", F.when(broken, F.col("text"))).alias(records.AS_SENT),
             F.col("text").alias(records.RAW_RECORD),
             F.col("is_line").alias(records.IS_LINE),
-            fault.alias(records.FAULT),
+            F.when(broken, "broken").when(has_bad_value, "bad_value").alias(records.FAULT),
         )
 
+    def _text(self, field: StructField) -> Column:
+        name = field.name.lower()
+        if not _is_scalar(field):
+            return F.col("texts")[name]
+        exact = json_text.as_written(F.col("written"), name)
+        return self.unless_null_marker(F.coalesce(exact, F.col("texts")[name]))
+
     def _value(self, field: StructField) -> Column:
-        member, text = self._member(field)
-        if isinstance(field.dataType, json_text.CONTAINER_TYPES):
-            return json_text.convert(member, field.dataType)
-        value = self.fit(text, field.dataType)
-        if self._is_strict(field):
-            return F.when(json_text.has_kind_of(member, field.dataType), value)
-        return value
+        value = json_text.convert(self._text(field), field.dataType, self.fit)
+        if not self._is_strict(field):
+            return value
+        member = json_text.member(F.col("value"), field.name)
+        return F.when(json_text.has_kind_of(member, field.dataType), value)
 
     def _is_strict(self, field: StructField) -> bool:
         """Whether a column takes only its own kind of JSON value. Unless pinned, text takes any."""
         if self.settings.json_as_text or field.name.lower() not in self.declared_names:
             return False
-        return bool(self.settings.schema) or not isinstance(field.dataType, StringType)
+        if isinstance(field.dataType, StringType):
+            return bool(self.settings.schema)
+        return _is_scalar(field)
+
+    def _is_misfit(self, field: StructField, value: Column) -> Column:
+        if not isinstance(field.dataType, json_text.CONTAINER_TYPES):
+            return self._text(field).isNotNull() & value.isNull()
+        misfit = json_text.has_misfit(self._text(field), value, field.dataType)
+        member = json_text.member(F.col("value"), field.name)
+        misshapen = json_text.is_present(member) & ~json_text.fits_shape(member, field.dataType)
+        return misfit | (~F.col("intact") & misshapen)
+
+    def _rescued(self, schema: StructType) -> Column:
+        """A broken record's text, or the members that no column holds in full, as they were sent."""
+        known = constant([field.name.lower() for field in schema], "array<string>")
 
-    def _misfit(self, field: StructField, value: Column) -> Column:
-        member, text = self._member(field)
-        if isinstance(field.dataType, json_text.CONTAINER_TYPES):
-            return json_text.loses_data(member, field.dataType)
-        return text.isNotNull() & value.isNull()
+        def is_left_over(name: Column, text: Column) -> Column:
+            unplaced = ~F.array_contains(known, name) | F.array_contains("misfits", name)
+            return text.isNotNull() & unplaced
 
-    def _member(self, field: StructField) -> tuple[Column, Column]:
-        name = F.lit(field.name.lower())
-        text = self.unless_null_marker(F.try_element_at("texts", name))
-        return F.try_element_at("members", name), text
+        text = F.col("text")
+        has_extras = F.size(F.array_except(F.json_object_keys("canonical"), known)) > 0
+        has_leftovers = F.array_max("misfits").isNotNull() | (~F.col("intact") & has_extras)
+        whole_text = F.create_map(F.lit(BROKEN_RECORD), text)
+        leftovers = F.map_filter(json_text.member_texts(text), is_left_over)
+        return F.to_json(F.when(F.col("value").isNull(), whole_text).when(has_leftovers, leftovers))
 
     def _kinds(self, groups: Iterable[Column], depth: int) -> DataFrame:
-        path, value = F.col("path"), F.col("value")
-
-        def child(name: Column, item: Column) -> Column:
-            return F.struct(F.concat(path, F.array(name)).alias("path"), item.alias("value"))
-
-        members = F.map_entries(json_text.as_object(value))
-        children = F.coalesce(
-            F.transform(members, lambda member: child(member["key"], member["value"])),
-            F.transform(json_text.as_array(value), lambda item: child(F.lit(None), item)),
+        path, value = F.col("path"), F.col("node")
+        nodes = self._records.withColumn("rel_path", self.files.path_at(F.col("uri"))).select(
+            *groups, F.array().cast("array<string>").alias("path"), F.col("value").alias("node")
         )
-        nodes = self._records.select(*groups, F.array().cast("array<string>").alias("path"), value)
         keys = nodes.columns[:-2]
+        children = self.files.spark.tvf.variant_explode_outer(value.outer())
         # A scalar or an empty container has no children and stands for itself.
-        descended = [F.coalesce(f"child.{name}", name).alias(name) for name in ("path", "value")]
+        longer = F.when(F.col("pos").isNull(), path).otherwise(F.concat(path, F.array("key")))
         for _ in range(depth):
-            nodes = nodes.withColumn("child", F.explode_outer(children)).select(*keys, *descended)
+            nodes = nodes.lateralJoin(children).select(
+                *keys, longer.alias("path"), F.coalesce("value", value).alias("node")
+            )
         kinds = nodes.groupBy(*keys, "path", json_text.kind(value).alias("kind"))
         counts = kinds.agg(F.count_if(json_text.is_present(value)).alias("values"))
         return counts.where(F.col("values") > 0)
 
     @cached_property
     def _records(self) -> DataFrame:
-        """``rel_path``, ``text``, ``is_line`` and ``value``, which is null for a broken record."""
-        text = F.col("text")
-        parsed = self._texts().withColumn("value", computed_once(json_text.parse_object(text)))
-        return parsed.withColumn("value", json_text.with_lower_case_names(F.col("value"), text))
+        """Each record's ``text``, also with ``lowered`` names, and its ``value`` unless broken."""
+        lowered = json_text.with_lower_case_names(F.col("text"))
+        return (
+            self._texts()
+            .withColumn("lowered", computed_once(lowered))
+            .withColumn("parsed", computed_once(json_text.parse_object(F.col("lowered"))))
+            .withColumn("value", F.when(F.col("parsed.whole"), F.col("parsed.content")))
+        )
 
     def _texts(self) -> DataFrame:
         reader = self.files.spark.read.format("text")
         scan = self.files.scan(reader.option("lineSep", self.options.get("linesep", "\n")), "json")
         line = records.without_line_end(self._decoded(F.col("value")))
         lines = scan.where(~records.is_blank(F.col("value"))).select(
-            "rel_path", line.alias("text"), F.lit(True).alias("is_line")
+            "uri", line.alias("text"), F.lit(True).alias("is_line")
         )
         if not is_on(self.options, "multiline"):
             return lines
 
         firsts = records.first_in_file(scan, F.when(json_text.looks_like_object(line), line))
-        is_document = json_text.parse_object(F.col("first")).isNull()
-        documents = self.keep(firsts.where(is_document).select("rel_path", "size_bytes"))
+        is_document = json_text.parse_object(F.col("first"))["whole"].isNull()
+        documents = self.keep(firsts.where(is_document).select("uri", "size_bytes"))
         count, largest = documents.agg(F.count("*"), F.max("size_bytes")).collect()[0]
         if not count:
             return lines
@@ -167,9 +184,9 @@ class JsonReader(records.RecordReader):
         bodies = self.files.scan(reader, "json").where(F.col("_metadata.file_size") <= largest)
         body = F.regexp_replace(self._decoded(F.col("value")), "\\A\ufeff", "")
         bodies = records.join_file_facts(bodies, documents, count, "left_semi")
-        texts = F.coalesce(json_text.document_records(F.col("body")), F.array("body"))
+        texts = F.coalesce(json_text.array_records(F.col("body")), F.array("body"))
         exploded = bodies.withColumn("body", body).select(
-            "rel_path", F.explode(texts).alias("text"), F.lit(False).alias("is_line")
+            "uri", F.explode(texts).alias("text"), F.lit(False).alias("is_line")
         )
         return records.spread_if_large(exploded, largest)
 
@@ -178,6 +195,10 @@ class JsonReader(records.RecordReader):
         return F.decode(text.cast("binary"), encoding) if encoding else text
 
 
+def _is_scalar(field: StructField) -> bool:
+    return not isinstance(field.dataType, (*json_text.CONTAINER_TYPES, VariantType))
+
+
 def scalar_type(kinds: Collection[str]) -> str:
     """The name of the type that holds JSON scalars of all the given kinds."""
     if set(kinds) == {"bigint", "double"}:

@@ -14,8 +14,8 @@ from cupel import storage
 from cupel.errors import PreflightError
 from cupel.frames import join_matching_nulls
 from cupel.functions import names
+from cupel.session import apply_defaults
 from cupel.sources.settings import FORMATS
-from cupel.sources.tables import limit_listing_tasks
 
 COLLISION_SEPARATOR = "__"
 
@@ -38,7 +38,7 @@ class FileSet:
         """Every file under ``root``, which has to be a reachable folder."""
         if not storage.is_folder(spark, root):
             raise PreflightError(f"the landing folder {root} does not exist")
-        limit_listing_tasks(spark)
+        apply_defaults(spark)
         root = storage.qualify(spark, root)
         return cls(spark, root, (names.glob_literal(root),))
 
@@ -61,18 +61,22 @@ class FileSet:
         return F.substr(path, F.lit(len(self.root) + 2))
 
     def scan(self, reader: DataFrameReader, file_format: str) -> DataFrame:
-        """What ``reader`` makes of the visible files of one format, with their ``rel_path``."""
+        """What ``reader`` makes of the visible files of one format, with each row's file ``uri``."""
         rows = reader.load(
             list(self.patterns),
             recursiveFileLookup=True,
             pathGlobFilter=self.name_filter([file_format]),
         )
         uri = F.col("_metadata.file_path")
+        # Spark skips hidden names itself, except for some that start with '_'.
+        visible = F.substring_index(uri, "/_", self.root.count("/_") + 1) == uri
+        return rows.where(visible).withColumn("uri", uri)
+
+    def path_at(self, uri: Column) -> Column:
+        """The relative path of a scanned file."""
         # The URI is percent-encoded, but unlike in a web form its '+' is not a space.
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        path = F.when(uri.contains("%"), decoded).otherwise(uri)
-        located = rows.withColumn("rel_path", self.relative(path))
-        return located.where(names.is_visible(F.col("rel_path")))
+        return self.relative(F.when(uri.contains("%"), decoded).otherwise(uri))
 
     def listing(self, binary_files: DataFrame | None = None) -> DataFrame:
         """One row per visible, non-empty file. No file is opened.

@@ -81,8 +81,8 @@ def join_file_facts(rows: DataFrame, facts: DataFrame, file_count: int, how: str
     files. It only does that if both sides are freshly shuffled, hence the repartitioning.
     """
     if file_count <= BROADCAST_FILES:
-        return rows.join(F.broadcast(facts), "rel_path", how)
-    return rows.join(facts.repartition(file_count // BROADCAST_FILES + 1), "rel_path", how)
+        return rows.join(F.broadcast(facts), "uri", how)
+    return rows.join(facts.repartition(file_count // BROADCAST_FILES + 1), "uri", how)
 
 
 def first_in_file(lines: DataFrame, value: Column) -> DataFrame:
@@ -90,12 +90,12 @@ def first_in_file(lines: DataFrame, value: Column) -> DataFrame:
     return (
         lines.where(F.col("_metadata.file_block_start") == 0)
         .select(
-            "rel_path",
+            "uri",
             F.col("_metadata.file_size").alias("size_bytes"),
             value.alias("value"),
             F.monotonically_increasing_id().alias("scan_order"),
         )
-        .groupBy("size_bytes", "rel_path")
+        .groupBy("size_bytes", "uri")
         .agg(F.min_by("value", "scan_order").alias("first"))
     )
 
@@ -107,9 +107,10 @@ def spread_if_large(records: DataFrame, largest_file_bytes: int) -> DataFrame:
 
 def without_line_end(line: Column) -> Column:
     """A line that was split at LF, without the CR of a CRLF ending."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    shortened = F.left(line.cast("binary"), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def is_blank(line: Column, except_for: str = "") -> Column:
     spaces = "".join(char for char in " \t\r\n" if char not in except_for)
-    return F.btrim(line, F.lit(spaces)) == ""
+    return ~line.rlike(f"[^{spaces}]")

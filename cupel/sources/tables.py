@@ -4,6 +4,8 @@ A replacement is written to a new folder under the name ``<table>__next``. Only
 complete does it take over the table's name, and the outgoing version becomes
 ``<table>__previous``. A failed job therefore leaves the table as it was, a job may read the table
 that it replaces, and no file is ever moved or deleted. Each table has one writer at a time.
+
+Tables are named ``schema.table`` throughout, without quotes.
 """
 
 import json
@@ -18,15 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel import storage
-from cupel.functions.columns import column, quoted
-from cupel.session import set_defaults, unique_token
+from cupel.errors import PreflightError
+from cupel.functions.columns import column, quoted, sql_string
+from cupel.session import unique_token
 from cupel.sources.schemas import widen
 
 NEXT_SUFFIX = "__next"
 PREVIOUS_SUFFIX = "__previous"
 ORIGINAL_SUFFIX = "__original"
 QUARANTINE_SUFFIX = "__quarantine"
-COMPANION_SUFFIXES = (NEXT_SUFFIX, PREVIOUS_SUFFIX, ORIGINAL_SUFFIX, QUARANTINE_SUFFIX)
+LEDGER_SUFFIX = "__ledger"
+_COMPANIONS = (NEXT_SUFFIX, PREVIOUS_SUFFIX, ORIGINAL_SUFFIX, QUARANTINE_SUFFIX, LEDGER_SUFFIX)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -46,52 +50,45 @@ class TableSpec:
 PLAIN = TableSpec()
 
 
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """List many paths with one task per core. Spark's default starts a task for every path."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-
-
-def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+def sql_name(name: str) -> str:
+    """A dotted name as SQL. Names taken from files may be all digits, or keywords."""
+    return ".".join(map(quoted, name.split(".")))
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     place = f" LOCATION {sql_string(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{place}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)}{place}")
 
 
 def list_tables(spark: SparkSession, schema: str) -> list[str]:
     """The tables of a schema, without temporary views and without their companions."""
-    listed = spark.sql(f"SHOW TABLES IN {schema}").collect()
+    listed = spark.sql(f"SHOW TABLES IN {sql_name(schema)}").collect()
     names = {row.tableName for row in listed if not row.isTemporary}
     mid_swap = {name.removesuffix(NEXT_SUFFIX) for name in names} - names
     names.update(name for name in mid_swap if exists(spark, f"{schema}.{name}"))
-    return sorted(name for name in names if not name.endswith(COMPANION_SUFFIXES))
+    return sorted(name for name in names if not name.endswith(_COMPANIONS))
 
 
 def register(spark: SparkSession, table: str, path: str) -> None:
     """Give existing Parquet files a table name, without copying them."""
     location = sql_string(storage.qualify(spark, path))
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {location}")
+    spark.sql(f"CREATE TABLE {sql_name(table)} USING parquet LOCATION {location}")
 
 
 def exists(spark: SparkSession, table: str) -> bool:
     """Whether the table exists. A swap that stopped between its two renames is finished first."""
-    known = spark.catalog.tableExists
-    if known(table):
+    if _is_listed(spark, table):
         return True
-    if known(table + NEXT_SUFFIX) and known(table + PREVIOUS_SUFFIX):
+    if _is_listed(spark, table + NEXT_SUFFIX) and _is_listed(spark, table + PREVIOUS_SUFFIX):
         _finish_swap(spark, table)
-    return known(table)
+    return _is_listed(spark, table)
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
     """The table as it is now, including what other sessions and streams have written."""
     exists(spark, table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    spark.catalog.refreshTable(sql_name(table))
+    return spark.table(sql_name(table))
 
 
 def read_if_exists(spark: SparkSession, table: str) -> DataFrame | None:
@@ -128,9 +125,9 @@ def replace(
     candidate = _write_candidate(rows, table, spec)
     if accept:
         try:
-            accept(spark.table(candidate))
+            accept(spark.table(sql_name(candidate)))
         except Exception:
-            spark.sql(f"DROP TABLE {candidate}")
+            _unlist(spark, candidate)
             raise
     _swap(spark, table)
 
@@ -149,9 +146,9 @@ def append(rows: DataFrame, table: str, spec: TableSpec = PLAIN) -> None:
     needed = widen(stored, rows.schema)
     if needed.fields[: len(stored)] != stored.fields:
         _redefine(spark, table, needed)
-    elif added := needed.fields[len(stored) :]:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
-    rows.to(spark.table(table).schema).write.insertInto(table)
+    elif added := StructType(needed.fields[len(stored) :]):
+        spark.sql(f"ALTER TABLE {sql_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
+    rows.to(spark.table(sql_name(table)).schema).write.insertInto(sql_name(table))
 
 
 def append_once(
@@ -164,25 +161,31 @@ def append_once(
         spec = TableSpec([label_column], comment)
         _declare(spark, table, schema, spec, _new_version_folder(spark, table))
     partition = f"PARTITION ({quoted(label_column)} = {sql_string(str(label))})"
-    if spark.sql(f"SHOW PARTITIONS {table} {partition}").collect():
+    if spark.sql(f"SHOW PARTITIONS {sql_name(table)} {partition}").collect():
         return False
     folder = f"{_new_version_folder(spark, table)}/{label_column}={label}"
     rows.write.parquet(folder)
-    spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {sql_string(folder)}")
+    spark.sql(f"ALTER TABLE {sql_name(table)} ADD {partition} LOCATION {sql_string(folder)}")
     return True
 
 
-def replace_partitions(rows: DataFrame, table: str, emptied: Collection[Partition] = ()) -> None:
-    """Replace the partitions that ``rows`` fall into. The others keep their files.
+def replace_partitions(
+    rows: DataFrame,
+    table: str,
+    emptied: Collection[Partition] = (),
+    spec: TableSpec | None = None,
+) -> None:
+    """Replace the partitions that ``rows`` fall into, in one swap. The others keep their files.
 
-    Partitions in ``emptied`` lose their stored rows even if no new row falls into them.
+    Partitions in ``emptied`` lose their stored rows even if no new row falls into them. ``spec``
+    can change the table's comment and properties in the same step.
     """
     spark = rows.sparkSession
     stored = read(spark, table)
-    spec = describe(spark, table)
+    spec = spec or describe(spark, table)
     folders = _partition_folders(stored, spec)
-    candidate = _write_candidate(rows.to(stored.schema), table, spec)
-    written = spark.sql(f"SHOW PARTITIONS {candidate}").collect()
+    candidate = _write_candidate(rows.to(widen(stored.schema, rows.schema)), table, spec)
+    written = spark.sql(f"SHOW PARTITIONS {sql_name(candidate)}").collect()
     replaced = {*emptied, *(_partition_at(row.partition, spec) for row in written)}
     kept = {partition: folders[partition] for partition in folders.keys() - replaced}
     _add_partitions(spark, candidate, spec, kept)
@@ -191,26 +194,55 @@ def replace_partitions(rows: DataFrame, table: str, emptied: Collection[Partitio
 
 def roll_back(spark: SparkSession, table: str) -> None:
     """Exchange the table with the version that its last replacement displaced."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}{NEXT_SUFFIX}")
-    _rename(spark, table + PREVIOUS_SUFFIX, table + NEXT_SUFFIX)
+    if not _is_listed(spark, table + PREVIOUS_SUFFIX):
+        raise PreflightError(f"{table} has no previous version")
+    _rename(spark, table + PREVIOUS_SUFFIX, _free_candidate_name(spark, table))
     _swap(spark, table)
 
 
+def unused_folders(spark: SparkSession, table: str) -> list[str]:
+    """The version folders that neither the table nor its previous version reads any more.
+
+    They are safe to remove while no job is writing the table.
+    """
+    home = _versions_folder(spark, table)
+    versions = [read(spark, table), read_previous(spark, table)]
+    files = [uri for rows in versions if rows is not None for uri in rows.inputFiles()]
+    marker = home.rpartition("/")[2] + "/"
+    used = {uri.rpartition(marker)[2].partition("/")[0] for uri in files}
+    used.add(_catalog_entry(spark, table)["location"].rpartition("/")[2])
+    return [f"{home}/{name}" for name in storage.list_names(spark, home) if name not in used]
+
+
+def _is_listed(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.tableExists(sql_name(table))
+
+
+def _unlist(spark: SparkSession, table: str) -> None:
+    """Drop the catalog entry of one of this module's tables, which are external: its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {sql_name(table)}")
+
+
 def _catalog_entry(spark: SparkSession, table: str) -> dict:
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(table)} AS JSON")
+    return json.loads(described.collect()[0][0])
 
 
-def _new_version_folder(spark: SparkSession, table: str) -> str:
+def _versions_folder(spark: SparkSession, table: str) -> str:
     schema, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase()).locationUri
-    return f"{home}/{name.lower()}.versions/{datetime.now(UTC):%Y%m%d-%H%M%S}-{unique_token()}"
+    home = spark.catalog.getDatabase(sql_name(schema or spark.catalog.currentDatabase()))
+    return f"{home.locationUri}/{name.lower()}.versions"
+
+
+def _new_version_folder(spark: SparkSession, table: str) -> str:
+    return f"{_versions_folder(spark, table)}/{datetime.now(UTC):%Y%m%d-%H%M%S}-{unique_token()}"
 
 
 def _write_candidate(rows: DataFrame, table: str, spec: TableSpec) -> str:
     spark = rows.sparkSession
     candidate = _free_candidate_name(spark, table)
     rows.write.saveAsTable(
-        candidate,
+        sql_name(candidate),
         format="parquet",
         partitionBy=list(spec.partition_by) or None,
         path=_new_version_folder(spark, table),
@@ -222,9 +254,9 @@ def _write_candidate(rows: DataFrame, table: str, spec: TableSpec) -> str:
 
 def _free_candidate_name(spark: SparkSession, table: str) -> str:
     candidate = table + NEXT_SUFFIX
-    if spark.catalog.tableExists(candidate):
+    if _is_listed(spark, candidate):
         exists(spark, table)
-        spark.sql(f"DROP TABLE IF EXISTS {candidate}")
+        _unlist(spark, candidate)
     return candidate
 
 
@@ -232,7 +264,7 @@ def _label(spark: SparkSession, table: str, spec: TableSpec) -> None:
     labels = {**spec.properties, **({"comment": spec.comment} if spec.comment else {})}
     if labels:
         pairs = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in labels.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
+        spark.sql(f"ALTER TABLE {sql_name(table)} SET TBLPROPERTIES ({pairs})")
 
 
 def _declare(
@@ -240,7 +272,7 @@ def _declare(
 ) -> None:
     keys = ", ".join(map(quoted, spec.partition_by))
     spark.sql(
-        f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+        f"CREATE TABLE {sql_name(table)} ({schema.toNullable().toDDL()}) USING parquet "
         f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {sql_string(location)}"
     )
     _label(spark, table, spec)
@@ -252,7 +284,7 @@ def _redefine(spark: SparkSession, table: str, schema: StructType) -> None:
     candidate = _free_candidate_name(spark, table)
     _declare(spark, candidate, schema, spec, _catalog_entry(spark, table)["location"])
     if spec.partition_by:
-        _add_partitions(spark, candidate, spec, _partition_folders(spark.table(table), spec))
+        _add_partitions(spark, candidate, spec, _partition_folders(read(spark, table), spec))
     _swap(spark, table)
 
 
@@ -279,24 +311,24 @@ def _add_partitions(
         )
         clauses.append(f"PARTITION ({values}) LOCATION {sql_string(folder)}")
     if clauses:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
+        spark.sql(f"ALTER TABLE {sql_name(table)} ADD {' '.join(clauses)}")
 
 
 def _swap(spark: SparkSession, table: str) -> None:
     previous = table + PREVIOUS_SUFFIX
-    if spark.catalog.tableExists(table):
-        if spark.catalog.tableExists(previous):
-            _forget(spark, table, previous)
+    if _is_listed(spark, table):
+        if _is_listed(spark, previous):
+            _retire(spark, previous, table + ORIGINAL_SUFFIX)
         _rename(spark, table, previous)
     _finish_swap(spark, table)
 
 
-def _forget(spark: SparkSession, table: str, previous: str) -> None:
+def _retire(spark: SparkSession, previous: str, refuge: str) -> None:
     """Free a name. A table that someone else created as managed would lose its files if dropped."""
-    if _catalog_entry(spark, previous)["type"] == "MANAGED":
-        _rename(spark, previous, table + ORIGINAL_SUFFIX)
+    if _catalog_entry(spark, previous)["type"] == "EXTERNAL":
+        _unlist(spark, previous)
     else:
-        spark.sql(f"DROP TABLE {previous}")
+        _rename(spark, previous, refuge)
 
 
 def _finish_swap(spark: SparkSession, table: str) -> None:
@@ -304,9 +336,10 @@ def _finish_swap(spark: SparkSession, table: str) -> None:
         _rename(spark, table + NEXT_SUFFIX, table)
     except AnalysisException:
         # A reader that arrived between the two renames may have finished the swap first.
-        if not spark.catalog.tableExists(table):
+        if not _is_listed(spark, table):
             raise
 
 
 def _rename(spark: SparkSession, old: str, new: str) -> None:
-    spark.sql(f"ALTER TABLE {old} RENAME TO {'.'.join(new.split('.')[-2:])}")
+    without_catalog = ".".join(new.split(".")[-2:])
+    spark.sql(f"ALTER TABLE {sql_name(old)} RENAME TO {sql_name(without_catalog)}")

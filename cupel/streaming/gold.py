@@ -1,28 +1,28 @@
-"""Keep the monthly sales table current from streams of sales lines."""
+"""Keep the monthly sales table current from streams of sales lines.
 
-from pyspark.sql import DataFrame
+Sums can simply be added to, but an order whose lines arrive apart has to count once. So a ledger
+beside the gold table lists the orders that each group has counted. The work is done per
+micro-batch as a batch query: unlike a stateful stream, that aggregates before it shuffles and lets
+adaptive execution split a best seller's lines. Earlier lines are never read again.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.frames import bounded_rows, cached, join_matching_nulls, union_all, without_nulls
+from cupel.frames import bounded_rows, cached, union_all, without_nulls
 from cupel.operators import sales
+from cupel.operators.dedupe import not_yet_in
 from cupel.plans import gold
 from cupel.sources import tables
 from cupel.streaming import sinks
-from cupel.streaming.dedupe import first_occurrences
 
+APPLIED_BATCH = "cupel.applied_batch"
 
-def running_monthly_sales(lines: DataFrame) -> DataFrame:
-    """The gold measures as a streaming aggregation, without a watermark: no line is too late.
-
-    A stream cannot count distinct values. So each order is passed once per group, by
-    deduplication, and those first sightings are counted beside the lines' sums.
-    """
-    order_in_group = [*sales.GRAIN, "sales_order_number"]
-    numbered = without_nulls(lines.select(order_in_group), ["sales_order_number"])
-    sightings = first_occurrences(numbered).withColumn("is_new_order", F.lit(True))
-    events = union_all([lines, sightings])
-    return events.groupBy(*sales.GRAIN).agg(*sales.measures(orders=F.count("is_new_order")))
+_SUMS = ("revenue", "units", "gross_margin")
+_ORDER_IN_GROUP = (*sales.GRAIN, "sales_order_number")
 
 
 def stream_monthly_sales(
@@ -30,26 +30,55 @@ def stream_monthly_sales(
 ) -> StreamingQuery:
     """Update the gold table after each micro-batch of a star whose two facts are streams.
 
-    The work per micro-batch follows its own size; earlier lines are never read again. The stream
-    emits totals rather than increments, so a replay writes the same figures again.
+    No line is too late. The table records the last micro-batch that it includes, in the same swap
+    as its figures, so a replay is recognised and skipped. A new checkpoint starts the table anew.
     """
     table = f"{gold_schema}.{gold.MONTHLY_SALES}"
-    totals = running_monthly_sales(sales.sales_lines(star))
-    tables.create_schema(totals.sparkSession, gold_schema)
+    lines = sales.stack_channels(star)
+    tables.create_schema(lines.sparkSession, gold_schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark, label = batch.sparkSession, sinks.batch_label(batch, batch_id)
+        if batch_id == 0 or tables.describe(spark, table).properties.get(APPLIED_BATCH) != label:
+            described = sales.describe_lines(batch, star)
+            with cached(described.groupBy(*_ORDER_IN_GROUP).agg(*sales.sums())) as orders:
+                _apply(orders, batch_id, table)
+
+    return sinks.start(lines, store, checkpoint, interval)
+
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            tables.replace(gold.one_file_per_month(changed), table, gold.MONTHLY_SALES_SPEC)
-        else:
-            with cached(changed):
-                _update_groups(changed, table)
+def _apply(orders: DataFrame, batch_id: int, table: str) -> None:
+    """Add a micro-batch's orders to the partitions that they touch."""
+    months = orders.select(*gold.MONTHLY_SALES_SPEC.partition_by).distinct()
+    touched = gold.in_partitions(bounded_rows(months, gold.MAX_PARTITIONS, "gold partitions"))
+    uncounted = _enter_in_ledger(orders, touched, batch_id, table + tables.LEDGER_SUFFIX)
+    parts = [orders, uncounted.withColumn("orders", F.lit(1))]
+    if batch_id > 0:
+        parts.append(tables.read(orders.sparkSession, table).where(touched))
 
-    return sinks.start(totals, store, checkpoint, interval, output_mode="update")
+    sums = [F.sum(name).cast(orders.schema[name].dataType).alias(name) for name in _SUMS]
+    totals = (
+        union_all(parts)
+        .groupBy(*sales.GRAIN)
+        .agg(*sums, F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"))
+        .transform(sales.with_order_value)
+        .transform(gold.one_file_per_month)
+    )
+    applied = {APPLIED_BATCH: sinks.batch_label(orders, batch_id)}
+    spec = replace(gold.MONTHLY_SALES_SPEC, properties=applied)
+    if batch_id > 0:
+        tables.replace_partitions(totals, table, spec=spec)
+    else:
+        tables.replace(totals, table, spec)
 
 
-def _update_groups(changed: DataFrame, table: str) -> None:
-    months = changed.select(*gold.MONTHLY_SALES_SPEC.partition_by).distinct()
-    if touched := bounded_rows(months, gold.MAX_PARTITIONS, "gold partitions"):
-        stored = tables.read(changed.sparkSession, table).where(gold.in_partitions(touched))
-        unchanged = join_matching_nulls(stored, changed, sales.GRAIN, "left_anti")
-        tables.replace_partitions(gold.one_file_per_month(unchanged.unionByName(changed)), table)
+def _enter_in_ledger(orders: DataFrame, touched: Column, batch_id: int, ledger: str) -> DataFrame:
+    """Record, once, the orders that this stream has not counted yet, and return them."""
+    spark, entry = orders.sparkSession, F.col(sinks.MICRO_BATCH)
+    uncounted = without_nulls(orders.select(*_ORDER_IN_GROUP), ["sales_order_number"])
+    if batch_id > 0:
+        of_this_stream = entry.startswith(sinks.stream_id(orders))
+        counted = tables.read(spark, ledger).where(of_this_stream & touched)
+        uncounted = not_yet_in(uncounted, counted, _ORDER_IN_GROUP)
+    sinks.append_micro_batch(uncounted.sortWithinPartitions("yyyymm"), batch_id, ledger)
+    return tables.read(spark, ledger).where(entry == sinks.batch_label(orders, batch_id))

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.frames import cached
 from cupel.operators.integrity import ACCEPTED, VERDICT
-from cupel.plans.upsert import merge_latest
+from cupel.plans.upsert import merge_latest, publish_live_rows
+from cupel.sources import tables
 from cupel.streaming import sinks
 
 
@@ -17,15 +18,21 @@ def upsert_stream(
     table: str,
     keys: Sequence[str],
     checkpoint: str,
+    deleted: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Merge each micro-batch into a table of the latest version per key.
 
-    A version only ever replaces an older one, so late rows and replays need no special care.
+    A version only ever replaces an older one, so late rows and replays need no special care. If
+    the boolean column ``deleted`` marks deletions, they are stored as tombstones in a ledger, and
+    ``table`` is the view of its live rows.
     """
+    target = table + tables.LEDGER_SUFFIX if deleted else table
 
     def store(batch: DataFrame, _: int) -> None:
-        merge_latest(batch, table, keys)
+        merge_latest(batch, target, keys)
+        if deleted and not tables.exists(batch.sparkSession, table):
+            publish_live_rows(batch.sparkSession, target, table, deleted)
 
     return sinks.start(versions, store, checkpoint, interval)
 

@@ -5,41 +5,38 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.session import set_defaults
+from cupel.session import apply_defaults
 from cupel.sources import tables
 
 MICRO_BATCH = "_silver_batch"
 
-# State lives on the executors' disks, not their heaps, and only its changes are checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
     checkpoint: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``store``. Without an ``interval``, take the backlog and stop."""
-    set_defaults(stream.sparkSession, _STATE_SETTINGS)
+    apply_defaults(stream.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)
 
 
-def append_micro_batch(rows: DataFrame, batch_id: int, table: str) -> bool:
-    """Store a micro-batch as a partition of its own. False if this is a replay of a stored one.
+def stream_id(batch: DataFrame) -> str:
+    """The identity of the checkpoint whose micro-batch this thread is storing."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
 
-    The label includes the checkpoint's identity, because a new checkpoint counts from zero again.
-    """
-    stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return tables.append_once(rows, table, MICRO_BATCH, f"{stream_id}-{batch_id}")
+def batch_label(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch across restarts. A new checkpoint counts from zero again."""
+    return f"{stream_id(batch)}-{batch_id}"
+
+
+def append_micro_batch(rows: DataFrame, batch_id: int, table: str) -> bool:
+    """Store a micro-batch as a partition of its own. False if this is a replay of a stored one."""
+    return tables.append_once(rows, table, MICRO_BATCH, batch_label(rows, batch_id))
 
 
 def append_stream(

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel import storage
-from cupel.session import in_parallel, scratch_path, unique_token
+from cupel.session import apply_defaults, in_parallel, scratch_path, unique_token
 from cupel.sources import tables
 
 
@@ -20,7 +20,7 @@ class Workspace:
         self.spark = spark
         self._token = unique_token()
         self._folder = scratch_path(spark, "workspace")
-        tables.limit_listing_tasks(spark)
+        apply_defaults(spark)
 
     @cached_property
     def bronze(self) -> str:

@@ -1,15 +1,37 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from dataclasses import replace
 from pathlib import Path
+from typing import Self
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from cupel.frames import as_schema, local_frame
+from cupel.plans.bronze import ingest
+from cupel.plans.discovery import Ingest
+from cupel.sources.settings import TableSettings
+from cupel.workspace import Workspace
 
 _DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    names = as_schema(schema).fieldNames()
+    return local_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action, the one that adaptive execution ended up with."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def write_files(root: Path, files: Mapping[str, str | bytes]) -> str:
     """Write each body at its path under ``root``, byte for byte."""
     root.mkdir(parents=True, exist_ok=True)
@@ -20,6 +42,33 @@ def write_files(root: Path, files: Mapping[str, str | bytes]) -> str:
     return str(root)
 
 
+class Landing:
+    """A landing folder to drop files into, and the bronze schema that they load into."""
+
+    def __init__(self, workspace: Workspace, folder: Path):
+        self.workspace = workspace
+        self.folder = folder
+        self.job = Ingest(write_files(folder, {}), workspace.bronze, mode="load", method="batch")
+
+    def drop(self, files: Mapping[str, str | bytes]) -> Self:
+        write_files(self.folder, files)
+        return self
+
+    def ingest(self, **changes) -> dict[str, Row]:
+        report = ingest(self.workspace.spark, replace(self.job, **changes))
+        return {row.table_name: row for row in report.collect()}
+
+    def load(self, files: Mapping[str, str | bytes], **settings) -> DataFrame:
+        """Drop files into the folder ``t``, load them with the given settings and read the table."""
+        self.drop({f"t/{name}": body for name, body in files.items()})
+        outcome = self.ingest(overrides={"t": TableSettings(**settings)})["t"]
+        assert outcome.status == "OK", outcome.exception
+        return self.table("t")
+
+    def table(self, name: str) -> DataFrame:
+        return self.workspace.read(f"{self.workspace.bronze}.{name}")
+
+
 def in_duckdb(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run ``sql`` over the Parquet tables of a data set."""
     connection = duckdb.connect()

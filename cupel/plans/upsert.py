@@ -17,6 +17,7 @@ from cupel.functions.columns import is_among, quoted, sql_string
 from cupel.functions.lineage import INGEST_TIME
 from cupel.operators.dedupe import latest_per_key, version_order, version_rank
 from cupel.sources import tables
+from cupel.sources.schemas import widen
 from cupel.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -36,12 +37,16 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str]) -> MergeCoun
     """Insert new keys, and replace a stored row only by a newer version of it.
 
     Newer means a later ``_ingest_ts``, then a greater payload. Rows with a null in the key are
-    ignored. The table switches to the merged version only once that is completely written.
+    ignored, and new columns are added. The table switches to the merged version only once that is
+    completely written.
     """
+    stored = tables.read_if_exists(batch.sparkSession, table)
+    if stored is not None:
+        columns = widen(stored.schema, batch.schema)
+        stored, batch = stored.to(columns), batch.to(columns).drop(LOAD_MONTH)
     order = version_order(batch)
     latest = latest_per_key(without_nulls(batch, keys), keys, order)
     latest = latest.withColumn(LOAD_MONTH, F.date_format(F.col(INGEST_TIME).cast("date"), "yyyyMM"))
-    stored = tables.read_if_exists(batch.sparkSession, table)
     if stored is None:
         spec = TableSpec([LOAD_MONTH], f"The latest version of each {', '.join(keys)}")
         tables.replace(tables.evenly_sized(latest, [LOAD_MONTH]), table, spec)

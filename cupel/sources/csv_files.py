@@ -219,7 +219,7 @@ class CsvReader(records.RecordReader):
             only = F.when(records.is_blank(only), "").otherwise(enclosed)
         text = F.coalesce(F.btrim("whole", F.lit("\r\n")), only)
         lines = self.files.scan(reader, self.file_format).withColumn("text", text)
-        return lines.where(~records.is_blank(F.col("text"), except_for=dialect.delimiter))
+        return lines.where(~records.is_blank(F.col("text")))
 
     def _filled(self, text: Column) -> Column:
         return self.unless_null_marker(F.when(text != "", text))

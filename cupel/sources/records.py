@@ -111,6 +111,6 @@ def without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
-def is_blank(line: Column, except_for: str = "") -> Column:
-    spaces = "".join(char for char in " \t\r\n" if char not in except_for)
-    return ~line.rlike(f"[^{spaces}]")
+def is_blank(line: Column) -> Column:
+    """Whether a line holds nothing but white space. As in Spark's readers, it is no record."""
+    return ~line.rlike(r"\S")

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 from typing import Self
 
@@ -14,9 +15,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from cupel.frames import as_schema, local_frame
 from cupel.plans.bronze import ingest
 from cupel.plans.discovery import Ingest
+from cupel.retail import settings
 from cupel.sources.settings import TableSettings
 from cupel.workspace import Workspace
 
+LINES = """
+    product_key bigint, order_date_key bigint, customer_key bigint, sales_order_number string,
+    order_quantity int, sales_amount decimal(19,4), total_product_cost decimal(19,4)
+"""
 _DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -25,6 +31,27 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> Da
     return local_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
+def small_star(spark: SparkSession, web: Sequence, trade: Sequence = ()) -> dict[str, DataFrame]:
+    """A star with the given ``LINES``, two products, and date keys that count days from 2024 on."""
+    days = {key: date(2023, 12, 31) + timedelta(key) for key in range(1, 400)}
+    return {
+        "fact_internet_sales": frame(spark, LINES, web),
+        "fact_reseller_sales": frame(spark, LINES, trade),
+        "dim_date": frame(
+            spark,
+            "date_key bigint, full_date date, calendar_year int, month_number_of_year int",
+            [(key, day, day.year, day.month) for key, day in days.items()],
+        ),
+        "dim_product": frame(
+            spark, "product_key bigint, product_subcategory_key bigint", [(1, 1), (2, 2)]
+        ),
+        "dim_product_subcategory": frame(
+            spark, settings.SUBCATEGORY_TYPES, [(1, "Tents", 1), (2, "Stoves", 1)]
+        ),
+        "dim_product_category": frame(spark, settings.CATEGORY_TYPES, [(1, "Camping")]),
+    }
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action, the one that adaptive execution ended up with."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -85,6 +85,13 @@ def test_multiline_records_come_back_exactly(landing, monkeypatch, ending):
     assert tuples(table, "a", "b", "c") == in_order(rows)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_white_space_is_no_record_but_empty_fields_are_one(landing, multiline):
+    files = {"a.csv": '\na,b\n\n \t\r\n,\n""\na,b\n'}
+    table = landing.load(files, read_options={"multiLine": multiline}, dedupe=False)
+    assert tuples(table, "a", "b") == [(None, None), (None, None), ("a", "b")]
+
+
 def test_a_pinned_schema_rescues_what_it_cannot_hold(landing):
     body = "v,id,note\n10,1,\noops,2,\n30,3,kept,spare,\n"
     table = landing.load({"a.csv": body}, schema="Id int, v int")
@@ -127,7 +134,7 @@ def test_good_and_quarantined_records_add_up_to_the_input(landing):
 @pytest.mark.parametrize(
     ("body", "options", "expected"),
     [
-        ("a\tb\n1\t\n\t\n", {"delimiter": "\\t"}, [(None, None), (1, None)]),
+        ("a\tb\n1\t\n\t2\n", {"delimiter": "\\t"}, [(None, 2), (1, None)]),
         ("a::b\n1::'x::\\'y'\n", {"sep": "::", "quote": "'", "escape": "\\"}, [(1, "x::'y")]),
         ('a,b\n"x,y"\n', {"quote": ""}, [('"x', 'y"')]),
         ("# note\na,b\n# note\nNA,2\n", {"comment": "#", "nullValue": "NA"}, [(None, 2)]),

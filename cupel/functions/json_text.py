@@ -182,7 +182,9 @@ def fits_shape(value: Column, data_type: DataType) -> Column:
     return holds_everything(value.try_cast(shape), without_null_members(F.to_json(value)))
 
 
-def convert(texts: Column, data_type: DataType, fit: Callable[[Column, DataType], Column]) -> Column:
+def convert(
+    texts: Column, data_type: DataType, fit: Callable[[Column, DataType], Column]
+) -> Column:
     """A value of ``data_type``'s text shape as that type, with ``fit`` applied to each scalar."""
     if data_type == text_shape(data_type):
         return texts

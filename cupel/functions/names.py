@@ -59,6 +59,10 @@ def is_storable_name(name: str) -> bool:
     return re.fullmatch(r"[a-z0-9_]+", name) is not None
 
 
+def looks_like_glob(path: Column) -> Column:
+    return path.rlike(r"[\\*?\[\]{}]")
+
+
 def glob_literal(text: str) -> str:
     """A Hadoop glob that matches exactly ``text``."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)

@@ -31,7 +31,7 @@ _CLOCK = r"[0-9]{2}:[0-5][0-9]:[0-5][0-9]"
 _PLAIN_TIMESTAMP = f"{_DATE} {_CLOCK}"
 _LOCAL_TIMESTAMP = rf"{_DATE}([ T]{_CLOCK}(\.[0-9]{{1,6}})?)?"
 
-# Spark's casts trim spaces and take 'yes' for a boolean or '2024' for a date; these patterns do not.
+# Spark's casts trim spaces, and take 'yes' for a boolean or '2024' for a date. These do not.
 _PATTERNS = (
     (IntegralType, _INTEGER),
     (DecimalType, _DECIMAL),

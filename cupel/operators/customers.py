@@ -121,7 +121,8 @@ def value_by_region(lines: DataFrame, accounts: DataFrame, geography: DataFrame)
     )
     middle = (F.col("lower") + F.col("upper")).cast("double") / 2
     medians = exact_quantiles(buyers, "value", REGION, parts=2)
-    return join_matching_nulls(totals, medians.select(*REGION, middle.alias("median_value")), REGION)
+    medians = medians.select(*REGION, middle.alias("median_value"))
+    return join_matching_nulls(totals, medians, REGION)
 
 
 def cohorts(lines: DataFrame, dates: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def distinct_rows(rows: DataFrame, names: Sequence[str], *aggregates: Column) ->
     values = [column(name) for name in names]
     if not is_orderable(rows.select(values).schema):
         identity = F.struct(*comparables(rows.schema, names)).alias("_silver_identity")
-        groups = rows.groupBy(identity).agg(F.first(F.struct(*values)).alias("_silver_row"), *aggregates)
+        any_copy = F.first(F.struct(*values)).alias("_silver_row")
+        groups = rows.groupBy(identity).agg(any_copy, *aggregates)
         return groups.select("_silver_row.*", *groups.columns[2:])
     return rows.groupBy(values).agg(*aggregates) if aggregates else rows.select(values).distinct()
 

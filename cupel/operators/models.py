@@ -112,7 +112,7 @@ def segment_customers(measures: DataFrame, segments: int = 5) -> DataFrame:
     moments = [F.struct(F.avg(x), F.stddev_pop(x), F.max(x) > F.min(x)) for x in logs]
     axes = [
         (x - mean) / deviation
-        for x, (mean, deviation, varies) in zip(logs, measures.agg(*moments).collect()[0], strict=True)
+        for x, (mean, deviation, varies) in zip(logs, measures.agg(*moments).first(), strict=True)
         if varies
     ]
     if not axes:
@@ -139,8 +139,10 @@ def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> Dat
     return rows.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
 
 
-def _linear(fitted: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
-    """A fitted model's linear term as a plain expression, so that scoring stays in generated code."""
+def _linear(
+    fitted: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+) -> Column:
+    """A fitted model's linear term as a plain expression, so scoring stays in generated code."""
     terms = zip(features, fitted.coefficients.toArray().tolist(), strict=True)
     return sum((feature * weight for feature, weight in terms), F.lit(fitted.intercept))
 

@@ -50,7 +50,7 @@ def count_values(rows: DataFrame) -> DataFrame:
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.lit(rows.schema[name].dataType.simpleString().removesuffix("_ntz")).alias("data_type"),
+            F.lit(dict(rows.dtypes)[name].removesuffix("_ntz")).alias("data_type"),
             F.count(column(name)).alias("filled"),
             F.count_distinct(column(name)).alias("distinct_values"),
         )

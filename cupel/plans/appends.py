@@ -15,13 +15,16 @@ from cupel.frames import cached
 from cupel.functions.lineage import FILE_PATH, INGEST_DATE, RECORD_HASH
 from cupel.operators.dedupe import not_yet_in, one_per_record
 from cupel.sources import tables
+from cupel.sources.landing import FileSet
 from cupel.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
 
 @contextmanager
-def counting_rows(spark: SparkSession, table: str, overwrite: bool = False) -> Iterator[dict[str, int]]:
+def counting_rows(
+    spark: SparkSession, table: str, overwrite: bool = False
+) -> Iterator[dict[str, int]]:
     """Yield a dict that receives ``rows_written`` and ``table_rows`` when the block has ended.
 
     The counts come from the stored table's Parquet footers, so retried tasks cannot inflate them.
@@ -51,22 +54,22 @@ def append_new_records(
 
 def append_file_records(
     records: DataFrame,
-    files: DataFrame,
+    files: FileSet,
     table: str,
     spec: TableSpec = tables.PLAIN,
     overwrite: bool = False,
 ) -> None:
     """Store every record as often as its file holds it, however often the file is loaded.
 
-    ``files`` has the ``rel_path`` of each file in the load. If the table already has rows from one
-    of them, after a replay or a half-finished write, only the missing copies are added.
+    If the table already has rows from one of ``files``, after a replay or a half-finished write,
+    only the missing copies are added.
     """
     stored = None if overwrite else tables.read_if_exists(records.sparkSession, table)
     if stored is None:
         tables.replace(tables.evenly_sized(records, spec.partition_by), table, spec)
         return
     origin = [FILE_PATH, RECORD_HASH]
-    paths = files.select(F.col("rel_path").alias(FILE_PATH))
+    paths = files.listing().select(F.col("rel_path").alias(FILE_PATH))
     with cached(paths):
         # Counting fills the cache, whose true size lets Spark decide on a broadcast.
         paths.count()

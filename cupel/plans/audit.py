@@ -99,7 +99,8 @@ def inventory(spark: SparkSession, schema: str) -> DataFrame:
         table = f"{schema}.{name}"
         return {"table_name": name} | outcomes.attempt(table, partial(measure, table))
 
-    return local_frame(spark, in_parallel(spark, describe, tables.list_tables(spark, schema)), INVENTORY)
+    described = in_parallel(spark, describe, tables.list_tables(spark, schema))
+    return local_frame(spark, described, INVENTORY)
 
 
 def record_loads(bronze: Mapping[str, DataFrame], audit_table: str) -> None:

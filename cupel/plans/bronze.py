@@ -93,7 +93,7 @@ def _load(
     loader = TableLoader(spark, job, plan)
     with counting_rows(spark, plan.full_name, job.overwrite) as counts:
         if job.method == "stream":
-            TableStream(spark, loader, on_batch=on_batch).query.awaitTermination()
+            TableStream(spark, loader, on_batch=on_batch).finish()
         elif present := [name for name in plan.formats if plan.file_counts[name]]:
             loader.load(plan.files, present)
         loader.ensure_table()

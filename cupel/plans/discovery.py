@@ -79,7 +79,8 @@ class TablePlan:
     sources: tuple[str, ...]
     files: FileSet
     file_counts: Counter[str]
-    over_cap: bool = False
+    glob_like_files: int
+    over_cap: bool
 
     @property
     def formats(self) -> tuple[str, ...]:
@@ -118,6 +119,8 @@ def plan_tables(spark: SparkSession, job: Ingest) -> list[TablePlan]:
 def _find_sources(folder: FileSet, job: Ingest) -> list[Row]:
     """One row per source. The files themselves are only ever counted on the executors."""
     counts = [F.count_if(F.col("ext") == name).alias(name) for name in FORMATS]
+    glob_like = names.looks_like_glob(F.concat(F.lit(folder.root), "rel_path"))
+    counts.append(F.count_if(glob_like).alias("glob_like"))
     # A source has at most one folder, and one root file per spelling of an extension.
     entry = F.when(F.lit(job.naming == "folder"), names.top_entry(F.col("rel_path")))
     sources = landing.summarize_sources(
@@ -145,5 +148,6 @@ def _plan(name: str, sources: Sequence[Row], folder: FileSet, job: Ingest) -> Ta
         sources=spellings,
         files=files,
         file_counts=Counter({kind: sum(source[kind] for source in sources) for kind in FORMATS}),
+        glob_like_files=sum(source.glob_like for source in sources),
         over_cap=any(source.asDict().get("status") == "OVER_CAP" for source in sources),
     )

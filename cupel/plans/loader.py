@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cupel.frames import cached, union_all
 from cupel.functions import lineage, names
-from cupel.functions.columns import column, computed_once, utc_time
+from cupel.functions.columns import computed_once, is_among, utc_time
 from cupel.plans import appends
 from cupel.plans.discovery import Ingest, TablePlan
 from cupel.session import unique_token
@@ -60,7 +60,9 @@ def payload_schema(
     return StructType([f for f in schema if f.name and not lineage.is_bookkeeping(f.name)])
 
 
-def with_lineage(typed: DataFrame, identity: Sequence[str], load_time: datetime | None) -> DataFrame:
+def with_lineage(
+    typed: DataFrame, identity: Sequence[str], load_time: datetime | None
+) -> DataFrame:
     """Add the load's time and date, the file's name and the record hash to typed records."""
     if identity:
         present = {name.lower() for name in typed.columns}
@@ -128,16 +130,18 @@ class TableLoader:
         if settings.dedupe:
             appends.append_new_records(rows, table, spec, self._overwrite)
         else:
-            appends.append_file_records(rows, files.listing(), table, spec, self._overwrite)
+            appends.append_file_records(rows, files, table, spec, self._overwrite)
 
     def _store_and_quarantine(self, stamped: DataFrame, files: FileSet) -> None:
-        rejected = F.coalesce(column(records.FAULT).isin(*self.plan.settings.quarantine), F.lit(False))
-        with cached(stamped.drop(records.AS_SENT)) as judged:
+        rejected = is_among(F.col(records.FAULT), self.plan.settings.quarantine)
+        raw_if_rejected = F.when(rejected, F.col(records.RAW_RECORD))
+        lean = stamped.withColumn(records.RAW_RECORD, raw_if_rejected).drop(records.AS_SENT)
+        with cached(lean) as judged:
             bad = judged.where(rejected).select(
                 F.lit(self.plan.name).alias("table_name"),
-                column(records.FAULT).alias("reason"),
-                column(records.RAW_RECORD).alias("raw_record"),
-                column(records.IS_LINE).alias("is_line"),
+                F.col(records.FAULT).alias("reason"),
+                F.col(records.RAW_RECORD).alias("raw_record"),
+                F.col(records.IS_LINE).alias("is_line"),
                 lineage.FILE_PATH,
                 lineage.SOURCE_FORMAT,
                 lineage.INGEST_TIME,
@@ -145,5 +149,5 @@ class TableLoader:
             )
             spec = TableSpec(comment=f"Records kept out of {self.plan.full_name}, with the reason")
             side_table = quarantine_table(self.plan.full_name)
-            appends.append_file_records(bad, files.listing(), side_table, spec, self._overwrite)
+            appends.append_file_records(bad, files, side_table, spec, self._overwrite)
             self._store(judged.where(~rejected), files)

@@ -16,7 +16,7 @@ ERROR = "ERROR"
 
 
 def attempt(table: str, work: Callable[[], Mapping[str, Any]]) -> dict[str, Any]:
-    """The figures that ``work`` returns with the status OK, or its failure with the status ERROR."""
+    """The figures that ``work`` returns and the status OK, or its failure and the status ERROR."""
     try:
         return {**work(), "status": OK}
     except Exception as failure:

@@ -77,7 +77,8 @@ def run_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     steps.append({"layer": "gold", "table_name": gold.MONTHLY_SALES, **outcome})
 
     report = local_frame(spark, steps, REPORT)
-    logged = report.withColumns({"run_id": F.lit(unique_token()), "run_at": utc_time(job.load_time)})
+    run = {"run_id": F.lit(unique_token()), "run_at": utc_time(job.load_time)}
+    logged = report.withColumns(run)
     tables.create_schema(spark, pipeline.gold_schema)
     spec = TableSpec(comment="One row per run, layer and table")
     tables.append(logged.coalesce(1), f"{pipeline.gold_schema}.{RUN_LOG}", spec)

@@ -61,7 +61,8 @@ def csv_column_types(spark: SparkSession, job: Ingest) -> DataFrame:
             return reader.column_types(_table_of_file(job))
 
     columns = chain.from_iterable(in_parallel(spark, infer, _read_alike(spark, job, "csv")))
-    return local_frame(spark, [{**c._asdict(), "table_name": c.group} for c in columns], CSV_COLUMNS)
+    described = [{**column._asdict(), "table_name": column.group} for column in columns]
+    return local_frame(spark, described, CSV_COLUMNS)
 
 
 def json_field_types(spark: SparkSession, job: Ingest) -> DataFrame:
@@ -129,13 +130,13 @@ def _read_alike(
 ) -> Iterator[tuple[FileSet, TableSettings]]:
     """Group the tables that share read options, so that one scan serves each group."""
     groups = defaultdict(list)
-    for plan in plan_tables(spark, job):
+    for plan in plan_tables(spark, replace(job, require_files=False)):
         if plan.file_counts[file_format]:
             groups[frozenset(plan.settings.options(file_format).items())].append(plan)
     if not groups:
         yield FileSet.under(spark, job.root).at([]), TableSettings()
-    for first, *others in groups.values():
-        plans = [first, *others]
+    for plans in groups.values():
+        first = plans[0]
         if job.naming == "filename":
             files = first.files.with_stems(source for plan in plans for source in plan.sources)
         else:

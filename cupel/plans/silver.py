@@ -77,7 +77,9 @@ def load_silver(
     return local_frame(spark, in_parallel(spark, report, names), REPORT)
 
 
-def publish_silver(rows: DataFrame, table: str, comment: str, load_time: datetime | None = None) -> DataFrame:
+def publish_silver(
+    rows: DataFrame, table: str, comment: str, load_time: datetime | None = None
+) -> DataFrame:
     """Stamp rows with the load time, replace a silver table with them and return what it holds."""
     stamped = rows.withColumn(SILVER_TIME, utc_time(load_time))
     tables.replace(stamped, table, TableSpec(comment=comment))
@@ -125,6 +127,6 @@ def _choose_keys(rows: DataFrame, source: str, settings: SilverSettings) -> Sequ
     if keys and settings.min_key_share:
         profile = profile_key_columns(rows).where("chosen").first()
         if profile.distinct_values < settings.min_key_share * profile.distinct_rows:
-            log.warning("%s: %s would lose %d rows, so no key is used", source, *keys, profile.rows_lost)
+            log.warning("%s: %s is no key; it would lose %d rows", source, *keys, profile.rows_lost)
             return ()
     return keys

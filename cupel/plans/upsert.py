@@ -69,12 +69,15 @@ def _merge(
         if not latest.count():
             return MergeCounts(0, 0)
         held = stored.join(latest.select(keys), keys, "left_semi").select(
-            *keys, version_rank(stored, order).alias(_HELD_RANK), F.col(LOAD_MONTH).alias(_HELD_MONTH)
+            *keys,
+            version_rank(stored, order).alias(_HELD_RANK),
+            F.col(LOAD_MONTH).alias(_HELD_MONTH),
         )
         is_new = F.col(_HELD_RANK).isNull()
         wins = is_new | (version_rank(latest, order) > F.col(_HELD_RANK))
         with cached(latest.join(held, keys, "left").where(wins)) as changes:
-            moves = changes.groupBy(is_new.alias("is_new"), _HELD_MONTH, LOAD_MONTH).count().collect()
+            kinds_of_move = changes.groupBy(is_new.alias("is_new"), _HELD_MONTH, LOAD_MONTH)
+            moves = kinds_of_move.count().collect()
             months = {move[LOAD_MONTH] for move in moves}
             months |= {move[_HELD_MONTH] for move in moves if not move.is_new}
             if months:

@@ -94,7 +94,7 @@ def csv_override_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pinned_schema_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade sales files under a pinned schema, where a bad value is null and changes no type."""
+    """The trade sales under a pinned schema, where a bad value is null and changes no type."""
     stored = _load_source(spark, data_dir, "FactResellerSales", settings.PINNED_TRADE_SALES)
     return stored.select(_rel_path(), *field_names(settings.TRADE_SALES_TYPES))
 
@@ -150,7 +150,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the web sales in two parts, and show in which load each column appeared and is filled."""
+    """Load the web sales in two parts, and show when each column appeared and how full it is."""
     as_text = TableSettings(formats=["csv"], infer_types=False, dedupe=False)
     zone = LandingZone(spark, data_dir).loading_sources({"FactInternetSales": as_text})
     load_times = dataset.START_OF_2024, dataset.END_OF_ARRIVALS
@@ -173,7 +173,8 @@ def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("load_no", "column_name")
         .agg(F.count("text").alias("filled"), F.count_distinct("text").alias("distinct_values"))
     )
-    grid = local_frame(spark, cells, "load_no int, column_name string, added_in int, row_count bigint")
+    columns = "load_no int, column_name string, added_in int, row_count bigint"
+    grid = local_frame(spark, cells, columns)
     return grid.join(counts, ["load_no", "column_name"], "left").fillna(0)
 
 
@@ -214,7 +215,7 @@ def record_hash_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_override_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store three tables by ingest date, by warehouse and unpartitioned, and count each partition."""
+    """Store three tables by ingest date, by warehouse and whole, and count each partition."""
     layouts = {
         "fact_internet_sales": TableSettings(),
         "stock_counts": TableSettings(partition_by=["warehouse"]),

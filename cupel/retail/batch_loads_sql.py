@@ -147,7 +147,9 @@ SELECT
 FROM judged
 WHERE fits IS NOT TRUE
 UNION ALL
-SELECT rel_path, NULL, 'broken', NULL, line FROM json_records WHERE source = 'DimCustomer' AND broken
+SELECT rel_path, NULL, 'broken', NULL, line
+FROM json_records
+WHERE source = 'DimCustomer' AND broken
 """
 
 DEALER_RETURNS = f"""

@@ -116,7 +116,7 @@ def approx_orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue per channel against the month before, the year before and the year to date."""
+    """Monthly revenue per channel, beside the month and the year before and the year to date."""
     star = dataset.read_all(spark, data_dir, [*sales.FACTS.values(), "dim_date"])
     return decimals_as_doubles(sales.revenue_trend(sales.stack_channels(star), star["dim_date"]))
 

@@ -108,7 +108,7 @@ RECORDS = rf"""
         json_extract_string(content, '$.*') AS texts,
         json_type(content, '$.*') AS kinds
     FROM (
-        SELECT *, CASE WHEN regexp_matches(line, '^\s*[{{]') THEN try_cast(line AS JSON) END AS content
+        SELECT *, if(regexp_matches(line, '^\s*[{{]'), try_cast(line AS JSON), NULL) AS content
         FROM json_texts
     )
 )

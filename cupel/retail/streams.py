@@ -84,7 +84,8 @@ def stream_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     star = dataset.read_all(spark, data_dir, ["dim_date", *sales.PRODUCT_TABLES])
     star |= {fact: replay.stream() for fact, replay in replays.items()}
     checkpoint = workspace.path("checkpoint")
-    _play(replays.values(), _years(), lambda: stream_monthly_sales(star, workspace.gold, checkpoint))
+    start = partial(stream_monthly_sales, star, workspace.gold, checkpoint)
+    _play(replays.values(), _years(), start)
     return decimals_as_doubles(gold.read_monthly_sales(spark, workspace.gold))
 
 
@@ -102,7 +103,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         return quarantine_stream(replay.stream(), judge, accepted, rejected, checkpoint)
 
     _play([replay], _years(), start)
-    stored = [workspace.read(accepted).withColumn(VERDICT, F.lit(ACCEPTED)), workspace.read(rejected)]
+    stored = workspace.read(accepted).withColumn(VERDICT, F.lit(ACCEPTED)), workspace.read(rejected)
     quality = (
         union_all(stored)
         .groupBy(ingest_date().alias("ingest_date"), VERDICT)

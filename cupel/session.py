@@ -62,6 +62,7 @@ def apply_defaults(spark: SparkSession) -> None:
     sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if is_local(spark):
         sized["spark.sql.shuffle.partitions"] = cores
+        sized["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "5000"
     for name, value in (JOB_DEFAULTS | sized).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -75,7 +75,9 @@ class CsvReader(records.RecordReader):
         if not width:
             return []
         parts = self._kept_headers.select(
-            "uri", (F.lit("") if group is None else group).alias("group"), self._layout_number().alias("layout")
+            "uri",
+            (F.lit("") if group is None else group).alias("group"),
+            self._layout_number().alias("layout"),
         )
         cells = {f"cell_{position}": F.get("fields", position) for position in range(width)}
         rows = records.join_file_facts(self._rows, parts, self._file_count, "inner")
@@ -89,7 +91,8 @@ class CsvReader(records.RecordReader):
         )
         masks, filled = defaultdict(list), Counter()
         for label, layout, agreements, counts in bounded_rows(tallies, MAX_LAYOUTS, "layouts"):
-            for name, mask, count in zip(self._layouts[layout].names, agreements, counts, strict=False):
+            names = self._layouts[layout].names
+            for name, mask, count in zip(names, agreements, counts, strict=False):
                 masks[label, name].append(mask)
                 filled[label, name] += count
         return [ColumnType(*key, FILE_TYPES.choose(masks[key]), filled[key]) for key in masks]
@@ -150,9 +153,10 @@ class CsvReader(records.RecordReader):
         irregular = (F.size(fields) > F.size(labels)) | F.col("binding.leaves_fields")
         unbound = F.when(irregular, F.nullif(F.to_json(F.map_from_entries(entries)), F.lit("{}")))
         positions = F.col("binding.positions")
-        texts = {f"text_{i}": self._filled(F.get(fields, positions[i])) for i in range(len(columns))}
+        texts = (self._filled(F.get(fields, positions[i])) for i in range(len(columns)))
         # A lambda takes its whole projection out of generated code, so this one stands apart.
-        return self._bound_rows(columns).withColumn("unbound", computed_once(unbound)).withColumns(texts)
+        rows = self._bound_rows(columns).withColumn("unbound", computed_once(unbound))
+        return rows.withColumns({f"text_{i}": text for i, text in enumerate(texts)})
 
     def _bound_rows(self, columns: Sequence[str]) -> DataFrame:
         """The records with their file's ``binding``. Files that all agree need no join."""
@@ -226,7 +230,8 @@ class CsvReader(records.RecordReader):
 
 
 def _json_object(members: dict[str, Column]) -> Column:
-    return F.to_json(F.struct(*[members[name].alias(name) for name in sorted(members)]), _WITHOUT_NULLS)
+    by_name = [members[name].alias(name) for name in sorted(members)]
+    return F.to_json(F.struct(*by_name), _WITHOUT_NULLS)
 
 
 def _is_positional(name: str) -> bool:

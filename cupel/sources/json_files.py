@@ -55,7 +55,8 @@ class JsonReader(records.RecordReader):
     def typed(self, schema: StructType) -> DataFrame:
         record = F.col("value")
         scalars = [field.name.lower() for field in schema if _is_scalar(field)]
-        written = json_text.members_as_written(F.when(record.isNotNull(), F.col("lowered")), scalars)
+        readable = F.when(record.isNotNull(), F.col("lowered"))
+        written = json_text.members_as_written(readable, scalars)
         rows = (
             self._records.withColumn("printed", F.to_json(record))
             .withColumn("canonical", json_text.without_null_members(F.col("printed")))
@@ -117,7 +118,7 @@ class JsonReader(records.RecordReader):
         return misfit | (~F.col("intact") & misshapen)
 
     def _rescued(self, schema: StructType) -> Column:
-        """A broken record's text, or the members that no column holds in full, as they were sent."""
+        """A broken record's text, or the members that no column holds in full, as sent."""
         known = constant([field.name.lower() for field in schema], "array<string>")
 
         def is_left_over(name: Column, text: Column) -> Column:

@@ -61,7 +61,7 @@ class FileSet:
         return F.substr(path, F.lit(len(self.root) + 2))
 
     def scan(self, reader: DataFrameReader, file_format: str) -> DataFrame:
-        """What ``reader`` makes of the visible files of one format, with each row's file ``uri``."""
+        """What ``reader`` makes of the visible files of one format, with each file's ``uri``."""
         rows = reader.load(
             list(self.patterns),
             recursiveFileLookup=True,

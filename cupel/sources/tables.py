@@ -60,6 +60,10 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)}{place}")
 
 
+def schema_folder(spark: SparkSession, schema: str) -> str:
+    return spark.catalog.getDatabase(sql_name(schema)).locationUri
+
+
 def list_tables(spark: SparkSession, schema: str) -> list[str]:
     """The tables of a schema, without temporary views and without their companions."""
     listed = spark.sql(f"SHOW TABLES IN {sql_name(schema)}").collect()
@@ -181,7 +185,8 @@ def replace_partitions(
     can change the table's comment and properties in the same step.
     """
     spark = rows.sparkSession
-    stored = read(spark, table)
+    # No refresh here: it would discard whatever the caller has cached from this table.
+    stored = spark.table(sql_name(table))
     spec = spec or describe(spark, table)
     folders = _partition_folders(stored, spec)
     candidate = _write_candidate(rows.to(widen(stored.schema, rows.schema)), table, spec)
@@ -230,8 +235,8 @@ def _catalog_entry(spark: SparkSession, table: str) -> dict:
 
 def _versions_folder(spark: SparkSession, table: str) -> str:
     schema, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(sql_name(schema or spark.catalog.currentDatabase()))
-    return f"{home.locationUri}/{name.lower()}.versions"
+    home = schema_folder(spark, schema or spark.catalog.currentDatabase())
+    return f"{home}/{name.lower()}.versions"
 
 
 def _new_version_folder(spark: SparkSession, table: str) -> str:

@@ -5,6 +5,7 @@ So the stream here carries the *listing*: Spark's file source remembers which fi
 over, and each micro-batch goes through the same loader as a batch load.
 """
 
+import math
 import time
 from collections.abc import Callable
 from itertools import batched
@@ -12,17 +13,26 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel import storage
 from cupel.errors import LoadError
 from cupel.functions import names
+from cupel.plans.discovery import TablePlan
 from cupel.plans.loader import TableLoader
-from cupel.sources import landing
+from cupel.session import unique_token
+from cupel.sources import landing, tables
 from cupel.sources.landing import FileSet
 from cupel.streaming import sinks
 
 type BatchListener = Callable[[str, int, int], None]
 
-# A micro-batch of any size is loaded in path order, this many files at a time.
+# A backlog of any size is loaded in path order, this many files at a time.
 FILES_PER_LOAD = 100_000
+# Spark's file source repeats a micro-batch's whole list of paths for each one that looks like a
+# glob, such as 'a[1].csv'. Micro-batches are sized to keep that product under this bound.
+MAX_REPEATED_PATHS = 40_000
+# A continuous stream cannot know what names are to come.
+CONTINUOUS_FILES_PER_BATCH = 1_000
+
 # Spark otherwise ignores a file that is over a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
 _POLL_SECONDS = 0.02
@@ -32,7 +42,7 @@ class TableStream:
     """One table's running stream of files.
 
     Without an ``interval`` it takes the backlog and stops. ``on_batch`` is called with the table's
-    name, the batch number and the file count once a micro-batch is stored.
+    name, the batch number and the file count whenever a micro-batch has been loaded.
     """
 
     def __init__(
@@ -46,7 +56,20 @@ class TableStream:
         self._loader = loader
         self._on_batch = on_batch
         checkpoint = checkpoint_path(spark, loader)
-        self.query = sinks.start(self._arrivals(), self._load, checkpoint, interval)
+        self._queue = _FileQueue(spark, checkpoint)
+        self._queue.drain(self._load_files)
+
+        chosen = loader.job.max_files_per_batch or (interval and CONTINUOUS_FILES_PER_BATCH)
+        forced = _safe_batch_size(loader.plan)
+        # A backlog that is cut up only for Spark's sake is put together again before it is loaded.
+        store = self._queue.add if forced and not chosen else self._load_batch
+        batch_size = min(filter(None, (chosen, forced)), default=None)
+        self.query = sinks.start(self._arrivals(batch_size), store, checkpoint, interval)
+
+    def finish(self) -> None:
+        """Block until a stream without an interval has loaded its backlog."""
+        self.query.awaitTermination()
+        self._queue.drain(self._load_files)
 
     def wait_for_files(self, count: int) -> None:
         """Block until this stream has stored ``count`` files in all. Raises if it ends first."""
@@ -56,13 +79,13 @@ class TableStream:
             time.sleep(_POLL_SECONDS)
 
     def stop(self) -> None:
-        """Finish what has landed, record it in the checkpoint and stop."""
+        """Let a continuous stream load what has landed and record it, then stop it."""
         try:
             self.query.processAllAvailable()
         finally:
             self.query.stop()
 
-    def _arrivals(self) -> DataFrame:
+    def _arrivals(self, batch_size: int | None) -> DataFrame:
         """The table's new files.
 
         The patterns cover every spelling of its name, including those that first appear while the
@@ -82,28 +105,57 @@ class TableStream:
             recursiveFileLookup=True,
             pathGlobFilter=watched.name_filter(plan.formats),
             maxFileAge=_NEVER_TOO_OLD,
-            **({"maxFilesPerTrigger": job.max_files_per_batch} if job.max_files_per_batch else {}),
+            **({"maxFilesPerTrigger": batch_size} if batch_size else {}),
         )
         routed = landing.route(watched.listing(listing), job.naming)
         if job.separate_collisions:
             return routed.where(F.col("source").isin(*plan.sources)).select("rel_path", "ext")
         return routed.where(F.col("table_name") == plan.name).select("rel_path", "ext")
 
-    def _load(self, arrivals: DataFrame, batch_id: int) -> None:
-        plan = self._loader.plan
-        loaded = 0
-        for files in batched(arrivals.orderBy("rel_path").toLocalIterator(), FILES_PER_LOAD):
-            formats = sorted({file.ext for file in files})
-            self._loader.load(plan.files.at(file.rel_path for file in files), formats)
-            loaded += len(files)
-        self.files_loaded += loaded
+    def _load_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        before = self.files_loaded
+        self._load_files(arrivals)
         if self._on_batch:
-            self._on_batch(plan.name, batch_id, loaded)
+            self._on_batch(self._loader.plan.name, batch_id, self.files_loaded - before)
+
+    def _load_files(self, arrivals: DataFrame) -> None:
+        for files in batched(arrivals.orderBy("rel_path").toLocalIterator(), FILES_PER_LOAD):
+            chosen = self._loader.plan.files.at(file.rel_path for file in files)
+            self._loader.load(chosen, sorted({file.ext for file in files}))
+            self.files_loaded += len(files)
+
+
+class _FileQueue:
+    """Files that the stream has handed over but that are not loaded yet, kept in its checkpoint."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._spark = spark
+        self._queued, self._drained = f"{checkpoint}/queued", f"{checkpoint}/drained"
+        self._run = unique_token()
+
+    def add(self, arrivals: DataFrame, _: int) -> None:
+        arrivals.hint("rebalance").write.parquet(f"{self._queued}/{self._run}", mode="append")
+
+    def drain(self, load: Callable[[DataFrame], None]) -> None:
+        """Load whatever this run, or one that stopped early, has queued."""
+        runs = set(storage.list_names(self._spark, self._queued))
+        runs -= set(storage.list_names(self._spark, self._drained))
+        if runs:
+            reader = self._spark.read.schema("rel_path string, ext string")
+            load(reader.parquet(*[f"{self._queued}/{run}" for run in runs]).distinct())
+        for run in runs:
+            storage.make_folder(self._spark, f"{self._drained}/{run}")
+
+
+def _safe_batch_size(plan: TablePlan) -> int | None:
+    files = plan.file_counts.total()
+    if plan.glob_like_files * files <= MAX_REPEATED_PATHS:
+        return None
+    return math.isqrt(MAX_REPEATED_PATHS * files // plan.glob_like_files)
 
 
 def checkpoint_path(spark: SparkSession, loader: TableLoader) -> str:
     """Where a table's current generation keeps its progress, outside the landing folder."""
-    root = loader.job.checkpoint_root
-    if not root:
-        root = spark.catalog.getDatabase(loader.job.bronze_schema).locationUri + "/_checkpoints"
+    job = loader.job
+    root = job.checkpoint_root or f"{tables.schema_folder(spark, job.bronze_schema)}/_checkpoints"
     return f"{root}/{loader.plan.name}/{loader.generation}"

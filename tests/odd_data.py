@@ -12,7 +12,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-EARLY, ON_THE_CUT, LATE = datetime(2022, 6, 1), datetime(2024, 1, 1), datetime(2024, 12, 30, 1, 2, 3, 4)
+EARLY = datetime(2022, 6, 1)
+ON_THE_CUT = datetime(2024, 1, 1)
+LATE = datetime(2024, 12, 30, 1, 2, 3, 4)
 
 _WEB = (
     "product_key,order_date_key,customer_key,sales_order_number,sales_order_line_number,"
@@ -36,7 +38,8 @@ FILES = [
         "FactInternetSales/odd/é+ü%41.CSV",
         ON_THE_CUT,
         f"{_WEB.upper()},Coupon_Code\r\n1,20220105,7,X1,1,2,18.4,3,\r\n\r\n"
-        "1,20220105,7,X1,1,5,40,3,TEN\r\n9223372036854775808,1,7,X4,2147483648,1,1,1,A,B\r\n1,2\r\n",
+        "1,20220105,7,X1,1,5,40,3,TEN\r\n"
+        "9223372036854775808,1,7,X4,2147483648,1,1,1,A,B\r\n1,2\r\n",
     ),
     ("FactInternetSales/0 first.csv", LATE, f"{_WEB}\n1,20220105,7,X1,1,2,18.4,3\n"),
     ("FactInternetSales/odd/narrow.csv", LATE, '"sales_amount",sales_order_number\n5,X5\n'),
@@ -58,7 +61,8 @@ FILES = [
         "DimProduct/odd/Product List.csv",
         LATE,
         f'{_PRODUCT}\r\n1;1;007; padded ;"two\r\nlines\n\nand ""quotes"";";1.5\r\n\r\n'
-        f'2;2;008;x;"{_LONG_TEXT}";2\r\n\n\n"3;lonely"\r\n4\r\n;;;;;\r\n5;1;a;b;c;"3"\r\n6;1;a;b;c;1;7',
+        f'2;2;008;x;"{_LONG_TEXT}";2\r\n\n\n"3;lonely"\r\n4\r\n;;;;;\r\n'
+        '5;1;a;b;c;"3"\r\n6;1;a;b;c;1;7',
     ),
     (
         "DimCustomer/odd/lines.json",
@@ -73,7 +77,8 @@ FILES = [
     (
         "DimCustomer/odd/later.json",
         LATE,
-        '{"customer_key":"x","address":{"city":"Y","geo":{"lat":1.5}},"referrer":{"z":1,"a":[true]}}\n'
+        '{"customer_key":"x","address":{"city":"Y","geo":{"lat":1.5}},'
+        '"referrer":{"z":1,"a":[true]}}\n'
         '{"odd name.with `marks`":1,"deep":[[{"a":{"b":[{"c":1}]}}]],"_source_format":"mine"}\n',
     ),
     ("DimCustomer/odd/empty array.json", LATE, "[]"),
@@ -87,7 +92,8 @@ FILES = [
     (
         "DEALER returns/odd.csv",
         LATE,
-        f"{_RETURN}\n1,S,2024-02-29,1,18.40,TRUE,\n2,S,2023-02-29,1,1,yes,x\n2,S,2023-2-1,1,1,t,x\n",
+        f"{_RETURN}\n1,S,2024-02-29,1,18.40,TRUE,\n"
+        "2,S,2023-02-29,1,1,yes,x\n2,S,2023-2-1,1,1,t,x\n",
     ),
     (
         "DEALER returns/odd.json",

@@ -86,7 +86,7 @@ class Landing:
         return {row.table_name: row for row in report.collect()}
 
     def load(self, files: Mapping[str, str | bytes], **settings) -> DataFrame:
-        """Drop files into the folder ``t``, load them with the given settings and read the table."""
+        """Drop files into the folder ``t``, load them with these settings and read the table."""
         self.drop({f"t/{name}": body for name, body in files.items()})
         outcome = self.ingest(overrides={"t": TableSettings(**settings)})["t"]
         assert outcome.status == "OK", outcome.exception
@@ -111,7 +111,7 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """Sorted with nulls first, and by floating-point columns last, since those may differ a little."""
+    """Sorted with nulls first, and by floating-point columns last, as those may differ a little."""
 
     def position(row: tuple) -> tuple:
         exact = [(v is not None, 0 if isinstance(v, float) else _sortable(v)) for v in row]

@@ -35,7 +35,8 @@ def test_from_files_to_verified_gold(spark, workspace, capsys):
 
     assert step("run") == 0
     published = tuples(tables.read(spark, monthly))
-    assert tuples(tables.read(spark, "retail_gold.pipeline_runs").groupBy("layer", "status").count()) == [
+    run_log = tables.read(spark, "retail_gold.pipeline_runs")
+    assert tuples(run_log.groupBy("layer", "status").count()) == [
         ("bronze", "OK", 6),
         ("gold", "OK", 1),
         ("silver", "OK", 6),
@@ -45,7 +46,7 @@ def test_from_files_to_verified_gold(spark, workspace, capsys):
     assert main(["compact", "retail_bronze.factinternetsales"], spark) == 0
     assert step("ingest", "--table", "factinternetsales", "--method", "batch") == 0
     assert step("clean") == 0
-    assert main(["cluster", "retail_silver.factinternetsales", "product_key", "--slices=2"], spark) == 0
+    assert main(["cluster", "retail_silver.dimproduct", "product_key", "--slices=2"], spark) == 0
     assert step("publish") == 0
     assert tuples(tables.read(spark, monthly)) == published
     for command in (["roll-back", monthly], ["unused", monthly], ["inventory", "retail_gold"]):

@@ -154,7 +154,8 @@ def test_read_options(landing, body, options, expected):
 
 def test_files_without_a_header(landing):
     options = {"header": False, "dateFormat": "dd.MM.yyyy"}
-    table = landing.load({"a.csv": "1,31.01.2024\n2,,x\n"}, read_options=options, column_types="_c1 date")
+    files = {"a.csv": "1,31.01.2024\n2,,x\n"}
+    table = landing.load(files, read_options=options, column_types="_c1 date")
     assert tuples(table, "_c0", "_c1") == [(1, date(2024, 1, 31)), (2, None)]
     assert rescued(table) == [{"_C2": "x"}]
 
@@ -167,6 +168,7 @@ def test_settings_precedence_and_validation():
         "multiline": "false",
         "delimiter": ";",
     }
-    for mistake in ({"read_options": {"delimeter": ";"}}, {"formats": ["xml"]}, {"by_position": True}):
+    mistakes = {"read_options": {"delimeter": ";"}}, {"formats": ["xml"]}, {"by_position": True}
+    for mistake in mistakes:
         with pytest.raises(ValueError):
             TableSettings(**mistake)

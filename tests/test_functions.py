@@ -134,7 +134,8 @@ def test_sql_strings_survive_parsing(spark):
 
 def test_null_can_be_among_the_choices(spark):
     texts = ["a", "b", None]
-    assert applied(spark, lambda t: is_among(t, ["a", None]), texts) == {"a": True, "b": False, None: True}
+    expected = {"a": True, "b": False, None: True}
+    assert applied(spark, lambda t: is_among(t, ["a", None]), texts) == expected
     assert applied(spark, lambda t: is_among(t, []), texts) == dict.fromkeys(texts, False)
 
 

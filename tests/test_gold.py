@@ -28,7 +28,8 @@ def publish(spark, workspace):
 
 
 def test_orphans_stay_and_a_missing_cost_adds_no_margin(spark):
-    star = small_star(spark, [(99, 20240101, 1, None, 1, TEN, FOUR), (None, None, 1, None, 2, FIVE, None)])
+    orphans = [(99, 20240101, 1, None, 1, TEN, FOUR), (None, None, 1, None, 2, FIVE, None)]
+    star = small_star(spark, orphans)
     monthly = sales.monthly_sales(sales.sales_lines(star))
     assert tuples(monthly) == [(None, "Internet", None, None, 15, 3, 0, 6, None)]
 
@@ -62,7 +63,8 @@ def test_names_in_camel_case_are_found(spark, publish):
 
     star = small_star(spark, [(1, 1, 1, "A", 2, TEN, FOUR)])
     renamed = {camel(name): rows.toDF(*map(camel, rows.columns)) for name, rows in star.items()}
-    assert tuples(publish(renamed)) == [("202401", "Internet", "Camping", "Tents", 10, 2, 1, 6, 10.0)]
+    published = tuples(publish(renamed))
+    assert published == [("202401", "Internet", "Camping", "Tents", 10, 2, 1, 6, 10.0)]
 
 
 def test_a_build_without_rows_fails_and_keeps_the_published_table(spark, workspace, publish):
@@ -73,7 +75,8 @@ def test_a_build_without_rows_fails_and_keeps_the_published_table(spark, workspa
     with pytest.raises(QualityError):
         publish({"fact_internet_sales": frame(spark, LINES)})
     assert tuples(gold.read_monthly_sales(spark, workspace.gold)) == published
-    assert tables.describe(spark, f"{workspace.gold}.{gold.MONTHLY_SALES}") == gold.MONTHLY_SALES_SPEC
+    spec = tables.describe(spark, f"{workspace.gold}.{gold.MONTHLY_SALES}")
+    assert spec == gold.MONTHLY_SALES_SPEC
 
 
 def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, workspace, publish):
@@ -82,7 +85,8 @@ def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, workspac
     new = frame(spark, LINES, [(1, day, 2, "A", 1, FIVE, FOUR) for day in (32, 9999)])
     tables.append(new, f"{workspace.silver}.fact_internet_sales")
     for _ in range(2):
-        gold.refresh_monthly_sales(spark, workspace.silver, workspace.gold, F.expr("customer_key = 2"))
+        is_new = F.col("customer_key") == 2
+        gold.refresh_monthly_sales(spark, workspace.silver, workspace.gold, is_new)
         refreshed = gold.read_monthly_sales(spark, workspace.gold)
         figures = tuples(refreshed, "yyyymm", "revenue", "orders")
         assert figures == [(None, 15, 1), ("202401", 10, 1), ("202402", 15, 1)]
@@ -109,7 +113,8 @@ def test_lifetime_value_measures_gaps_between_orders(spark, workspace):
 def test_silence_has_to_exceed_twice_the_gap(spark):
     orders = [(1, 1), (11, 1), (1, 2), (10, 2), (1, 3)]
     star = small_star(spark, [(1, day, who, str(day), 1, TEN, FOUR) for day, who in orders])
-    signals = customers.silence_signals(star["fact_internet_sales"], star["dim_date"], date(2024, 1, 31))
+    lines, dates = star["fact_internet_sales"], star["dim_date"]
+    signals = customers.silence_signals(lines, dates, as_of=date(2024, 1, 31))
     assert tuples(signals, "customer_key", "at_risk") == [(1, False), (2, True), (3, None)]
 
 
@@ -122,9 +127,11 @@ def test_predictions_do_not_see_the_period_that_they_predict(spark):
     past += [(n, date(2024, 2, 10), Decimal(n + 1)) for n in range(0, 60, 3)]
     future = [(n, BACKTEST.score_at, TEN) for n in range(0, 70, 2)]
     blind, seeing = (
-        models.predict_revenue(frame(spark, PURCHASES, rows), BACKTEST) for rows in (past, past + future)
+        models.predict_revenue(frame(spark, PURCHASES, rows), BACKTEST)
+        for rows in (past, past + future)
     )
-    predictions = [dict(tuples(s.customers, "customer_key", "predicted_revenue")) for s in (blind, seeing)]
+    shown = "customer_key", "predicted_revenue"
+    predictions = [dict(tuples(scored.customers, *shown)) for scored in (blind, seeing)]
     assert predictions[0] == pytest.approx(predictions[1])
     assert (blind.quality["actual_total"], seeing.quality["actual_total"]) == (0, 300)
     with pytest.raises(ValueError):
@@ -136,6 +143,7 @@ def test_models_cope_with_nothing_to_learn_from(spark):
     churn = models.predict_churn(newcomer, BACKTEST)
     assert tuples(churn.customers) == [(1, 31, True, 0.5)]
     assert churn.quality["auc"] is None
-    assert tuples(models.predict_revenue(newcomer, BACKTEST).customers, "predicted_revenue") == [(0,)]
+    revenue = models.predict_revenue(newcomer, BACKTEST)
+    assert tuples(revenue.customers, "predicted_revenue") == [(0,)]
     alike = frame(spark, "recency_days int, frequency bigint, monetary double", [(1, 1, -1.0)] * 3)
     assert tuples(models.segment_customers(alike), "segment") == [(0,)] * 3

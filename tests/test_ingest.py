@@ -48,7 +48,8 @@ def test_the_default_is_a_dry_run_that_writes_nothing(spark, workspace, landing)
 
 @pytest.mark.parametrize("method", METHODS)
 def test_each_table_gets_only_its_own_files(landing, method):
-    landing.drop({"x.csv": "n\n1", "xx.csv": "n\n2", "X/a b+[1].csv": "n\n3", "x.csv.d/a.csv": "n\n4"})
+    paths = ["x.csv", "xx.csv", "X/a b+[1].csv", "x.csv.d/a.csv"]
+    landing.drop({path: f"n\n{n}" for n, path in enumerate(paths, start=1)})
     moment = datetime(2025, 2, 1, 3)
     landing.ingest(method=method, tables=["x", "xx"], load_time=moment)
     lineage = "_ingest_file_path", "_ingest_file_name", "_ingest_ts", "p_ingest_date"
@@ -69,7 +70,8 @@ def test_naming_by_filename(landing, method):
 def test_one_failure_does_not_stop_the_other_tables(spark, landing):
     landing.drop({"good.csv": "n\n1", "bad.csv": "n\n1", "---/a.csv": "n\n1"})
     report = landing.ingest(overrides={"bad": TableSettings(partition_by=["absent"])})
-    assert {name: row.status for name, row in report.items()} == {"": "ERROR", "bad": "ERROR", "good": "OK"}
+    statuses = {name: row.status for name, row in report.items()}
+    assert statuses == {"": "ERROR", "bad": "ERROR", "good": "OK"}
     assert "absent" in report["bad"].exception
     assert tables.list_tables(spark, landing.job.bronze_schema) == ["good"]
     spec = tables.describe(spark, report["good"].table_full_name)
@@ -95,7 +97,8 @@ def test_a_record_sent_again_adds_nothing_even_after_the_table_has_grown(landing
 
 
 def test_without_deduplication_a_half_stored_file_is_completed(spark, landing):
-    name = landing.drop({"t/a.csv": "n\n1\n1\n1\n2\n"}).ingest(overrides=NO_DEDUPE)["t"].table_full_name
+    landing.drop({"t/a.csv": "n\n1\n1\n1\n2\n"})
+    name = landing.ingest(overrides=NO_DEDUPE)["t"].table_full_name
     tables.replace(landing.table("t").where("n = 1").limit(1), name, tables.describe(spark, name))
     assert landing.ingest(overrides=NO_DEDUPE)["t"].rows_written == 3
     assert tuples(landing.table("t"), "n") == [(1,), (1,), (1,), (2,)]
@@ -128,6 +131,21 @@ def test_a_large_backlog_is_loaded_in_path_order(landing, monkeypatch):
     assert tuples(landing.table("t"), "n", "_ingest_file_path") == [(1, "t/a.csv"), (2, "t/b.csv")]
 
 
+def test_a_backlog_of_glob_like_names_is_one_load_that_survives_a_crash(landing, monkeypatch):
+    monkeypatch.setattr(file_streams, "MAX_REPEATED_PATHS", 1)
+    landing.drop({"t/b[1].csv": "n\n1\n2", "t/a[1].csv": "n\n1"})
+    os.utime(landing.folder / "t/b[1].csv", (0, 0))
+    landing.ingest(method="stream")
+
+    landing.drop({"t/c[1].csv": "n\n3"})
+    with monkeypatch.context() as patched:
+        patched.setattr(file_streams.TableStream, "finish", lambda s: s.query.awaitTermination())
+        assert landing.ingest(method="stream")["t"].rows_written == 0
+    landing.ingest(method="stream")
+    stored = tuples(landing.table("t"), "n", "_ingest_file_name")
+    assert stored == [(1, "a[1].csv"), (2, "b[1].csv"), (3, "c[1].csv")]
+
+
 def test_a_replayed_micro_batch_is_stored_once(spark, landing):
     landing.drop({"t/a.csv": "n\n1\n1", "t/b.csv": "n\n1\n1"})
     landing.job = replace(landing.job, method="stream", overrides=NO_DEDUPE, max_files_per_batch=1)

@@ -54,7 +54,8 @@ def test_lines_arrays_and_single_objects_load_together(landing, monkeypatch):
         "object.json": '{\n "a": 7\n}\n',
         "empty.json": "[]",
     }
-    assert tuples(landing.load(files), "a", "b") == [(None, 6), (1, 2), (3, 4), (5, None), (7, None)]
+    table = landing.load(files)
+    assert tuples(table, "a", "b") == [(None, 6), (1, 2), (3, 4), (5, None), (7, None)]
 
 
 def test_a_bulk_export_of_lines_is_split(landing, configure):

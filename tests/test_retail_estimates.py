@@ -61,7 +61,8 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def test_churn_model_holds_up_on_the_later_period(spark, sample_dir):
     result = customers.churn_model(spark, sample_dir)
-    facts = f"SELECT customer_key, days_silent, churned FROM ({customers_sql.OUTCOMES_FROM_MID_2024})"
+    outcomes = customers_sql.OUTCOMES_FROM_MID_2024
+    facts = f"SELECT customer_key, days_silent, churned FROM ({outcomes})"
     assert_matches_sql(result.drop("churn_probability"), sample_dir, facts)
     scored = result.toPandas()
     assert scored.churn_probability.between(0, 1).all()
@@ -123,11 +124,11 @@ def test_samples_are_records_of_their_files(spark, odd_dir):
     readable = f"""{landing_zone_sql.RECORDS}
         SELECT table_name, rel_path, names, texts
         FROM (FROM csv_records UNION ALL BY NAME FROM json_records WHERE NOT broken)
-        JOIN (SELECT table_name, min(ext) AS ext FROM data_files GROUP BY ALL) USING (table_name, ext)
+        NATURAL JOIN (SELECT table_name, min(ext) AS ext FROM data_files GROUP BY ALL)
     """
 
     def scalars(pairs):
-        texts = ((name, value if isinstance(value, str) else json.dumps(value)) for name, value in pairs)
+        texts = ((name, v if isinstance(v, str) else json.dumps(v)) for name, v in pairs)
         return frozenset(pair for pair in texts if pair[1] != "null" and pair[1][:1] not in "[{")
 
     records = Counter(

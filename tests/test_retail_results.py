@@ -110,6 +110,7 @@ def test_batch_load_of_every_table(spark, odd_dir):
 
 
 def test_customer_summary_is_sorted_with_null_first(spark, odd_dir):
-    first, *keys = [row.customer_key for row in customers.customer_summary(spark, odd_dir).collect()]
+    summary = customers.customer_summary(spark, odd_dir)
+    first, *keys = [row.customer_key for row in summary.collect()]
     assert first is None
     assert keys == sorted(keys)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,18 +40,18 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
 
 
 def test_a_long_chain_and_a_hub_take_few_passes(spark, monkeypatch):
-    writes = []
-    monkeypatch.setattr(components, "materialize", lambda rows: writes.append(1) or materialize(rows))
+    writes = Mock(wraps=materialize)
+    monkeypatch.setattr(components, "materialize", writes)
     expected = [range(300), range(1000, 1200), range(2000, 2002)]
     edges = [(n, n + 1) for n in range(299)] + [(1100, n) for n in expected[1]]
     edges += [(2001, 2000), (2000, 2001), (3000, 3000)]
     labelled = components.connected_components(frame(spark, "a int, b int", edges))
     found = labelled.groupBy("label").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == list(map(list, expected))
-    assert len(writes) < 40
+    assert writes.call_count < 40
 
 
-def test_a_best_seller_is_split_when_products_are_too_many_to_broadcast(spark, sample_dir, configure):
+def test_a_best_seller_is_split_when_products_are_not_broadcast(spark, sample_dir, configure):
     star = dataset.read_all(spark, sample_dir, sales.STAR_TABLES)
     hot = F.expr("if(sales_order_line_number = 1, 1001, product_key)")
     skewed = star["fact_internet_sales"].withColumn("product_key", hot).repartition(8)

@@ -84,7 +84,8 @@ def test_a_failed_rule_keeps_the_old_table_and_spares_the_others(spark, workspac
 
 def test_rules_are_judged_independently_and_null_breaks_them(spark):
     rows = frame(spark, "n int", [(None,), (0,), (5,), (50,)])
-    kept, report = enforce(rows, [Expectation("set", "n <> 0", "drop"), Expectation("low", "n < 9")])
+    rules = [Expectation("set", "n <> 0", "drop"), Expectation("low", "n < 9")]
+    kept, report = enforce(rows, rules)
     assert tuples(kept) == [(5,), (50,)]
     assert tuples(report) == [("low", "warn", 4, 2, 2), ("set", "drop", 4, 2, 2)]
     with pytest.raises(QualityError):

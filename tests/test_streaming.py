@@ -38,7 +38,8 @@ def crash_after(monkeypatch):
 
 
 def test_deduplication_remembers_a_replayed_micro_batch(spark, workspace, crash_after):
-    rows = frame(spark, "wave int, v string", [(1, "a"), (1, "a"), (1, None), (2, "a"), (2, "b"), (2, None)])
+    arrivals = [(1, "a"), (1, "a"), (1, None), (2, "a"), (2, "b"), (2, None)]
+    rows = frame(spark, "wave int, v string", arrivals)
     replay, table = Replay(rows, workspace.path("in")), f"{workspace.silver}.t"
     records = dedupe.first_occurrences(replay.stream(), ["v"])
     start = partial(sinks.append_stream, records, table, workspace.path("checkpoint"))
@@ -67,14 +68,16 @@ def test_bounded_deduplication_forgets(spark, workspace):
 
 
 def test_a_late_version_does_not_reopen_a_closed_account(spark, workspace, crash_after):
-    versions = [(1, 1, True, 5), (1, 2, False, 1), (2, 1, False, 3), (2, 3, None, 1), (3, 1, False, 9), (3, 2, True, 2)]
+    versions = [(1, 1, True, 5), (1, 2, False, 1), (2, 1, False, 3)]
+    versions += [(2, 3, None, 1), (3, 1, False, 9), (3, 2, True, 2)]
     rows = frame(
         spark,
         "wave int, id int, closed boolean, _ingest_ts timestamp_ntz",
         [(*values, DAY_ONE + timedelta(day)) for *values, day in versions],
     )
     replay, table = Replay(rows, workspace.path("in")), f"{workspace.silver}.t"
-    start = partial(upsert_stream, replay.stream(), table, ["id"], workspace.path("checkpoint"), "closed")
+    checkpoint = workspace.path("checkpoint")
+    start = partial(upsert_stream, replay.stream(), table, ["id"], checkpoint, "closed")
     for wave, open_accounts in enumerate([[2], [2, 3], [1, 3]], start=1):
         replay.deliver(F.col("wave") == wave)
         if wave == 2:
@@ -90,7 +93,8 @@ def test_a_crash_between_the_two_tables_doubles_neither(spark, workspace, crash_
     def judge(rows):
         return rows.withColumn("verdict", F.expr("if(id < 3, 'accepted', 'large')"))
 
-    start = partial(quarantine_stream, replay.stream(), judge, good, bad, workspace.path("checkpoint"))
+    checkpoint = workspace.path("checkpoint")
+    start = partial(quarantine_stream, replay.stream(), judge, good, bad, checkpoint)
     replay.deliver(F.lit(True))
     crash_after(tables.append_once, start)
     start().awaitTermination()
@@ -99,8 +103,10 @@ def test_a_crash_between_the_two_tables_doubles_neither(spark, workspace, crash_
 
 
 def test_streamed_gold_equals_the_batch_build_despite_crashes(spark, workspace, crash_after):
-    orders = [(1, 1, "A"), (None, 1, "B"), (32, 1, "C"), (1, 2, "A"), (1, 2, "D"), (None, 2, "B"), (1, 2, None)]
-    star = small_star(spark, [(1, day, wave, order, 1, Decimal(3), None) for day, wave, order in orders])
+    orders = [(1, 1, "A"), (None, 1, "B"), (32, 1, "C")]
+    orders += [(1, 2, "A"), (1, 2, "D"), (None, 2, "B"), (1, 2, None)]
+    lines = [(1, day, wave, order, 1, Decimal(3), None) for day, wave, order in orders]
+    star = small_star(spark, lines)
     replays = {fact: Replay(star[fact], workspace.path(fact)) for fact in sales.FACTS.values()}
     streamed = star | {fact: replay.stream() for fact, replay in replays.items()}
     start = partial(stream_monthly_sales, streamed, workspace.gold, workspace.path("checkpoint"))

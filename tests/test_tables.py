@@ -48,7 +48,7 @@ def test_a_failed_or_rejected_write_leaves_the_table_as_it_was(spark, table):
     assert stored(spark, table) == [(0,)]
 
 
-def test_a_swap_that_stopped_halfway_is_finished_by_the_next_reader(spark, workspace, table, monkeypatch):
+def test_the_next_reader_finishes_an_interrupted_swap(spark, workspace, table, monkeypatch):
     tables.replace(spark.range(1), table)
     with monkeypatch.context() as patched:
         patched.setattr(tables, "_finish_swap", lambda *_: None)
@@ -137,7 +137,8 @@ def test_a_check_that_cannot_run_fails_alone(spark, workspace, table, tmp_path):
     spark.range(1).coalesce(1).write.parquet(str(tmp_path / "t"))
     tables.register(spark, table, str(tmp_path / "t"))
     (tmp_path / "t" / "extra.parquet").write_text("corrupted on purpose for the test")
-    results = audit.verify_tables(spark, workspace.silver, ["t", "gone"], ["has_rows", "no_metadata"])
+    checks = ["has_rows", "no_metadata"]
+    results = audit.verify_tables(spark, workspace.silver, ["t", "gone"], checks)
     assert tuples(results) == [
         ("gone", "exists", 0, False),
         ("t", "exists", 1, True),

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.config import read_pipeline
-from cupel.errors import CupelError
+from cupel.errors import CupelError, LoadError
 from cupel.frames import local_frame
 from cupel.operators.sales import leading_rows
 from cupel.plans import audit, bronze, gold, layout, outcomes, preview, silver
@@ -38,6 +38,14 @@ def ingest(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     return bronze.ingest(spark, pipeline.ingest)
 
 
+def watch(spark: SparkSession, pipeline: Pipeline, interval: str) -> None:
+    """Keep loading files as they land, until interrupted or until a stream fails."""
+    with bronze.ingest_continuously(spark, pipeline.ingest, interval) as streams:
+        if not streams:
+            raise LoadError("no stream could be started")
+        spark.streams.awaitAnyTermination()
+
+
 def clean(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     """Rebuild silver from bronze."""
     schemas = pipeline.ingest.bronze_schema, pipeline.silver_schema
@@ -63,7 +71,7 @@ def verify(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cupel")
     commands = parser.add_subparsers(dest="command", required=True)
-    for step in (plan, sample, ingest, clean, publish, run, verify):
+    for step in (plan, sample, ingest, watch, clean, publish, run, verify):
         command = commands.add_parser(
             step.__name__, help=step.__doc__, argument_default=argparse.SUPPRESS
         )
@@ -74,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--table", action="append", dest="tables", help="ingest only this one")
         command.add_argument("--overwrite", action="store_true", help="replace the bronze rows")
         command.add_argument("--create-schemas", action="store_true", help="create missing schemas")
+    commands.choices["watch"].add_argument("--interval", default="1 minute")
 
     compact = commands.add_parser("compact", help="Rewrite a table into few, well-sized files.")
     compact.add_argument("table")
@@ -106,6 +115,8 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame |
     if arguments.create_schemas:
         for schema in pipeline.schemas.values():
             tables.create_schema(spark, schema)
+    if arguments.step is watch:
+        return watch(spark, pipeline, arguments.interval)
     return arguments.step(spark, pipeline)
 
 

@@ -18,8 +18,8 @@ RESCUED = "_rescued_data"
 SILVER_TIME = "_silver_loaded_at"
 
 RAW_LAYER_PREFIXES = ("_ingest", "_bronze")
-_BOOKKEEPING_PREFIXES = (*RAW_LAYER_PREFIXES, "_silver")
-_BOOKKEEPING_NAMES = {INGEST_DATE, SOURCE_FORMAT, RECORD_HASH, RESCUED}
+_BOOKKEEPING_PREFIXES = (*RAW_LAYER_PREFIXES, "_cupel")
+_BOOKKEEPING_NAMES = {INGEST_DATE, SOURCE_FORMAT, RECORD_HASH, RESCUED, SILVER_TIME}
 
 # Spark's default JSON formats stop at milliseconds, which would give distinct rows one hash.
 _HASH_JSON_OPTIONS = {

@@ -12,9 +12,11 @@ from cupel.functions.lineage import payload_columns
 from cupel.functions.text_types import LOSSLESS_TYPES, TYPES_BY_NAME
 from cupel.operators.dedupe import distinct_rows, latest_per_key, version_order
 
-_COPIES = "_silver_copies"
-_VERSIONS = "_silver_versions"
-_BLANK = "_silver_blank"
+_COPIES = "_cupel_copies"
+_VERSIONS = "_cupel_versions"
+_BLANK = "_cupel_blank"
+_AMOUNT_OF_COPIES = "_cupel_amount_of_copies"
+_AMOUNT_OF_VERSIONS = "_cupel_amount_of_versions"
 
 
 def key_like(names: Iterable[str]) -> list[str]:
@@ -82,13 +84,13 @@ def account_for_rows(rows: DataFrame, keys: Sequence[str], amount: str) -> DataF
     weighed = _distinct_versions(rows, order).withColumns(
         {
             _BLANK: all_of(column(name).isNull() for name in payload_columns(rows)),
-            "_silver_all": value * copies.cast("decimal(13, 0)"),
-            "_silver_once": value,
+            _AMOUNT_OF_COPIES: value * copies.cast("decimal(13, 0)"),
+            _AMOUNT_OF_VERSIONS: value,
         }
     )
-    totals = [_COPIES, _VERSIONS, "_silver_all", "_silver_once"]
+    totals = [_COPIES, _VERSIONS, _AMOUNT_OF_COPIES, _AMOUNT_OF_VERSIONS]
     per_key = latest_per_key(weighed, [*keys, _BLANK], order, totals)
-    of_all, of_versions = F.col("_silver_all"), F.col("_silver_once")
+    of_all, of_versions = F.col(_AMOUNT_OF_COPIES), F.col(_AMOUNT_OF_VERSIONS)
 
     def share(fate: str, row_count: Column, total: Column) -> Column:
         return F.struct(F.lit(fate).alias("fate"), row_count.alias("rows"), total.alias("total"))

@@ -49,10 +49,10 @@ def distinct_rows(rows: DataFrame, names: Sequence[str], *aggregates: Column) ->
     """The distinct values of the named columns, each with ``aggregates`` over its copies."""
     values = [column(name) for name in names]
     if not is_orderable(rows.select(values).schema):
-        identity = F.struct(*comparables(rows.schema, names)).alias("_silver_identity")
-        any_copy = F.first(F.struct(*values)).alias("_silver_row")
+        identity = F.struct(*comparables(rows.schema, names)).alias("_cupel_identity")
+        any_copy = F.first(F.struct(*values)).alias("_cupel_row")
         groups = rows.groupBy(identity).agg(any_copy, *aggregates)
-        return groups.select("_silver_row.*", *groups.columns[2:])
+        return groups.select("_cupel_row.*", *groups.columns[2:])
     return rows.groupBy(values).agg(*aggregates) if aggregates else rows.select(values).distinct()
 
 
@@ -91,7 +91,7 @@ def latest_per_key(
         winner = F.max_by(version, version_rank(rows, carried))
     return (
         rows.groupBy(*map(column, keys))
-        .agg(winner.alias("_silver_winner"), *[F.sum(name).alias(name) for name in totals])
-        .select("*", "_silver_winner.*")
+        .agg(winner.alias("_cupel_winner"), *[F.sum(name).alias(name) for name in totals])
+        .select("*", "_cupel_winner.*")
         .select(*map(column, rows.columns))
     )

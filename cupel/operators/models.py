@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 _SEED = 7
 _SCORE_STEPS = 10_000
+_DAYS_FOR_HALF_TRUST = 20
 _ACTIVITY = ("days_silent", "days_known", "active_days", "recent_active_days")
 
 
@@ -52,6 +53,7 @@ def histories(purchases: DataFrame, cut_offs: Sequence[date], horizon_days: int)
     days = purchases.groupBy("customer_key", "full_date").agg(total_spend().alias("spend"))
     offset, spend = F.datediff("full_date", "cut_off"), F.col("spend")
     past, future = offset < 0, offset.between(0, horizon_days - 1)
+    recent = offset.between(-horizon_days, -1)
     return (
         days.withColumn("cut_off", F.explode(F.lit(list(cut_offs))))
         .groupBy("customer_key", "cut_off")
@@ -60,7 +62,8 @@ def histories(purchases: DataFrame, cut_offs: Sequence[date], horizon_days: int)
             F.min(F.when(past, -offset)).alias("days_silent"),
             F.max(F.when(past, -offset)).alias("days_known"),
             F.count_if(past).alias("active_days"),
-            F.count_if(offset.between(-horizon_days, -1)).alias("recent_active_days"),
+            F.count_if(recent).alias("recent_active_days"),
+            total_spend(F.when(recent, spend)).alias("recent_revenue"),
             total_spend(F.when(past, spend)).alias("past_revenue"),
             total_spend(F.when(future, spend)).alias("actual_revenue"),
             (~F.bool_or(future)).alias("churned"),
@@ -168,8 +171,11 @@ def _learn_spend_if_buying(learning: DataFrame) -> Column:
     regression = LinearRegression(regParam=1e-3, solver="normal")
     typical = F.exp(_linear(regression.fit(_examples(buyers, features, F.log(spend))), features))
     # A fit of logarithms estimates the typical spend, which lies below the mean.
-    scale, most = buyers.agg(F.avg(spend / typical), F.max(spend)).collect()[0]
-    return F.least(typical * scale, F.lit(most))
+    scale = buyers.agg(F.avg(spend / typical)).collect()[0][0]
+    # The fit knows little about the rare account that buys every day; its own record says more.
+    trust = F.col("recent_active_days") / (F.col("recent_active_days") + _DAYS_FOR_HALF_TRUST)
+    own_rate = F.greatest(F.col("recent_revenue").cast("double"), F.lit(0.0))
+    return (1 - trust) * typical * scale + trust * own_rate
 
 
 def _ranking_quality(scored: DataFrame) -> dict[str, float | None]:

@@ -177,18 +177,29 @@ def revenue_trend(lines: DataFrame, dates: DataFrame) -> DataFrame:
     return compared.withColumn("yearly_growth", ratio - 1)
 
 
-def promotion_lift(lines: DataFrame, by: Sequence[str] = GRAIN[1:]) -> DataFrame:
-    """Mean units of discounted lines against undiscounted ones, per group."""
+def promotion_lift(star: Star) -> DataFrame:
+    """Mean units of discounted lines against undiscounted ones, per channel and subcategory.
+
+    The lines are added up per product first, so only those totals meet the product tables.
+    """
     quantity, discount = F.col("order_quantity"), F.col("discount_pct")
-    promoted, base = F.when(discount > 0, quantity), F.when(discount <= 0, quantity)
+    kinds = {"promoted": F.when(discount > 0, quantity), "base": F.when(discount <= 0, quantity)}
+    per_product = (
+        stack_channels(star)
+        .where(quantity.isNotNull() & discount.isNotNull())
+        .groupBy("channel", "product_key")
+        .agg(
+            *[F.count(units).alias(f"{kind}_lines") for kind, units in kinds.items()],
+            *[F.sum(units).alias(f"{kind}_units") for kind, units in kinds.items()],
+        )
+    )
+    means = {kind: F.try_divide(F.sum(f"{kind}_units"), F.sum(f"{kind}_lines")) for kind in kinds}
     return (
-        lines.where(quantity.isNotNull() & discount.isNotNull())
-        .groupBy(*by)
+        with_product_names(per_product, star)
+        .groupBy("channel", "product_category", "product_subcategory")
         .agg(
-            F.count(promoted).alias("promoted_lines"),
-            F.count(base).alias("base_lines"),
-            F.avg(promoted).alias("promoted_mean_units"),
-            F.avg(base).alias("base_mean_units"),
+            *[F.sum(f"{kind}_lines").alias(f"{kind}_lines") for kind in kinds],
+            *[mean.alias(f"{kind}_mean_units") for kind, mean in means.items()],
+            (F.try_divide(means["promoted"], means["base"]) - 1).alias("lift"),
         )
-        .withColumn("lift", F.try_divide("promoted_mean_units", "base_mean_units") - 1)
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cupel.frames import bounded_rows
 from cupel.functions.columns import column
 
-SLICE = "slice_no"
+SLICE = "_cupel_slice"
 MAX_SLICES = 4096
 
 _SAMPLE_PER_SLICE = 200
@@ -22,7 +22,7 @@ _SEED = 7
 
 
 def assign_slices(rows: DataFrame, by: Sequence[str], slices: int = 64) -> DataFrame:
-    """Add ``slice_no``, from 0 to ``slices`` - 1, without shuffling.
+    """Add each row's slice number, from 0 to ``slices`` - 1, without shuffling.
 
     With two columns, one value of either occurs in about the square root of ``slices`` slices. The
     medians come from a sample whose size depends only on ``slices``.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import PreflightError, QualityError
 from cupel.frames import bounded_rows
-from cupel.functions.columns import any_of, is_among, sql_string
+from cupel.functions.columns import any_of, is_among, quoted
 from cupel.operators import customers, sales
 from cupel.sources import tables
 from cupel.sources.tables import Partition, TableSpec
@@ -49,6 +49,9 @@ _STAR_COLUMNS = (
     "product_category_key",
     "english_product_subcategory_name",
     "english_product_category_name",
+    "customer_key",
+    "geography_key",
+    *customers.REGION,
 )
 
 
@@ -57,6 +60,10 @@ def squeezed(name: str) -> str:
     return name.replace("_", "").lower()
 
 
+def _standard_name(column: str) -> str:
+    return next((name for name in _STAR_COLUMNS if squeezed(name) == squeezed(column)), column)
+
+
 class SilverStar:
     """The sales tables of a silver schema.
 
@@ -79,8 +86,14 @@ class SilverStar:
 
     def read(self, name: str) -> DataFrame:
         rows = tables.read(self._spark, self.full_name(name))
-        standard = {squeezed(column): column for column in _STAR_COLUMNS}
-        return rows.toDF(*[standard.get(squeezed(column), column) for column in rows.columns])
+        return rows.toDF(*map(_standard_name, rows.columns))
+
+    def as_sql(self, name: str) -> str:
+        """What :meth:`read` returns, as a subquery that a stored view can use."""
+        table = self.full_name(name)
+        columns = tables.read(self._spark, table).columns
+        renamed = ", ".join(f"{quoted(c)} AS {quoted(_standard_name(c))}" for c in columns)
+        return f"(SELECT {renamed} FROM {tables.sql_name(table)})"
 
     def frames(self) -> sales.Star:
         return {name: self.read(name) for name in sales.STAR_TABLES}
@@ -130,6 +143,12 @@ def one_file_per_month(gold: DataFrame) -> DataFrame:
     return gold.repartition(tasks, *MONTHLY_SALES_SPEC.partition_by)
 
 
+def partitions_of(rows: DataFrame) -> list[Partition]:
+    """The (channel, yyyymm) pairs that occur in ``rows``."""
+    months = rows.select(*MONTHLY_SALES_SPEC.partition_by).distinct()
+    return [tuple(row) for row in bounded_rows(months, MAX_PARTITIONS, "gold partitions")]
+
+
 def in_partitions(partitions: Iterable[Partition]) -> Column:
     """Whether a row's (channel, yyyymm) is one of ``partitions``. Null matches null."""
     by_channel = defaultdict(list)
@@ -152,12 +171,11 @@ def refresh_monthly_sales(
     """
     star = SilverStar(spark, silver_schema).frames()
     dated = sales.with_month(sales.stack_channels(star), star["dim_date"])
-    months = dated.where(is_new).select(*MONTHLY_SALES_SPEC.partition_by).distinct()
-    touched = [tuple(row) for row in bounded_rows(months, MAX_PARTITIONS, "gold partitions")]
+    touched = partitions_of(dated.where(is_new))
     if touched:
         lines = sales.with_product_names(dated.where(in_partitions(touched)), star)
         monthly = one_file_per_month(sales.monthly_sales(lines))
-        tables.replace_partitions(monthly, f"{gold_schema}.{MONTHLY_SALES}")
+        tables.replace_partitions(monthly, f"{gold_schema}.{MONTHLY_SALES}", emptied=touched)
     return touched
 
 
@@ -174,16 +192,13 @@ def build_order_sketches(spark: SparkSession, silver_schema: str, gold_schema: s
 def publish_lifetime_value(spark: SparkSession, silver_schema: str, gold_schema: str) -> DataFrame:
     """Create or replace the customer lifetime value view, and check that it answers."""
     star = SilverStar(spark, silver_schema)
-    sources = {name: star.full_name(name) for name in LIFETIME_VALUE_TABLES}
-    definition = customers.lifetime_value_sql(spark.table(sources["dim_customer"]).columns)
+    sources = {name: star.as_sql(name) for name in LIFETIME_VALUE_TABLES}
+    definition = customers.lifetime_value_sql(star.read("dim_customer").columns)
     view = f"{gold_schema}.{LIFETIME_VALUE}"
     tables.create_schema(spark, gold_schema)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} COMMENT {sql_string(LIFETIME_VALUE_COMMENT)} "
-        f"AS {definition.format(**sources)}"
-    )
-    published = spark.table(view)
-    buyers = spark.table(sources["fact_internet_sales"]).where("customer_key IS NOT NULL")
+    tables.replace_view(spark, view, definition.format(**sources), LIFETIME_VALUE_COMMENT)
+    published = tables.read(spark, view)
+    buyers = star.read("fact_internet_sales").where("customer_key IS NOT NULL")
     if published.isEmpty() and not buyers.isEmpty():
         raise QualityError(f"{view} returns no rows")
     return published

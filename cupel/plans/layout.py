@@ -13,8 +13,8 @@ from cupel.sources import tables
 
 ROWS_PER_FILE = 5_000_000
 
-_TURN = "_compaction_turn"
-_SLOTS = "_compaction_slots"
+_TURN = "_cupel_turn"
+_SLOTS = "_cupel_slots"
 
 
 def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> None:

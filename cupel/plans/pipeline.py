@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 from itertools import starmap
 from typing import Any
 
@@ -52,7 +53,8 @@ def run_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     """Ingest, rebuild silver and rebuild gold, each from the stored tables of the layer below.
 
     Returns a row per layer and table, whose counts are read back from the stored table, and adds
-    those rows to the run log in the gold schema. Gold is not rebuilt if one of its inputs failed.
+    those rows to the run log in the gold schema. The monthly sales are not rebuilt if one of their
+    inputs failed. The lifetime value view is published if silver has customers and places.
     Every step may be repeated, so a run that stopped anywhere is finished by running it again.
     """
     job = replace(pipeline.ingest, load_time=pipeline.ingest.load_time or datetime.now(UTC))
@@ -75,6 +77,9 @@ def run_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     failed = [step["table_name"] for step in steps if step["status"] == outcomes.ERROR]
     outcome = _build_gold(spark, pipeline, failed)
     steps.append({"layer": "gold", "table_name": gold.MONTHLY_SALES, **outcome})
+    if gold.SilverStar(spark, pipeline.silver_schema).has(*gold.LIFETIME_VALUE_TABLES):
+        outcome = outcomes.attempt(gold.LIFETIME_VALUE, partial(_publish_view, spark, pipeline))
+        steps.append({"layer": "gold", "table_name": gold.LIFETIME_VALUE, **outcome})
 
     report = local_frame(spark, steps, REPORT)
     run = {"run_id": F.lit(unique_token()), "run_at": utc_time(job.load_time)}
@@ -103,6 +108,11 @@ def _replaced(row_count: int | None) -> dict[str, int | None]:
     return {"rows_written": row_count, "table_rows": row_count}
 
 
+def _publish_view(spark: SparkSession, pipeline: Pipeline) -> dict[str, int]:
+    gold.publish_lifetime_value(spark, pipeline.silver_schema, pipeline.gold_schema)
+    return {"rows_written": 0}
+
+
 def _build_gold(spark: SparkSession, pipeline: Pipeline, failed: list[str]) -> dict[str, Any]:
     needed = {gold.squeezed(name) for name in (*STAR_TABLES, gold.SALES_BASE)}
     if stale := sorted({name for name in failed if gold.squeezed(name) in needed}):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.frames import cached, without_nulls
-from cupel.functions.columns import is_among, quoted, sql_string
+from cupel.functions.columns import is_among, quoted
 from cupel.functions.lineage import INGEST_TIME
 from cupel.operators.dedupe import latest_per_key, version_order, version_rank
 from cupel.sources import tables
@@ -22,9 +22,9 @@ from cupel.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
-LOAD_MONTH = "_silver_month"
-_HELD_MONTH = "_silver_held_month"
-_HELD_RANK = "_silver_held_rank"
+LOAD_MONTH = "_cupel_month"
+_HELD_MONTH = "_cupel_held_month"
+_HELD_RANK = "_cupel_held_rank"
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,6 @@ def publish_live_rows(spark: SparkSession, table: str, view: str, deleted: str)
     The table has to keep those rows: they stop an older version that arrives late from bringing a
     deleted key back.
     """
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} COMMENT {sql_string(f'The live rows of {table}')} "
-        f"AS SELECT * EXCEPT ({LOAD_MONTH}) FROM {table} WHERE {quoted(deleted)} IS NOT TRUE"
-    )
+    live = f"FROM {tables.sql_name(table)} WHERE {quoted(deleted)} IS NOT TRUE"
+    query = f"SELECT * EXCEPT ({LOAD_MONTH}) {live}"
+    tables.replace_view(spark, view, query, f"The live rows of {table}")

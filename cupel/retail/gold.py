@@ -11,6 +11,7 @@ from cupel.operators.changes import CHANGE_TYPE
 from cupel.plans import feeds, gold
 from cupel.retail import dataset, settings
 from cupel.retail.silver import clean_into_silver
+from cupel.sources import tables
 from cupel.workspace import Workspace
 
 LOOKUP_TABLES = ("dim_date", *sales.PRODUCT_TABLES)
@@ -42,10 +43,8 @@ def _show_facts_as_of(workspace: Workspace, moment: datetime | None) -> None:
     """Let silver show the lines loaded before ``moment``, or all of them."""
     loaded = f"WHERE {INGEST_TIME} < TIMESTAMP_NTZ '{moment}'" if moment else ""
     for fact in sales.FACTS.values():
-        workspace.spark.sql(
-            f"CREATE OR REPLACE VIEW {workspace.silver}.{fact} "
-            f"AS SELECT * FROM {workspace.bronze}.{fact} {loaded}"
-        )
+        query = f"SELECT * FROM {workspace.bronze}.{fact} {loaded}"
+        tables.replace_view(workspace.spark, f"{workspace.silver}.{fact}", query, "Lines so far")
 
 
 def _build(workspace: Workspace, require_rows: bool = True) -> DataFrame:
@@ -124,4 +123,4 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more units a discounted line sells, by channel, category and subcategory."""
     star = dataset.read_all(spark, data_dir, [*sales.FACTS.values(), *sales.PRODUCT_TABLES])
-    return sales.promotion_lift(sales.with_product_names(sales.stack_channels(star), star))
+    return sales.promotion_lift(star)

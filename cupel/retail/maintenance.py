@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cupel.frames import decimals_as_doubles, materialize, union_all
 from cupel.functions.lineage import payload_columns
 from cupel.operators.cleaning import clean
+from cupel.operators.zorder import SLICE
 from cupel.plans import feeds, layout
 from cupel.plans.silver import publish_silver
 from cupel.retail import dataset
@@ -63,4 +64,4 @@ def cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{workspace.bronze}.fact_internet_sales"
     layout.cluster(spark, table, by=["customer_key", "order_date_key"], slices=64)
     clustered = workspace.read(table)
-    return clustered.select(payload_columns(clustered))
+    return clustered.select(*payload_columns(clustered), F.col(SLICE).alias("slice_no"))

@@ -136,6 +136,10 @@ def replace(
     _swap(spark, table)
 
 
+def replace_view(spark: SparkSession, view: str, query: str, comment: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_name(view)} COMMENT {sql_string(comment)} AS {query}")
+
+
 def append(rows: DataFrame, table: str, spec: TableSpec = PLAIN) -> None:
     """Add rows by column name, creating the table as ``spec`` says if it is absent.
 
@@ -177,22 +181,27 @@ def replace_partitions(
     rows: DataFrame,
     table: str,
     emptied: Collection[Partition] = (),
-    spec: TableSpec | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Replace the partitions that ``rows`` fall into, in one swap. The others keep their files.
 
-    Partitions in ``emptied`` lose their stored rows even if no new row falls into them. ``spec``
-    can change the table's comment and properties in the same step.
+    Partitions whose leading values are in ``emptied`` lose their stored rows even if no new row
+    falls into them. ``properties`` are set in the same step.
     """
     spark = rows.sparkSession
     # No refresh here: it would discard whatever the caller has cached from this table.
     stored = spark.table(sql_name(table))
-    spec = spec or describe(spark, table)
+    spec = describe(spark, table)
+    spec = TableSpec(spec.partition_by, spec.comment, {**spec.properties, **(properties or {})})
     folders = _partition_folders(stored, spec)
     candidate = _write_candidate(rows.to(widen(stored.schema, rows.schema)), table, spec)
     written = spark.sql(f"SHOW PARTITIONS {sql_name(candidate)}").collect()
     replaced = {*emptied, *(_partition_at(row.partition, spec) for row in written)}
-    kept = {partition: folders[partition] for partition in folders.keys() - replaced}
+    kept = {
+        partition: folder
+        for partition, folder in folders.items()
+        if replaced.isdisjoint(partition[: depth + 1] for depth in range(len(partition)))
+    }
     _add_partitions(spark, candidate, spec, kept)
     _swap(spark, table)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.lineage import INGEST_TIME, record_hash
 
-_IDENTITY = "_silver_identity"
-_EVENT_TIME = "_silver_event_time"
+_IDENTITY = "_cupel_identity"
+_EVENT_TIME = "_cupel_event_time"
 
 
 def first_occurrences(stream: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

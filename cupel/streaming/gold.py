@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.frames import bounded_rows, cached, union_all, without_nulls
+from cupel.frames import cached, union_all, without_nulls
 from cupel.operators import sales
 from cupel.operators.dedupe import not_yet_in
 from cupel.plans import gold
@@ -49,8 +49,8 @@ def stream_monthly_sales(
 
 def _apply(orders: DataFrame, batch_id: int, table: str) -> None:
     """Add a micro-batch's orders to the partitions that they touch."""
-    months = orders.select(*gold.MONTHLY_SALES_SPEC.partition_by).distinct()
-    touched = gold.in_partitions(bounded_rows(months, gold.MAX_PARTITIONS, "gold partitions"))
+    partitions = gold.partitions_of(orders)
+    touched = gold.in_partitions(partitions)
     uncounted = _enter_in_ledger(orders, touched, batch_id, table + tables.LEDGER_SUFFIX)
     parts = [orders, uncounted.withColumn("orders", F.lit(1))]
     if batch_id > 0:
@@ -65,11 +65,10 @@ def _apply(orders: DataFrame, batch_id: int, table: str) -> None:
         .transform(gold.one_file_per_month)
     )
     applied = {APPLIED_BATCH: sinks.batch_label(orders, batch_id)}
-    spec = replace(gold.MONTHLY_SALES_SPEC, properties=applied)
     if batch_id > 0:
-        tables.replace_partitions(totals, table, spec=spec)
+        tables.replace_partitions(totals, table, partitions, applied)
     else:
-        tables.replace(totals, table, spec)
+        tables.replace(totals, table, replace(gold.MONTHLY_SALES_SPEC, properties=applied))
 
 
 def _enter_in_ledger(orders: DataFrame, touched: Column, batch_id: int, ledger: str) -> DataFrame:

@@ -31,7 +31,7 @@ def upsert_stream(
 
     def store(batch: DataFrame, _: int) -> None:
         merge_latest(batch, target, keys)
-        if deleted and not tables.exists(batch.sparkSession, table):
+        if deleted:
             publish_live_rows(batch.sparkSession, target, table, deleted)
 
     return sinks.start(versions, store, checkpoint, interval)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.session import apply_defaults
 from cupel.sources import tables
 
-MICRO_BATCH = "_silver_batch"
+MICRO_BATCH = "_cupel_batch"
 
 
 def start(

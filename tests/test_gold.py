@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import PreflightError, QualityError
 from cupel.operators import customers, models, sales
-from cupel.plans import gold
+from cupel.plans import gold, layout
 from cupel.sources import tables
 from tests.support import LINES, frame, small_star, tuples
 
@@ -94,10 +94,19 @@ def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, workspac
     assert "yyyymm=202401" in untouched
 
 
+def test_a_clustered_table_can_still_be_refreshed(spark, workspace, publish):
+    web = [(product, day, 1, "A", 1, TEN, FOUR) for product in (1, 2) for day in (1, 32)]
+    published = tuples(publish(small_star(spark, web)))
+    layout.cluster(spark, f"{workspace.gold}.{gold.MONTHLY_SALES}", ["product_subcategory"], 2)
+    is_new = F.col("order_date_key") == 1
+    gold.refresh_monthly_sales(spark, workspace.silver, workspace.gold, is_new)
+    assert tuples(gold.read_monthly_sales(spark, workspace.gold)) == published
+
+
 def test_lifetime_value_measures_gaps_between_orders(spark, workspace):
     orders = [(1, 1, "A"), (5, 1, "A"), (11, 1, "B"), (31, 1, "C"), (None, 1, "D"), (1, 2, "E")]
     star = small_star(spark, [(1, day, who, order, 1, TEN, FOUR) for day, who, order in orders])
-    star["dim_customer"] = frame(spark, "customer_key bigint, geography_key bigint", [(1, 1)])
+    star["dim_customer"] = frame(spark, "CustomerKey bigint, GeographyKey bigint", [(1, 1)])
     places = "geography_key bigint, city string, state_province_name string, country_name string"
     star["dim_geography"] = frame(spark, places, [(1, "Town", None, "Land")])
     for name in gold.LIFETIME_VALUE_TABLES:

@@ -1,5 +1,7 @@
 """Every retail job with an exact result, against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cupel.retail import (
@@ -92,9 +94,19 @@ JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The selected jobs, running side by side. On data this small they mostly wait for Spark."""
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    jobs = [item.callspec.params["job"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(job, spark, odd_dir) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
-def test_job_matches_its_sql(spark, odd_dir, job, sql):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+def test_job_matches_its_sql(results, odd_dir, job, sql):
+    assert_matches_sql(results[job].result(), odd_dir, sql)
 
 
 def test_dry_run_plan(spark, odd_dir):

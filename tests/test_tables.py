@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.errors import PreflightError, QualityError
+from cupel.operators.zorder import SLICE
 from cupel.plans import audit, layout
 from cupel.sources import tables
 from cupel.sources.tables import TableSpec
@@ -130,7 +131,7 @@ def test_clustering_works_on_text_within_partitions_and_again(spark, table):
     clustered = tables.read(spark, table)
     assert tuples(clustered, "a", "b", "p") == tuples(rows)
     for condition in ("a = '11'", "b = 3"):
-        assert clustered.where(condition).select("slice_no").distinct().count() == 4
+        assert clustered.where(condition).select(SLICE).distinct().count() == 4
 
 
 def test_a_check_that_cannot_run_fails_alone(spark, workspace, table, tmp_path):

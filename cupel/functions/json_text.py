@@ -34,8 +34,9 @@ _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+
 _UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)({_FRACTION})'
 
 
-def _quote_fractions(text: Column, marker: str = _MARKER) -> Column:
-    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{marker}$2"')
+def _quote_fractions(text: Column) -> Column:
+    quoted_text = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_MARKER}$2"')
+    return F.when(text.rlike("[0-9][.eE]"), quoted_text).otherwise(text)
 
 
 def _restore_fractions(text: Column) -> Column:
@@ -60,23 +61,25 @@ def parse_object(text: Column) -> Column:
 def with_lower_case_names(text: Column) -> Column:
     """An object's text with its member names in lower case, at every depth."""
     may_have_capitals = text.rlike(r'"[a-z0-9_]*+[^"]++"\s*+:') | text.contains('\\"')
-    # Parsing and printing turns the escapes in names into letters.
-    printed = F.to_json(F.try_parse_json(_quote_fractions(text)))
-    tokens = F.regexp_extract_all(printed, F.lit(f'{_STRING}:?|[^"]++'), 0)
-    lowered = F.transform(tokens, lambda t: F.when(t.endswith('":'), F.lower(t)).otherwise(t))
-    rewritten = _restore_fractions(F.array_join(lowered, ""))
-    return F.when(may_have_capitals & parse_object(text)["whole"], rewritten).otherwise(text)
+    # Parsing and printing turns escaped letters into letters, which have a lower case.
+    printed = _restore_fractions(F.to_json(F.try_parse_json(_quote_fractions(text))))
+    plain = F.when(text.contains("\\u") & parse_object(text)["whole"], printed).otherwise(text)
+    name = rf"{_STRING}\s*+:"
+    pieces = F.regexp_extract_all(plain, F.lit(f'{name}|(?:[^"]++|(?!{name}){_STRING})++|"'), 0)
+    lowered = F.transform(pieces, lambda p: F.when(p.endswith(":"), F.lower(p)).otherwise(p))
+    return F.when(may_have_capitals, F.array_join(lowered, "")).otherwise(text)
 
 
 def members_as_written(text: Column, names: Iterable[str]) -> Column:
-    """For :func:`as_written`, the named members of an object that may hold a number like 1.50."""
+    """The named members of an object, in the form that :func:`as_written` reads."""
     schema = StructType([StructField(name, StringType()) for name in names])
-    members = F.from_json(_quote_fractions(text), schema, _STANDARD_JSON)
-    return F.when(text.rlike("[0-9][.eE]"), members)
+    return F.from_json(_quote_fractions(text), schema, _STANDARD_JSON)
 
 
 def as_written(members: Column, name: str) -> Column:
-    return _restore_fractions(members[name])
+    """A string member decoded, or any other as compact JSON with its numbers untouched."""
+    text = members[name]
+    return F.when(text.contains(_MARKER), _restore_fractions(text)).otherwise(text)
 
 
 def without_null_members(compact: Column) -> Column:
@@ -162,24 +165,18 @@ def text_shape(data_type: DataType) -> DataType:
     return data_type if isinstance(data_type, VariantType) else StringType()
 
 
-def holds_everything(texts: Column, canonical: Column) -> Column:
-    """Whether a variant cast to a text shape still says all that its ``canonical`` JSON says."""
-    printed = F.to_json(texts, {"ignoreNullFields": "true"})
-
-    def bare(text: Column) -> Column:
-        return F.replace(F.replace(text, F.lit('"')), F.lit("\\"))
-
-    # Only maps print their null members, so the second comparison is rarely reached.
-    wanted = bare(canonical)
-    return bare(printed).eqNullSafe(wanted) | bare(without_null_members(printed)).eqNullSafe(wanted)
-
-
 def fits_shape(value: Column, data_type: DataType) -> Column:
-    """Whether every part of a variant has a place in a nested type."""
+    """Whether every part of a variant has a place in a nested type.
+
+    It has if the variant, cast to the type's text shape, still prints the same but for quoting.
+    """
     shape = text_shape(data_type)
+    texts = value.try_cast(shape)
     if shape in (ArrayType(StringType()), MapType(StringType(), StringType())):
-        return value.try_cast(shape).isNotNull()
-    return holds_everything(value.try_cast(shape), without_null_members(F.to_json(value)))
+        return texts.isNotNull()
+    printed = [without_null_members(F.to_json(form)) for form in (texts, value)]
+    kept, sent = (F.translate(text, '"\\', "") for text in printed)
+    return kept.eqNullSafe(sent)
 
 
 def convert(

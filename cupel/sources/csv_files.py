@@ -22,7 +22,8 @@ from cupel.functions.json_text import merge_objects
 from cupel.functions.lineage import FILE_PATH, RESCUED, SOURCE_FORMAT
 from cupel.functions.text_types import FILE_TYPES, TYPES_BY_NAME
 from cupel.sources import records
-from cupel.sources.settings import is_on
+from cupel.sources.landing import FileSet
+from cupel.sources.settings import TableSettings, is_on
 
 MAX_LAYOUTS = 10_000
 
@@ -43,16 +44,18 @@ class ColumnType(NamedTuple):
 class CsvReader(records.RecordReader):
     file_format = "csv"
 
-    @cached_property
-    def dialect(self) -> Dialect:
+    def __init__(self, files: FileSet, settings: TableSettings):
+        super().__init__(files, settings)
         quote = self.options.get("quote", '"')
-        return Dialect(
+        self.dialect = Dialect(
             delimiter=self.options["delimiter"].replace("\\t", "\t"),
             quote=quote,
             escape=self.options.get("escape") or quote,
             trim_leading=is_on(self.options, "ignoreleadingwhitespace"),
             trim_trailing=is_on(self.options, "ignoretrailingwhitespace"),
         )
+        # Listed before the headers, so a file that lands meanwhile is never read without its own.
+        self._texts = self._scan(skip_header=is_on(self.options, "header")).select("uri", "text")
 
     def headers(self) -> DataFrame:
         """Per file, the lower-cased ``names`` of its header; ``_c0`` and so on without one."""
@@ -190,10 +193,9 @@ class CsvReader(records.RecordReader):
     @cached_property
     def _rows(self) -> DataFrame:
         """One row per record: its file's ``uri``, its ``text`` and its ``fields``."""
-        texts = self._scan(skip_header=is_on(self.options, "header")).select("uri", "text")
+        texts = self._texts
         if is_on(self.options, "multiline"):
-            largest = self.files.listing().agg(F.max("size_bytes")).collect()[0][0]
-            texts = records.spread_if_large(texts, largest or 0)
+            texts = records.spread_if_lopsided(texts, records.FileSizes.of(self.files.listing()))
         return texts.withColumn("fields", self.dialect.split(F.col("text")))
 
     def _scan(self, skip_header: bool) -> DataFrame:

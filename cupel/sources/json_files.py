@@ -29,6 +29,8 @@ _FIRST_DEPTH = 3
 
 class JsonReader(records.RecordReader):
     file_format = "json"
+    # What the files were found to hold, if they have been looked through.
+    _found: "FieldTree | None" = None
 
     def field_kinds(self, *groups: Column) -> list[Row]:
         """The number of non-null ``values`` per group of files, ``path`` and ``kind``.
@@ -44,25 +46,28 @@ class JsonReader(records.RecordReader):
             depth *= 2
 
     def discover(self, typed_already: Collection[str] = ()) -> StructType:
-        tree = FieldTree(self.field_kinds())
+        self._found = FieldTree(self.field_kinds())
         return StructType(
             [
                 StructField(name, member.data_type(self.infers_types))
-                for name, member in tree.named_members()
+                for name, member in self._found.named_members()
             ]
         )
 
     def typed(self, schema: StructType) -> DataFrame:
         record = F.col("value")
-        scalars = [field.name.lower() for field in schema if _is_scalar(field)]
-        readable = F.when(record.isNotNull(), F.col("lowered"))
-        written = json_text.members_as_written(readable, scalars)
+        nested = StructType([field for field in schema if not _is_scalar(field)])
+        scalars = json_text.members_as_written(
+            F.when(record.isNotNull(), F.col("lowered")),
+            [field.name.lower() for field in schema if _is_scalar(field)],
+        )
+        lowered = computed_once(json_text.with_lower_case_names(F.col("text")))
         rows = (
-            self._records.withColumn("printed", F.to_json(record))
+            _parsed(self._texts.withColumn("lowered", lowered), "lowered")
+            .withColumn("printed", F.to_json(record))
             .withColumn("canonical", json_text.without_null_members(F.col("printed")))
-            .withColumn("texts", computed_once(record.try_cast(json_text.text_shape(schema))))
-            .withColumn("written", computed_once(written))
-            .withColumn("intact", json_text.holds_everything(F.col("texts"), F.col("canonical")))
+            .withColumn("nested", computed_once(record.try_cast(json_text.text_shape(nested))))
+            .withColumn("scalars", computed_once(scalars))
             .withColumns({f"value_{i}": self._value(field) for i, field in enumerate(schema)})
         )
         values = [F.col(f"value_{i}") for i in range(len(schema))]
@@ -90,9 +95,8 @@ class JsonReader(records.RecordReader):
     def _text(self, field: StructField) -> Column:
         name = field.name.lower()
         if not _is_scalar(field):
-            return F.col("texts")[name]
-        exact = json_text.as_written(F.col("written"), name)
-        return self.unless_null_marker(F.coalesce(exact, F.col("texts")[name]))
+            return F.col("nested")[name]
+        return self.unless_null_marker(json_text.as_written(F.col("scalars"), name))
 
     def _value(self, field: StructField) -> Column:
         value = json_text.convert(self._text(field), field.dataType, self.fit)
@@ -113,9 +117,10 @@ class JsonReader(records.RecordReader):
         if not isinstance(field.dataType, json_text.CONTAINER_TYPES):
             return self._text(field).isNotNull() & value.isNull()
         misfit = json_text.has_misfit(self._text(field), value, field.dataType)
+        if self._found and self._found.members[field.name.lower()].has_shape_of(field.dataType):
+            return misfit
         member = json_text.member(F.col("value"), field.name)
-        misshapen = json_text.is_present(member) & ~json_text.fits_shape(member, field.dataType)
-        return misfit | (~F.col("intact") & misshapen)
+        return misfit | json_text.is_present(member) & ~json_text.fits_shape(member, field.dataType)
 
     def _rescued(self, schema: StructType) -> Column:
         """A broken record's text, or the members that no column holds in full, as sent."""
@@ -127,20 +132,22 @@ class JsonReader(records.RecordReader):
 
         text = F.col("text")
         has_extras = F.size(F.array_except(F.json_object_keys("canonical"), known)) > 0
-        has_leftovers = F.array_max("misfits").isNotNull() | (~F.col("intact") & has_extras)
+        has_leftovers = F.array_max("misfits").isNotNull() | has_extras
         whole_text = F.create_map(F.lit(BROKEN_RECORD), text)
         leftovers = F.map_filter(json_text.member_texts(text), is_left_over)
         return F.to_json(F.when(F.col("value").isNull(), whole_text).when(has_leftovers, leftovers))
 
     def _kinds(self, groups: Iterable[Column], depth: int) -> DataFrame:
         path, value = F.col("path"), F.col("node")
-        nodes = self._records.withColumn("rel_path", self.files.path_at(F.col("uri"))).select(
+        located = self._texts.withColumn("rel_path", self.files.path_at(F.col("uri")))
+        nodes = _parsed(located, "text").select(
             *groups, F.array().cast("array<string>").alias("path"), F.col("value").alias("node")
         )
         keys = nodes.columns[:-2]
         children = self.files.spark.tvf.variant_explode_outer(value.outer())
         # A scalar or an empty container has no children and stands for itself.
-        longer = F.when(F.col("pos").isNull(), path).otherwise(F.concat(path, F.array("key")))
+        step = F.array(F.lower("key"))
+        longer = F.when(F.col("pos").isNull(), path).otherwise(F.concat(path, step))
         for _ in range(depth):
             nodes = nodes.lateralJoin(children).select(
                 *keys, longer.alias("path"), F.coalesce("value", value).alias("node")
@@ -150,17 +157,8 @@ class JsonReader(records.RecordReader):
         return counts.where(F.col("values") > 0)
 
     @cached_property
-    def _records(self) -> DataFrame:
-        """Each record's ``text``, also with ``lowered`` names, and its ``value`` unless broken."""
-        lowered = json_text.with_lower_case_names(F.col("text"))
-        return (
-            self._texts()
-            .withColumn("lowered", computed_once(lowered))
-            .withColumn("parsed", computed_once(json_text.parse_object(F.col("lowered"))))
-            .withColumn("value", F.when(F.col("parsed.whole"), F.col("parsed.content")))
-        )
-
     def _texts(self) -> DataFrame:
+        """One row per record: its file's ``uri``, its ``text`` and whether that ``is_line``."""
         reader = self.files.spark.read.format("text")
         scan = self.files.scan(reader.option("lineSep", self.options.get("linesep", "\n")), "json")
         line = records.without_line_end(self._decoded(F.col("value")))
@@ -173,29 +171,36 @@ class JsonReader(records.RecordReader):
         firsts = records.first_in_file(scan, F.when(json_text.looks_like_object(line), line))
         is_document = json_text.parse_object(F.col("first"))["whole"].isNull()
         documents = self.keep(firsts.where(is_document).select("uri", "size_bytes"))
-        count, largest = documents.agg(F.count("*"), F.max("size_bytes")).collect()[0]
-        if not count:
+        sizes = records.FileSizes.of(documents)
+        if not sizes.files:
             return lines
-        lines = records.join_file_facts(lines, documents, count, "left_anti")
-        return lines.unionByName(self._document_texts(documents, count, largest))
+        lines = records.join_file_facts(lines, documents, sizes.files, "left_anti")
+        return lines.unionByName(self._document_texts(documents, sizes))
 
-    def _document_texts(self, documents: DataFrame, count: int, largest: int) -> DataFrame:
+    def _document_texts(self, documents: DataFrame, sizes: records.FileSizes) -> DataFrame:
         reader = self.files.spark.read.format("text").option("wholetext", True)
         # The size test prunes the listing, so a bulk JSON Lines export is never read whole.
-        bodies = self.files.scan(reader, "json").where(F.col("_metadata.file_size") <= largest)
+        small_enough = F.col("_metadata.file_size") <= sizes.largest
+        bodies = self.files.scan(reader, "json").where(small_enough)
         body = F.regexp_replace(self._decoded(F.col("value")), "\\A\ufeff", "")
-        bodies = records.join_file_facts(bodies, documents, count, "left_semi")
+        bodies = records.join_file_facts(bodies, documents, sizes.files, "left_semi")
         texts = F.coalesce(json_text.array_records(F.col("body")), F.array("body"))
         exploded = bodies.withColumn("body", body).select(
             "uri", F.explode(texts).alias("text"), F.lit(False).alias("is_line")
         )
-        return records.spread_if_large(exploded, largest)
+        return records.spread_if_lopsided(exploded, sizes)
 
     def _decoded(self, text: Column) -> Column:
         encoding = self.options.get("encoding")
         return F.decode(text.cast("binary"), encoding) if encoding else text
 
 
+def _parsed(texts: DataFrame, name: str) -> DataFrame:
+    """Add the named text as the variant ``value``, which is null for a broken record."""
+    parsed = texts.withColumn("parsed", computed_once(json_text.parse_object(F.col(name))))
+    return parsed.withColumn("value", F.when(F.col("parsed.whole"), F.col("parsed.content")))
+
+
 def _is_scalar(field: StructField) -> bool:
     return not isinstance(field.dataType, (*json_text.CONTAINER_TYPES, VariantType))
 
@@ -223,6 +228,19 @@ class FieldTree:
     def named_members(self) -> list[tuple[str, "FieldTree"]]:
         return [(name, self.members[name]) for name in sorted(filter(None, self.members))]
 
+    def has_shape_of(self, data_type: DataType) -> bool:
+        """Whether every value seen here is certain to be nested as ``data_type`` is."""
+        if isinstance(data_type, ArrayType):
+            kind, inner = "array", {None: data_type.elementType}
+        elif isinstance(data_type, StructType):
+            kind, inner = "object", {field.name.lower(): field.dataType for field in data_type}
+        else:
+            return not isinstance(data_type, json_text.CONTAINER_TYPES)
+        return set(self.kinds) <= {kind} and all(
+            name in inner and member.has_shape_of(inner[name])
+            for name, member in self.members.items()
+        )
+
     def data_type(self, infer_scalars: bool) -> DataType:
         """Nesting wins over scalars, so one stray word does not flatten a column into text."""
         if self.kinds["array"] > self.kinds["object"]:

@@ -7,6 +7,7 @@ record nor its file, and whatever does not fit can be kept beside the typed colu
 from abc import abstractmethod
 from collections.abc import Collection
 from contextlib import AbstractContextManager
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ FAULT = "_ingest_fault"
 MAX_FIELDS = 50_000
 # Facts about each file, such as its header, are broadcast up to this many files.
 BROADCAST_FILES = 250_000
-# The records of an unsplittable file are spread over the cluster once it is this large.
-LARGE_FILE_BYTES = 256 * 2**20
+# An unsplittable file holds up a load if it exceeds one core's share, within these bounds.
+SMALLEST_STRAGGLER_BYTES = 2**20
+LARGEST_TASK_BYTES = 256 * 2**20
 
 
 class RecordReader(AbstractContextManager):
@@ -100,9 +102,22 @@ def first_in_file(lines: DataFrame, value: Column) -> DataFrame:
     )
 
 
-def spread_if_large(records: DataFrame, largest_file_bytes: int) -> DataFrame:
+class FileSizes(NamedTuple):
+    files: int
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, listing: DataFrame) -> Self:
+        figures = listing.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).collect()[0]
+        return cls(*(figure or 0 for figure in figures))
+
+
+def spread_if_lopsided(records: DataFrame, sizes: FileSizes) -> DataFrame:
     """Free the records of a large unsplittable file from the one task that had to read it."""
-    return records.hint("rebalance") if largest_file_bytes > LARGE_FILE_BYTES else records
+    share = sizes.total / records.sparkSession.sparkContext.defaultParallelism
+    tolerable = min(max(share, SMALLEST_STRAGGLER_BYTES), LARGEST_TASK_BYTES)
+    return records.hint("rebalance") if sizes.largest > tolerable else records
 
 
 def without_line_end(line: Column) -> Column:

@@ -60,6 +60,14 @@ def test_a_bulk_file_is_read_by_many_tasks(spark, landing, configure):
         assert tasks.count() > 5
 
 
+def test_a_file_that_lands_during_a_load_is_left_for_the_next(spark, landing):
+    landing.drop({"a.csv": "id,v\n1,2\n"})
+    with CsvReader(FileSet.under(spark, landing.job.root), TableSettings()) as reader:
+        schema = reader.discover(typed_already=["id", "v"])
+        landing.drop({"b.csv": "v,id\n4,3\n"})
+        assert tuples(reader.typed(schema), "id", "v") == [("1", "2")]
+
+
 def test_more_files_than_can_be_broadcast(landing, configure, monkeypatch):
     monkeypatch.setattr(records, "BROADCAST_FILES", 1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -69,7 +77,7 @@ def test_more_files_than_can_be_broadcast(landing, configure, monkeypatch):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_multiline_records_come_back_exactly(landing, monkeypatch, ending):
-    monkeypatch.setattr(records, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(records, "LARGEST_TASK_BYTES", 1000)
     chance = random.Random(1)
     pieces = ["a", " ", ";", '"', "\n", "\r\n", "é", "\\", "#"]
 

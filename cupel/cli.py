@@ -2,6 +2,9 @@
 
 import argparse
 import logging
+import signal
+import threading
+import time
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -40,10 +43,14 @@ def ingest(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
 
 def watch(spark: SparkSession, pipeline: Pipeline, interval: str) -> None:
     """Keep loading files as they land, until interrupted or until a stream fails."""
+    interrupted = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: interrupted.set())
     with bronze.ingest_continuously(spark, pipeline.ingest, interval) as streams:
         if not streams:
             raise LoadError("no stream could be started")
-        spark.streams.awaitAnyTermination()
+        while not interrupted.is_set() and all(s.query.isActive for s in streams.values()):
+            time.sleep(1)
 
 
 def clean(spark: SparkSession, pipeline: Pipeline) -> DataFrame:

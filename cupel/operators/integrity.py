@@ -27,16 +27,18 @@ def check_foreign_keys(frames: Mapping[str, DataFrame], links: Sequence[ForeignK
     Children and parents are counted per key in one shared aggregation. Nothing is joined row by
     row, so a hot key or a repeated parent costs no more than any other.
     """
-
-    def keys(number: int, table: str, name: str, is_child: bool) -> DataFrame:
-        return frames[table].select(
-            F.lit(number).alias("link"),
-            column(name).cast("string").alias("key"),
-            F.lit(is_child).alias("is_child"),
+    sides = [
+        frames[table].select(
+            F.lit(number).alias("link"), column(name).alias("key"), F.lit(side).alias("is_child")
         )
-
-    sides = [keys(n, link.child_table, link.child_column, True) for n, link in enumerate(links)]
-    sides += [keys(n, link.parent_table, link.parent_column, False) for n, link in enumerate(links)]
+        for number, link in enumerate(links)
+        for table, name, side in (
+            (link.child_table, link.child_column, True),
+            (link.parent_table, link.parent_column, False),
+        )
+    ]
+    if len({side.schema["key"].dataType for side in sides}) > 1:
+        sides = [side.withColumn("key", F.col("key").cast("string")) for side in sides]
     is_child, known, parents = F.col("is_child"), F.col("key").isNotNull(), F.col("parents")
 
     def children(condition: Column) -> Column:

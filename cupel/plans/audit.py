@@ -1,7 +1,8 @@
 """Evidence about stored tables: checks after a load, load history and a layer's inventory."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,26 +60,30 @@ def verify_tables(
     """
     if unknown := sorted(set(checks) - set(_MEASURES)):
         raise ValueError(f"unknown checks {unknown}; choose from {sorted(_MEASURES)}")
-    present = [name for name in names if tables.exists(spark, f"{schema}.{name}")]
 
-    def run(task: tuple[str, str]) -> dict[str, Any]:
-        name, check = task
-        table = f"{schema}.{name}"
-        observed = outcomes.attempt(table, partial(_measure, spark, table, check)).get("observed")
-        passed = observed == 0 if check.startswith("no_") else bool(observed)
-        return {"table_name": name, "check_name": check, "observed": observed, "passed": passed}
+    def verify(name: str) -> list[dict[str, Any]]:
+        return [
+            {
+                "table_name": name,
+                "check_name": check,
+                "observed": observed,
+                "passed": observed == 0 if check.startswith("no_") else bool(observed),
+            }
+            for check, observed in _observe(spark, f"{schema}.{name}", checks).items()
+        ]
+
+    return local_frame(spark, chain.from_iterable(in_parallel(spark, verify, names)), CHECKS)
+
 
-    results = [
-        dict(table_name=name, check_name="exists", observed=int(found), passed=found)
-        for name in names
-        for found in [name in present]
-    ]
-    results += in_parallel(spark, run, [(name, check) for name in present for check in checks])
-    return local_frame(spark, results, CHECKS)
+def _observe(spark: SparkSession, table: str, checks: Sequence[str]) -> dict[str, int | None]:
+    if not tables.exists(spark, table):
+        return {"exists": 0}
+    stored = cache(lambda: (tables.read(spark, table), tables.describe(spark, table)))
 
+    def measure(check: str) -> int | None:
+        return outcomes.attempt(table, lambda: {check: _MEASURES[check](*stored())}).get(check)
 
-def _measure(spark: SparkSession, table: str, check: str) -> dict[str, int]:
-    return {"observed": _MEASURES[check](tables.read(spark, table), tables.describe(spark, table))}
+    return {"exists": 1} | {check: measure(check) for check in checks}
 
 
 def inventory(spark: SparkSession, schema: str) -> DataFrame:

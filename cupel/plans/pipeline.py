@@ -1,5 +1,6 @@
 """All three layers in one call, for a scheduler to repeat."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
@@ -23,11 +24,14 @@ from cupel.session import unique_token
 from cupel.sources import tables
 from cupel.sources.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
 RUN_LOG = "pipeline_runs"
 REPORT = """
     layer string, table_name string, rows_written bigint, table_rows bigint, status string,
     exception string
 """
+_LOGGED_FIELDS = ("layer", "table_name", "status", "table_rows")
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,8 @@ def run_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
         outcome = outcomes.attempt(gold.LIFETIME_VALUE, partial(_publish_view, spark, pipeline))
         steps.append({"layer": "gold", "table_name": gold.LIFETIME_VALUE, **outcome})
 
+    for step in steps:
+        log.info("%s %s: %s, %s rows", *map(step.get, _LOGGED_FIELDS))
     report = local_frame(spark, steps, REPORT)
     run = {"run_id": F.lit(unique_token()), "run_at": utc_time(job.load_time)}
     logged = report.withColumns(run)

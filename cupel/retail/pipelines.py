@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from cupel.frames import decimals_as_doubles, materialize, union_all
 from cupel.plans import gold
 from cupel.plans.outcomes import raise_on_error
-from cupel.plans.pipeline import Pipeline, run_pipeline
+from cupel.plans.pipeline import Pipeline, run_pipeline, verify_pipeline
 from cupel.retail import settings
 from cupel.retail.landing_zone import LandingZone, early_and_late
 
 
+def _pipeline(zone: LandingZone) -> Pipeline:
+    return Pipeline(zone.job, zone.workspace.silver, zone.workspace.gold, settings.STAR_CLEANING)
+
+
 def _run(zone: LandingZone) -> DataFrame:
     """Run the three layers over what has landed, and return the published gold table."""
-    workspace = zone.workspace
-    pipeline = Pipeline(zone.job, workspace.silver, workspace.gold, settings.STAR_CLEANING)
-    raise_on_error(run_pipeline(zone.spark, pipeline))
-    return gold.read_monthly_sales(zone.spark, workspace.gold)
+    raise_on_error(run_pipeline(zone.spark, _pipeline(zone)))
+    return gold.read_monthly_sales(zone.spark, zone.workspace.gold)
 
 
 def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,13 @@ def files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(_run(zone.land()))
 
 
+def acceptance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layer's checks on every table that a full run has stored, as pass or fail."""
+    zone = LandingZone(spark, data_dir).loading_sources(settings.STAR_SOURCES, method="batch")
+    _run(zone.land())
+    return verify_pipeline(spark, _pipeline(zone))
+
+
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's totals per month after each of two scheduled runs. The second restates the first."""
     zone = LandingZone(spark, data_dir).loading_sources(settings.STAR_SOURCES, method="stream")

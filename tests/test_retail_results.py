@@ -26,7 +26,7 @@ from cupel.retail import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, in_duckdb, tuples
 
 JOBS = [
     (discovery.file_manifest, discovery_sql.FILE_MANIFEST),
@@ -121,6 +121,18 @@ def test_batch_load_of_every_table(spark, odd_dir):
     assert all((row.exception is None) == (row.status == "OK") for row in report.collect())
 
 
+def test_a_full_run_passes_its_acceptance_checks(spark, odd_dir):
+    report = pipelines.acceptance_report(spark, odd_dir)
+    assert report.where("NOT passed").collect() == []
+    counted = report.where("check_name = 'has_rows'")
+    assert tuples(counted.groupBy("layer").count()) == [("bronze", 6), ("gold", 2), ("silver", 6)]
+    gold_rows = in_duckdb(odd_dir, pipelines_sql.MONTHLY_SALES_FROM_FILES).fetchall()
+    assert tuples(counted.where("layer = 'gold'"), "table_name", "observed") == [
+        ("gold_sales_monthly", len(gold_rows)),
+        ("pipeline_runs", 6 + 6 + 1),
+    ]
+
+
 def test_customer_summary_is_sorted_with_null_first(spark, odd_dir):
     summary = customers.customer_summary(spark, odd_dir)
     first, *keys = [row.customer_key for row in summary.collect()]

@@ -11,9 +11,10 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.frames import materialize
@@ -22,7 +23,6 @@ from cupel.operators.customers import RFM_MEASURES, total_spend
 log = logging.getLogger(__name__)
 
 _SEED = 7
-_SCORE_STEPS = 10_000
 _DAYS_FOR_HALF_TRUST = 20
 _ACTIVITY = ("days_silent", "days_known", "active_days", "recent_active_days")
 
@@ -76,7 +76,7 @@ def predict_churn(purchases: DataFrame, backtest: Backtest) -> Scored:
     """Each customer's probability of buying nothing within the horizon."""
     learning, scoring = _split(purchases, backtest)
     scored = scoring.withColumn("churn_probability", _learn_churn(learning))
-    quality = _ranking_quality(scored)
+    quality = _churn_quality(scored)
     log.info("churn model at %s: %s", backtest.score_at, quality)
     shown = scored.select("customer_key", "days_silent", "churned", "churn_probability")
     return Scored(shown, quality)
@@ -178,19 +178,10 @@ def _learn_spend_if_buying(learning: DataFrame) -> Column:
     return (1 - trust) * typical * scale + trust * own_rate
 
 
-def _ranking_quality(scored: DataFrame) -> dict[str, float | None]:
-    """The area under the ROC curve, from a histogram of the scores, and the calibration."""
-    probability, churned = F.col("churn_probability"), F.col("churned")
-    steps = scored.groupBy(F.floor(probability * _SCORE_STEPS).alias("step")).agg(
-        F.count_if(churned).cast("double").alias("gone"),
-        F.count_if(~churned).cast("double").alias("stayed"),
-        F.sum(probability).alias("expected"),
-    )
-    gone, stayed = F.col("gone"), F.col("stayed")
-    ranked = steps.withColumn("outranked", F.sum(stayed).over(Window.orderBy("step")) - stayed / 2)
-    figures = ranked.agg(
-        F.try_divide(F.sum(gone * F.col("outranked")), F.sum(gone) * F.sum(stayed)).alias("auc"),
-        F.try_divide(F.sum(gone), F.sum(gone + stayed)).alias("churn_rate"),
-        F.try_divide(F.sum("expected"), F.sum(gone + stayed)).alias("mean_probability"),
-    )
-    return figures.collect()[0].asDict()
+def _churn_quality(scored: DataFrame) -> dict[str, float | None]:
+    """The calibration and, if both outcomes occur, the area under the ROC curve."""
+    outcomes = scored.select("churn_probability", F.col("churned").cast("double").alias("label"))
+    rate, expected = outcomes.agg(F.avg("label"), F.avg("churn_probability")).collect()[0]
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability")
+    auc = None if rate in (None, 0.0, 1.0) else evaluator.evaluate(outcomes)
+    return {"auc": auc, "churn_rate": rate, "mean_probability": expected}

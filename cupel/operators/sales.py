@@ -107,6 +107,7 @@ def leading_rows(gold: DataFrame, count: int = 10) -> DataFrame:
     """The first rows of a gold table, latest month first and then highest revenue, numbered."""
     order = [F.desc_nulls_last("yyyymm"), F.desc_nulls_last("revenue")]
     order += [F.asc_nulls_last(name) for name in GRAIN[1:]]
+    # The window sees only the rows that the limit has let through.
     row_no = F.row_number().over(Window.orderBy(*order))
     return gold.orderBy(*order).limit(count).select(row_no.alias("row_no"), *GRAIN, *MEASURES)
 

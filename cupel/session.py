@@ -68,6 +68,12 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def mute_warnings(spark: SparkSession, logger: str) -> None:
+    """Let one of Spark's loggers report only errors, in this application's own JVM."""
+    log4j = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    log4j.setLevel(logger, "ERROR")
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

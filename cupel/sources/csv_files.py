@@ -21,6 +21,7 @@ from cupel.functions.csv_text import Dialect
 from cupel.functions.json_text import merge_objects
 from cupel.functions.lineage import FILE_PATH, RESCUED, SOURCE_FORMAT
 from cupel.functions.text_types import FILE_TYPES, TYPES_BY_NAME
+from cupel.session import mute_warnings
 from cupel.sources import records
 from cupel.sources.landing import FileSet
 from cupel.sources.settings import TableSettings, is_on
@@ -29,6 +30,8 @@ MAX_LAYOUTS = 10_000
 
 # Characters that Unicode keeps out of text. With them as syntax, a line is read as one field.
 _NO_SYNTAX = {"sep": "\ufdd1", "quote": "\ufdd2", "escape": "\ufdd2"}
+# It would warn about every file, whose header is not that of the one-column scan.
+_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
 _PASSED_TO_SPARK = ("encoding", "comment", "linesep")
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _BINDING = "struct<positions: array<int>, labels: array<string>, leaves_fields: boolean>"
@@ -54,6 +57,7 @@ class CsvReader(records.RecordReader):
             trim_leading=is_on(self.options, "ignoreleadingwhitespace"),
             trim_trailing=is_on(self.options, "ignoretrailingwhitespace"),
         )
+        mute_warnings(files.spark, _HEADER_LOGGER)
         # Listed before the headers, so a file that lands meanwhile is never read without its own.
         self._texts = self._scan(skip_header=is_on(self.options, "header")).select("uri", "text")
 

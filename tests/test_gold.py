@@ -147,6 +147,15 @@ def test_predictions_do_not_see_the_period_that_they_predict(spark):
         models.Backtest(date(2024, 2, 1), date(2024, 2, 20), horizon_days=30)
 
 
+def test_the_reported_quality_is_that_of_the_later_period(spark):
+    lapsed = [(n, date(2023, 1, 1 + n), TEN) for n in range(10)]
+    loyal = [(n, date(2024, month, n), TEN) for n in range(10, 20) for month in (1, 2, 3)]
+    later = [(n, BACKTEST.score_at, TEN) for n in range(10)]
+    purchases = frame(spark, PURCHASES, lapsed + loyal + later)
+    quality = models.predict_churn(purchases, BACKTEST).quality
+    assert (quality["auc"], quality["churn_rate"]) == (0.0, 0.5)
+
+
 def test_models_cope_with_nothing_to_learn_from(spark):
     newcomer = frame(spark, PURCHASES, [(1, date(2024, 3, 1), TEN)])
     churn = models.predict_churn(newcomer, BACKTEST)

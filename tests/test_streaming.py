@@ -15,7 +15,7 @@ from cupel.streaming import dedupe, sinks
 from cupel.streaming.gold import stream_monthly_sales
 from cupel.streaming.replay import Replay
 from cupel.streaming.silver import quarantine_stream, upsert_stream
-from tests.support import frame, small_star, tuples
+from tests.support import frame, plan_of, small_star, tuples
 
 DAY_ONE = datetime(2024, 1, 1)
 
@@ -91,6 +91,7 @@ def test_a_crash_between_the_two_tables_doubles_neither(spark, workspace, crash_
     good, bad = f"{workspace.silver}.good", f"{workspace.silver}.bad"
 
     def judge(rows):
+        assert "AdaptiveSparkPlan" in plan_of(rows.distinct())
         return rows.withColumn("verdict", F.expr("if(id < 3, 'accepted', 'large')"))
 
     checkpoint = workspace.path("checkpoint")

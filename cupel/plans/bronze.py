@@ -73,14 +73,15 @@ def ingest_continuously(
 
 
 def _describe(plan: TablePlan) -> dict[str, Any]:
+    leading_format = (plan.formats_present or plan.formats)[0]
     return {
         "table_name": plan.name,
         "table_full_name": plan.full_name,
         "file_count": plan.file_counts.total(),
-        "format": plan.formats[0],
+        "format": leading_format,
         "files_skipped": plan.files_skipped,
         "path_pattern": plan.path_pattern,
-        "options": plan.settings.options(plan.formats[0]),
+        "options": plan.settings.options(leading_format),
         "partition_by": list(plan.settings.partition_by),
         "rows_written": 0,
         "table_rows": 0,
@@ -94,7 +95,7 @@ def _load(
     with counting_rows(spark, plan.full_name, job.overwrite) as counts:
         if job.method == "stream":
             TableStream(spark, loader, on_batch=on_batch).finish()
-        elif present := [name for name in plan.formats if plan.file_counts[name]]:
-            loader.load(plan.files, present)
+        elif plan.formats_present:
+            loader.load(plan.files, plan.formats_present)
         loader.ensure_table()
     return counts

@@ -88,6 +88,10 @@ class TablePlan:
         present = tuple(name for name in FORMATS if self.file_counts[name])
         return tuple(self.settings.formats) or present[:1] or FORMATS
 
+    @property
+    def formats_present(self) -> list[str]:
+        return [name for name in self.formats if self.file_counts[name]]
+
     @property
     def files_skipped(self) -> int:
         return sum(count for name, count in self.file_counts.items() if name not in self.formats)

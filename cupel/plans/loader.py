@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cupel.frames import cached, union_all
 from cupel.functions import lineage, names
-from cupel.functions.columns import computed_once, is_among, utc_time
+from cupel.functions.columns import any_of, computed_once, is_among, utc_time
 from cupel.plans import appends
 from cupel.plans.discovery import Ingest, TablePlan
 from cupel.session import unique_token
@@ -133,7 +133,8 @@ class TableLoader:
             appends.append_file_records(rows, files, table, spec, self._overwrite)
 
     def _store_and_quarantine(self, stamped: DataFrame, files: FileSet) -> None:
-        rejected = is_among(F.col(records.FAULT), self.plan.settings.quarantine)
+        spellings = F.col(records.FAULT), F.concat_ws(":", lineage.SOURCE_FORMAT, records.FAULT)
+        rejected = any_of(is_among(fault, self.plan.settings.quarantine) for fault in spellings)
         raw_if_rejected = F.when(rejected, F.col(records.RAW_RECORD))
         lean = stamped.withColumn(records.RAW_RECORD, raw_if_rejected).drop(records.AS_SENT)
         with cached(lean) as judged:

@@ -10,7 +10,7 @@ from cupel.operators.expectations import Expectation
 from cupel.operators.integrity import ForeignKey
 from cupel.operators.privacy import ColumnPolicy
 from cupel.plans.silver import SilverSettings
-from cupel.sources.settings import FAULTS, TableSettings
+from cupel.sources.settings import FORMATS, TableSettings
 
 LINE_KEY = ("sales_order_number", "sales_order_line_number")
 
@@ -69,17 +69,19 @@ DEALER_RETURNS = TableSettings(
     schema=RETURN_TYPES,
     json_as_text=True,
     identity=field_names(RETURN_TYPES),
+    quarantine=["broken"],
 )
 
 
-def _vetted(types: str, base: TableSettings | None = None, faults=FAULTS) -> TableSettings:
-    """Gold's inputs are pinned, and their malformed records are kept out of bronze."""
+def _vetted(types: str, base: TableSettings | None = None) -> TableSettings:
+    """Gold's inputs are pinned and lose no format. Malformed records are kept out of bronze."""
     return replace(
         base or TableSettings(),
+        formats=FORMATS,
         schema=types,
         json_as_text=True,
         identity=field_names(types),
-        quarantine=faults,
+        quarantine=["broken", "too_many_fields", "too_few_fields", "csv:bad_value"],
     )
 
 
@@ -89,7 +91,7 @@ STAR_SOURCES = {
     "DimDate": _vetted(DATE_TYPES),
     "DimProduct": _vetted(PRODUCT_TYPES, PRODUCT_LISTS),
     "DimProductSubcategory": _vetted(SUBCATEGORY_TYPES),
-    "DimProductCategory": _vetted(CATEGORY_TYPES, faults=["broken"]),
+    "DimProductCategory": _vetted(CATEGORY_TYPES),
 }
 # File paths start with the day of the export, so the greatest path holds the latest correction.
 STAR_CLEANING = {

@@ -25,6 +25,7 @@ BROKEN_RECORD = "BROKEN_RECORD"
 
 CONTAINER_KINDS = ("object", "array")
 _FIRST_DEPTH = 3
+_STRAY_SHARE = 0.1
 
 
 class JsonReader(records.RecordReader):
@@ -242,7 +243,10 @@ class FieldTree:
         )
 
     def data_type(self, infer_scalars: bool) -> DataType:
-        """Nesting wins over scalars, so one stray word does not flatten a column into text."""
+        """A stray word does not flatten a nested column, nor a stray object nest a flat one."""
+        nested = sum(self.kinds[kind] for kind in CONTAINER_KINDS)
+        if 0 < nested < _STRAY_SHARE * self.kinds.total():
+            return StringType()
         if self.kinds["array"] > self.kinds["object"]:
             return ArrayType(self.members[None].data_type(infer_scalars))
         if members := self.named_members():

@@ -10,6 +10,7 @@ from cupel.functions.lineage import INGEST_DATE
 
 FORMATS = ("csv", "json")
 FAULTS = ("broken", "too_many_fields", "too_few_fields", "bad_value")
+_FAULTS_BY_FORMAT = [f"{file_format}:{fault}" for file_format in FORMATS for fault in FAULTS]
 
 # Read options go by Spark's names, in lower case.
 DEFAULT_OPTIONS = {
@@ -54,6 +55,7 @@ class TableSettings:
         identity: The columns whose typed values tell records apart. By default it is everything
             in the record as it was sent, which does not depend on any inferred type.
         quarantine: The faults that send a record to the quarantine table instead of bronze.
+            Written like 'csv:bad_value', a fault counts in that format only.
     """
 
     read_options: Mapping[str, str | bool] = field(default_factory=dict)
@@ -72,7 +74,7 @@ class TableSettings:
         for what, given, allowed in (
             ("read options", self._own_options(), _KNOWN_OPTIONS),
             ("formats", self.formats, FORMATS),
-            ("faults", self.quarantine, FAULTS),
+            ("faults", self.quarantine, [*FAULTS, *_FAULTS_BY_FORMAT]),
         ):
             if unknown := sorted(set(given) - set(allowed)):
                 raise ValueError(f"unknown {what} {unknown}; choose from {sorted(allowed)}")

@@ -26,6 +26,7 @@ _PRODUCT = (
 )
 _RETURN = "return_id,sales_order_number,returned_on,quantity,refund_amount,approved,reason"
 _LONG_TEXT = 'sturdy; ""wide""\n' * 9000
+_PLAIN_TIERS = '{"loyalty_tier":"plus"}\n' * 20
 
 FILES = [
     (
@@ -101,6 +102,16 @@ FILES = [
         '[{"return_id":1,"sales_order_number":"S","returned_on":"2024-02-29","Quantity":"1",'
         '"refund_amount":18.4,"approved":true,"reason":""},{"return_id":3,"quantity":1.5}]',
     ),
+    ("DEALER returns/cut.json", LATE, '{"return_id":4}\n{"return_id":\n{}\n'),
+    (
+        "DimProductCategory/later.json",
+        LATE,
+        '{"product_category_key":1,"english_product_category_name":"Renamed"}\n'
+        '{"product_category_key":"two"}\n{"product_category_key":3,"english\n',
+    ),
+    ("DimDate/later.csv", LATE, "calendar_year,date_key\n2030,20220105\nx,20220106\n"),
+    ("DimProduct/stray.json", LATE, '{"product_key": 1}'),
+    ("DimCustomer/odd/tier.json", LATE, '{"loyalty_tier":{"level":1}}\n' + _PLAIN_TIERS),
     ("turns csv/a.json", EARLY, '{"a": 1}\n{"a": 2}\n'),
     ("turns csv/b.json", LATE, '{"a": 3}\n'),
     ("turns csv/c.csv", LATE, "a,b\nword,\n"),

@@ -1,6 +1,7 @@
 """The few file system calls that the DataFrame API lacks, made with Spark's own credentials."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return qualify(spark, path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if ``path`` exists."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
     folder = make_folder(spark, f"{parent}/cupel-{uuid.uuid4().hex}")

@@ -15,6 +15,10 @@ from cupel.errors import LimitError
 from cupel.functions.columns import all_of, column, quoted
 from cupel.session import scratch_path
 
+METADATA_LIMIT_SETTING = "spark.cupel.maxMetadataRows"
+# A lookup of short rows is broadcast up to this many, some tens of megabytes.
+BROADCAST_ROWS = 250_000
+
 
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -90,6 +94,23 @@ def bounded_rows(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def metadata_rows(rows: DataFrame, what: str) -> list[Row]:
+    """Fetch names or types whose number the data decides, up to a limit that the session sets."""
+    limit = int(rows.sparkSession.conf.get(METADATA_LIMIT_SETTING, "100000"))
+    return bounded_rows(rows, limit, f"{what}; raise {METADATA_LIMIT_SETTING} to allow them")
+
+
+def join_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every row the aggregated facts of its group. Null matches null.
+
+    A few groups would put all rows into a few tasks, so their facts are counted and broadcast. Only
+    very many groups take a shuffle, in which adaptive execution splits the hot ones.
+    """
+    facts = materialize(facts)
+    few = facts.count() <= BROADCAST_ROWS
+    return join_matching_nulls(rows, F.broadcast(facts) if few else facts, keys)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 

@@ -182,6 +182,6 @@ def _churn_quality(scored: DataFrame) -> dict[str, float | None]:
     """The calibration and, if both outcomes occur, the area under the ROC curve."""
     outcomes = scored.select("churn_probability", F.col("churned").cast("double").alias("label"))
     rate, expected = outcomes.agg(F.avg("label"), F.avg("churn_probability")).collect()[0]
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", numBins=0)
     auc = None if rate in (None, 0.0, 1.0) else evaluator.evaluate(outcomes)
     return {"auc": auc, "churn_rate": rate, "mean_probability": expected}

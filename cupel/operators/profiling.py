@@ -6,13 +6,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.errors import LimitError
 from cupel.frames import local_frame
 from cupel.functions.columns import all_of, column, comparables
 from cupel.functions.lineage import RESCUED, payload_columns
 from cupel.functions.sketches import distinct_sketch
 from cupel.operators.cleaning import clean, key_like
-from cupel.session import in_parallel
 
 type ColumnSet = tuple[str, ...]
 
@@ -22,10 +20,6 @@ KEY_PROFILE = """
 """
 NEAR_KEYS = "key_columns string, key_size int, distinct_keys bigint, distinct_rows bigint"
 
-MAX_KEY_CANDIDATES = 10
-# A sketch rules a set out only if it falls short by this share: twelve standard errors.
-_SKETCH_MARGIN = 0.1
-
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column, exact row and null counts and an estimate of its distinct values.
@@ -99,28 +93,21 @@ def profile_key_columns(rows: DataFrame) -> DataFrame:
 def find_near_keys(rows: DataFrame, candidates: Collection[str], percent: int = 95) -> DataFrame:
     """The smallest sets of candidates that tell at least ``percent`` of the distinct rows apart.
 
-    Counting every set exactly would shuffle the table once per set. Instead one scan sketches all
-    of them, and only the smallest sets that come near the threshold are counted. If such a set
-    fails, the sets that contain it get their turn.
+    Sets are counted exactly, one size at a time. A set is skipped if it contains a key, or if it
+    cannot reach the threshold: it has at most the count of any one column times that of the rest.
     """
     names = [name for name in rows.columns if name in candidates]
-    if len(names) > MAX_KEY_CANDIDATES:
-        raise LimitError(f"a key search takes at most {MAX_KEY_CANDIDATES} candidate columns")
-    sets = [chosen for size in range(len(names)) for chosen in combinations(names, size + 1)]
-    distinct_rows, estimates = in_parallel(
-        rows.sparkSession,
-        lambda count: count(),
-        [clean(rows, keys=()).count, lambda: _estimate_distinct(rows, names, sets)],
-    )
+    distinct_rows = clean(rows, keys=()).count()
     needed = max(-(-distinct_rows * percent // 100), 1)
 
-    pending = [chosen for chosen in sets if estimates[chosen] >= needed * (1 - _SKETCH_MARGIN)]
     found: dict[ColumnSet, int] = {}
-    while pending:
-        smallest = [chosen for chosen in pending if not _contains_any(chosen, pending)]
-        counts = _count_distinct(rows, names, smallest)
-        found.update((chosen, count) for chosen, count in counts.items() if count >= needed)
-        pending = [s for s in pending if s not in smallest and not _contains_any(s, found)]
+    at_most: dict[ColumnSet, int] = {}
+    for size in range(1, len(names) + 1):
+        sets = [chosen for chosen in combinations(names, size) if not _contains_any(chosen, found)]
+        at_most |= {chosen: _upper_bound(chosen, at_most, distinct_rows) for chosen in sets}
+        if promising := [chosen for chosen in sets if at_most[chosen] >= needed]:
+            at_most |= dict.fromkeys(promising, 0) | _count_distinct(rows, names, promising)
+            found |= {chosen: at_most[chosen] for chosen in promising if at_most[chosen] >= needed}
 
     report = [
         {
@@ -134,22 +121,17 @@ def find_near_keys(rows: DataFrame, candidates: Collection[str], percent: int =
     return local_frame(rows.sparkSession, report, NEAR_KEYS)
 
 
-def _estimate(*values: Column) -> Column:
-    return F.hll_sketch_estimate(distinct_sketch(*values))
+def _estimate(value: Column) -> Column:
+    return F.hll_sketch_estimate(distinct_sketch(value))
 
 
 def _contains_any(chosen: ColumnSet, others: Collection[ColumnSet]) -> bool:
     return any(set(other) < set(chosen) for other in others)
 
 
-def _estimate_distinct(
-    rows: DataFrame, names: Sequence[str], sets: Sequence[ColumnSet]
-) -> dict[ColumnSet, int]:
-    if not sets:
-        return {}
-    values = {name: column(name) for name in names}
-    estimates = rows.agg(*[_estimate(*map(values.get, chosen)) for chosen in sets]).collect()[0]
-    return dict(zip(sets, estimates, strict=True))
+def _upper_bound(chosen: ColumnSet, at_most: dict[ColumnSet, int], distinct_rows: int) -> int:
+    splits = [((name,), tuple(other for other in chosen if other != name)) for name in chosen]
+    return min([distinct_rows, *(at_most[one] * at_most[rest] for one, rest in splits if rest)])
 
 
 def _count_distinct(

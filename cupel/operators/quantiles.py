@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.frames import join_matching_nulls
+from cupel.frames import join_group_facts
 
 # The sketch's rank error is at most 1 / accuracy; brackets reach several times as far.
 _BRACKET_WIDTH = 4
@@ -27,7 +27,7 @@ def exact_quantiles(
     rows = rows.where(F.col(value).isNotNull()).select(*by, value)
     position = F.col(value).cast("double")
     candidates = (
-        join_matching_nulls(rows, _brackets(rows, position, by, parts, accuracy), by)
+        join_group_facts(rows, _brackets(rows, position, by, parts, accuracy), by)
         .where(position <= F.col("high"))
         .withColumn("inside", F.when(position >= F.col("low"), F.col(value)))
         .groupBy(*by, "cut", "size", "inside")

@@ -29,19 +29,20 @@ def month_label(year: Column, month: Column) -> Column:
     return F.concat(year.cast("string"), F.lpad(month.cast("string"), 2, "0"))
 
 
-def with_month(lines: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add ``calendar_year``, ``yyyymm`` and a running ``month_no`` from the calendar.
-
-    A date key may look like a date, but only the calendar says which one it stands for.
-    """
+def calendar_months(dates: DataFrame) -> DataFrame:
+    """Per ``order_date_key``: the ``calendar_year``, ``yyyymm`` and a running ``month_no``."""
     year, month = F.col("calendar_year"), F.col("month_number_of_year")
-    months = dates.select(
+    return dates.select(
         F.col("date_key").alias("order_date_key"),
         year,
         month_label(year, month).alias("yyyymm"),
         (year * 12 + month).alias("month_no"),
     )
-    return lines.join(months, "order_date_key", "left")
+
+
+def with_month(lines: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add each line's month. A date key may look like a date, but only the calendar says which."""
+    return lines.join(calendar_months(dates), "order_date_key", "left")
 
 
 def with_product_names(lines: DataFrame, star: Star) -> DataFrame:
@@ -127,10 +128,14 @@ def _roll_up(
 def sales_at_coarser_grains(lines: DataFrame) -> DataFrame:
     """The gold measures by category, channel, month and in total, from one scan of the lines.
 
-    Order counts of finer groups cannot be added up, because an order spans several of them.
+    Order counts of finer groups cannot be added up, because an order spans several of them. So
+    the lines are first added up per order and category, and only those sums are rolled up.
     """
     levels = {"month": "yyyymm", "channel": "channel", "category": "product_category"}
-    totals = _roll_up(lines, levels, [*sums(), order_count()])
+    grain = [*levels.values(), "sales_order_number"]
+    orders = lines.groupBy(grain).agg(*sums())
+    added_up = [F.sum(name).alias(name) for name in orders.columns if name not in grain]
+    totals = _roll_up(orders, levels, [*added_up, order_count()])
     return with_order_value(totals.fillna(0, ["orders"]))
 
 

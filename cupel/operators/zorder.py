@@ -15,7 +15,6 @@ from cupel.frames import bounded_rows
 from cupel.functions.columns import column
 
 SLICE = "_cupel_slice"
-MAX_SLICES = 4096
 
 _SAMPLE_PER_SLICE = 200
 _SEED = 7
@@ -27,8 +26,8 @@ def assign_slices(rows: DataFrame, by: Sequence[str], slices: int = 64) -> DataF
     With two columns, one value of either occurs in about the square root of ``slices`` slices. The
     medians come from a sample whose size depends only on ``slices``.
     """
-    if not 1 <= slices <= MAX_SLICES or slices.bit_count() != 1:
-        raise ValueError(f"slices must be a power of two up to {MAX_SLICES}, not {slices}")
+    if slices < 1 or slices.bit_count() != 1:
+        raise ValueError(f"slices must be a power of two, not {slices}")
     points = rows.select(*map(column, by))
     wanted = slices * _SAMPLE_PER_SLICE
     sample = points.sample(fraction=min(1.0, wanted / max(points.count(), 1)), seed=_SEED)

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.config import read_pipeline
-from cupel.errors import CupelError, LoadError
+from cupel.errors import CupelError
 from cupel.frames import local_frame
 from cupel.operators.sales import leading_rows
 from cupel.plans import audit, bronze, gold, layout, outcomes, preview, silver
@@ -19,10 +19,10 @@ from cupel.plans.discovery import METHODS
 from cupel.plans.pipeline import Pipeline, run_pipeline, verify_pipeline
 from cupel.session import build_session
 from cupel.sources import tables
+from cupel.streaming.watch import ingest_continuously
 
 log = logging.getLogger(__name__)
 
-MAX_SHOWN_ROWS = 10_000
 _INGEST_FLAGS = ("root", "method", "tables", "overwrite")
 
 
@@ -41,16 +41,15 @@ def ingest(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     return bronze.ingest(spark, pipeline.ingest)
 
 
-def watch(spark: SparkSession, pipeline: Pipeline, interval: str) -> None:
+def watch(spark: SparkSession, pipeline: Pipeline, interval: str) -> DataFrame:
     """Keep loading files as they land, until interrupted or until a stream fails."""
     interrupted = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: interrupted.set())
-    with bronze.ingest_continuously(spark, pipeline.ingest, interval) as streams:
-        if not streams:
-            raise LoadError("no stream could be started")
-        while not interrupted.is_set() and all(s.query.isActive for s in streams.values()):
+    with ingest_continuously(spark, pipeline.ingest, interval) as running:
+        while running.streams and running.is_healthy() and not interrupted.is_set():
             time.sleep(1)
+    return running.report
 
 
 def clean(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
@@ -62,11 +61,12 @@ def clean(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
 def publish(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     """Rebuild the monthly sales from silver, and show the leading rows."""
     schemas = pipeline.silver_schema, pipeline.gold_schema
+    gold.rebuild_own_sales_base(spark, pipeline.silver_schema)
     return leading_rows(gold.build_monthly_sales(spark, *schemas))
 
 
 def run(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
-    """Ingest, clean and publish, and log the run."""
+    """Ingest, clean and publish, checking each layer, and log the run."""
     return run_pipeline(spark, pipeline)
 
 
@@ -139,6 +139,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
     if report is None:
         return 0
-    report.show(MAX_SHOWN_ROWS, truncate=False)
     rows = [row.asDict() for row in report.collect()]
-    return int(any(r.get("status") == outcomes.ERROR or r.get("passed") is False for r in rows))
+    report.show(len(rows), truncate=False)
+    return int(any(r.get("status") in outcomes.FAILURES or r.get("passed") is False for r in rows))

@@ -8,20 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Two of the code points that Unicode reserves for a program's internal use.
-_NEXT_FIELD = "\ufdd3"
-_UNQUOTED = "\ufdd4"
-
 
 @dataclass(frozen=True)
 class Dialect:
-    """How fields are separated and quoted. By default a quote is escaped by doubling it."""
+    """How fields are separated and quoted. By default a quote is escaped by doubling it.
+
+    ``empty_value`` is what a field of nothing but two quotes stands for.
+    """
 
     delimiter: str = ","
     quote: str = '"'
     escape: str = '"'
     trim_leading: bool = False
     trim_trailing: bool = False
+    empty_value: str = ""
 
     def split(self, record: Column) -> Column:
         """The record's fields without their quotes. A field with stray quotes stays as written."""
@@ -31,21 +31,18 @@ class Dialect:
         quote, escape = _regex_literal(self.quote), _regex_literal(self.escape)
         # Possessive repeats keep Java's matcher from recursing on long fields.
         escaped = quote if self.escape == self.quote else "."
-        quoted = self._padded(f"{quote}((?:[^{quote}{escape}]++|{escape}{escaped})*+){quote}")
+        quoted = self._padded(f"({quote}(?:[^{quote}{escape}]++|{escape}{escaped})*+){quote}")
         plain = self._padded(rf"((?:(?!{' *+' * self.trim_trailing}(?:{delimiter}|\z)).)*+)")
-        marked = F.regexp_replace(
-            F.concat(F.lit(self.delimiter), record),
-            rf"(?s){delimiter}(?:{quoted}(?={delimiter}|\z)|{plain})",
-            f"{_NEXT_FIELD}$1{_UNQUOTED}$2",
-        )
-        unescaped = F.regexp_replace(
-            marked,
-            rf"\A{_NEXT_FIELD}|{_UNQUOTED}([^{_NEXT_FIELD}]*+)|{escape}([{quote}{escape}])",
-            "$1$2",
-        )
-        has_quotes = record.contains(self.quote)
-        fields = F.split(unescaped, _NEXT_FIELD)
-        return F.when(has_quotes, fields).otherwise(self._split_unquoted(record))
+        field = F.lit(rf"(?s){delimiter}(?:{quoted}(?={delimiter}|\z)|{plain})")
+
+        def content(opened: Column, bare: Column) -> Column:
+            inside = F.regexp_replace(opened, rf"\A{quote}|{escape}([{quote}{escape}])", "$1")
+            unquoted = F.when(opened == self.quote, self.empty_value).otherwise(inside)
+            return F.when(opened == "", bare).otherwise(unquoted)
+
+        led = F.concat(F.lit(self.delimiter), record)
+        fields = F.zip_with(*(F.regexp_extract_all(led, field, form) for form in (1, 2)), content)
+        return F.when(record.contains(self.quote), fields).otherwise(self._split_unquoted(record))
 
     def enclosed(self, value: Column) -> Column:
         """``value`` written as a quoted field."""

@@ -1,10 +1,11 @@
 """Look into JSON whose schema is not known yet, with Spark's variant type.
 
 A variant says what kind each value is, which tells 7 from "7", and it sorts an object's members,
-which gives every record a canonical text. The patterns here make up for what it does not do.
+which gives every record a canonical text.
 """
 
-from collections.abc import Callable, Iterable
+import secrets
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,139 +21,108 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from cupel.functions.columns import any_of, quoted
+from cupel.functions.columns import any_of
 
-CONTAINER_TYPES = (StructType, ArrayType, MapType)
+# Spark's parsers ignore whatever follows the first value. So a text is parsed as the array
+# [text, seal], in which a seal that no sender can know comes second only after exactly one value.
+_SEAL = secrets.token_hex(8)
+_AFTER_TEXT = f',"{_SEAL}"]'
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_VALUE_END = r"\s*+[,}\]]"
+_SHORTEST_NUMBER = r"(?!-0[^.])-?[0-9]{1,18}+(?:\.(?!0{6})[0-9]{0,17}[1-9])?"
 
-# Spark's parsers rewrite 1.50 as 1.5, so such numbers pass through them as strings. A code point
-# that Unicode reserves for a program's internal use marks those that have to become numbers again.
-_MARKER = "\ufdd0"
-_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)({_FRACTION})'
 
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("\n" + _AFTER_TEXT))
 
-def _quote_fractions(text: Column) -> Column:
-    quoted_text = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_MARKER}$2"')
-    return F.when(text.rlike("[0-9][.eE]"), quoted_text).otherwise(text)
 
-
-def _restore_fractions(text: Column) -> Column:
-    return F.regexp_replace(text, rf'\A{_MARKER}|"{_MARKER}([^"]*+)"', "$1")
-
-
-def _enveloped(text: Column) -> Column:
-    """Spark's parsers ignore whatever follows the first value; a closing member exposes that."""
-    return F.concat(F.lit('{"content":'), text, F.lit(',"whole":true}'))
+def _unsealed(printed: Column) -> Column:
+    return F.substr(F.substring_index(printed, _AFTER_TEXT, 1), F.lit(2))
 
 
 def looks_like_object(text: Column) -> Column:
-    return text.rlike(r"\A\s*+\{")
-
-
-def parse_object(text: Column) -> Column:
-    """A struct: ``whole`` is true if ``text`` is exactly one object, and ``content`` is that."""
-    envelope = F.try_parse_json(F.when(looks_like_object(text), _enveloped(text)))
-    return envelope.try_cast("struct<content: variant, whole: boolean>")
+    return text.startswith("{") | text.rlike(r"\A\s*+\{")
 
 
-def with_lower_case_names(text: Column) -> Column:
-    """An object's text with its member names in lower case, at every depth."""
-    may_have_capitals = text.rlike(r'"[a-z0-9_]*+[^"]++"\s*+:') | text.contains('\\"')
-    # Parsing and printing turns escaped letters into letters, which have a lower case.
-    printed = _restore_fractions(F.to_json(F.try_parse_json(_quote_fractions(text))))
-    plain = F.when(text.contains("\\u") & parse_object(text)["whole"], printed).otherwise(text)
-    name = rf"{_STRING}\s*+:"
-    pieces = F.regexp_extract_all(plain, F.lit(f'{name}|(?:[^"]++|(?!{name}){_STRING})++|"'), 0)
-    lowered = F.transform(pieces, lambda p: F.when(p.endswith(":"), F.lower(p)).otherwise(p))
-    return F.when(may_have_capitals, F.array_join(lowered, "")).otherwise(text)
+def parse(text: Column) -> Column:
+    """What may be an object, in the form that the other functions here call ``parsed``."""
+    return F.try_parse_json(F.when(looks_like_object(text), _sealed(text)))
 
 
-def members_as_written(text: Column, names: Iterable[str]) -> Column:
-    """The named members of an object, in the form that :func:`as_written` reads."""
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return F.from_json(_quote_fractions(text), schema, _STANDARD_JSON)
+def is_one_object(parsed: Column) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_SEAL)
 
 
-def as_written(members: Column, name: str) -> Column:
-    """A string member decoded, or any other as compact JSON with its numbers untouched."""
-    text = members[name]
-    return F.when(text.contains(_MARKER), _restore_fractions(text)).otherwise(text)
+def content(parsed: Column, shape: StructType) -> Column:
+    """The object as a struct. Whatever does not have that shape is left out or null."""
+    return parsed.try_cast(ArrayType(shape))[0]
 
 
-def without_null_members(compact: Column) -> Column:
-    """Compact JSON with its null members left out, at every depth."""
-    null_member = f"{_STRING}:null,?"
-    pattern = rf",(?:{null_member})++(?=\}})|{null_member}|({_STRING})"
-    stripped = F.regexp_replace(compact, pattern, "$1")
-    return F.when(compact.contains(":null"), stripped).otherwise(compact)
+def canonical(printed: Column) -> Column:
+    """From ``to_json(parsed)``, all that was parsed, with sorted members and no null ones."""
+    null_member = r'"[^"\\]*+":null,?'
+    without_nulls = F.regexp_replace(printed, rf",(?:{null_member})++(?=\}})|{null_member}", "")
+    shortened = F.when(printed.contains(":null"), without_nulls).otherwise(printed)
+    return F.when(printed.endswith(_AFTER_TEXT), _unsealed(shortened))
 
 
-def array_records(body: Column) -> Column:
-    """The texts of the objects in a JSON array that holds nothing else. Null for any other text."""
-    schema = "content array<string>, whole boolean"
-    envelope = F.from_json(_enveloped(_quote_fractions(body)), schema, _STANDARD_JSON)
+def prints_as(texts: Column, json: Column) -> Column:
+    """Whether a value of text shape holds all of some canonical JSON, the quoting aside."""
+    held, quote = F.to_json(texts, {"ignoreNullFields": "true"}), F.lit('"')
+    return F.replace(held, quote) == F.replace(json, quote)
 
-    def objects(parsed: Column) -> Column:
-        texts = parsed["content"]
-        only_objects = parsed["whole"] & F.forall(texts, lambda text: text.startswith("{"))
-        return F.when(only_objects, F.transform(texts, _restore_fractions))
 
-    # A string element comes out decoded, so one that holds JSON would pass for an object.
-    elements = F.from_json(body, "array<variant>", _STANDARD_JSON)
-    hides_strings = body.contains('"{') & F.exists(elements, lambda item: as_object(item).isNull())
-    return F.when(~hides_strings, F.transform(F.array(envelope), objects)[0])
+def has_rewritten_number(text: Column) -> Column:
+    """Whether a text may hold a number that Spark prints in another way, such as 1.50 or 1e3."""
+    number = rf"[-0-9][-+.eE0-9]*+{_VALUE_END}"
+    return text.rlike(rf"[:,\[]\s*+(?={number})(?!{_SHORTEST_NUMBER}{_VALUE_END})")
 
 
-def member_texts(text: Column) -> Column:
-    """An object's members by lower-cased name: strings decoded, the rest as compact JSON."""
-    members = F.from_json(_quote_fractions(text), "map<string, string>", _STANDARD_JSON)
-    restored = F.transform_values(members, lambda _, value: _restore_fractions(value))
-    return F.transform_keys(restored, lambda name, _: F.lower(name))
+def member_is_string(parsed: Column, name: str) -> Column:
+    member = content(parsed, StructType([StructField(name, VariantType())]))[name]
+    return F.schema_of_variant(member) == "STRING"
 
 
-def merge_objects(*objects: Column) -> Column:
-    """The members of several compact JSON objects, which may be null, as one object."""
-    members = [F.nullif(F.regexp_replace(o, r"\A\{|\}\z", ""), F.lit("")) for o in objects]
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+def is_written_as_string(data_type: DataType) -> bool | None:
+    """Whether JSON quotes the values of a scalar type. None for other types."""
+    if not isinstance(text_shape(data_type), StringType):
+        return None
+    return not isinstance(data_type, NumericType | BooleanType)
 
 
-def as_object(value: Column) -> Column:
-    return value.try_cast("map<string, variant>")
+def _leniently(text: Column, allowed: Collection[str]) -> Column:
+    options = {"allowsinglequotes": "false", "allownonnumericnumbers": "false"}
+    return F.to_json(F.from_json(text, "array<variant>", options | dict.fromkeys(allowed, "true")))
 
 
-def as_array(value: Column) -> Column:
-    return value.try_cast("array<variant>")
+def standardised(text: Column, allowed: Collection[str]) -> Column:
+    """A value that Spark accepts under the ``allowed`` options, as standard JSON with its numbers
+    in their shortest form. Any other text stays as it is."""
+    printed = F.regexp_extract(_leniently(_sealed(text), allowed), rf'(?s)\[(.*),"{_SEAL}"', 1)
+    return F.coalesce(F.nullif(printed, F.lit("")), text)
 
 
-def member(value: Column, name: str) -> Column:
-    """An object's member. A cast finds names that the path syntax of ``variant_get`` cannot."""
-    return value.try_cast(f"struct<{quoted(name.lower())}: variant>")[name.lower()]
+def is_only_comment(text: Column, allowed: Collection[str]) -> Column:
+    before_seal = _leniently(F.concat(text, F.lit(f'\n["{_SEAL}"]')), allowed)
+    return text.rlike(r"\A\s*+/") & before_seal.eqNullSafe(f'["{_SEAL}"]')
 
 
-def is_present(value: Column) -> Column:
-    """Whether a variant is neither absent nor a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def merge_objects(*objects: Column) -> Column:
+    """The members of several compact JSON objects, which may be null, as one object."""
+    members = [F.nullif(F.regexp_replace(o, r"\A\{|\}\z", ""), F.lit("")) for o in objects]
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
 def kind(value: Column) -> Column:
     """'object', 'array', 'string', 'boolean', 'bigint' or 'double'; null for a null."""
     scalars = F.str_to_map(F.lit("STR:string,BOO:boolean,BIG:bigint,DEC:double,DOU:double"))
     return (
-        F.when(as_object(value).isNotNull(), "object")
-        .when(as_array(value).isNotNull(), "array")
+        F.when(value.try_cast("map<string, variant>").isNotNull(), "object")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
         .otherwise(F.try_element_at(scalars, F.substring(F.schema_of_variant(value), 1, 3)))
     )
 
 
-def has_kind_of(value: Column, data_type: DataType) -> Column:
-    """Whether a value is quoted exactly if a scalar of this type normally is."""
-    is_string = F.schema_of_variant(value) == "STRING"
-    return ~is_string if isinstance(data_type, NumericType | BooleanType) else is_string
-
-
 def text_shape(data_type: DataType) -> DataType:
     """The same nesting with text for every scalar, and fields lower-cased and sorted by name."""
     if isinstance(data_type, StructType):
@@ -165,20 +135,6 @@ def text_shape(data_type: DataType) -> DataType:
     return data_type if isinstance(data_type, VariantType) else StringType()
 
 
-def fits_shape(value: Column, data_type: DataType) -> Column:
-    """Whether every part of a variant has a place in a nested type.
-
-    It has if the variant, cast to the type's text shape, still prints the same but for quoting.
-    """
-    shape = text_shape(data_type)
-    texts = value.try_cast(shape)
-    if shape in (ArrayType(StringType()), MapType(StringType(), StringType())):
-        return texts.isNotNull()
-    printed = [without_null_members(F.to_json(form)) for form in (texts, value)]
-    kept, sent = (F.translate(text, '"\\', "") for text in printed)
-    return kept.eqNullSafe(sent)
-
-
 def convert(
     texts: Column, data_type: DataType, fit: Callable[[Column, DataType], Column]
 ) -> Column:
@@ -208,5 +164,5 @@ def has_misfit(texts: Column, converted: Column, data_type: DataType) -> Column:
         return has_misfit(F.map_values(texts), F.map_values(converted), items)
     if isinstance(data_type, ArrayType):
         each = F.zip_with(texts, converted, lambda a, b: has_misfit(a, b, data_type.elementType))
-        return F.array_contains(each, True)
+        return F.coalesce(F.array_contains(each, True), F.lit(False))
     return texts.isNotNull() & converted.isNull()

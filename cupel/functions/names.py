@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 NAMING_MODES = ("folder", "filename")
 
-# The only letters outside ASCII whose lower case begins with an ASCII letter.
-_OTHER_CAPITALS = {"i": "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "k": "\N{KELVIN SIGN}"}
-
 
 def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
@@ -59,10 +56,6 @@ def is_storable_name(name: str) -> bool:
     return re.fullmatch(r"[a-z0-9_]+", name) is not None
 
 
-def looks_like_glob(path: Column) -> Column:
-    return path.rlike(r"[\\*?\[\]{}]")
-
-
 def glob_literal(text: str) -> str:
     """A Hadoop glob that matches exactly ``text``."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
@@ -70,11 +63,4 @@ def glob_literal(text: str) -> str:
 
 def any_case_glob(word: str) -> str:
     """A Hadoop glob that matches an ASCII word in any mix of cases."""
-    return "".join(
-        f"[{letter}{letter.upper()}{_OTHER_CAPITALS.get(letter, '')}]" for letter in word.lower()
-    )
-
-
-def spellings_glob(table: str) -> str:
-    """A Hadoop glob that matches at least every source whose table name is ``table``."""
-    return "*" + "".join(f"{any_case_glob(word)}*" for word in table.split("_") if word)
+    return "".join(f"[{letter}{letter.upper()}]" for letter in word.lower())

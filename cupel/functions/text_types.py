@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -15,13 +16,17 @@ from pyspark.sql.types import (
     IntegerType,
     IntegralType,
     LongType,
+    MapType,
     StringType,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
 
 from cupel.functions.columns import quoted, sql_string
 
+CONTAINER_TYPES = (StructType, ArrayType, MapType)
+
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = _INTEGER + r"(\.[0-9]++)?"
 _NUMBER = r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?"
@@ -62,6 +67,17 @@ def _whole(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
+def with_plain_numbers(text: Column, decimal_mark: str) -> Column:
+    """A number such as '1.234,5' as '1234.5'. Digits are grouped in threes, or not at all."""
+    other_mark = {",": ".", ".": ","}[decimal_mark]
+    group_marks = other_mark + " '\N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}’"
+    whole = rf"[+-]?(?:[0-9]{{1,3}}(?:[{group_marks}][0-9]{{3}})++|[0-9]++)"
+    is_number = matches(text, rf"{whole}(?:[{decimal_mark}][0-9]++)?")
+    plain = F.when(is_number, F.translate(text, decimal_mark + group_marks, "."))
+    # Where the comma is the decimal mark, '1.5' must not pass for a number.
+    return plain.otherwise(F.translate(text, other_mark, ","))
+
+
 def fit(
     text: Column,
     data_type: DataType,
@@ -74,6 +90,8 @@ def fit(
     """
     if isinstance(data_type, StringType):
         return text
+    if isinstance(data_type, CONTAINER_TYPES):
+        return F.lit(None).cast(data_type)
     pattern = next((form for family, form in _PATTERNS if isinstance(data_type, family)), None)
     if pattern is None:
         return text.try_cast(data_type.simpleString())

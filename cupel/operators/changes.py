@@ -10,7 +10,11 @@ from cupel.functions.columns import column, comparables
 from cupel.functions.lineage import payload_columns
 
 CHANGE_TYPE = "_change_type"
-_REMOVALS = ("delete", "update_preimage")
+
+
+def is_removal() -> Column:
+    """Whether a feed row is an image that leaves its table."""
+    return F.col(CHANGE_TYPE).isin("delete", "update_preimage")
 
 
 def row_changes(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,10 +56,9 @@ def fold_changes(
     Removed images subtract and added images add, so a row that moves leaves one group and enters
     another. ``sums`` maps each summary column to the column that it adds up. Emptied groups vanish.
     """
-    leaving = F.col(CHANGE_TYPE).isin(*_REMOVALS)
 
     def net(value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(leaving, -value).otherwise(value)), F.lit(0))
+        return F.coalesce(F.sum(F.when(is_removal(), -value).otherwise(value)), F.lit(0))
 
     totals = changes.groupBy(*by).agg(
         net(F.lit(1)).alias(count_as),

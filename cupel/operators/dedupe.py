@@ -13,7 +13,7 @@ from cupel.frames import join_matching_nulls
 from cupel.functions.columns import column, comparables, is_orderable
 from cupel.functions.lineage import COPIES, FILE_PATH, INGEST_TIME, RECORD_HASH, payload_columns
 
-# A batch's keys are broadcast up to this many rows, about 200 MB.
+# The 64-bit hashes of a batch's keys are broadcast up to this many, which is under 100 MB.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -33,16 +33,28 @@ def one_per_record(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch``, which should be cached, whose distinct keys ``history`` lacks.
+def relevant_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those keys of ``history`` that ``batch``, which should be cached, also has.
 
-    A routine batch is small enough to filter the scan of the history with a broadcast, so that the
-    history is not shuffled. A backfill takes a shuffle join instead. Null matches null.
+    A routine batch is small enough to filter the scan of the history with a broadcast, so that few
+    keys are left to be sorted for a join. Both sides need the same key types.
     """
-    known = history.select(*keys)
-    if batch.count() <= BROADCAST_KEYS:
-        known = join_matching_nulls(known, F.broadcast(batch.select(*keys)), keys, "left_semi")
-    return join_matching_nulls(batch, known, keys, "left_anti")
+    known, digest = history.select(*keys), F.xxhash64(*keys)
+    if batch.count() > BROADCAST_KEYS:
+        return known
+    digests = F.broadcast(batch.select(digest.alias("_cupel_digest")))
+    return known.join(digests, digest == F.col("_cupel_digest"), "left_semi")
+
+
+def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose distinct keys ``history`` lacks. Null matches null."""
+    return join_matching_nulls(batch, relevant_keys(history, batch, keys), keys, "left_anti")
+
+
+def missing_copies(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The multiset difference of ``rows`` and ``held``, compared on the columns of ``held``."""
+    missing = rows.select(held.columns).exceptAll(held)
+    return missing.join(rows.dropDuplicates(held.columns), held.columns)
 
 
 def distinct_rows(rows: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -5,51 +5,41 @@ crash, and batch and streaming loads can take turns on one table.
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.frames import cached
-from cupel.functions.lineage import FILE_PATH, INGEST_DATE, RECORD_HASH
-from cupel.operators.dedupe import not_yet_in, one_per_record
+from cupel.functions.lineage import FILE_PATH, RECORD_HASH
+from cupel.operators.dedupe import missing_copies, one_per_record, relevant_keys
 from cupel.sources import tables
-from cupel.sources.landing import FileSet
-from cupel.sources.tables import TableSpec
+from cupel.sources.landing import FileSet, join_file_facts
+from cupel.sources.tables import Buckets, TableSpec
 
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def counting_rows(
-    spark: SparkSession, table: str, overwrite: bool = False
-) -> Iterator[dict[str, int]]:
-    """Yield a dict that receives ``rows_written`` and ``table_rows`` when the block has ended.
+def append_new_records(
+    records: DataFrame, table: str, spec: TableSpec = tables.PLAIN, overwrite: bool = False
+) -> int:
+    """Store, once each, the records that the table lacks, and return how many those were.
 
-    The counts come from the stored table's Parquet footers, so retried tasks cannot inflate them.
+    The table is bucketed by record hash. So a batch of any size is shuffled to meet the stored
+    hashes, which are only read.
     """
+    spark, distinct = records.sparkSession, one_per_record(records)
     stored = None if overwrite else tables.read_if_exists(spark, table)
-    before = 0 if stored is None else stored.count()
-    counts = {}
-    yield counts
-    after = tables.read(spark, table).count()
-    counts.update(rows_written=after - before, table_rows=after)
-    log.info("%s: wrote %d rows and now holds %d", table, after - before, after)
-
-
-def append_new_records(
-    records: DataFrame, table: str, spec: TableSpec = tables.PLAIN, overwrite: bool = False
-) -> None:
-    """Store, once each, the records that the table lacks. Only its hash column is read."""
-    distinct = one_per_record(records)
-    stored = None if overwrite else tables.read_if_exists(records.sparkSession, table)
     if stored is None:
-        tables.replace(_arranged(distinct, spec), table, spec)
-        return
+        usual = Buckets(RECORD_HASH, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        spec = replace(spec, buckets=spec.buckets or usual)
+        return _counted(tables.replace, _arranged(distinct, spec), table, spec)
+    spec = tables.describe(spark, table)
     with cached(distinct):
-        new = not_yet_in(distinct, stored, [RECORD_HASH])
-        tables.append(tables.evenly_sized(new, spec.partition_by), table, spec)
+        known = relevant_keys(stored, distinct, [RECORD_HASH])
+        new = _arranged(distinct, spec).join(known, RECORD_HASH, "left_anti")
+        return _counted(tables.append, new, table, spec)
 
 
 def append_file_records(
@@ -58,35 +48,33 @@ def append_file_records(
     table: str,
     spec: TableSpec = tables.PLAIN,
     overwrite: bool = False,
-) -> None:
+) -> int:
     """Store every record as often as its file holds it, however often the file is loaded.
 
     If the table already has rows from one of ``files``, after a replay or a half-finished write,
-    only the missing copies are added.
+    only the missing copies are added. Returns the number of rows stored.
     """
     stored = None if overwrite else tables.read_if_exists(records.sparkSession, table)
     if stored is None:
-        tables.replace(tables.evenly_sized(records, spec.partition_by), table, spec)
-        return
-    origin = [FILE_PATH, RECORD_HASH]
+        return _counted(tables.replace, _arranged(records, spec), table, spec)
     paths = files.listing().select(F.col("rel_path").alias(FILE_PATH))
     with cached(paths):
-        # Counting fills the cache, whose true size lets Spark decide on a broadcast.
-        paths.count()
-        held = stored.join(paths, FILE_PATH, "left_semi").select(origin)
+        held = join_file_facts(stored, paths, paths.count(), "left_semi", FILE_PATH)
         if not held.isEmpty():
-            records = _missing_copies(records, held)
-        tables.append(tables.evenly_sized(records, spec.partition_by), table, spec)
+            records = missing_copies(records, held.select(FILE_PATH, RECORD_HASH))
+        return _counted(tables.append, _arranged(records, spec), table, spec)
 
 
-def _missing_copies(records: DataFrame, held: DataFrame) -> DataFrame:
-    """The multiset difference of ``records`` and ``held``, compared on the columns of ``held``."""
-    missing = records.select(held.columns).exceptAll(held)
-    return missing.join(records.dropDuplicates(held.columns), held.columns)
+def _arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    if spec.buckets:
+        return rows.repartition(spec.buckets.count, spec.buckets.column)
+    return tables.evenly_sized(rows, spec.partition_by)
 
 
-def _arranged(shuffled: DataFrame, spec: TableSpec) -> DataFrame:
-    """A load has one ingest date, so only other partition columns need a second shuffle."""
-    if set(spec.partition_by) <= {INGEST_DATE}:
-        return shuffled
-    return tables.evenly_sized(shuffled, spec.partition_by)
+def _counted(write: Callable[..., None], rows: DataFrame, table: str, spec: TableSpec) -> int:
+    """The count is taken in the writing stage, where Spark counts a retried task only once."""
+    tally = Observation()
+    write(rows.observe(tally, F.count("*").alias("rows")), table, spec)
+    written = tally.get.get("rows", 0)
+    log.info("%s: wrote %d rows", table, written)
+    return written

@@ -1,28 +1,25 @@
 """The ingest: from a landing folder to one bronze table per source."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.errors import PreflightError
-from cupel.frames import local_frame
-from cupel.plans import outcomes
-from cupel.plans.appends import counting_rows
-from cupel.plans.discovery import Ingest, TablePlan, plan_tables
+from cupel.frames import local_frame, materialize, union_all
+from cupel.plans import history, outcomes
+from cupel.plans.discovery import Ingest, TablePlan, find_sources, plan_tables
 from cupel.plans.loader import TableLoader
 from cupel.session import in_parallel
+from cupel.sources.landing import FileSet
 from cupel.streaming.files import BatchListener, TableStream
 
 REPORT = """
     table_name string, table_full_name string, file_count bigint, format string,
     files_skipped bigint, path_pattern string, options map<string, string>,
-    partition_by array<string>, rows_written bigint, table_rows bigint, status string,
-    exception string
+    partition_by array<string>, operation string, rows_written bigint, table_rows bigint,
+    feed_version int, status string, exception string
 """
 
 
@@ -30,49 +27,26 @@ def ingest(spark: SparkSession, job: Ingest, on_batch: BatchListener | None = No
     """Plan or load every table of a landing folder, and report one row per table.
 
     A failed preflight raises before anything is written. After that, a table that fails gets the
-    status ERROR and the others go on. A dry run reports SKIPPED throughout.
+    status ERROR and the others go on. The report is also added to the ingest's history. A dry run
+    reports SKIPPED throughout and records nothing.
     """
     job = replace(job, load_time=job.load_time or datetime.now(UTC))
 
     def report(plan: TablePlan) -> dict[str, Any]:
-        if plan.over_cap:
-            outcome = {"status": "OVER_CAP"}
-        elif job.mode == "dry-run":
-            outcome = {"status": outcomes.SKIPPED}
-        else:
-            outcome = outcomes.attempt(plan.full_name, lambda: _load(spark, job, plan, on_batch))
-        return _describe(plan) | outcome
+        if job.mode == "dry-run":
+            return describe(plan) | {"status": outcomes.SKIPPED}
+        loaded = outcomes.attempt(plan.full_name, lambda: _load(spark, job, plan, on_batch))
+        return describe(plan) | loaded
 
-    return local_frame(spark, in_parallel(spark, report, plan_tables(spark, job)), REPORT)
+    entries = in_parallel(spark, report, plan_tables(spark, job))
+    if job.mode == "load":
+        history.record_run(spark, job.bronze_schema, job.method, job.load_time, entries)
+    planned = local_frame(spark, entries, REPORT)
+    return planned if job.max_tables is None else union_all([planned, _over_cap(spark, job)])
 
 
-@contextmanager
-def ingest_continuously(
-    spark: SparkSession, job: Ingest, interval: str, on_batch: BatchListener | None = None
-) -> Iterator[dict[str, TableStream]]:
-    """Keep one stream per table running, looking for new files every ``interval``.
-
-    Name tables in ``job.tables`` to watch for them before they have files. Leaving the block
-    loads what has landed and stops the streams at a checkpoint.
-    """
-    if (job.mode, job.method) != ("load", "stream"):
-        raise PreflightError("a continuous ingest needs mode 'load' and method 'stream'")
-    streams = {}
-    with ExitStack() as running:
-
-        def start(plan: TablePlan) -> dict[str, Any]:
-            stream = TableStream(spark, TableLoader(spark, job, plan), interval, on_batch)
-            running.callback(stream.stop)
-            streams[plan.name] = stream
-            return {}
-
-        for plan in plan_tables(spark, replace(job, require_files=not job.tables)):
-            if not plan.over_cap:
-                outcomes.attempt(plan.full_name, partial(start, plan))
-        yield streams
-
-
-def _describe(plan: TablePlan) -> dict[str, Any]:
+def describe(plan: TablePlan) -> dict[str, Any]:
+    """A table's report row before anything has been loaded."""
     leading_format = (plan.formats_present or plan.formats)[0]
     return {
         "table_name": plan.name,
@@ -90,12 +64,20 @@ def _describe(plan: TablePlan) -> dict[str, Any]:
 
 def _load(
     spark: SparkSession, job: Ingest, plan: TablePlan, on_batch: BatchListener | None
-) -> dict[str, int]:
+) -> dict[str, Any]:
     loader = TableLoader(spark, job, plan)
-    with counting_rows(spark, plan.full_name, job.overwrite) as counts:
-        if job.method == "stream":
-            TableStream(spark, loader, on_batch=on_batch).finish()
-        elif plan.formats_present:
-            loader.load(plan.files, plan.formats_present)
-        loader.ensure_table()
-    return counts
+    if job.method == "stream":
+        TableStream(spark, loader, on_batch=on_batch).query.awaitTermination()
+    elif plan.formats_present:
+        loader.load(plan.files, plan.formats_present)
+    return loader.finish()
+
+
+def _over_cap(spark: SparkSession, job: Ingest) -> DataFrame:
+    """The tables that were left out. There may be any number, so they stay on the executors."""
+    sources = find_sources(FileSet.under(spark, job.root), job)
+    return materialize(
+        sources.where(F.col("status") == outcomes.OVER_CAP)
+        .groupBy("table_name", "status")
+        .agg(F.sum("file_count").alias("file_count"))
+    )

@@ -1,4 +1,4 @@
-"""Check an ingest's parameters and work out which files form which table. Nothing is written."""
+"""Check an ingest's parameters and work out which files form which table."""
 
 import logging
 from collections import Counter, defaultdict
@@ -6,13 +6,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import PreflightError
-from cupel.frames import bounded_rows
+from cupel.frames import local_frame, metadata_rows
 from cupel.functions import names
-from cupel.sources import landing
+from cupel.plans.outcomes import OK, OVER_CAP
+from cupel.sources import landing, tables
 from cupel.sources.landing import FileSet
 from cupel.sources.settings import FORMATS, TableSettings
 
@@ -20,7 +21,10 @@ log = logging.getLogger(__name__)
 
 MODES = ("dry-run", "load")
 METHODS = ("stream", "batch")
-MAX_SOURCES = 100_000
+# Which table each source was given, where colliding sources are kept apart.
+SOURCE_TABLES = "source_tables" + tables.LOG_SUFFIX
+
+_SOURCE_TABLE = "source string, base_name string, turn int, table_name string"
 
 
 @dataclass(frozen=True)
@@ -34,11 +38,15 @@ class Ingest:
         method: 'stream' reads each file once, guided by a checkpoint; 'batch' reads them all.
         naming: Name a table after a file's first 'folder' or after its 'filename'.
         overwrite: Replace the tables' rows, and start their checkpoints afresh.
-        overrides: Settings by table name.
+        overrides: Settings by table name. A table named 'a__2' falls back on those of 'a'.
+        defaults: The settings of all other tables.
         tables: Load only these tables. One that has no files is created empty.
         load_time: The time stamped on the rows; by default the present.
         require_files: Fail if there is no data file to load.
         separate_collisions: Give sources whose names clean alike a table each, instead of merging.
+            A source keeps its table for good.
+        arrivals: ``landed_at`` by ``rel_path``, if the files' own times do not say who came first.
+        change_feeds: Keep a feed of row-level changes beside each table.
         max_tables: Load only this many tables, in order of arrival, and report the rest.
         checkpoint_root: Where streams keep their progress; by default beside the bronze tables.
         max_files_per_batch: Cut a stream's backlog into micro-batches of at most this many files.
@@ -51,10 +59,13 @@ class Ingest:
     naming: str = "folder"
     overwrite: bool = False
     overrides: Mapping[str, TableSettings] = field(default_factory=dict)
+    defaults: TableSettings = field(default_factory=TableSettings)
     tables: Sequence[str] = ()
     load_time: datetime | None = None
     require_files: bool = True
     separate_collisions: bool = False
+    arrivals: DataFrame | None = None
+    change_feeds: bool = False
     max_tables: int | None = None
     checkpoint_root: str | None = None
     max_files_per_batch: int | None = None
@@ -68,10 +79,17 @@ class Ingest:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
         names.check_naming(self.naming)
 
+    def settings_of(self, table: str) -> TableSettings:
+        base_name = table.partition(landing.COLLISION_SEPARATOR)[0]
+        return self.overrides.get(table) or self.overrides.get(base_name, self.defaults)
+
 
 @dataclass(frozen=True)
 class TablePlan:
-    """One table of an ingest: its sources, their files and the settings that apply."""
+    """One table of an ingest: its sources, their files and the settings that apply.
+
+    The ``checksum`` of the files' paths changes whenever one comes or goes.
+    """
 
     name: str
     full_name: str
@@ -79,8 +97,7 @@ class TablePlan:
     sources: tuple[str, ...]
     files: FileSet
     file_counts: Counter[str]
-    glob_like_files: int
-    over_cap: bool
+    checksum: int
 
     @property
     def formats(self) -> tuple[str, ...]:
@@ -102,41 +119,61 @@ class TablePlan:
 
 
 def plan_tables(spark: SparkSession, job: Ingest) -> list[TablePlan]:
-    """Run the preflight checks and plan each table, in name order."""
+    """Run the preflight checks and plan each table that is to be loaded, in name order."""
     if not spark.catalog.databaseExists(job.bronze_schema):
         raise PreflightError(f"the bronze schema {job.bronze_schema} does not exist")
     folder = FileSet.under(spark, job.root)
+    admitted = find_sources(folder, job).where(F.col("status") != OVER_CAP)
+    sources = metadata_rows(admitted, "sources to load")
     by_table = defaultdict(list, {name: [] for name in job.tables})
-    for source in _find_sources(folder, job):
-        name = source.table_name or ""
-        if not job.tables or name in job.tables:
-            by_table[name].append(source)
+    for source in sources:
+        by_table[source.table_name or ""].append(source)
 
     plans = [_plan(name, by_table[name], folder, job) for name in sorted(by_table)]
     file_count = sum(plan.file_counts.total() for plan in plans)
-    log.info("%s: %d data files for %d tables", job.root, file_count, len(plans))
+    log.debug("%s: %d data files for %d tables", job.root, file_count, len(plans))
     if job.require_files and not file_count:
         raise PreflightError(f"found no CSV or JSON files to load under {job.root}")
+    if job.separate_collisions and job.mode == "load":
+        _remember_tables(spark, job, sources)
     return plans
 
 
-def _find_sources(folder: FileSet, job: Ingest) -> list[Row]:
-    """One row per source. The files themselves are only ever counted on the executors."""
-    counts = [F.count_if(F.col("ext") == name).alias(name) for name in FORMATS]
-    glob_like = names.looks_like_glob(F.concat(F.lit(folder.root), "rel_path"))
-    counts.append(F.count_if(glob_like).alias("glob_like"))
+def find_sources(folder: FileSet, job: Ingest) -> DataFrame:
+    """One row per source of the job's tables. Its ``status`` is OVER_CAP if it is left out."""
+    files = folder.listing()
+    if job.arrivals is not None:
+        told = job.arrivals.select("rel_path", F.col("landed_at").cast("timestamp").alias("told"))
+        files = files.join(told, "rel_path", "left")
+        files = files.withColumn("landed_at", F.coalesce("told", "landed_at"))
     # A source has at most one folder, and one root file per spelling of an extension.
     entry = F.when(F.lit(job.naming == "folder"), names.top_entry(F.col("rel_path")))
     sources = landing.summarize_sources(
-        landing.route(folder.listing(), job.naming), *counts, F.collect_set(entry).alias("entries")
+        landing.route(files, job.naming),
+        *[F.count_if(F.col("ext") == name).alias(name) for name in FORMATS],
+        F.bit_xor(F.xxhash64("rel_path")).alias("checksum"),
+        F.collect_set(entry).alias("entries"),
     )
     if job.separate_collisions:
-        sources = landing.separate_collisions(sources)
+        given = tables.read_if_exists(folder.spark, f"{job.bronze_schema}.{SOURCE_TABLES}")
+        sources = landing.separate_collisions(sources, given)
     else:
         sources = sources.withColumn("table_name", F.col("base_name"))
-    if job.max_tables is not None:
+    if job.max_tables is None:
+        sources = sources.withColumn("status", F.lit(OK))
+    else:
         sources = landing.admit_tables(sources, job.max_tables)
-    return bounded_rows(sources, MAX_SOURCES, "sources")
+    return sources.where(F.col("table_name").isin(*job.tables)) if job.tables else sources
+
+
+def _remember_tables(spark: SparkSession, job: Ingest, sources: Sequence[Row]) -> None:
+    """Store the names of new sources before any of their rows, so that no crash can swap them."""
+    table = f"{job.bronze_schema}.{SOURCE_TABLES}"
+    new = local_frame(spark, [source.asDict() for source in sources], _SOURCE_TABLE)
+    if given := tables.read_if_exists(spark, table):
+        new = new.join(given, "source", "left_anti")
+    if not given or not new.isEmpty():
+        tables.append(new.coalesce(1), table, tables.TableSpec(comment="The table of each source"))
 
 
 def _plan(name: str, sources: Sequence[Row], folder: FileSet, job: Ingest) -> TablePlan:
@@ -148,10 +185,9 @@ def _plan(name: str, sources: Sequence[Row], folder: FileSet, job: Ingest) -> Ta
     return TablePlan(
         name=name,
         full_name=f"{job.bronze_schema}.{name}",
-        settings=job.overrides.get(name, TableSettings()),
+        settings=job.settings_of(name),
         sources=spellings,
         files=files,
         file_counts=Counter({kind: sum(source[kind] for source in sources) for kind in FORMATS}),
-        glob_like_files=sum(source.glob_like for source in sources),
-        over_cap=any(source.asDict().get("status") == "OVER_CAP" for source in sources),
+        checksum=sum(source.checksum for source in sources),
     )

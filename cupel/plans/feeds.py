@@ -5,13 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.operators.changes import fold_changes, row_changes
+from cupel.frames import cached, metadata_rows, union_all
+from cupel.functions.columns import utc_time
+from cupel.functions.lineage import FILE_PATH, INGEST_TIME, RECORD_HASH
+from cupel.operators.changes import CHANGE_TYPE, fold_changes, is_removal, row_changes
+from cupel.operators.dedupe import latest_per_key, missing_copies
 from cupel.sources import tables
-from cupel.sources.tables import TableSpec
+from cupel.sources.tables import GENERATION, TableSpec
 
 VERSION = "_commit_version"
 APPLIED_VERSION = "cupel.applied_version"
 
+_GENERATION = "_cupel_generation"
+_STANDS = "_cupel_stands"
+
 
 def record_changes(
     spark: SparkSession, table: str, keys: Sequence[str], feed: str, version: int
@@ -24,9 +31,67 @@ def record_changes(
     tables.append_once(changes, feed, VERSION, version, f"Row-level changes of {table}")
 
 
-def read_changes(spark: SparkSession, feed: str, first: int, last: int) -> DataFrame:
-    """The changes of the versions from ``first`` to ``last``. Only their partitions are read."""
-    return tables.read(spark, feed).where(F.col(VERSION).between(first, last))
+def feed_of(table: str) -> str:
+    """The feed that the ingest and the pipeline keep beside a table."""
+    return table + tables.FEED_SUFFIX
+
+
+def follow_keyed_table(spark: SparkSession, table: str, keys: Sequence[str]) -> int | None:
+    """Add how a table differs from its replayed feed, and return that version; None if it does not.
+
+    Comparing with the feed rather than with the last table also catches up after a stopped run.
+    """
+    feed = tables.read_if_exists(spark, feed_of(table))
+    changes = row_changes(feed and replay(feed, keys), tables.read(spark, table), keys)
+    with cached(changes):
+        return _add_version(changes, table) if changes.count() else None
+
+
+def follow_raw_table(spark: SparkSession, table: str) -> int | None:
+    """Add a bronze table's unrecorded rows as inserts, and return that version; None without any.
+
+    Rows that an overwrite removed become deletes. Counts per load time show which loads have
+    unrecorded rows, so only those are read in full.
+    """
+    stored = tables.read(spark, table)
+    generation = tables.describe(spark, table).properties.get(GENERATION, "0")
+    stored = stored.withColumns({_GENERATION: F.lit(generation), CHANGE_TYPE: F.lit("insert")})
+    feed = tables.read_if_exists(spark, feed_of(table)) or stored.limit(0)
+    load, settles = [_GENERATION, INGEST_TIME], F.when(is_removal(), 1).otherwise(-1)
+    entries = stored.select(*load, F.lit(1).alias("owed")).union(feed.select(*load, settles))
+    balances = entries.groupBy(load).agg(F.sum("owed").alias("owed"))
+    unsettled = metadata_rows(balances.where("owed != 0"), "unrecorded loads")
+    if not unsettled:
+        return None
+    times = [utc_time(row[INGEST_TIME]) for row in unsettled if row[_GENERATION] == generation]
+    ended = {row[_GENERATION] for row in unsettled} - {generation}
+    is_open = (F.col(_GENERATION) == generation) & F.col(INGEST_TIME).isin(times)
+    recorded = feed.where(is_open).select(INGEST_TIME, FILE_PATH, RECORD_HASH)
+    inserts = stored.where(is_open)
+    if not recorded.isEmpty():
+        inserts = missing_copies(inserts, recorded)
+    deletes = feed.where(F.col(_GENERATION).isin(ended)).withColumn(CHANGE_TYPE, F.lit("delete"))
+    return _add_version(union_all([inserts, deletes.to(stored.schema.toNullable())]), table)
+
+
+def _add_version(changes: DataFrame, table: str) -> int:
+    spark, feed = changes.sparkSession, feed_of(table)
+    known = tables.partitions(spark, feed) if tables.exists(spark, feed) else []
+    version = max((int(number) for (number,) in known), default=-1) + 1
+    tables.append_once(changes, feed, VERSION, version, f"Row-level changes of {table}")
+    return version
+
+
+def read_changes(spark: SparkSession, feed: str, first: int, last: int | None = None) -> DataFrame:
+    """The changes from version ``first`` on, up to ``last``. Only their partitions are read."""
+    since = tables.read(spark, feed).where(F.col(VERSION) >= first)
+    return since if last is None else since.where(F.col(VERSION) <= last)
+
+
+def replay(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that a keyed table holds after all of ``changes``."""
+    latest = latest_per_key(changes.withColumn(_STANDS, ~is_removal()), keys, [VERSION, _STANDS])
+    return latest.where(_STANDS).drop(_STANDS, CHANGE_TYPE, VERSION, _GENERATION)
 
 
 def advance_summary(

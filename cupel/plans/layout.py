@@ -22,20 +22,24 @@ def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE)
 
     A partition that needs k files is dealt out to k slots, each a shuffle key of its own, so a
     huge partition is written by many tasks. Rows are dealt by their position in their file, which
-    splits even identical rows and gives the same answer when a task is retried.
+    splits even identical rows and gives the same answer when a task is retried. A bucketed table
+    keeps its buckets, each of which has files of its own.
     """
     stored = tables.read(spark, table)
     spec = replace(tables.describe(spark, table), rows_per_file=rows_per_file)
     keys = [column(name) for name in spec.partition_by]
     dealt = stored.withColumn(_TURN, F.hash("_metadata.file_path") + F.col("_metadata.row_index"))
-    needs = stored.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_file).alias(_SLOTS))
+    buckets = spec.buckets.count if spec.buckets else 1
+    needs = stored.groupBy(*keys).agg(F.ceil(F.count("*") / buckets / rows_per_file).alias(_SLOTS))
     with cached(needs):
-        tasks = needs.agg(F.sum(_SLOTS)).collect()[0][0] or 1
+        slots = needs.agg(F.sum(_SLOTS)).collect()[0][0] or 1
         if keys:
             dealt = join_matching_nulls(dealt, needs, spec.partition_by)
         else:
-            dealt = dealt.withColumn(_SLOTS, F.lit(tasks))
-        rows = dealt.repartition(tasks, *keys, F.pmod(_TURN, _SLOTS)).drop(_TURN, _SLOTS)
+            dealt = dealt.withColumn(_SLOTS, F.lit(slots))
+        if spec.buckets:
+            keys.append(F.pmod(F.hash(column(spec.buckets.column)), F.lit(buckets)))
+        rows = dealt.repartition(slots * buckets, *keys, F.pmod(_TURN, _SLOTS)).drop(_TURN, _SLOTS)
         tables.replace(rows, table, spec)
 
 
@@ -49,7 +53,7 @@ def cluster(spark: SparkSession, table: str, by: Sequence[str], slices: int = 64
     folders = [*(name for name in spec.partition_by if name != SLICE), SLICE]
     sliced = assign_slices(tables.read(spark, table), by, slices)
     rows = tables.evenly_sized(sliced, folders).sortWithinPartitions(*map(column, [*folders, *by]))
-    tables.replace(rows, table, replace(spec, partition_by=folders))
+    tables.replace(rows, table, replace(spec, partition_by=folders, buckets=None))
 
 
 def file_counts(stored: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.errors import LoadError
 from cupel.frames import cached, union_all
 from cupel.functions import lineage, names
 from cupel.functions.columns import any_of, computed_once, is_among, utc_time
-from cupel.plans import appends
+from cupel.plans import appends, feeds, history
 from cupel.plans.discovery import Ingest, TablePlan
 from cupel.session import unique_token
 from cupel.sources import records, tables
@@ -21,10 +24,7 @@ from cupel.sources.landing import FileSet
 from cupel.sources.records import RecordReader
 from cupel.sources.schemas import widen
 from cupel.sources.settings import TableSettings
-from cupel.sources.tables import TableSpec
-
-# Names one life of a table, from its creation to its next overwrite.
-GENERATION = "cupel.generation"
+from cupel.sources.tables import GENERATION, Buckets, TableSpec
 
 _READERS = {"csv": CsvReader, "json": JsonReader}
 _WORKING_COLUMNS = (records.AS_SENT, records.RAW_RECORD, records.IS_LINE, records.FAULT)
@@ -79,6 +79,12 @@ def with_lineage(
     )
 
 
+def _fail_if_malformed(typed: DataFrame) -> None:
+    found = typed.select(lineage.FILE_PATH, computed_once(F.col(records.FAULT)).alias("fault"))
+    for path, fault in found.where("fault IS NOT NULL").take(1):
+        raise LoadError(f"mode is FAILFAST, and {path} has a malformed record: {fault}")
+
+
 class TableLoader:
     """Writes one bronze table for the length of a run.
 
@@ -91,32 +97,68 @@ class TableLoader:
             raise ValueError(f"{plan.name!r} is not a valid table name; use only a-z, 0-9 and _")
         self.job = job
         self.plan = plan
-        self._overwrite = job.overwrite
-        self._loaded = False
         self.generation = unique_token()
-        if not job.overwrite and tables.exists(spark, plan.full_name):
+        self._spark = spark
+        self._overwrite = job.overwrite
+        self._surveyed = StructType()
+        self._rows_written = 0
+        self._feed_version = None
+        self._operation = history.OVERWRITTEN if job.overwrite else history.APPENDED
+        if not tables.exists(spark, plan.full_name):
+            self._operation = history.CREATED
+        self._has_table = self._operation == history.APPENDED
+        if self._has_table:
             self.generation = tables.describe(spark, plan.full_name).properties.get(GENERATION, "0")
-            self._loaded = True
+
+    def survey(self, files: FileSet, formats: Sequence[str]) -> None:
+        """Type and check a whole backlog, so that loading it in parts ends as one load would."""
+        with self._typed(files, formats) as (schema, _):
+            self._surveyed = schema
 
     def load(self, files: FileSet, formats: Sequence[str]) -> None:
         """Read ``files``, type and stamp their records, and store those that are new."""
-        table, settings = self.plan.full_name, self.plan.settings
-        stored = None if self._overwrite else tables.read_if_exists(files.spark, table)
-        with open_readers(files, formats, settings) as readers:
-            schema = payload_schema(readers, settings, None if stored is None else stored.schema)
-            typed = union_all(reader.typed(schema) for reader in readers)
+        settings = self.plan.settings
+        with self._typed(files, formats) as (_, typed):
             stamped = with_lineage(typed, settings.identity, self.job.load_time)
             if settings.quarantine:
                 self._store_and_quarantine(stamped, files)
             else:
                 self._store(stamped, files)
-        self._overwrite = False
-        self._loaded = True
+        self._overwrite, self._has_table = False, True
+        self._update_feed()
 
-    def ensure_table(self) -> None:
-        """Leave an empty table behind if the run found nothing to load."""
-        if not self._loaded:
+    def finish(self) -> dict[str, Any]:
+        """What the run did. One that found nothing to load leaves an empty table behind."""
+        if not self._has_table:
             self.load(self.plan.files.at([]), self.plan.formats[:1])
+        if self._feed_version is None:
+            # An earlier run may have stopped between storing its rows and recording them.
+            self._update_feed()
+        return {
+            "operation": self._operation,
+            "rows_written": self._rows_written,
+            "table_rows": tables.count_rows(self._spark, self.plan.full_name),
+            "feed_version": self._feed_version,
+        }
+
+    @contextmanager
+    def _typed(
+        self, files: FileSet, formats: Sequence[str]
+    ) -> Iterator[tuple[StructType, DataFrame]]:
+        settings, known = self.plan.settings, self._surveyed
+        if self._has_table:
+            known = widen(tables.read(self._spark, self.plan.full_name).schema, known)
+        with open_readers(files, formats, settings) as readers:
+            schema = payload_schema(readers, settings, known)
+            typed = union_all(reader.typed(schema) for reader in readers)
+            if settings.parse_mode == "FAILFAST":
+                _fail_if_malformed(typed)
+            yield schema, typed
+
+    def _update_feed(self) -> None:
+        if self.job.change_feeds:
+            version = feeds.follow_raw_table(self._spark, self.plan.full_name)
+            self._feed_version = self._feed_version if version is None else version
 
     def _store(self, stamped: DataFrame, files: FileSet) -> None:
         table, settings = self.plan.full_name, self.plan.settings
@@ -126,11 +168,17 @@ class TableLoader:
             f"Raw records of {origin}, from the landing folder {files.root}",
             {GENERATION: self.generation},
         )
+        if settings.parse_mode == "DROPMALFORMED":
+            fault = computed_once(F.col(records.FAULT))
+            stamped = stamped.withColumn(records.FAULT, fault).where(F.col(records.FAULT).isNull())
         rows = stamped.drop(*_WORKING_COLUMNS)
-        if settings.dedupe:
-            appends.append_new_records(rows, table, spec, self._overwrite)
+        if not settings.dedupe:
+            written = appends.append_file_records(rows, files, table, spec, self._overwrite)
         else:
-            appends.append_file_records(rows, files, table, spec, self._overwrite)
+            if settings.hash_buckets:
+                spec = replace(spec, buckets=Buckets(lineage.RECORD_HASH, settings.hash_buckets))
+            written = appends.append_new_records(rows, table, spec, self._overwrite)
+        self._rows_written += written
 
     def _store_and_quarantine(self, stamped: DataFrame, files: FileSet) -> None:
         spellings = F.col(records.FAULT), F.concat_ws(":", lineage.SOURCE_FORMAT, records.FAULT)

@@ -12,13 +12,15 @@ log = logging.getLogger(__name__)
 
 OK = "OK"
 SKIPPED = "SKIPPED"
-ERROR = "ERROR"
+OVER_CAP = "OVER_CAP"
+# The table was written but did not pass a check, or its job broke down.
+FAILED, ERROR = FAILURES = "FAILED", "ERROR"
 
 
 def attempt(table: str, work: Callable[[], Mapping[str, Any]]) -> dict[str, Any]:
-    """The figures that ``work`` returns and the status OK, or its failure and the status ERROR."""
+    """What ``work`` returns, by default with the status OK, or its failure and the status ERROR."""
     try:
-        return {**work(), "status": OK}
+        return {"status": OK, **work()}
     except Exception as failure:
         log.error("%s failed: %s", table, failure, exc_info=log.isEnabledFor(logging.DEBUG))
         return {"status": ERROR, "exception": f"{type(failure).__name__}: {failure}"}

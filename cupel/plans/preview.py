@@ -49,7 +49,7 @@ def sample_tables(spark: SparkSession, job: Ingest, size: int = 3) -> DataFrame:
                 for number, row in enumerate(drawn.where("readable").take(size), start=1)
             ]
 
-    samples = in_parallel(spark, sample, plan_tables(spark, job))
+    samples = in_parallel(spark, sample, plan_tables(spark, replace(job, mode="dry-run")))
     return local_frame(spark, chain.from_iterable(samples), SAMPLES)
 
 
@@ -130,7 +130,7 @@ def _read_alike(
 ) -> Iterator[tuple[FileSet, TableSettings]]:
     """Group the tables that share read options, so that one scan serves each group."""
     groups = defaultdict(list)
-    for plan in plan_tables(spark, replace(job, require_files=False)):
+    for plan in plan_tables(spark, replace(job, mode="dry-run", require_files=False)):
         if plan.file_counts[file_format]:
             groups[frozenset(plan.settings.options(file_format).items())].append(plan)
     if not groups:

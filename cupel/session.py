@@ -42,6 +42,9 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# It would warn about every CSV file, whose header the library binds itself.
+_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,6 +55,8 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     apply_defaults(spark)
+    log4j = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    log4j.setLevel(_HEADER_LOGGER, "ERROR")
     return spark
 
 
@@ -68,12 +73,6 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def mute_warnings(spark: SparkSession, logger: str) -> None:
-    """Let one of Spark's loggers report only errors, in this application's own JVM."""
-    log4j = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
-    log4j.setLevel(logger, "ERROR")
-
-
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -15,23 +15,18 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cupel.frames import bounded_rows
+from cupel.frames import metadata_rows
 from cupel.functions.columns import any_of, computed_once, constant
 from cupel.functions.csv_text import Dialect
 from cupel.functions.json_text import merge_objects
 from cupel.functions.lineage import FILE_PATH, RESCUED, SOURCE_FORMAT
 from cupel.functions.text_types import FILE_TYPES, TYPES_BY_NAME
-from cupel.session import mute_warnings
 from cupel.sources import records
-from cupel.sources.landing import FileSet
+from cupel.sources.landing import FileSet, join_file_facts
 from cupel.sources.settings import TableSettings, is_on
 
-MAX_LAYOUTS = 10_000
-
-# Characters that Unicode keeps out of text. With them as syntax, a line is read as one field.
-_NO_SYNTAX = {"sep": "\ufdd1", "quote": "\ufdd2", "escape": "\ufdd2"}
-# It would warn about every file, whose header is not that of the one-column scan.
-_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+# With this syntax a line is one field, or else comes back whole. No line holds a line feed.
+_NO_SYNTAX = {"sep": "\x1f", "quote": "\n", "escape": "\n"}
 _PASSED_TO_SPARK = ("encoding", "comment", "linesep")
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _BINDING = "struct<positions: array<int>, labels: array<string>, leaves_fields: boolean>"
@@ -56,14 +51,15 @@ class CsvReader(records.RecordReader):
             escape=self.options.get("escape") or quote,
             trim_leading=is_on(self.options, "ignoreleadingwhitespace"),
             trim_trailing=is_on(self.options, "ignoretrailingwhitespace"),
+            empty_value=self.options.get("emptyvalue", ""),
         )
-        mute_warnings(files.spark, _HEADER_LOGGER)
         # Listed before the headers, so a file that lands meanwhile is never read without its own.
         self._texts = self._scan(skip_header=is_on(self.options, "header")).select("uri", "text")
 
     def headers(self) -> DataFrame:
         """Per file, the lower-cased ``names`` of its header; ``_c0`` and so on without one."""
         firsts = records.first_in_file(self._scan(skip_header=False), F.col("text"))
+        firsts = self.files.keep_chosen(firsts)
         fields = self.dialect.split(F.col("first"))
         if is_on(self.options, "header"):
             names = F.transform(fields, lambda name: F.lower(name))
@@ -87,17 +83,17 @@ class CsvReader(records.RecordReader):
             self._layout_number().alias("layout"),
         )
         cells = {f"cell_{position}": F.get("fields", position) for position in range(width)}
-        rows = records.join_file_facts(self._rows, parts, self._file_count, "inner")
+        rows = join_file_facts(self._rows, parts, self._file_count, "inner")
         tallies = (
             # A header counts as a record without values, so that every column is reported.
             rows.unionByName(parts, allowMissingColumns=True)
             .withColumns(cells)
-            .withColumns({name: self._filled(F.col(name)) for name in cells})
+            .withColumns({name: self.without_locale(self._filled(F.col(name))) for name in cells})
             .groupBy("group", "layout")
             .agg(F.array(*map(FILE_TYPES.agreement, cells)), F.array(*map(F.count, cells)))
         )
         masks, filled = defaultdict(list), Counter()
-        for label, layout, agreements, counts in bounded_rows(tallies, MAX_LAYOUTS, "layouts"):
+        for label, layout, agreements, counts in metadata_rows(tallies, "header layouts"):
             names = self._layouts[layout].names
             for name, mask, count in zip(names, agreements, counts, strict=False):
                 masks[label, name].append(mask)
@@ -170,10 +166,11 @@ class CsvReader(records.RecordReader):
         layouts = [columns] if self.settings.by_position else [row.names for row in self._layouts]
         bindings = [_bind(names, columns) for names in layouts or [columns]]
         if len(bindings) == 1:
-            return self._rows.withColumn("binding", constant(bindings[0], _BINDING))
+            rows = self.files.keep_chosen(self._rows)
+            return rows.withColumn("binding", constant(bindings[0], _BINDING))
         binding = constant(bindings, f"array<{_BINDING}>")[self._layout_number()]
         per_file = self._kept_headers.select("uri", binding.alias("binding"))
-        return records.join_file_facts(self._rows, per_file, self._file_count, "inner")
+        return join_file_facts(self._rows, per_file, self._file_count, "inner")
 
     def _layout_number(self) -> Column:
         layouts = constant([layout.names for layout in self._layouts], "array<array<string>>")
@@ -187,7 +184,7 @@ class CsvReader(records.RecordReader):
     def _layouts(self) -> list[Row]:
         """The different headers, commonest first, each with its number of ``files``."""
         seen = self._kept_headers.groupBy("names").agg(F.count("*").alias("files"))
-        layouts = bounded_rows(seen, MAX_LAYOUTS, "different headers")
+        layouts = metadata_rows(seen, "different headers")
         return sorted(layouts, key=lambda layout: (-layout.files, layout.names))
 
     @property

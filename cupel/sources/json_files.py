@@ -2,36 +2,44 @@
 
 Spark's JSON source has to be told which of the two it is reading, and silently keeps only the
 first record of a JSON Lines file that it takes for a document. Here each file's first line decides.
+
+Every record is parsed once by Spark. If what the schema holds of it prints back as the whole
+record, it is done. Only the others, such as broken or misshapen ones, go to an exact parser.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from functools import cached_property
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType
 
-from cupel.frames import bounded_rows
-from cupel.functions import json_text
-from cupel.functions.columns import computed_once, constant
+from cupel.frames import metadata_rows
+from cupel.functions import json_exact, json_text
+from cupel.functions.columns import all_of, computed_once, constant, is_orderable
 from cupel.functions.lineage import FILE_PATH, RESCUED, SOURCE_FORMAT
-from cupel.functions.text_types import TYPES_BY_NAME
+from cupel.functions.text_types import CONTAINER_TYPES, TYPES_BY_NAME
+from cupel.shipping import ship_library
 from cupel.sources import records
-from cupel.sources.settings import is_on
+from cupel.sources.landing import join_file_facts
+from cupel.sources.settings import LENIENT_JSON_OPTIONS, is_on
 
 # What a broken record's text is rescued as. Member names are lower-cased, so none can equal it.
 BROKEN_RECORD = "BROKEN_RECORD"
 
 CONTAINER_KINDS = ("object", "array")
 _FIRST_DEPTH = 3
-_STRAY_SHARE = 0.1
+_RECORDS_PER_BATCH = 5000
+
+type FieldPath = Iterable[str | None]
 
 
 class JsonReader(records.RecordReader):
     file_format = "json"
-    # What the files were found to hold, if they have been looked through.
-    _found: "FieldTree | None" = None
 
     def field_kinds(self, *groups: Column) -> list[Row]:
         """The number of non-null ``values`` per group of files, ``path`` and ``kind``.
@@ -41,109 +49,135 @@ class JsonReader(records.RecordReader):
         """
         depth = _FIRST_DEPTH
         while True:
-            found = bounded_rows(self._kinds(groups, depth), records.MAX_FIELDS, "JSON fields")
+            found = metadata_rows(self._kinds(groups, depth), "JSON fields")
             if not any(row.kind in CONTAINER_KINDS and len(row.path) == depth for row in found):
                 return found
             depth *= 2
 
     def discover(self, typed_already: Collection[str] = ()) -> StructType:
-        self._found = FieldTree(self.field_kinds())
-        return StructType(
-            [
-                StructField(name, member.data_type(self.infers_types))
-                for name, member in self._found.named_members()
-            ]
-        )
+        """Spark merges the records' shapes. They are unfolded only if a member's kinds conflict."""
+        merged = self._objects().agg(F.schema_of_variant_agg("node")).collect()[0][0]
+        if "VARIANT" in merged:
+            kinds = [(row.path, row.kind) for row in self.field_kinds()]
+        else:
+            kinds = _kinds_in(DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<")))
+        return FieldTree(kinds).as_struct(self.infers_types)
 
     def typed(self, schema: StructType) -> DataFrame:
-        record = F.col("value")
-        nested = StructType([field for field in schema if not _is_scalar(field)])
-        scalars = json_text.members_as_written(
-            F.when(record.isNotNull(), F.col("lowered")),
-            [field.name.lower() for field in schema if _is_scalar(field)],
+        texts = {field.name.lower(): self._text(field) for field in schema}
+        values = {name: F.col(f"value_{i}") for i, name in enumerate(texts)}
+        types = {field.name.lower(): field.dataType for field in schema}
+        converted = (json_text.convert(texts[name], types[name], self.fit) for name in texts)
+        unfitting = F.array(
+            *(F.when(json_text.has_misfit(texts[n], values[n], types[n]), n) for n in texts)
         )
-        lowered = computed_once(json_text.with_lower_case_names(F.col("text")))
-        rows = (
-            _parsed(self._texts.withColumn("lowered", lowered), "lowered")
-            .withColumn("printed", F.to_json(record))
-            .withColumn("canonical", json_text.without_null_members(F.col("printed")))
-            .withColumn("nested", computed_once(record.try_cast(json_text.text_shape(nested))))
-            .withColumn("scalars", computed_once(scalars))
-            .withColumns({f"value_{i}": self._value(field) for i, field in enumerate(schema)})
+        misfits = F.concat(F.coalesce("exact.misfits", F.array()), unfitting)
+        scalars = [name for name in texts if not isinstance(types[name], CONTAINER_TYPES)]
+        plain_members = F.map_from_arrays(
+            constant(scalars, "array<string>"),
+            F.array(*(texts[name].cast("string") for name in scalars)).cast("array<string>"),
+        )
+        leftovers = F.filter(
+            F.map_entries(F.coalesce("exact.members", plain_members)),
+            lambda member: F.array_contains("misfits", member["key"]),
+        )
+        broken = F.col("texts").isNull()
+        rescued = F.when(broken, F.create_map(F.lit(BROKEN_RECORD), "text")).when(
+            F.array_max("misfits").isNotNull(), F.map_from_entries(F.sort_array(leftovers))
         )
-        values = [F.col(f"value_{i}") for i in range(len(schema))]
-        misfits = [
-            F.when(self._is_misfit(field, value), field.name.lower())
-            for field, value in zip(schema, values, strict=True)
-        ]
-        rows = rows.withColumn("misfits", F.array(*misfits).cast("array<string>"))
-        # A lambda takes its whole projection out of generated code, so this one stands apart.
-        rows = rows.withColumn("rescued", computed_once(self._rescued(schema)))
-
-        broken = record.isNull()
         has_bad_value = F.arrays_overlap("misfits", constant(self.declared_names, "array<string>"))
-        return rows.select(
-            *[value.alias(field.name) for field, value in zip(schema, values, strict=True)],
-            F.col("rescued").alias(RESCUED),
-            self.files.path_at(F.col("uri")).alias(FILE_PATH),
-            F.lit(self.file_format).alias(SOURCE_FORMAT),
-            F.array("canonical", F.when(broken, F.col("text"))).alias(records.AS_SENT),
-            F.col("text").alias(records.RAW_RECORD),
-            F.col("is_line").alias(records.IS_LINE),
-            F.when(broken, "broken").when(has_bad_value, "bad_value").alias(records.FAULT),
+        return (
+            self._with_texts(schema)
+            .withColumns({f"value_{i}": value for i, value in enumerate(converted)})
+            .withColumn("misfits", misfits)
+            # A lambda takes its whole projection out of generated code, so this one stands apart.
+            .withColumn("rescued", computed_once(F.to_json(rescued)))
+            .select(
+                *[values[field.name.lower()].alias(field.name) for field in schema],
+                F.col("rescued").alias(RESCUED),
+                self.files.path_at(F.col("uri")).alias(FILE_PATH),
+                F.lit(self.file_format).alias(SOURCE_FORMAT),
+                F.array("canonical", F.when(broken, F.col("text"))).alias(records.AS_SENT),
+                F.col("text").alias(records.RAW_RECORD),
+                F.col("is_line").alias(records.IS_LINE),
+                F.when(broken, "broken").when(has_bad_value, "bad_value").alias(records.FAULT),
+            )
         )
 
-    def _text(self, field: StructField) -> Column:
-        name = field.name.lower()
-        if not _is_scalar(field):
-            return F.col("nested")[name]
-        return self.unless_null_marker(json_text.as_written(F.col("scalars"), name))
-
-    def _value(self, field: StructField) -> Column:
-        value = json_text.convert(self._text(field), field.dataType, self.fit)
-        if not self._is_strict(field):
-            return value
-        member = json_text.member(F.col("value"), field.name)
-        return F.when(json_text.has_kind_of(member, field.dataType), value)
-
-    def _is_strict(self, field: StructField) -> bool:
-        """Whether a column takes only its own kind of JSON value. Unless pinned, text takes any."""
-        if self.settings.json_as_text or field.name.lower() not in self.declared_names:
-            return False
-        if isinstance(field.dataType, StringType):
-            return bool(self.settings.schema)
-        return _is_scalar(field)
-
-    def _is_misfit(self, field: StructField, value: Column) -> Column:
-        if not isinstance(field.dataType, json_text.CONTAINER_TYPES):
-            return self._text(field).isNotNull() & value.isNull()
-        misfit = json_text.has_misfit(self._text(field), value, field.dataType)
-        if self._found and self._found.members[field.name.lower()].has_shape_of(field.dataType):
-            return misfit
-        member = json_text.member(F.col("value"), field.name)
-        return misfit | json_text.is_present(member) & ~json_text.fits_shape(member, field.dataType)
-
-    def _rescued(self, schema: StructType) -> Column:
-        """A broken record's text, or the members that no column holds in full, as sent."""
-        known = constant([field.name.lower() for field in schema], "array<string>")
-
-        def is_left_over(name: Column, text: Column) -> Column:
-            unplaced = ~F.array_contains(known, name) | F.array_contains("misfits", name)
-            return text.isNotNull() & unplaced
+    def _with_texts(self, schema: StructType) -> DataFrame:
+        """Add the ``canonical`` record, its ``texts`` in the schema's shape, and what the ``exact``
+        parser found if it was needed. The first two are null for a broken record."""
+        shape, quoted = json_text.text_shape(schema), self._quoting(schema)
+        fields = StructType.fromDDL(json_exact.RECORD_TYPE)
+        arrow_type = pa.struct(to_arrow_schema(fields))
+
+        def read_exactly(texts: pa.Array) -> pa.Array:
+            found = [json_exact.read_record(t, shape, quoted) for t in _strings(texts.drop_null())]
+            wanted = texts.is_valid().to_numpy(zero_copy_only=False)
+            return pa.array(found, arrow_type).take(pa.array(wanted.cumsum() - 1, mask=~wanted))
+
+        exact, plain = F.col("exact"), F.col("is_plain")
+        reread = F.arrow_udf(read_exactly, fields)(F.when(~plain, F.col("text")))
+        exact_texts = F.try_parse_json(exact["texts"]).try_cast(shape)
+        exact_canonical = F.to_json(F.try_parse_json(exact["normal"]))
+        return (
+            self._texts.withColumn("parsed", computed_once(json_text.parse(F.col("text"))))
+            .withColumn("texts", json_text.content(F.col("parsed"), shape))
+            .withColumn("printed", F.to_json("parsed"))
+            .withColumn("canonical", json_text.canonical(F.col("printed")))
+            .withColumn("is_plain", computed_once(self._is_plain(schema, quoted)))
+            .withColumn("exact", computed_once(reread))
+            .withColumn("texts", F.when(plain, F.col("texts")).otherwise(exact_texts))
+            .withColumn("canonical", F.when(plain, F.col("canonical")).otherwise(exact_canonical))
+        )
 
-        text = F.col("text")
-        has_extras = F.size(F.array_except(F.json_object_keys("canonical"), known)) > 0
-        has_leftovers = F.array_max("misfits").isNotNull() | has_extras
-        whole_text = F.create_map(F.lit(BROKEN_RECORD), text)
-        leftovers = F.map_filter(json_text.member_texts(text), is_left_over)
-        return F.to_json(F.when(F.col("value").isNull(), whole_text).when(has_leftovers, leftovers))
+    def _is_plain(self, schema: StructType, quoted: dict[str, bool]) -> Column:
+        """Whether Spark's reading of a record is certain to be the exact one."""
+        proofs = [
+            json_text.prints_as(F.col("texts"), F.col("canonical")),
+            ~json_text.has_rewritten_number(F.col("text")),
+        ]
+        for name, as_string in quoted.items():
+            is_string = json_text.member_is_string(F.col("parsed"), name)
+            proofs.append(F.col("texts")[name].isNull() | (is_string == as_string))
+        for field in schema:
+            if isinstance(field.dataType, CONTAINER_TYPES):
+                converted = json_text.convert(self._text(field), field.dataType, self.fit)
+                proofs.append(~json_text.has_misfit(self._text(field), converted, field.dataType))
+        if not is_orderable(schema):
+            # Maps and variants have room for any name, also for one that has to be lower-cased.
+            proofs.append(~F.col("canonical").rlike(r'\p{Lu}[^"]*+":'))
+        return F.coalesce(all_of(proofs), F.lit(False))
+
+    def _quoting(self, schema: StructType) -> dict[str, bool]:
+        """The columns that take only their own kind of value. Unless pinned, text takes any."""
+        return {
+            field.name.lower(): as_string
+            for field in schema
+            if field.name.lower() in self.declared_names and not self.settings.json_as_text
+            if self.settings.schema or not isinstance(field.dataType, StringType)
+            if (as_string := json_text.is_written_as_string(field.dataType)) is not None
+        }
+
+    def _text(self, field: StructField) -> Column:
+        text = F.col("texts")[field.name.lower()]
+        is_scalar = isinstance(json_text.text_shape(field.dataType), StringType)
+        return self.unless_null_marker(text) if is_scalar else text
+
+    def _objects(self) -> DataFrame:
+        """The unbroken records, each as the variant ``node``, with their file's ``rel_path``."""
+        parsed = F.col("parsed")
+        return (
+            self._texts.withColumn("parsed", computed_once(json_text.parse(F.col("text"))))
+            .where(json_text.is_one_object(parsed))
+            .withColumn("node", F.variant_get(parsed, "$[0]", "variant"))
+            .select("node", self.files.path_at(F.col("uri")).alias("rel_path"))
+        )
 
     def _kinds(self, groups: Iterable[Column], depth: int) -> DataFrame:
         path, value = F.col("path"), F.col("node")
-        located = self._texts.withColumn("rel_path", self.files.path_at(F.col("uri")))
-        nodes = _parsed(located, "text").select(
-            *groups, F.array().cast("array<string>").alias("path"), F.col("value").alias("node")
-        )
+        top = F.array().cast("array<string>").alias("path")
+        nodes = self._objects().select(*groups, top, value)
         keys = nodes.columns[:-2]
         children = self.files.spark.tvf.variant_explode_outer(value.outer())
         # A scalar or an empty container has no children and stands for itself.
@@ -154,28 +188,29 @@ class JsonReader(records.RecordReader):
                 *keys, longer.alias("path"), F.coalesce("value", value).alias("node")
             )
         kinds = nodes.groupBy(*keys, "path", json_text.kind(value).alias("kind"))
-        counts = kinds.agg(F.count_if(json_text.is_present(value)).alias("values"))
+        counts = kinds.agg(F.count_if(~F.is_variant_null(value)).alias("values"))
         return counts.where(F.col("values") > 0)
 
     @cached_property
     def _texts(self) -> DataFrame:
         """One row per record: its file's ``uri``, its ``text`` and whether that ``is_line``."""
+        ship_library(self.files.spark)
         reader = self.files.spark.read.format("text")
         scan = self.files.scan(reader.option("lineSep", self.options.get("linesep", "\n")), "json")
-        line = records.without_line_end(self._decoded(F.col("value")))
-        lines = scan.where(~records.is_blank(F.col("value"))).select(
-            "uri", line.alias("text"), F.lit(True).alias("is_line")
-        )
+        scan = self._with_text(scan, records.without_line_end(self._decoded(F.col("value"))))
+        text = F.col("text")
+        lines = scan.where(~records.is_blank(text)).select("uri", text)
+        lines = self.files.keep_chosen(lines).withColumn("is_line", F.lit(True))
         if not is_on(self.options, "multiline"):
             return lines
 
-        firsts = records.first_in_file(scan, F.when(json_text.looks_like_object(line), line))
-        is_document = json_text.parse_object(F.col("first"))["whole"].isNull()
-        documents = self.keep(firsts.where(is_document).select("uri", "size_bytes"))
+        firsts = records.first_in_file(scan, F.when(json_text.looks_like_object(text), text))
+        documents = firsts.where(~json_text.is_one_object(json_text.parse(F.col("first"))))
+        documents = self.keep(self.files.keep_chosen(documents.select("uri", "size_bytes")))
         sizes = records.FileSizes.of(documents)
         if not sizes.files:
             return lines
-        lines = records.join_file_facts(lines, documents, sizes.files, "left_anti")
+        lines = join_file_facts(lines, documents, sizes.files, "left_anti")
         return lines.unionByName(self._document_texts(documents, sizes))
 
     def _document_texts(self, documents: DataFrame, sizes: records.FileSizes) -> DataFrame:
@@ -183,27 +218,38 @@ class JsonReader(records.RecordReader):
         # The size test prunes the listing, so a bulk JSON Lines export is never read whole.
         small_enough = F.col("_metadata.file_size") <= sizes.largest
         bodies = self.files.scan(reader, "json").where(small_enough)
-        body = F.regexp_replace(self._decoded(F.col("value")), "\\A\ufeff", "")
-        bodies = records.join_file_facts(bodies, documents, sizes.files, "left_semi")
-        texts = F.coalesce(json_text.array_records(F.col("body")), F.array("body"))
-        exploded = bodies.withColumn("body", body).select(
-            "uri", F.explode(texts).alias("text"), F.lit(False).alias("is_line")
-        )
-        return records.spread_if_lopsided(exploded, sizes)
+        bodies = join_file_facts(bodies, documents, sizes.files, "left_semi")
+        body = F.ltrim(self._decoded(F.col("value")), F.lit("\N{BYTE ORDER MARK}"))
+        texts = self._with_text(bodies, body).select("uri", "text")
+        texts = texts.mapInArrow(_split_documents, "uri string, text string")
+        return records.spread_if_lopsided(texts.withColumn("is_line", F.lit(False)), sizes)
+
+    def _with_text(self, scan: DataFrame, written: Column) -> DataFrame:
+        """Add the ``text``: as written or, under lenient options, rewritten as standard JSON."""
+        allowed = [name for name in LENIENT_JSON_OPTIONS if is_on(self.options, name)]
+        if not allowed:
+            return scan.withColumn("text", written)
+        scan = scan.where(records.is_blank(written) | ~json_text.is_only_comment(written, allowed))
+        return scan.withColumn("text", computed_once(json_text.standardised(written, allowed)))
 
     def _decoded(self, text: Column) -> Column:
         encoding = self.options.get("encoding")
         return F.decode(text.cast("binary"), encoding) if encoding else text
 
 
-def _parsed(texts: DataFrame, name: str) -> DataFrame:
-    """Add the named text as the variant ``value``, which is null for a broken record."""
-    parsed = texts.withColumn("parsed", computed_once(json_text.parse_object(F.col(name))))
-    return parsed.withColumn("value", F.when(F.col("parsed.whole"), F.col("parsed.content")))
+def _strings(texts: pa.Array) -> Iterator[str]:
+    return (str(text.as_buffer(), errors="replace") for text in texts)
 
 
-def _is_scalar(field: StructField) -> bool:
-    return not isinstance(field.dataType, (*json_text.CONTAINER_TYPES, VariantType))
+def _split_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = (
+        (uri, body[start:end])
+        for batch in batches
+        for uri, body in zip(_strings(batch["uri"]), _strings(batch["text"]), strict=True)
+        for start, end in json_exact.record_spans(body)
+    )
+    for some in batched(found, _RECORDS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some, strict=True)), ["uri", "text"])
 
 
 def scalar_type(kinds: Collection[str]) -> str:
@@ -213,44 +259,42 @@ def scalar_type(kinds: Collection[str]) -> str:
     return next(iter(kinds)) if len(kinds) == 1 else "string"
 
 
+def _kinds_in(merged: DataType, path: FieldPath = ()) -> Iterator[tuple[FieldPath, str]]:
+    """The kinds of value that went into a shape which Spark has merged without a conflict."""
+    if isinstance(merged, ArrayType):
+        yield path, "array"
+        yield from _kinds_in(merged.elementType, (*path, None))
+    elif isinstance(merged, StructType) and merged.fields:
+        for field in merged:
+            yield from _kinds_in(field.dataType, (*path, field.name.lower()))
+    elif not isinstance(merged, NullType):
+        kinds = {"struct": "object", "long": "bigint", "decimal": "double"}
+        yield path, kinds.get(merged.typeName(), merged.typeName())
+
+
 class FieldTree:
     """The kinds of value seen at one place in the records, and the places beneath it."""
 
-    def __init__(self, field_kinds: Iterable[Row] = ()):
-        self.kinds: Counter[str] = Counter()
+    def __init__(self, found: Iterable[tuple[FieldPath, str]] = ()):
+        self.kinds: set[str] = set()
         self.members: defaultdict[str | None, FieldTree] = defaultdict(FieldTree)
-        for row in field_kinds:
+        for path, kind in found:
             node = self
-            for name in row.path:
-                node.kinds["array" if name is None else "object"] += row.values
+            for name in path:
+                node.kinds.add("array" if name is None else "object")
                 node = node.members[name]
-            node.kinds[row.kind] += row.values
-
-    def named_members(self) -> list[tuple[str, "FieldTree"]]:
-        return [(name, self.members[name]) for name in sorted(filter(None, self.members))]
+            node.kinds.add(kind)
 
-    def has_shape_of(self, data_type: DataType) -> bool:
-        """Whether every value seen here is certain to be nested as ``data_type`` is."""
-        if isinstance(data_type, ArrayType):
-            kind, inner = "array", {None: data_type.elementType}
-        elif isinstance(data_type, StructType):
-            kind, inner = "object", {field.name.lower(): field.dataType for field in data_type}
-        else:
-            return not isinstance(data_type, json_text.CONTAINER_TYPES)
-        return set(self.kinds) <= {kind} and all(
-            name in inner and member.has_shape_of(inner[name])
-            for name, member in self.members.items()
-        )
+    def as_struct(self, infer_scalars: bool) -> StructType:
+        names = sorted(filter(None, self.members))
+        return StructType([StructField(n, self.members[n].data_type(infer_scalars)) for n in names])
 
     def data_type(self, infer_scalars: bool) -> DataType:
-        """A stray word does not flatten a nested column, nor a stray object nest a flat one."""
-        nested = sum(self.kinds[kind] for kind in CONTAINER_KINDS)
-        if 0 < nested < _STRAY_SHARE * self.kinds.total():
-            return StringType()
-        if self.kinds["array"] > self.kinds["object"]:
+        """Objects beat arrays and arrays beat scalars, however few. The rest is rescued."""
+        if members := self.as_struct(infer_scalars):
+            return members
+        if "array" in self.kinds:
             return ArrayType(self.members[None].data_type(infer_scalars))
-        if members := self.named_members():
-            return StructType([StructField(n, m.data_type(infer_scalars)) for n, m in members])
-        if self.kinds["object"] or not infer_scalars:
+        if "object" in self.kinds or not infer_scalars:
             return StringType()
         return TYPES_BY_NAME[scalar_type(self.kinds)]

@@ -4,20 +4,39 @@ The listing is a DataFrame with one row per file, so everything about it is ordi
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel import storage
 from cupel.errors import PreflightError
-from cupel.frames import join_matching_nulls
+from cupel.frames import join_group_facts
 from cupel.functions import names
 from cupel.session import apply_defaults
 from cupel.sources.settings import FORMATS
 
 COLLISION_SEPARATOR = "__"
+# Facts about each file, such as its header, are broadcast up to this many files.
+BROADCAST_FILES = 250_000
+
+# Hadoop's local file system looks for a checksum file, and fails on a name with a colon in it.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+class Choice(NamedTuple):
+    """A ``listing`` of some files, with the bounds that let a scan pass over nearly all others."""
+
+    listing: DataFrame
+    count: int
+    formats: list[str]
+    first_path: str
+    last_path: str
+    earliest_micros: int
 
 
 @dataclass(frozen=True)
@@ -25,13 +44,14 @@ class FileSet:
     """Some of the files under a landing root, described by glob patterns.
 
     ``root`` is fully qualified. ``patterns`` name files, or folders to descend into, and a file's
-    stem has to match ``stem_pattern``.
+    stem has to match ``stem_pattern``. If some are ``chosen``, only those count.
     """
 
     spark: SparkSession
     root: str
     patterns: tuple[str, ...]
     stem_pattern: str = "*"
+    chosen: Choice | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Self:
@@ -52,6 +72,17 @@ class FileSet:
         choices = ",".join(map(names.glob_literal, stems))
         return FileSet(self.spark, self.root, self.patterns, f"{{{choices}}}")
 
+    def only(self, listing: DataFrame) -> Self:
+        """Only the files of a listing, which may be of any size and stays on the executors."""
+        bounds = listing.agg(
+            F.count("*"),
+            F.sort_array(F.collect_set("ext")),
+            F.min("rel_path"),
+            F.max("rel_path"),
+            F.min(F.unix_micros("landed_at")),
+        )
+        return replace(self, chosen=Choice(listing, *bounds.collect()[0]))
+
     def name_filter(self, formats: Sequence[str]) -> str:
         extensions = ",".join(map(names.any_case_glob, formats))
         return f"{self.stem_pattern}.{{{extensions}}}"
@@ -61,16 +92,31 @@ class FileSet:
         return F.substr(path, F.lit(len(self.root) + 2))
 
     def scan(self, reader: DataFrameReader, file_format: str) -> DataFrame:
-        """What ``reader`` makes of the visible files of one format, with each file's ``uri``."""
-        rows = reader.load(
+        """What ``reader`` makes of the visible files of one format, with each file's ``uri``.
+
+        Files outside the bounds of a choice are not opened. :meth:`keep_chosen` drops any others.
+        """
+        rows = reader.options(**_WITHOUT_CHECKSUMS).load(
             list(self.patterns),
             recursiveFileLookup=True,
             pathGlobFilter=self.name_filter([file_format]),
         )
         uri = F.col("_metadata.file_path")
         # Spark skips hidden names itself, except for some that start with '_'.
-        visible = F.substring_index(uri, "/_", self.root.count("/_") + 1) == uri
-        return rows.where(visible).withColumn("uri", uri)
+        wanted = F.substring_index(uri, "/_", self.root.count("/_") + 1) == uri
+        if chosen := self.chosen:
+            wanted &= F.unix_micros("_metadata.file_modification_time") >= chosen.earliest_micros
+            wanted &= self.path_at(uri).between(chosen.first_path, chosen.last_path)
+        return rows.where(wanted).withColumn("uri", uri)
+
+    def keep_chosen(self, rows: DataFrame) -> DataFrame:
+        """The rows, derived from a scan, whose ``uri`` is that of a chosen file."""
+        if not self.chosen:
+            return rows
+        located = rows.withColumn("rel_path", self.path_at(F.col("uri")))
+        paths = self.chosen.listing.select("rel_path")
+        kept = join_file_facts(located, paths, self.chosen.count, "left_semi", "rel_path")
+        return kept.drop("rel_path")
 
     def path_at(self, uri: Column) -> Column:
         """The relative path of a scanned file."""
@@ -78,14 +124,14 @@ class FileSet:
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         return self.relative(F.when(uri.contains("%"), decoded).otherwise(uri))
 
-    def listing(self, binary_files: DataFrame | None = None) -> DataFrame:
-        """One row per visible, non-empty file. No file is opened.
-
-        ``binary_files`` is a ``binaryFile`` scan to describe, such as a streaming one.
-        """
-        if binary_files is None:
-            reader = self.spark.read.format("binaryFile")
-            binary_files = reader.load(list(self.patterns), recursiveFileLookup=True)
+    def listing(self) -> DataFrame:
+        """One row per visible, non-empty file. No file is opened."""
+        if self.chosen:
+            return self.chosen.listing
+        reader = self.spark.read.format("binaryFile").options(**_WITHOUT_CHECKSUMS)
+        if self.stem_pattern != "*":
+            reader = reader.option("pathGlobFilter", self.name_filter(FORMATS))
+        binary_files = reader.load(list(self.patterns), recursiveFileLookup=True)
         return describe_files(
             binary_files.select(
                 self.relative(F.col("path")).alias("rel_path"),
@@ -95,6 +141,19 @@ class FileSet:
         )
 
 
+def join_file_facts(
+    rows: DataFrame, facts: DataFrame, file_count: int, how: str, on: str = "uri"
+) -> DataFrame:
+    """Join rows to one row of facts per file.
+
+    Beyond the broadcast limit this is a shuffle by file, in which adaptive execution splits bulk
+    files. It only does that if both sides are freshly shuffled, hence the repartitioning.
+    """
+    if file_count <= BROADCAST_FILES:
+        return rows.join(F.broadcast(facts), on, how)
+    return rows.join(facts.repartition(file_count // BROADCAST_FILES + 1), on, how)
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Drop hidden and empty files from a listing, and add name, extension and ``supported``."""
     path = F.col("rel_path")
@@ -130,7 +189,7 @@ def with_table_totals(routed: DataFrame) -> DataFrame:
     totals = routed.groupBy("table_name").agg(
         F.count("*").alias("file_count"), leading.alias("format")
     )
-    return join_matching_nulls(routed, totals, ["table_name"])
+    return join_group_facts(routed, totals, ["table_name"])
 
 
 def summarize_sources(routed: DataFrame, *extra: Column) -> DataFrame:
@@ -140,17 +199,27 @@ def summarize_sources(routed: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def separate_collisions(sources: DataFrame) -> DataFrame:
+def separate_collisions(sources: DataFrame, given: DataFrame | None = None) -> DataFrame:
     """Give every source a ``table_name`` of its own, or null if its name cleans to nothing.
 
-    The first source to arrive keeps the plain name and the nth gets the suffix ``__n``, so a
-    later arrival never renames a table. No cleaned name holds a double underscore.
+    The first source to arrive keeps the plain name and the nth gets the suffix ``__n``, where n is
+    its ``turn``. No cleaned name holds a double underscore. A turn that was ``given`` earlier is
+    neither changed nor reused, whatever has become of its source's files.
     """
-    name = F.col("base_name")
-    turn = F.row_number().over(Window.partitionBy(name).orderBy("first_landed", "source"))
-    suffixed = F.concat(name, F.lit(COLLISION_SEPARATOR), turn.cast("string"))
-    unique = F.when(turn == 1, name).otherwise(suffixed)
-    return sources.withColumn("table_name", F.when(name != "", unique))
+    name, turn = F.col("base_name"), F.col("turn")
+    if given is None:
+        sources = sources.withColumn("turn", F.lit(None).cast("int"))
+    else:
+        sources = sources.join(given.select("source", name, turn), ["source", "base_name"], "full")
+    namesakes = Window.partitionBy(name)
+    place = F.row_number().over(namesakes.orderBy(turn.isNotNull(), "first_landed", "source"))
+    next_free = F.coalesce(F.max(turn).over(namesakes), F.lit(0)) + place
+    unique = F.when(turn == 1, name).otherwise(F.concat_ws(COLLISION_SEPARATOR, name, turn))
+    return (
+        sources.withColumn("turn", F.coalesce(turn, next_free))
+        .where(F.col("file_count").isNotNull())
+        .withColumn("table_name", F.when(name != "", unique))
+    )
 
 
 def admit_tables(named: DataFrame, max_tables: int) -> DataFrame:

@@ -7,13 +7,14 @@ record nor its file, and whatever does not fit can be kept beside the typed colu
 from abc import abstractmethod
 from collections.abc import Collection
 from contextlib import AbstractContextManager
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
-from cupel.functions.text_types import fit
+from cupel.functions.text_types import fit, with_plain_numbers
 from cupel.sources.landing import FileSet
 from cupel.sources.settings import TableSettings, is_on
 
@@ -26,9 +27,6 @@ IS_LINE = "_ingest_is_line"
 # value that does not fit an inferred type is rescued, but is no fault of the record.
 FAULT = "_ingest_fault"
 
-MAX_FIELDS = 50_000
-# Facts about each file, such as its header, are broadcast up to this many files.
-BROADCAST_FILES = 250_000
 # An unsplittable file holds up a load if it exceeds one core's share, within these bounds.
 SMALLEST_STRAGGLER_BYTES = 2**20
 LARGEST_TASK_BYTES = 256 * 2**20
@@ -69,24 +67,27 @@ class RecordReader(AbstractContextManager):
 
     def fit(self, text: Column, data_type: DataType) -> Column:
         formats = self.options.get("dateformat"), self.options.get("timestampformat")
-        return fit(text, data_type, *formats)
+        is_number = isinstance(data_type, NumericType)
+        return fit(self.without_locale(text) if is_number else text, data_type, *formats)
+
+    def without_locale(self, text: Column) -> Column:
+        """``text`` with the locale's way of writing a number undone. JSON has only one way."""
+        if "locale" not in self.options or self.file_format == "json":
+            return text
+        return with_plain_numbers(text, self._decimal_mark)
+
+    @cached_property
+    def _decimal_mark(self) -> str:
+        """Spark knows the locales, so it is asked what it makes of '1,5'."""
+        options = {"locale": self.options["locale"], "sep": ";"}
+        probe = F.from_csv(F.lit("1,5"), "number decimal(9, 1)", options)["number"]
+        return "," if self.files.spark.range(1).select(probe).first()[0] == 1.5 else "."
 
     def unless_null_marker(self, text: Column) -> Column:
         marker = self.options.get("nullvalue")
         return text if marker is None else F.when(text != marker, text)
 
 
-def join_file_facts(rows: DataFrame, facts: DataFrame, file_count: int, how: str) -> DataFrame:
-    """Join rows to one row of facts per file.
-
-    Beyond the broadcast limit this is a shuffle by file, in which adaptive execution splits bulk
-    files. It only does that if both sides are freshly shuffled, hence the repartitioning.
-    """
-    if file_count <= BROADCAST_FILES:
-        return rows.join(F.broadcast(facts), "uri", how)
-    return rows.join(facts.repartition(file_count // BROADCAST_FILES + 1), "uri", how)
-
-
 def first_in_file(lines: DataFrame, value: Column) -> DataFrame:
     """Per file of a line scan, ``value`` on its ``first`` line, and its ``size_bytes``."""
     return (
@@ -97,8 +98,10 @@ def first_in_file(lines: DataFrame, value: Column) -> DataFrame:
             value.alias("value"),
             F.monotonically_increasing_id().alias("scan_order"),
         )
-        .groupBy("size_bytes", "uri")
-        .agg(F.min_by("value", "scan_order").alias("first"))
+        .groupBy("uri")
+        # Collecting makes Spark aggregate in a hash table. For texts alone it would sort the lines.
+        .agg(F.collect_set("size_bytes")[0], F.min_by("value", "scan_order"))
+        .toDF("uri", "size_bytes", "first")
     )
 
 

@@ -10,6 +10,7 @@ from cupel.functions.lineage import INGEST_DATE
 
 FORMATS = ("csv", "json")
 FAULTS = ("broken", "too_many_fields", "too_few_fields", "bad_value")
+PARSE_MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 _FAULTS_BY_FORMAT = [f"{file_format}:{fault}" for file_format in FORMATS for fault in FAULTS]
 
 # Read options go by Spark's names, in lower case.
@@ -17,16 +18,28 @@ DEFAULT_OPTIONS = {
     "csv": {"header": "true", "inferschema": "true", "multiline": "false", "delimiter": ","},
     "json": {"multiline": "true"},
 }
+LENIENT_JSON_OPTIONS = (
+    "allowbackslashescapinganycharacter",
+    "allowcomments",
+    "allownumericleadingzeros",
+    "allowsinglequotes",
+    "allowunquotedcontrolchars",
+    "allowunquotedfieldnames",
+)
 _OPTION_SYNONYMS = {"sep": "delimiter", "charset": "encoding"}
 _KNOWN_OPTIONS = {
     *DEFAULT_OPTIONS["csv"],
+    *LENIENT_JSON_OPTIONS,
     "comment",
     "dateformat",
+    "emptyvalue",
     "encoding",
     "escape",
     "ignoreleadingwhitespace",
     "ignoretrailingwhitespace",
     "linesep",
+    "locale",
+    "mode",
     "nullvalue",
     "quote",
     "timestampformat",
@@ -42,7 +55,8 @@ class TableSettings:
     """How one table is read and stored.
 
     Attributes:
-        read_options: Reader options under Spark's names. They beat the defaults.
+        read_options: Reader options under Spark's names. They beat the defaults. ``mode`` says
+            whether a record with a fault is stored, left out, or fails the table's whole load.
         infer_types: Off keeps undeclared columns as text. Beats ``inferSchema`` in the options.
         schema: A pinned schema. The table gets exactly these columns; other fields are rescued.
         column_types: Types for the named columns, while the files still decide which columns exist.
@@ -52,6 +66,8 @@ class TableSettings:
         formats: The formats to load. By default that is CSV if the table has any, else JSON.
         partition_by: Partition columns. An empty list turns partitioning off.
         dedupe: Store each record once, within and across loads.
+        hash_buckets: How many buckets of record hashes a new deduplicated table gets, which is also
+            how many tasks write it. By default, the session's number of shuffle partitions.
         identity: The columns whose typed values tell records apart. By default it is everything
             in the record as it was sent, which does not depend on any inferred type.
         quarantine: The faults that send a record to the quarantine table instead of bronze.
@@ -67,12 +83,14 @@ class TableSettings:
     formats: Sequence[str] = ()
     partition_by: Sequence[str] = (INGEST_DATE,)
     dedupe: bool = True
+    hash_buckets: int | None = None
     identity: Sequence[str] = ()
     quarantine: Collection[str] = ()
 
     def __post_init__(self):
         for what, given, allowed in (
             ("read options", self._own_options(), _KNOWN_OPTIONS),
+            ("modes", [self.parse_mode], PARSE_MODES),
             ("formats", self.formats, FORMATS),
             ("faults", self.quarantine, [*FAULTS, *_FAULTS_BY_FORMAT]),
         ):
@@ -88,6 +106,10 @@ class TableSettings:
             merged["inferschema"] = str(self.infer_types).lower()
         return merged
 
+    @property
+    def parse_mode(self) -> str:
+        return self._own_options().get("mode", "PERMISSIVE").upper()
+
     def declared(self) -> StructType:
         """The columns whose types are given rather than inferred."""
         return as_schema(self.schema or self.column_types or StructType()).toNullable()

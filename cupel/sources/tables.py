@@ -8,10 +8,12 @@ that it replaces, and no file is ever moved or deleted. Each table has one write
 Tables are named ``schema.table`` throughout, without quotes.
 """
 
+import dataclasses
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -30,13 +32,35 @@ PREVIOUS_SUFFIX = "__previous"
 ORIGINAL_SUFFIX = "__original"
 QUARANTINE_SUFFIX = "__quarantine"
 LEDGER_SUFFIX = "__ledger"
-_COMPANIONS = (NEXT_SUFFIX, PREVIOUS_SUFFIX, ORIGINAL_SUFFIX, QUARANTINE_SUFFIX, LEDGER_SUFFIX)
+FEED_SUFFIX = "__feed"
+DISPLACED_SUFFIX = "__displaced"
+LOG_SUFFIX = "__log"
+_COMPANIONS = (
+    NEXT_SUFFIX,
+    PREVIOUS_SUFFIX,
+    ORIGINAL_SUFFIX,
+    QUARANTINE_SUFFIX,
+    LEDGER_SUFFIX,
+    FEED_SUFFIX,
+    DISPLACED_SUFFIX,
+    LOG_SUFFIX,
+)
+
+# A property that names one life of a table, from its creation to its next overwrite.
+GENERATION = "cupel.generation"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 type Partition = tuple[str | None, ...]
 
 
+class Buckets(NamedTuple):
+    """A layout in which a join on ``column`` reads the table without shuffling it."""
+
+    column: str
+    count: int
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Everything about a table other than its name, columns and rows."""
@@ -45,6 +69,7 @@ class TableSpec:
     comment: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
     rows_per_file: int | None = None
+    buckets: Buckets | None = None
 
 
 PLAIN = TableSpec()
@@ -107,7 +132,26 @@ def read_previous(spark: SparkSession, table: str) -> DataFrame | None:
 def describe(spark: SparkSession, table: str) -> TableSpec:
     entry = _catalog_entry(spark, table)
     properties = {k: v for k, v in entry.get("table_properties", {}).items() if k != "comment"}
-    return TableSpec(tuple(entry.get("partition_columns", ())), entry.get("comment"), properties)
+    partition_by, count = tuple(entry.get("partition_columns", ())), entry.get("num_buckets")
+    buckets = Buckets(*entry["bucket_columns"][:1], count) if count else None
+    return TableSpec(partition_by, entry.get("comment"), properties, buckets=buckets)
+
+
+def count_rows(spark: SparkSession, table: str) -> int:
+    """The stored rows, from Parquet footers alone; 0 if there is no such table."""
+    return read(spark, table).count() if exists(spark, table) else 0
+
+
+def count_files(spark: SparkSession, table: str) -> int | None:
+    """How many files hold a table's rows; None for a view."""
+    if _catalog_entry(spark, table)["type"] == "VIEW":
+        return None
+    return read(spark, table).select("_metadata.file_path").distinct().count()
+
+
+def partitions(spark: SparkSession, table: str) -> list[Partition]:
+    listed = spark.sql(f"SHOW PARTITIONS {sql_name(table)}").collect()
+    return [_partition_at(row.partition, row.partition.count("/") + 1) for row in listed]
 
 
 def evenly_sized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -150,30 +194,35 @@ def append(rows: DataFrame, table: str, spec: TableSpec = PLAIN) -> None:
     if not exists(spark, table):
         replace(rows, table, spec)
         return
-    stored = read(spark, table).schema
-    needed = widen(stored, rows.schema)
-    if needed.fields[: len(stored)] != stored.fields:
-        _redefine(spark, table, needed)
-    elif added := StructType(needed.fields[len(stored) :]):
-        spark.sql(f"ALTER TABLE {sql_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
-    rows.to(spark.table(sql_name(table)).schema).write.insertInto(sql_name(table))
+    rows.to(_make_room(spark, table, rows.schema)).write.insertInto(sql_name(table))
 
 
 def append_once(
-    rows: DataFrame, table: str, label_column: str, label: str | int, comment: str | None = None
+    rows: DataFrame,
+    table: str,
+    label_column: str,
+    label: str | int,
+    comment: str | None = None,
+    split_by: str | None = None,
 ) -> bool:
-    """Add rows, all or none, as the one partition ``label``. False if the table already has it."""
-    spark = rows.sparkSession
+    """Add rows, all or none, as the partition ``label``. False if the table already has it.
+
+    With ``split_by``, that partition is divided further by one more column.
+    """
+    spark, labelled = rows.sparkSession, rows.withColumn(label_column, F.lit(label))
+    spec = TableSpec([label_column, *filter(None, [split_by])], comment)
     if not exists(spark, table):
-        schema = rows.withColumn(label_column, F.lit(label)).schema
-        spec = TableSpec([label_column], comment)
-        _declare(spark, table, schema, spec, _new_version_folder(spark, table))
+        _declare(spark, table, labelled.schema, spec, _new_version_folder(spark, table))
     partition = f"PARTITION ({quoted(label_column)} = {sql_string(str(label))})"
     if spark.sql(f"SHOW PARTITIONS {sql_name(table)} {partition}").collect():
         return False
-    folder = f"{_new_version_folder(spark, table)}/{label_column}={label}"
-    rows.write.parquet(folder)
-    spark.sql(f"ALTER TABLE {sql_name(table)} ADD {partition} LOCATION {sql_string(folder)}")
+    folders = [f"{_new_version_folder(spark, table)}/{label_column}={label}"]
+    fitted = labelled.to(_make_room(spark, table, labelled.schema)).drop(label_column)
+    fitted.write.parquet(folders[0], partitionBy=split_by)
+    if split_by:
+        names = storage.list_names(spark, folders[0])
+        folders = [f"{folders[0]}/{name}" for name in names if name.startswith(f"{split_by}=")]
+    _add_partitions(spark, table, spec, folders)
     return True
 
 
@@ -192,16 +241,14 @@ def replace_partitions(
     # No refresh here: it would discard whatever the caller has cached from this table.
     stored = spark.table(sql_name(table))
     spec = describe(spark, table)
-    spec = TableSpec(spec.partition_by, spec.comment, {**spec.properties, **(properties or {})})
-    folders = _partition_folders(stored, spec)
+    spec = dataclasses.replace(spec, properties={**spec.properties, **(properties or {})})
     candidate = _write_candidate(rows.to(widen(stored.schema, rows.schema)), table, spec)
-    written = spark.sql(f"SHOW PARTITIONS {sql_name(candidate)}").collect()
-    replaced = {*emptied, *(_partition_at(row.partition, spec) for row in written)}
-    kept = {
-        partition: folder
-        for partition, folder in folders.items()
-        if replaced.isdisjoint(partition[: depth + 1] for depth in range(len(partition)))
-    }
+    replaced, levels = {*emptied, *partitions(spark, candidate)}, len(spec.partition_by)
+    kept = [
+        folder
+        for folder in storage.partition_folders(spark, sql_name(table))
+        if replaced.isdisjoint(_partition_at(folder, levels)[: at + 1] for at in range(levels))
+    ]
     _add_partitions(spark, candidate, spec, kept)
     _swap(spark, table)
 
@@ -220,11 +267,14 @@ def unused_folders(spark: SparkSession, table: str) -> list[str]:
     They are safe to remove while no job is writing the table.
     """
     home = _versions_folder(spark, table)
-    versions = [read(spark, table), read_previous(spark, table)]
-    files = [uri for rows in versions if rows is not None for uri in rows.inputFiles()]
+    folders = []
+    for version in (table, table + PREVIOUS_SUFFIX):
+        if exists(spark, version) or version == table:
+            folders.append(_catalog_entry(spark, version)["location"])
+            if describe(spark, version).partition_by:
+                folders += storage.partition_folders(spark, sql_name(version))
     marker = home.rpartition("/")[2] + "/"
-    used = {uri.rpartition(marker)[2].partition("/")[0] for uri in files}
-    used.add(_catalog_entry(spark, table)["location"].rpartition("/")[2])
+    used = {folder.rpartition(marker)[2].partition("/")[0] for folder in folders}
     return [f"{home}/{name}" for name in storage.list_names(spark, home) if name not in used]
 
 
@@ -255,7 +305,10 @@ def _new_version_folder(spark: SparkSession, table: str) -> str:
 def _write_candidate(rows: DataFrame, table: str, spec: TableSpec) -> str:
     spark = rows.sparkSession
     candidate = _free_candidate_name(spark, table)
-    rows.write.saveAsTable(
+    writer = rows.write
+    if spec.buckets:
+        writer = writer.bucketBy(spec.buckets.count, spec.buckets.column)
+    writer.saveAsTable(
         sql_name(candidate),
         format="parquet",
         partitionBy=list(spec.partition_by) or None,
@@ -284,41 +337,46 @@ def _label(spark: SparkSession, table: str, spec: TableSpec) -> None:
 def _declare(
     spark: SparkSession, table: str, schema: StructType, spec: TableSpec, location: str
 ) -> None:
-    keys = ", ".join(map(quoted, spec.partition_by))
-    spark.sql(
-        f"CREATE TABLE {sql_name(table)} ({schema.toNullable().toDDL()}) USING parquet "
-        f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {sql_string(location)}"
-    )
+    clauses = [f"CREATE TABLE {sql_name(table)} ({schema.toNullable().toDDL()}) USING parquet"]
+    if spec.partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})")
+    if buckets := spec.buckets:
+        clauses.append(f"CLUSTERED BY ({quoted(buckets.column)}) INTO {buckets.count} BUCKETS")
+    spark.sql(" ".join([*clauses, f"LOCATION {sql_string(location)}"]))
     _label(spark, table, spec)
 
 
+def _make_room(spark: SparkSession, table: str, incoming: StructType) -> StructType:
+    """Add the columns and nested fields that the table lacks, and return its schema."""
+    stored = read(spark, table).schema
+    needed = widen(stored, incoming)
+    if needed.fields[: len(stored)] != stored.fields:
+        _redefine(spark, table, needed)
+    elif added := StructType(needed.fields[len(stored) :]):
+        spark.sql(f"ALTER TABLE {sql_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
+    return spark.table(sql_name(table)).schema
+
+
 def _redefine(spark: SparkSession, table: str, schema: StructType) -> None:
     """Declare the same files under a wider schema. ALTER TABLE cannot add nested fields."""
     spec = describe(spark, table)
     candidate = _free_candidate_name(spark, table)
     _declare(spark, candidate, schema, spec, _catalog_entry(spark, table)["location"])
     if spec.partition_by:
-        _add_partitions(spark, candidate, spec, _partition_folders(read(spark, table), spec))
+        _add_partitions(spark, candidate, spec, storage.partition_folders(spark, sql_name(table)))
     _swap(spark, table)
 
 
-def _partition_folders(stored: DataFrame, spec: TableSpec) -> dict[Partition, str]:
-    folders = {unquote(uri.rpartition("/")[0]) for uri in stored.inputFiles()}
-    return {_partition_at(folder, spec): folder for folder in folders}
-
-
-def _partition_at(folder: str, spec: TableSpec) -> Partition:
+def _partition_at(folder: str, levels: int) -> Partition:
     """The values in a path that ends like ``channel=Internet/yyyymm=202401``."""
-    levels = folder.split("/")[-len(spec.partition_by) :]
-    values = (unquote(level.partition("=")[2]) for level in levels)
+    values = (unquote(level.partition("=")[2]) for level in folder.split("/")[-levels:])
     return tuple(None if value == _NULL_PARTITION else value for value in values)
 
 
-def _add_partitions(
-    spark: SparkSession, table: str, spec: TableSpec, folders: Mapping[Partition, str]
-) -> None:
+def _add_partitions(spark: SparkSession, table: str, spec: TableSpec, folders: list[str]) -> None:
     clauses = []
-    for partition, folder in folders.items():
+    for folder in folders:
+        partition = _partition_at(folder, len(spec.partition_by))
         values = ", ".join(
             f"{quoted(name)} = {'NULL' if value is None else sql_string(value)}"
             for name, value in zip(spec.partition_by, partition, strict=True)

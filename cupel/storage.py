@@ -1,7 +1,8 @@
-"""The few file system calls that the DataFrame API lacks, made with Spark's own credentials."""
+"""The few file system and catalog calls that the DataFrame API lacks, made through Spark's JVM."""
 
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,14 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def partition_folders(spark: SparkSession, table: str) -> list[str]:
+    """Where the catalog has each partition of a table, named as in SQL. No file is listed."""
+    state = spark._jsparkSession.sessionState()
+    name, every = state.sqlParser().parseTableIdentifier(table), spark._jvm.scala.Option.empty()
+    partitions = state.catalog().listPartitions(name, every).toIndexedSeq()
+    return [unquote(partitions.apply(at).location().toString()) for at in range(partitions.size())]
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

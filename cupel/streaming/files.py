@@ -1,40 +1,28 @@
 """Stream a landing folder into a bronze table.
 
 A CSV or JSON stream needs its schema before it starts, which rules out new and reordered columns.
-So the stream here carries the *listing*: Spark's file source remembers which files it has handed
-over, and each micro-batch goes through the same loader as a batch load.
+So the stream carries *arrivals*: one row per new file, found by an anti-join of the folder's
+listing and appended to a Parquet folder that Spark's file source follows. Each micro-batch stays a
+DataFrame, goes through the same loader as a batch load, and is stored before Spark commits it.
 """
 
-import math
 import time
 from collections.abc import Callable
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel import storage
 from cupel.errors import LoadError
-from cupel.functions import names
+from cupel.frames import cached
 from cupel.plans.discovery import TablePlan
 from cupel.plans.loader import TableLoader
-from cupel.session import unique_token
-from cupel.sources import landing, tables
-from cupel.sources.landing import FileSet
+from cupel.sources import tables
 from cupel.streaming import sinks
 
 type BatchListener = Callable[[str, int, int], None]
 
-# A backlog of any size is loaded in path order, this many files at a time.
-FILES_PER_LOAD = 100_000
-# Spark's file source repeats a micro-batch's whole list of paths for each one that looks like a
-# glob, such as 'a[1].csv'. Micro-batches are sized to keep that product under this bound.
-MAX_REPEATED_PATHS = 40_000
-# A continuous stream cannot know what names are to come.
-CONTINUOUS_FILES_PER_BATCH = 1_000
-
-# Spark otherwise ignores a file that is over a week older than the newest one it has seen.
-_NEVER_TOO_OLD = "36500d"
+_ARRIVALS = "rel_path string, ext string, size_bytes bigint, landed_at timestamp, found_at bigint"
 _POLL_SECONDS = 0.02
 
 
@@ -53,23 +41,34 @@ class TableStream:
         on_batch: BatchListener | None = None,
     ):
         self.files_loaded = 0
-        self._loader = loader
+        self.loader = loader
+        self._spark = spark
         self._on_batch = on_batch
+        self._surveyed_until = -1
         checkpoint = checkpoint_path(spark, loader)
-        self._queue = _FileQueue(spark, checkpoint)
-        self._queue.drain(self._load_files)
+        self._arrivals = storage.make_folder(spark, f"{checkpoint}/arrivals")
+        self.look_for_files(loader.plan)
 
-        chosen = loader.job.max_files_per_batch or (interval and CONTINUOUS_FILES_PER_BATCH)
-        forced = _safe_batch_size(loader.plan)
-        # A backlog that is cut up only for Spark's sake is put together again before it is loaded.
-        store = self._queue.add if forced and not chosen else self._load_batch
-        batch_size = min(filter(None, (chosen, forced)), default=None)
-        self.query = sinks.start(self._arrivals(batch_size), store, checkpoint, interval)
+        one_list_at_a_time = {"maxFilesPerTrigger": 1} if loader.job.max_files_per_batch else {}
+        arrivals = spark.readStream.schema(_ARRIVALS).options(**one_list_at_a_time)
+        self.query = sinks.start(
+            arrivals.parquet(self._arrivals), self._load_batch, f"{checkpoint}/progress", interval
+        )
 
-    def finish(self) -> None:
-        """Block until a stream without an interval has loaded its backlog."""
-        self.query.awaitTermination()
-        self._queue.drain(self._load_files)
+    def look_for_files(self, plan: TablePlan) -> None:
+        """Put the plan's files that have not arrived before on the stream."""
+        self.loader.plan = plan
+        listing = plan.files.listing().where(F.col("ext").isin(*plan.formats))
+        new = listing.join(self._arrived(), "rel_path", "left_anti").select(
+            "rel_path", "ext", "size_bytes", "landed_at", F.lit(time.time_ns()).alias("found_at")
+        )
+        with cached(new):
+            if not new.count():
+                return
+            limit = self.loader.job.max_files_per_batch or 0
+            # Lists that are written one after the other are also streamed in path order.
+            lists = new.orderBy("rel_path").coalesce(1) if limit else new.hint("rebalance")
+            lists.write.option("maxRecordsPerFile", limit).parquet(self._arrivals, mode="append")
 
     def wait_for_files(self, count: int) -> None:
         """Block until this stream has stored ``count`` files in all. Raises if it ends first."""
@@ -79,79 +78,33 @@ class TableStream:
             time.sleep(_POLL_SECONDS)
 
     def stop(self) -> None:
-        """Let a continuous stream load what has landed and record it, then stop it."""
+        """Let a continuous stream load what has arrived and record it, then stop it."""
         try:
             self.query.processAllAvailable()
         finally:
             self.query.stop()
 
-    def _arrivals(self, batch_size: int | None) -> DataFrame:
-        """The table's new files.
-
-        The patterns cover every spelling of its name, including those that first appear while the
-        stream is running, and spare it from listing the folders of other tables.
-        """
-        job, plan = self._loader.job, self._loader.plan
-        spark, root = plan.files.spark, plan.files.root
-        spellings = names.spellings_glob(plan.name.partition(landing.COLLISION_SEPARATOR)[0])
-        if job.naming == "folder":
-            watched = FileSet(spark, root, (f"{names.glob_literal(root)}/{spellings}",))
-        else:
-            watched = FileSet(spark, root, (f"{names.glob_literal(root)}/*",), spellings)
-        listing = spark.readStream.load(
-            watched.patterns[0],
-            format="binaryFile",
-            schema="path string, modificationTime timestamp, length bigint, content binary",
-            recursiveFileLookup=True,
-            pathGlobFilter=watched.name_filter(plan.formats),
-            maxFileAge=_NEVER_TOO_OLD,
-            **({"maxFilesPerTrigger": batch_size} if batch_size else {}),
-        )
-        routed = landing.route(watched.listing(listing), job.naming)
-        if job.separate_collisions:
-            return routed.where(F.col("source").isin(*plan.sources)).select("rel_path", "ext")
-        return routed.where(F.col("table_name") == plan.name).select("rel_path", "ext")
+    def _arrived(self) -> DataFrame:
+        return self._spark.read.schema(_ARRIVALS).parquet(self._arrivals)
 
     def _load_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        before = self.files_loaded
-        self._load_files(arrivals)
+        if self.loader.job.max_files_per_batch:
+            self._survey_backlog(arrivals)
+        files = self.loader.plan.files.only(arrivals)
+        if files.chosen.count:
+            self.loader.load(files, files.chosen.formats)
+        self.files_loaded += files.chosen.count
         if self._on_batch:
-            self._on_batch(self._loader.plan.name, batch_id, self.files_loaded - before)
-
-    def _load_files(self, arrivals: DataFrame) -> None:
-        for files in batched(arrivals.orderBy("rel_path").toLocalIterator(), FILES_PER_LOAD):
-            chosen = self._loader.plan.files.at(file.rel_path for file in files)
-            self._loader.load(chosen, sorted({file.ext for file in files}))
-            self.files_loaded += len(files)
-
-
-class _FileQueue:
-    """Files that the stream has handed over but that are not loaded yet, kept in its checkpoint."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        self._spark = spark
-        self._queued, self._drained = f"{checkpoint}/queued", f"{checkpoint}/drained"
-        self._run = unique_token()
-
-    def add(self, arrivals: DataFrame, _: int) -> None:
-        arrivals.hint("rebalance").write.parquet(f"{self._queued}/{self._run}", mode="append")
-
-    def drain(self, load: Callable[[DataFrame], None]) -> None:
-        """Load whatever this run, or one that stopped early, has queued."""
-        runs = set(storage.list_names(self._spark, self._queued))
-        runs -= set(storage.list_names(self._spark, self._drained))
-        if runs:
-            reader = self._spark.read.schema("rel_path string, ext string")
-            load(reader.parquet(*[f"{self._queued}/{run}" for run in runs]).distinct())
-        for run in runs:
-            storage.make_folder(self._spark, f"{self._drained}/{run}")
-
-
-def _safe_batch_size(plan: TablePlan) -> int | None:
-    files = plan.file_counts.total()
-    if plan.glob_like_files * files <= MAX_REPEATED_PATHS:
-        return None
-    return math.isqrt(MAX_REPEATED_PATHS * files // plan.glob_like_files)
+            self._on_batch(self.loader.plan.name, batch_id, files.chosen.count)
+
+    def _survey_backlog(self, arrivals: DataFrame) -> None:
+        """Before the first part of a backlog is stored, let the loader see all of it."""
+        found_at = arrivals.agg(F.min("found_at")).collect()[0][0] or -1
+        if found_at > self._surveyed_until:
+            backlog = self._arrived().where(F.col("found_at") >= found_at)
+            files = self.loader.plan.files.only(backlog)
+            self.loader.survey(files, files.chosen.formats)
+            self._surveyed_until = backlog.agg(F.max("found_at")).collect()[0][0]
 
 
 def checkpoint_path(spark: SparkSession, loader: TableLoader) -> str:

@@ -72,12 +72,16 @@ def _apply(orders: DataFrame, batch_id: int, table: str) -> None:
 
 
 def _enter_in_ledger(orders: DataFrame, touched: Column, batch_id: int, ledger: str) -> DataFrame:
-    """Record, once, the orders that this stream has not counted yet, and return them."""
+    """Record, once, the orders that this stream has not counted yet, and return them.
+
+    The ledger is partitioned by month, so only the touched months' files are opened.
+    """
     spark, entry = orders.sparkSession, F.col(sinks.MICRO_BATCH)
     uncounted = without_nulls(orders.select(*_ORDER_IN_GROUP), ["sales_order_number"])
     if batch_id > 0:
         of_this_stream = entry.startswith(sinks.stream_id(orders))
         counted = tables.read(spark, ledger).where(of_this_stream & touched)
         uncounted = not_yet_in(uncounted, counted, _ORDER_IN_GROUP)
-    sinks.append_micro_batch(uncounted.sortWithinPartitions("yyyymm"), batch_id, ledger)
+    by_month = tables.evenly_sized(uncounted, ["yyyymm"])
+    sinks.append_micro_batch(by_month, batch_id, ledger, split_by="yyyymm")
     return tables.read(spark, ledger).where(entry == sinks.batch_label(orders, batch_id))

@@ -34,9 +34,12 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
     return f"{stream_id(batch)}-{batch_id}"
 
 
-def append_micro_batch(rows: DataFrame, batch_id: int, table: str) -> bool:
+def append_micro_batch(
+    rows: DataFrame, batch_id: int, table: str, split_by: str | None = None
+) -> bool:
     """Store a micro-batch as a partition of its own. False if this is a replay of a stored one."""
-    return tables.append_once(rows, table, MICRO_BATCH, batch_label(rows, batch_id))
+    label = batch_label(rows, batch_id)
+    return tables.append_once(rows, table, MICRO_BATCH, label, split_by=split_by)
 
 
 def append_stream(

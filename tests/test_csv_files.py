@@ -18,6 +18,8 @@ from cupel.sources.landing import FileSet
 from cupel.sources.settings import FAULTS, TableSettings
 from tests.support import frame, in_order, tuples
 
+_FIELDS = st.text('ab ,|\t"\\$é\n\ufdd3\ufdd4')
+
 
 def written(rows, **dialect) -> str:
     text = io.StringIO()
@@ -31,7 +33,7 @@ def rescued(table):
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(
-    rows=st.lists(st.lists(st.text('ab ,|\t"\\$é\n'), min_size=1, max_size=5), min_size=20),
+    rows=st.lists(st.lists(_FIELDS, min_size=1, max_size=5), min_size=20),
     delimiter=st.sampled_from(",|\t$"),
     escape=st.sampled_from('"\\'),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
@@ -69,7 +71,7 @@ def test_a_file_that_lands_during_a_load_is_left_for_the_next(spark, landing):
 
 
 def test_more_files_than_can_be_broadcast(landing, configure, monkeypatch):
-    monkeypatch.setattr(records, "BROADCAST_FILES", 1)
+    monkeypatch.setattr("cupel.sources.landing.BROADCAST_FILES", 1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = landing.load({"a.csv": "id,v\n1,x\n", "b.csv": "v,id\ny,2\n"})
     assert tuples(table, "id", "v") == [(1, "x"), (2, "y")]
@@ -100,6 +102,15 @@ def test_white_space_is_no_record_but_empty_fields_are_one(landing, multiline):
     assert tuples(table, "a", "b") == [(None, None), (None, None), ("a", "b")]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_no_character_is_special_to_the_reader(landing, multiline):
+    rare = [chr(point) for point in (0, 1, 0x1F, 0x85, 0x2028, 0xFFFF, *range(0xFDD0, 0xFDD6))]
+    rows = [(f"{mark}x{mark}", f"a{mark}b,", f"{mark}y") for mark in rare]
+    files = {"a.csv": written([("a", "b", "c"), *rows])}
+    table = landing.load(files, read_options={"multiLine": multiline})
+    assert tuples(table, "a", "b", "c", "_rescued_data") == in_order((*row, None) for row in rows)
+
+
 def test_a_pinned_schema_rescues_what_it_cannot_hold(landing):
     body = "v,id,note\n10,1,\noops,2,\n30,3,kept,spare,\n"
     table = landing.load({"a.csv": body}, schema="Id int, v int")
@@ -148,6 +159,10 @@ def test_good_and_quarantined_records_add_up_to_the_input(landing):
         ("# note\na,b\n# note\nNA,2\n", {"comment": "#", "nullValue": "NA"}, [(None, 2)]),
         ("a,b\né,1\n".encode("latin-1"), {"encoding": "ISO-8859-1"}, [("é", 1)]),
         ("a,b\r1,2\r", {"lineSep": "\r"}, [(1, 2)]),
+        ('a,b\n"",\n', {"emptyValue": "(none)"}, [("(none)", None)]),
+        ("a;b\n1.234,5;1.5\n", {"sep": ";", "locale": "de-DE"}, [(1234.5, "1.5")]),
+        ("a;b\n1,234.5;1,5\n", {"sep": ";", "locale": "en-US"}, [(1234.5, "1,5")]),
+        ("a,b\n1,2\n3\n4,5,6\n", {"mode": "dropMalformed"}, [(1, 2)]),
         ("a,b\n007,1\n", {"inferSchema": False}, [("007", "1")]),
         (
             ' a , b \n 1 , " x " \n 2 , y z \n',
@@ -177,6 +192,6 @@ def test_settings_precedence_and_validation():
         "delimiter": ";",
     }
     mistakes = {"read_options": {"delimeter": ";"}}, {"formats": ["xml"]}, {"by_position": True}
-    for mistake in mistakes:
+    for mistake in (*mistakes, {"read_options": {"mode": "lenient"}}):
         with pytest.raises(ValueError):
             TableSettings(**mistake)

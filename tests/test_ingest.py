@@ -1,6 +1,7 @@
 """The ingest as a whole: preflight, routing, repeats, overwrites and streams of files."""
 
 import os
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -8,13 +9,15 @@ import pytest
 from pyspark.errors import PythonException
 
 from cupel import storage
-from cupel.errors import PreflightError
-from cupel.plans import bronze
+from cupel.errors import LimitError, PreflightError
+from cupel.frames import METADATA_LIMIT_SETTING, materialize
+from cupel.plans import bronze, feeds, history
 from cupel.plans.discovery import METHODS, Ingest
 from cupel.sources import tables
 from cupel.sources.archive import restore
+from cupel.sources.landing import FileSet
 from cupel.sources.settings import TableSettings
-from cupel.streaming import files as file_streams
+from cupel.streaming.watch import ingest_continuously
 from tests.support import frame, tuples
 
 NO_DEDUPE = {"t": TableSettings(dedupe=False)}
@@ -125,25 +128,109 @@ def test_a_stream_reads_each_file_once_however_old(spark, landing):
     assert tuples(landing.table("t"), "n") == [("2",), ("3",), ("word",)]
 
 
-def test_a_large_backlog_is_loaded_in_path_order(landing, monkeypatch):
-    monkeypatch.setattr(file_streams, "FILES_PER_LOAD", 1)
-    landing.drop({"t/b.csv": "n\n1\n2", "t/a.csv": "n\n1"}).ingest(method="stream")
-    assert tuples(landing.table("t"), "n", "_ingest_file_path") == [(1, "t/a.csv"), (2, "t/b.csv")]
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_backlog_gives_the_same_table_however_it_is_cut(landing, files_per_batch):
+    landing.drop({"t/b.csv": "n\n10\n10.5", "t/a.csv": "n\n10"})
+    os.utime(landing.folder / "t/b.csv", (0, 0))
+    landing.ingest(method="stream", max_files_per_batch=files_per_batch)
+    assert dict(landing.table("t").dtypes)["n"] == "double"
+    assert tuples(landing.table("t"), "n", "_ingest_file_name") == [(10, "a.csv"), (10.5, "b.csv")]
 
 
-def test_a_backlog_of_glob_like_names_is_one_load_that_survives_a_crash(landing, monkeypatch):
-    monkeypatch.setattr(file_streams, "MAX_REPEATED_PATHS", 1)
-    landing.drop({"t/b[1].csv": "n\n1\n2", "t/a[1].csv": "n\n1"})
-    os.utime(landing.folder / "t/b[1].csv", (0, 0))
-    landing.ingest(method="stream")
+@pytest.mark.parametrize("count", [2, 600])
+def test_glob_like_names_are_stored_before_their_micro_batch_ends(spark, landing, count):
+    landing.drop({f"t/part[{n}].csv": f"n\n{n}" for n in range(count)})
+    seen = []
 
-    landing.drop({"t/c[1].csv": "n\n3"})
-    with monkeypatch.context() as patched:
-        patched.setattr(file_streams.TableStream, "finish", lambda s: s.query.awaitTermination())
-        assert landing.ingest(method="stream")["t"].rows_written == 0
-    landing.ingest(method="stream")
-    stored = tuples(landing.table("t"), "n", "_ingest_file_name")
-    assert stored == [(1, "a[1].csv"), (2, "b[1].csv"), (3, "c[1].csv")]
+    def note(_, batch_id, files):
+        seen.append((batch_id, files, landing.table("t").count()))
+
+    bronze.ingest(spark, replace(landing.job, method="stream"), note)
+    assert seen == [(0, count, count)]
+
+
+def test_a_choice_of_files_opens_none_outside_its_bounds(spark, landing):
+    landing.drop({f"{name}.json": "{}" for name in "abcde"})
+    os.utime(landing.folder / "b.json", (0, 0))
+    folder = FileSet.under(spark, landing.job.root)
+    chosen = folder.only(materialize(folder.listing().where("rel_path IN ('a.json', 'd.json')")))
+    scan = chosen.scan(spark.read.format("text"), "json")
+    for unwanted in ("b.json", "e.json"):
+        (landing.folder / unwanted).unlink()
+    assert scan.count() == 3
+    assert [uri[-6:] for (uri,) in tuples(chosen.keep_chosen(scan), "uri")] == ["a.json", "d.json"]
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_a_colon_in_a_file_name(landing, method):
+    landing.drop({"t/2024-01-01T10:00:00.csv": "n\n1", "u/10:00.json": '[{"n": 2}]'})
+    report = landing.ingest(method=method)
+    assert [(row.exception, row.table_rows) for row in report.values()] == [(None, 1)] * 2
+
+
+def test_named_tables_load_however_many_other_sources_there_are(landing, configure):
+    configure({METADATA_LIMIT_SETTING: "3"})
+    landing.drop({f"s{n}.csv": "n\n1" for n in range(10)})
+    assert landing.ingest(tables=["s7"])["s7"].table_rows == 1
+    statuses = [row.status for row in landing.ingest(max_tables=2, mode="dry-run").values()]
+    assert statuses == ["SKIPPED"] * 2 + ["OVER_CAP"] * 8
+    with pytest.raises(LimitError, match=METADATA_LIMIT_SETTING):
+        landing.ingest()
+
+
+def test_colliding_sources_keep_their_tables_when_a_file_comes_again(landing):
+    landing.drop({"a-b/1.csv": "n\n1", "A B/1.csv": "n\n2"})
+    os.utime(landing.folder / "a-b/1.csv", (1, 1))
+    landing.ingest(separate_collisions=True)
+    landing.drop({"a-b/1.csv": "n\n1", "a.b/1.csv": "n\n3"})
+    os.utime(landing.folder / "a.b/1.csv", (0, 0))
+    report = landing.ingest(separate_collisions=True)
+    stored = {name: tuples(landing.table(name), "n") for name in report}
+    assert stored == {"a_b": [(1,)], "a_b__2": [(2,)], "a_b__3": [(3,)]}
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_failfast_stores_nothing_and_is_recorded(spark, landing, method):
+    landing.drop({"t/a.csv": "n\n1", "t/b.csv": "n\nword", "u.csv": "n\n1"})
+    strict = TableSettings(read_options={"mode": "FAILFAST"}, column_types="n int")
+    report = landing.ingest(defaults=strict, method=method, max_files_per_batch=1)
+    assert "t/b.csv" in report["t"].exception
+    assert tables.list_tables(spark, landing.job.bronze_schema) == ["u"]
+    recorded = history.read_history(spark, landing.job.bronze_schema)
+    assert tuples(recorded, "table_name", "ingest_mode", "operation", "version", "status") == [
+        ("t", method, None, None, "ERROR"),
+        ("u", method, "Created", 0, "OK"),
+    ]
+
+
+def test_a_feed_catches_up_and_follows_new_columns_and_overwrites(spark, landing):
+    moment = datetime(2024, 1, 1)
+    landing.drop({"t/a.csv": "n\n1"}).ingest(change_feeds=True, load_time=moment)
+    landing.drop({"t/b.csv": "n,v\n2,x"}).ingest(load_time=moment)
+    assert landing.ingest(change_feeds=True)["t"].feed_version == 1
+    assert landing.ingest(change_feeds=True)["t"].feed_version is None
+    table = landing.drop({"t/a.csv": "n\n3"}).ingest(change_feeds=True, overwrite=True)["t"]
+    changes = feeds.read_changes(spark, feeds.feed_of(table.table_full_name), first=0)
+    assert tuples(changes, feeds.VERSION, "_change_type", "n", "v") == [
+        (0, "insert", 1, None),
+        (1, "insert", 2, "x"),
+        (2, "delete", 1, None),
+        (2, "delete", 2, "x"),
+        (2, "insert", 2, "x"),
+        (2, "insert", 3, None),
+    ]
+    stored = landing.table("t")
+    assert tuples(feeds.replay(changes, ["_input_record_hash"]), *stored.columns) == tuples(stored)
+
+
+def test_a_large_batch_never_shuffles_the_stored_hashes(landing, monkeypatch, configure, capsys):
+    landing.load({"a.csv": "n\n1\n2"}, hash_buckets=3)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("cupel.operators.dedupe.BROADCAST_KEYS", 0)
+    append = tables.append
+    monkeypatch.setattr(tables, "append", lambda rows, *rest: rows.explain() or append(rows, *rest))
+    assert tuples(landing.load({"b.csv": "n\n2\n3"}), "n") == [(1,), (2,), (3,)]
+    assert re.search(r"Sort .*\n.*Filter .*\n.*Bucketed: true", capsys.readouterr().out)
 
 
 def test_a_replayed_micro_batch_is_stored_once(spark, landing):
@@ -160,15 +247,24 @@ def test_a_replayed_micro_batch_is_stored_once(spark, landing):
 
 def test_a_stopped_continuous_stream_leaves_a_checkpoint(spark, landing):
     job, batches = replace(landing.job, method="stream", tables=["t"]), []
-    with bronze.ingest_continuously(spark, job, "200 milliseconds") as streams:
+    with ingest_continuously(spark, job, "200 milliseconds") as watch:
         restore(frame(spark, "rel_path string, body string", [("T/a.json", '{"n":1}')]), job.root)
-        streams["t"].wait_for_files(1)
-        assert tuples(landing.table("t"), "n") == [(1,)]
-    assert not streams["t"].query.isActive
+        watch.streams["t"].wait_for_files(1)
+        assert tuples(landing.table("t"), "n") == [(1,)] and watch.is_healthy()
+    assert not watch.streams["t"].query.isActive
     bronze.ingest(spark, job, lambda *batch: batches.append(batch))
     assert batches == []
 
 
+def test_a_watch_takes_new_sources_and_reports_those_that_cannot_start(spark, landing):
+    job = replace(landing.drop({"---/a.csv": "n\n1"}).job, method="stream")
+    with ingest_continuously(spark, job, "200 milliseconds") as watch:
+        restore(frame(spark, "rel_path string, body string", [("new/a.csv", "n\n1")]), job.root)
+    expected = [("", "ERROR", 0), ("new", "OK", 1)]
+    for rows in (watch.report, history.read_history(spark, job.bronze_schema)):
+        assert tuples(rows, "table_name", "status", "rows_written") == expected
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, landing):
     archive = frame(spark, "rel_path string, body string", [("a/../../out.csv", "x")])
     with pytest.raises(PythonException, match="leaves the landing folder"):

@@ -3,14 +3,16 @@
 import json
 from decimal import Decimal
 
-from hypothesis import given, settings
+import pytest
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cupel.functions import json_text
 from cupel.sources import records
-from cupel.sources.json_files import BROKEN_RECORD
-from tests.support import frame, tuples
+from cupel.sources.json_files import BROKEN_RECORD, JsonReader
+from cupel.sources.landing import FileSet
+from cupel.sources.settings import TableSettings
+from tests.support import tuples, write_files
 
 _TEXTS = st.text('aB É",:{}[]\\1.null', max_size=8)
 
@@ -37,17 +39,87 @@ def rescued(table):
     return [json.loads(text) for (text,) in tuples(table, "_rescued_data") if text]
 
 
-@settings(max_examples=25, deadline=None, database=None, derandomize=True)
-@given(objects=st.lists(_objects(_VALUES), min_size=10, max_size=20), escaped=st.booleans())
-def test_canonical_text_agrees_with_the_standard_library(spark, objects, escaped):
-    rows = frame(spark, "text string", [(json.dumps(o, ensure_ascii=escaped),) for o in objects])
-    parsed = json_text.parse_object(json_text.with_lower_case_names(F.col("text")))["content"]
-    texts = rows.select(json_text.without_null_members(F.to_json(parsed))).collect()
+@settings(
+    max_examples=6,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+@given(objects=st.lists(_objects(_VALUES), min_size=60, max_size=80), escaped=st.booleans())
+def test_canonical_text_agrees_with_the_standard_library(spark, tmp_path_factory, objects, escaped):
+    body = "\n".join(json.dumps(value, ensure_ascii=escaped) for value in objects)
+    files = FileSet.under(spark, write_files(tmp_path_factory.mktemp("json"), {"a.json": body}))
+    with JsonReader(files, TableSettings(read_options={"multiLine": False})) as reader:
+        typed = reader.typed(TableSettings(schema="a string, b array<string>").declared())
+        texts = typed.select(F.col(records.AS_SENT)[0]).collect()
     assert [json.loads(text) for (text,) in texts] == list(map(normalised, objects))
 
 
+@pytest.mark.parametrize("declared", ["schema", "column_types"])
+def test_the_quick_reading_equals_the_exact_one(spark, tmp_path, monkeypatch, declared):
+    values = """
+        1 -0 1.5 1.50 1.0 1e3 0.0000001 123456789.25 99999999999999999999 true null "7" "a" ""
+        "a\\"b" "\\u00e9" "x:null" [] [1,null,"a"] [1.50] [[1]] {} {"x":1} {"X":1}
+        {"x":null} {"x":"a"} {"y":1,"x":2}
+    """.split()
+    lines = [f'{{"{name}": {value}, "z": null}}' for name in "nstaNomvq" for value in values]
+    files = FileSet.under(spark, write_files(tmp_path, {"a.json": "\n".join(lines)}))
+    nested = "a array<int>, o struct<x: int>, m map<string, string>, v variant"
+    chosen = TableSettings(**{declared: f"n int, s string, t double, {nested}"})
+
+    def read():
+        with JsonReader(files, chosen) as reader:
+            return reader.typed(chosen.declared()).withColumn("v", F.to_json("v")).collect()
+
+    quickly = read()
+    with JsonReader(files, chosen) as reader:
+        assert reader._with_texts(chosen.declared()).where("is_plain").count() > len(lines) / 5
+    monkeypatch.setattr(JsonReader, "_is_plain", lambda *_: F.lit(False))
+    assert quickly == read()
+
+
+def test_text_after_a_whole_value_breaks_the_record(landing):
+    line = '{"customer_key":2},"full_name":"LOST"'
+    body = '[{"customer_key":4}],"more":[{"customer_key":5}]'
+    files = {"lines.json": f'{{"customer_key":1}}\n{line}\n{{"a":1}},{{"a":2}}', "array.json": body}
+    table = landing.load(files)
+    assert tuples(table, "customer_key") == [(None,), (None,), (None,), (1,)]
+    assert rescued(table) == [{BROKEN_RECORD: text} for text in (body, '{"a":1},{"a":2}', line)]
+
+
+def test_nested_scalars_and_rare_characters_stay_as_written(landing):
+    lines = '{"tags":["a",1.50],"at":{"code":12345}}\n{"at":{"code":1.5},"name":"\ufdd01.0"}'
+    table = landing.load({"a.json": lines}, column_types="at struct<code: string>")
+    assert tuples(table, "at.code", "tags", "name", "_rescued_data") == [
+        ("1.5", None, "\ufdd01.0", None),
+        ("12345", ["a", "1.50"], None, None),
+    ]
+
+
+def test_nesting_survives_any_number_of_strays(landing):
+    table = landing.load({"a.json": '{"tags":["a"]}\n' + '{"tags":"none"}\n' * 500}, dedupe=False)
+    assert tuples(table.groupBy("tags", "_rescued_data").count()) == [
+        (None, '{"tags":"none"}', 500),
+        (["a"], None, 1),
+    ]
+
+
+def test_comments_and_single_quotes_need_their_options(landing):
+    files = {
+        "lines.json": "// exported\n{'a': 'it\\u0027s // text'} // note\n/* gap */\n{'a': 'b'} c",
+        "array.json": "[ /* first */ {'a': \"d\"},\n {\"a\": 'e'}] // end",
+    }
+    table = landing.load(files, read_options={"allowComments": True, "allowSingleQuotes": True})
+    assert tuples(table, "a") == [(None,), ("d",), ("e",), ("it's // text",)]
+    assert rescued(table) == [{BROKEN_RECORD: "{'a': 'b'} c"}]
+    only_comments = {"t": TableSettings(read_options={"allowComments": True})}
+    landing.ingest(overrides=only_comments, overwrite=True)
+    assert len(rescued(landing.table("t"))) == landing.table("t").count() == 2
+
+
 def test_lines_arrays_and_single_objects_load_together(landing, monkeypatch):
-    monkeypatch.setattr(records, "BROADCAST_FILES", 1)
+    monkeypatch.setattr("cupel.sources.landing.BROADCAST_FILES", 1)
     files = {
         "lines.json": '{"a":1,"b":2}\n{"a":3,"b":4}',
         "array.json": '\ufeff[{"a": 5},\n {"B": 6}]',

@@ -16,6 +16,8 @@ from cupel.operators import cleaning, components, sales
 from cupel.operators.identity import shared_contact_links
 from cupel.operators.quantiles import exact_quantiles
 from cupel.retail import batch_loads, customers, dataset, gold, quality, settings, silver
+from cupel.sources import landing
+from cupel.sources.archive import list_archive
 from tests.support import frame, plan_of, tuples
 
 
@@ -93,6 +95,19 @@ def test_plans_aggregate_before_shuffling_and_stay_in_the_jvm(spark, sample_dir,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_a_few_groups_never_shuffle_all_of_their_rows(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    files = landing.route(list_archive(dataset.read(spark, sample_dir, dataset.LANDING_ARCHIVE)))
+    assert "hashpartitioning" not in plan_of(landing.with_table_totals(files))
+    scores = spark.range(100).selectExpr("id % 3 AS score", "id AS merit")
+    plan = plan_of(exact_quantiles(scores, "merit", ["score"], parts=5))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_rollup_expands_sums_rather_than_lines(spark, sample_dir):
+    assert re.search(r"Expand .*\n.*HashAggregate", plan_of(gold.sales_rollup(spark, sample_dir)))
+
+
 def test_gold_reads_only_the_columns_that_it_needs(spark, sample_dir):
     plan = plan_of(gold.top_sales_preview(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan

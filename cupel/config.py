@@ -13,7 +13,7 @@ from cupel.plans.pipeline import Pipeline
 from cupel.plans.silver import SilverSettings
 from cupel.sources.settings import TableSettings
 
-_SECTIONS = {"schemas", "ingest", "bronze", "silver"}
+_SECTIONS = {"schemas", "ingest", "checks", "bronze", "silver"}
 _DEFAULT_SCHEMAS = {"bronze": "bronze", "silver": "silver", "gold": "gold"}
 
 
@@ -27,10 +27,12 @@ def read_pipeline(path: str | Path, **ingest_changes: Any) -> Pipeline:
         overrides = {name: TableSettings(**own) for name, own in document.get("bronze", {}).items()}
         cleaning = {name: _cleaning(own) for name, own in document.get("silver", {}).items()}
         parameters = {"root": "", **document.get("ingest", {}), **ingest_changes}
+        parameters["defaults"] = TableSettings(**parameters.get("defaults", {}))
         job = Ingest(bronze_schema=schemas["bronze"], overrides=overrides, **parameters)
+        checks = document.get("checks", {})
+        return Pipeline(job, schemas["silver"], schemas["gold"], cleaning, **checks)
     except (TypeError, ValueError) as mistake:
         raise PreflightError(f"{path}: {mistake}") from mistake
-    return Pipeline(job, schemas["silver"], schemas["gold"], cleaning)
 
 
 def _cleaning(section: Mapping[str, Any]) -> SilverSettings:

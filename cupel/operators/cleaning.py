@@ -4,14 +4,16 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from cupel.frames import without_nulls
 from cupel.functions.columns import all_of, any_of, column
-from cupel.functions.lineage import payload_columns
-from cupel.functions.text_types import LOSSLESS_TYPES, TYPES_BY_NAME
+from cupel.functions.lineage import RESCUED, payload_columns
+from cupel.functions.text_types import LOSSLESS_TYPES, TYPES_BY_NAME, fit
 from cupel.operators.dedupe import distinct_rows, latest_per_key, version_order
 
+RECOVERED = "_cupel_recovered"
+
 _COPIES = "_cupel_copies"
 _VERSIONS = "_cupel_versions"
 _BLANK = "_cupel_blank"
@@ -118,6 +120,28 @@ def account_for_rows(rows: DataFrame, keys: Sequence[str], amount: str) -> DataF
     )
 
 
+def recover_rescued(bronze: DataFrame, wider: StructType) -> DataFrame:
+    """Give columns wider types, and move the rescued values that now fit back into them.
+
+    Adds a flag that says whether a row got a value back.
+    """
+    rescued = F.from_json(RESCUED, "map<string, string>")
+    names = {name.lower(): name for name in bronze.columns}
+    values, returned = {}, []
+    for field in wider:
+        name, stored = field.name.lower(), column(field.name)
+        recovered = F.when(stored.isNull(), fit(rescued[name], field.dataType))
+        values[names[name]] = F.coalesce(stored.cast(field.dataType), recovered)
+        returned.append(F.when(recovered.isNotNull(), name))
+    left = F.map_filter(rescued, lambda name, _: ~F.array_contains(RECOVERED, name))
+    return (
+        bronze.withColumn(RECOVERED, F.array_compact(F.array(*returned)))
+        .withColumns(values)
+        .withColumn(RESCUED, F.nullif(F.to_json(left), F.lit("{}")))
+        .withColumn(RECOVERED, F.size(RECOVERED) > 0)
+    )
+
+
 def narrowest_types(rows: DataFrame) -> dict[str, str]:
     """For each text column of the payload, the narrowest type that loses none of its values."""
     texts = [n for n in payload_columns(rows) if isinstance(rows.schema[n].dataType, StringType)]

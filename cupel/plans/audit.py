@@ -31,7 +31,8 @@ LAYER_CHECKS = {
 
 
 def _duplicate_rows(rows: DataFrame, _: TableSpec) -> int:
-    return rows.count() - distinct_rows(rows, lineage.payload_columns(rows)).count()
+    content = lineage.payload_columns(rows) + [n for n in rows.columns if n == lineage.RESCUED]
+    return rows.count() - distinct_rows(rows, content).count()
 
 
 def _raw_layer_columns(rows: DataFrame, _: TableSpec) -> int:
@@ -67,7 +68,7 @@ def verify_tables(
                 "table_name": name,
                 "check_name": check,
                 "observed": observed,
-                "passed": observed == 0 if check.startswith("no_") else bool(observed),
+                "passed": _passes(check, observed),
             }
             for check, observed in _observe(spark, f"{schema}.{name}", checks).items()
         ]
@@ -75,6 +76,21 @@ def verify_tables(
     return local_frame(spark, chain.from_iterable(in_parallel(spark, verify, names)), CHECKS)
 
 
+def failed_checks(
+    spark: SparkSession, table: str, checks: Sequence[str], partition_by: Sequence[str] = ()
+) -> list[str]:
+    """The checks that one table fails, and 'partitioned' if it is not laid out by these columns."""
+    observed = _observe(spark, table, checks)
+    if observed["exists"] and partition_by:
+        layout = {name.lower() for name in tables.describe(spark, table).partition_by}
+        observed["partitioned"] = layout >= {name.lower() for name in partition_by}
+    return [check for check, number in observed.items() if not _passes(check, number)]
+
+
+def _passes(check: str, observed: int | None) -> bool:
+    return observed == 0 if check.startswith("no_") else bool(observed)
+
+
 def _observe(spark: SparkSession, table: str, checks: Sequence[str]) -> dict[str, int | None]:
     if not tables.exists(spark, table):
         return {"exists": 0}
@@ -95,7 +111,7 @@ def inventory(spark: SparkSession, schema: str) -> DataFrame:
             "column_count": len(rows.columns),
             "payload_columns": len(lineage.payload_columns(rows)),
             "row_count": rows.count(),
-            "file_count": len(rows.inputFiles()),
+            "file_count": tables.count_files(spark, table),
             "partition_by": ",".join(spec.partition_by),
             "comment": spec.comment,
         }

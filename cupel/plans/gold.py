@@ -1,15 +1,17 @@
 """Publish the gold layer from the silver schema."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import PreflightError, QualityError
-from cupel.frames import bounded_rows
+from cupel.frames import metadata_rows, union_all
 from cupel.functions.columns import any_of, is_among, quoted
 from cupel.operators import customers, sales
+from cupel.plans.upsert import DISPLACED
 from cupel.sources import tables
 from cupel.sources.tables import Partition, TableSpec
 
@@ -19,7 +21,8 @@ ORDER_SKETCHES = "gold_order_sketches"
 SALES_BASE = "sales_base"
 
 LIFETIME_VALUE_TABLES = ("fact_internet_sales", "dim_date", "dim_customer", "dim_geography")
-MAX_PARTITIONS = 100_000
+# A property of a sales base that says that this library joined it from the facts.
+_DERIVED = "cupel.derived_from_facts"
 
 MONTHLY_SALES_SPEC = TableSpec(
     partition_by=("channel", "yyyymm"),
@@ -64,6 +67,10 @@ def _standard_name(column: str) -> str:
     return next((name for name in _STAR_COLUMNS if squeezed(name) == squeezed(column)), column)
 
 
+def _with_standard_names(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*map(_standard_name, rows.columns))
+
+
 class SilverStar:
     """The sales tables of a silver schema.
 
@@ -85,8 +92,18 @@ class SilverStar:
         return f"{self._schema}.{self._tables[squeezed(name)]}"
 
     def read(self, name: str) -> DataFrame:
-        rows = tables.read(self._spark, self.full_name(name))
-        return rows.toDF(*map(_standard_name, rows.columns))
+        return _with_standard_names(tables.read(self._spark, self.full_name(name)))
+
+    def displaced_lines(self, is_new: Column) -> list[DataFrame]:
+        """Per merged fact table, the lines that new ones have displaced, with their ``channel``."""
+        found = []
+        for name, fact in sales.FACTS.items():
+            companion, channel = self.full_name(fact) + tables.DISPLACED_SUFFIX, F.lit(name)
+            if corrections := tables.read_if_exists(self._spark, companion):
+                new = _with_standard_names(corrections).withColumn("channel", channel).where(is_new)
+                old = _with_standard_names(new.select(f"{DISPLACED}.*"))
+                found.append(old.withColumn("channel", channel))
+        return found
 
     def as_sql(self, name: str) -> str:
         """What :meth:`read` returns, as a subquery that a stored view can use."""
@@ -107,12 +124,24 @@ def build_sales_base(spark: SparkSession, silver_schema: str) -> DataFrame:
     """Store the joined lines of both channels, so that later gold builds skip the joins."""
     table = f"{silver_schema}.{SALES_BASE}"
     lines = sales.sales_lines(SilverStar(spark, silver_schema).frames())
-    tables.replace(lines, table, TableSpec(comment="Sales lines with month and product names."))
+    spec = TableSpec((), "Sales lines with month and product names.", {_DERIVED: "true"})
+    tables.replace(lines, table, spec)
     return tables.read(spark, table)
 
 
+def rebuild_own_sales_base(spark: SparkSession, silver_schema: str) -> None:
+    """Call this when silver has changed. A sales base that someone else made is left alone."""
+    table = f"{silver_schema}.{SALES_BASE}"
+    if tables.exists(spark, table) and _DERIVED in tables.describe(spark, table).properties:
+        build_sales_base(spark, silver_schema)
+
+
 def build_monthly_sales(
-    spark: SparkSession, silver_schema: str, gold_schema: str, require_rows: bool = True
+    spark: SparkSession,
+    silver_schema: str,
+    gold_schema: str,
+    require_rows: bool = True,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the monthly sales table and return its stored rows.
 
@@ -127,7 +156,8 @@ def build_monthly_sales(
 
     monthly = sales.monthly_sales(SilverStar(spark, silver_schema).lines())
     tables.create_schema(spark, gold_schema)
-    tables.replace(one_file_per_month(monthly), table, MONTHLY_SALES_SPEC, accept=has_rows)
+    spec = replace(MONTHLY_SALES_SPEC, properties=properties or {})
+    tables.replace(one_file_per_month(monthly), table, spec, accept=has_rows)
     return read_monthly_sales(spark, gold_schema)
 
 
@@ -146,7 +176,7 @@ def one_file_per_month(gold: DataFrame) -> DataFrame:
 def partitions_of(rows: DataFrame) -> list[Partition]:
     """The (channel, yyyymm) pairs that occur in ``rows``."""
     months = rows.select(*MONTHLY_SALES_SPEC.partition_by).distinct()
-    return [tuple(row) for row in bounded_rows(months, MAX_PARTITIONS, "gold partitions")]
+    return [tuple(row) for row in metadata_rows(months, "gold partitions")]
 
 
 def in_partitions(partitions: Iterable[Partition]) -> Column:
@@ -162,23 +192,61 @@ def in_partitions(partitions: Iterable[Partition]) -> Column:
 
 
 def refresh_monthly_sales(
-    spark: SparkSession, silver_schema: str, gold_schema: str, is_new: Column
+    spark: SparkSession,
+    silver_schema: str,
+    gold_schema: str,
+    is_new: Column,
+    properties: Mapping[str, str] | None = None,
 ) -> list[Partition]:
-    """Rebuild only the (channel, yyyymm) partitions that hold a new fact row, and name them.
+    """Rebuild only the (channel, yyyymm) partitions that new fact rows touch, and name them.
 
-    ``is_new`` picks the fact rows added since the last build. A touched partition is recomputed
-    from all its lines, because an order with both old and new lines has to count once.
+    ``is_new`` picks the fact rows added since the last build. A correction also touches the month
+    of the row that it displaced in a merge. A touched partition is recomputed from all its lines,
+    because an order with both old and new lines has to count once.
     """
-    star = SilverStar(spark, silver_schema).frames()
-    dated = sales.with_month(sales.stack_channels(star), star["dim_date"])
-    touched = partitions_of(dated.where(is_new))
+    silver = SilverStar(spark, silver_schema)
+    star = silver.frames()
+    moved = [sales.stack_channels(star).where(is_new), *silver.displaced_lines(is_new)]
+    dates = union_all(lines.select("channel", "order_date_key") for lines in moved).distinct()
+    touched = partitions_of(sales.with_month(dates, star["dim_date"]))
     if touched:
-        lines = sales.with_product_names(dated.where(in_partitions(touched)), star)
-        monthly = one_file_per_month(sales.monthly_sales(lines))
-        tables.replace_partitions(monthly, f"{gold_schema}.{MONTHLY_SALES}", emptied=touched)
+        monthly = one_file_per_month(sales.monthly_sales(lines_in(star, touched)))
+        tables.replace_partitions(monthly, f"{gold_schema}.{MONTHLY_SALES}", touched, properties)
     return touched
 
 
+def lines_in(star: sales.Star, partitions: Sequence[Partition]) -> DataFrame:
+    """The described lines of some partitions. Ranges of date keys reach the fact scans."""
+    key = F.col("order_date_key")
+    days = sales.calendar_months(star["dim_date"]).select(key, "yyyymm").dropna()
+    spans = days.groupBy("yyyymm").agg(
+        F.min(key).alias("first"), F.max(key).alias("last"), F.count_distinct(key).alias("keys")
+    )
+    calendar = metadata_rows(spans, "calendar months")
+    possible = any_of(
+        (F.col("channel") == channel)
+        & _may_lie_in({month for name, month in partitions if name == channel}, calendar)
+        for channel in sales.FACTS
+    )
+    dated = sales.with_month(sales.stack_channels(star).where(possible), star["dim_date"])
+    return sales.with_product_names(dated.where(in_partitions(partitions)), star)
+
+
+def _may_lie_in(months: set[str | None], calendar: Sequence[Row]) -> Column:
+    """A date key without a month can be anywhere, except inside a month whose keys have no gap."""
+    key = F.col("order_date_key")
+    wanted = (span for span in calendar if span.yyyymm in months)
+    inside = any_of(key.between(span.first, span.last) for span in wanted)
+    if None not in months:
+        return inside
+    without_gaps = any_of(
+        key.between(span.first, span.last)
+        for span in calendar
+        if isinstance(span.first, int) and span.last - span.first < span["keys"]
+    )
+    return inside | key.isNull() | ~without_gaps
+
+
 def build_order_sketches(spark: SparkSession, silver_schema: str, gold_schema: str) -> DataFrame:
     """Store a sketch of the order numbers behind each gold row, and return the stored rows."""
     star = SilverStar(spark, silver_schema).frames()
@@ -198,7 +266,8 @@ def publish_lifetime_value(spark: SparkSession, silver_schema: str, gold_schema:
     tables.create_schema(spark, gold_schema)
     tables.replace_view(spark, view, definition.format(**sources), LIFETIME_VALUE_COMMENT)
     published = tables.read(spark, view)
-    buyers = star.read("fact_internet_sales").where("customer_key IS NOT NULL")
-    if published.isEmpty() and not buyers.isEmpty():
-        raise QualityError(f"{view} returns no rows")
+    # Asking for one buyer pushes the key into the scans, instead of aggregating every customer.
+    for (buyer,) in star.read("fact_internet_sales").select("customer_key").dropna().take(1):
+        if published.where(F.col("customer_key") == buyer).isEmpty():
+            raise QualityError(f"{view} has no row for customer {buyer}")
     return published

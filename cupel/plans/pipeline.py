@@ -1,7 +1,7 @@
-"""All three layers in one call, for a scheduler to repeat."""
+"""All three layers in one call for a scheduler to repeat, each checked before the next starts."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -11,16 +11,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.errors import PreflightError
+from cupel.errors import PreflightError, QualityError
 from cupel.frames import local_frame, union_all
 from cupel.functions.columns import utc_time
 from cupel.functions.lineage import INGEST_DATE
-from cupel.operators.sales import FACTS, STAR_TABLES
-from cupel.plans import audit, gold, outcomes
+from cupel.operators.sales import GRAIN, STAR_TABLES
+from cupel.plans import audit, feeds, gold, outcomes
 from cupel.plans.bronze import ingest
 from cupel.plans.discovery import Ingest
+from cupel.plans.loader import quarantine_table
 from cupel.plans.silver import SilverSettings, load_silver
-from cupel.session import unique_token
+from cupel.session import in_parallel, unique_token
 from cupel.sources import tables
 from cupel.sources.tables import TableSpec
 
@@ -28,20 +29,32 @@ log = logging.getLogger(__name__)
 
 RUN_LOG = "pipeline_runs"
 REPORT = """
-    layer string, table_name string, rows_written bigint, table_rows bigint, status string,
-    exception string
+    layer string, table_name string, file_count bigint, rows_written bigint, table_rows bigint,
+    bad_records bigint, rescued_rows bigint, feed_version int, status string,
+    failed_checks array<string>, exception string
 """
 _LOGGED_FIELDS = ("layer", "table_name", "status", "table_rows")
+_NEED_ROWS = ("has_rows", "sample_read")
+
+type Step = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Pipeline:
-    """An ingest, the two schemas above it, and cleaning settings by table name."""
+    """An ingest, the two schemas above it, and cleaning settings by table name.
+
+    Attributes:
+        stop_on_failure: Leave the later layers untouched once a table has failed or failed a check.
+            Otherwise checks are only reported, and gold is held back only if an input broke down.
+        max_bad_records: Fail a bronze table that has more records than this in quarantine.
+    """
 
     ingest: Ingest
     silver_schema: str
     gold_schema: str
     cleaning: Mapping[str, SilverSettings] = field(default_factory=dict)
+    stop_on_failure: bool = True
+    max_bad_records: int | None = None
 
     def __post_init__(self):
         if len(set(filter(None, self.schemas.values()))) < len(self.schemas):
@@ -56,43 +69,29 @@ class Pipeline:
 def run_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     """Ingest, rebuild silver and rebuild gold, each from the stored tables of the layer below.
 
-    Returns a row per layer and table, whose counts are read back from the stored table, and adds
-    those rows to the run log in the gold schema. The monthly sales are not rebuilt if one of their
-    inputs failed. The lifetime value view is published if silver has customers and places.
-    Every step may be repeated, so a run that stopped anywhere is finished by running it again.
+    Returns a row per layer and table, and adds those rows to the run log in the gold schema. A
+    table that fails a check is FAILED and names the check; only a source without files may be
+    empty. The lifetime value view is published if silver has customers and places. With the
+    ingest's change feeds on, gold gets one too. Every step may be repeated, so the next run
+    finishes one that stopped or was held back, even without new files.
     """
     job = replace(pipeline.ingest, load_time=pipeline.ingest.load_time or datetime.now(UTC))
-    steps = [{**row.asDict(), "layer": "bronze"} for row in ingest(spark, job).collect()]
+    pipeline = replace(pipeline, ingest=job)
+    loaded = [{**row.asDict(), "layer": "bronze"} for row in ingest(spark, job).collect()]
     if job.mode == "dry-run":
-        return local_frame(spark, steps, REPORT)
+        return local_frame(spark, loaded, REPORT)
 
-    cleaned = load_silver(
-        spark,
-        job.bronze_schema,
-        pipeline.silver_schema,
-        pipeline.cleaning,
-        job.load_time,
-        count_distinct=False,
-    )
-    steps += [
-        {**row.asDict(), "layer": "silver", **_replaced(row.silver_rows)}
-        for row in cleaned.collect()
-    ]
-    failed = [step["table_name"] for step in steps if step["status"] == outcomes.ERROR]
-    outcome = _build_gold(spark, pipeline, failed)
-    steps.append({"layer": "gold", "table_name": gold.MONTHLY_SALES, **outcome})
-    if gold.SilverStar(spark, pipeline.silver_schema).has(*gold.LIFETIME_VALUE_TABLES):
-        outcome = outcomes.attempt(gold.LIFETIME_VALUE, partial(_publish_view, spark, pipeline))
-        steps.append({"layer": "gold", "table_name": gold.LIFETIME_VALUE, **outcome})
+    steps = in_parallel(spark, partial(_check_bronze, spark, pipeline), loaded)
+    steps += _silver(spark, pipeline, _failed_tables(pipeline, steps))
+    steps += _gold(spark, pipeline, _failed_tables(pipeline, steps))
 
     for step in steps:
         log.info("%s %s: %s, %s rows", *map(step.get, _LOGGED_FIELDS))
     report = local_frame(spark, steps, REPORT)
     run = {"run_id": F.lit(unique_token()), "run_at": utc_time(job.load_time)}
-    logged = report.withColumns(run)
     tables.create_schema(spark, pipeline.gold_schema)
     spec = TableSpec(comment="One row per run, layer and table")
-    tables.append(logged.coalesce(1), f"{pipeline.gold_schema}.{RUN_LOG}", spec)
+    tables.append(report.withColumns(run).coalesce(1), f"{pipeline.gold_schema}.{RUN_LOG}", spec)
     return report
 
 
@@ -104,32 +103,107 @@ def verify_pipeline(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
         results = audit.verify_tables(spark, schema, names, audit.LAYER_CHECKS[layer])
         return results.select(F.lit(layer).alias("layer"), "*")
 
-    overrides = pipeline.ingest.overrides
-    own_layout = [name for name in overrides if INGEST_DATE not in overrides[name].partition_by]
+    job = pipeline.ingest
+    own_layout = [
+        name
+        for name in tables.list_tables(spark, job.bronze_schema)
+        if INGEST_DATE not in job.settings_of(name).partition_by
+    ]
     excused = (F.col("check_name") == "partitioned") & F.col("table_name").isin(own_layout)
     return union_all(starmap(verify_layer, pipeline.schemas.items())).where(~excused)
 
 
-def _replaced(row_count: int | None) -> dict[str, int | None]:
-    return {"rows_written": row_count, "table_rows": row_count}
+def _failed_tables(pipeline: Pipeline, steps: Sequence[Step]) -> list[str]:
+    failures = outcomes.FAILURES if pipeline.stop_on_failure else [outcomes.ERROR]
+    return sorted({step["table_name"] for step in steps if step["status"] in failures})
 
 
-def _publish_view(spark: SparkSession, pipeline: Pipeline) -> dict[str, int]:
-    gold.publish_lifetime_value(spark, pipeline.silver_schema, pipeline.gold_schema)
-    return {"rows_written": 0}
+def _judged(step: Step, failed_checks: list[str]) -> Step:
+    status = outcomes.FAILED if failed_checks else outcomes.OK
+    return step | {"status": status, "failed_checks": failed_checks}
+
+
+def _skipped(
+    spark: SparkSession, pipeline: Pipeline, layer: str, name: str, why: list[str]
+) -> Step:
+    return {
+        "layer": layer,
+        "table_name": name,
+        "rows_written": 0,
+        "table_rows": tables.count_rows(spark, f"{pipeline.schemas[layer]}.{name}"),
+        "status": outcomes.SKIPPED,
+        "exception": f"inputs failed: {', '.join(why)}",
+    }
+
+
+def _checks(layer: str, needs_rows: bool) -> list[str]:
+    excused = ["partitioned", *(() if needs_rows else _NEED_ROWS)]
+    return [check for check in audit.LAYER_CHECKS[layer] if check not in excused]
 
 
-def _build_gold(spark: SparkSession, pipeline: Pipeline, failed: list[str]) -> dict[str, Any]:
-    needed = {gold.squeezed(name) for name in (*STAR_TABLES, gold.SALES_BASE)}
-    if stale := sorted({name for name in failed if gold.squeezed(name) in needed}):
-        return {"status": outcomes.SKIPPED, "exception": f"inputs failed: {', '.join(stale)}"}
+def _check_bronze(spark: SparkSession, pipeline: Pipeline, step: Step) -> Step:
+    if step["status"] != outcomes.OK:
+        return step
+    table, checks = step["table_full_name"], _checks("bronze", step["file_count"] > 0)
+    failed = audit.failed_checks(spark, table, checks, step["partition_by"])
+    bad_records = tables.count_rows(spark, quarantine_table(table))
+    if pipeline.max_bad_records is not None and bad_records > pipeline.max_bad_records:
+        failed.append("max_bad_records")
+    return _judged(step | {"bad_records": bad_records}, failed)
 
-    def build() -> dict[str, int | None]:
-        star = gold.SilverStar(spark, pipeline.silver_schema)
-        has_sales = any(not star.read(fact).isEmpty() for fact in FACTS.values() if star.has(fact))
-        stored = gold.build_monthly_sales(
-            spark, pipeline.silver_schema, pipeline.gold_schema, require_rows=has_sales
-        )
-        return _replaced(stored.count())
 
-    return outcomes.attempt(gold.MONTHLY_SALES, build)
+def _silver(spark: SparkSession, pipeline: Pipeline, failed: list[str]) -> list[Step]:
+    job, schema = pipeline.ingest, pipeline.silver_schema
+    if failed and pipeline.stop_on_failure:
+        skip = partial(_skipped, spark, pipeline, "silver", why=failed)
+        return in_parallel(spark, skip, tables.list_tables(spark, job.bronze_schema))
+
+    def check(step: Step) -> Step:
+        rows = step["silver_rows"]
+        step |= {"layer": "silver", "rows_written": rows, "table_rows": rows}
+        if step["status"] != outcomes.OK:
+            return step
+        checks = _checks("silver", step["bronze_rows"] > 0)
+        return _judged(step, audit.failed_checks(spark, f"{schema}.{step['table_name']}", checks))
+
+    cleaned = load_silver(
+        spark, job.bronze_schema, schema, pipeline.cleaning, job.load_time, count_distinct=False
+    )
+    return in_parallel(spark, check, [row.asDict() for row in cleaned.collect()])
+
+
+def _gold(spark: SparkSession, pipeline: Pipeline, failed: list[str]) -> list[Step]:
+    if not pipeline.stop_on_failure:
+        needed = {gold.squeezed(name) for name in (*STAR_TABLES, gold.SALES_BASE)}
+        failed = [name for name in failed if gold.squeezed(name) in needed]
+    if failed:
+        return [_skipped(spark, pipeline, "gold", gold.MONTHLY_SALES, failed)]
+    builds = {gold.MONTHLY_SALES: _publish_monthly_sales}
+    if gold.SilverStar(spark, pipeline.silver_schema).has(*gold.LIFETIME_VALUE_TABLES):
+        builds[gold.LIFETIME_VALUE] = _publish_lifetime_value
+    return [
+        {"layer": "gold", "table_name": name}
+        | outcomes.attempt(name, partial(build, spark, pipeline))
+        for name, build in builds.items()
+    ]
+
+
+def _publish_monthly_sales(spark: SparkSession, pipeline: Pipeline) -> Step:
+    schemas = pipeline.silver_schema, pipeline.gold_schema
+    table = f"{pipeline.gold_schema}.{gold.MONTHLY_SALES}"
+    gold.rebuild_own_sales_base(spark, pipeline.silver_schema)
+    try:
+        rows = gold.build_monthly_sales(spark, *schemas, pipeline.stop_on_failure).count()
+    except QualityError:
+        kept = {"rows_written": 0, "table_rows": tables.count_rows(spark, table)}
+        return _judged(kept, ["has_rows"])
+    step = {"rows_written": rows, "table_rows": rows}
+    if pipeline.ingest.change_feeds:
+        step["feed_version"] = feeds.follow_keyed_table(spark, table, GRAIN)
+    layout = gold.MONTHLY_SALES_SPEC.partition_by
+    return _judged(step, audit.failed_checks(spark, table, audit.LAYER_CHECKS["gold"], layout))
+
+
+def _publish_lifetime_value(spark: SparkSession, pipeline: Pipeline) -> Step:
+    gold.publish_lifetime_value(spark, pipeline.silver_schema, pipeline.gold_schema)
+    return {"rows_written": 0}

@@ -7,10 +7,12 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cupel.frames import local_frame
-from cupel.functions.columns import utc_time
-from cupel.functions.lineage import INGEST_TIME, SILVER_TIME
+from cupel.frames import as_schema, local_frame
+from cupel.functions.columns import column, utc_time
+from cupel.functions.lineage import INGEST_TIME, RESCUED, SILVER_TIME
 from cupel.operators import cleaning
 from cupel.operators.dedupe import version_order
 from cupel.operators.expectations import Expectation, enforce
@@ -24,8 +26,10 @@ log = logging.getLogger(__name__)
 
 REPORT = """
     table_name string, key_columns string, bronze_rows bigint, distinct_rows bigint,
-    silver_rows bigint, status string, exception string
+    silver_rows bigint, recovered_rows bigint, rescued_rows bigint, status string, exception string
 """
+# Under this name the rescued data counts as payload while a table is cleaned.
+_RESCUED_AS_PAYLOAD = "rescued data (kept)"
 
 
 @dataclass(frozen=True)
@@ -38,16 +42,22 @@ class SilverSettings:
             apart. A fact table's first column is usually a foreign key, and would fail the test.
         newest_by: The columns that rank a key's versions. The payload breaks any ties.
         expectations: Rules that the bronze rows are checked against first.
+        wider_types: New types for the named columns. Rescued values that fit them are recovered.
+        keep_rescued: Keep ``_rescued_data``, so that rows which differ only there both stay.
         cast_types: Give text columns their narrowest lossless type before cleaning.
         rules: The table's own transformations, applied in order after the generic cleaning.
+        sort_by: Sort each file by these columns, so that filters on them skip most of it.
     """
 
     keys: Sequence[str] | None = None
     min_key_share: float = 0.0
     newest_by: Sequence[str] = (INGEST_TIME,)
     expectations: Sequence[Expectation] = ()
+    wider_types: StructType | str | None = None
+    keep_rescued: bool = False
     cast_types: bool = False
     rules: Sequence[Callable[[DataFrame], DataFrame]] = ()
+    sort_by: Sequence[str] = ()
 
 
 def load_silver(
@@ -62,6 +72,7 @@ def load_silver(
 
     A table that fails gets the status ERROR and keeps its previous silver version. Turning
     ``count_distinct`` off saves a shuffle per keyed table and leaves its ``distinct_rows`` null.
+    The report counts the bronze rows with a recovered value, and those with one still rescued.
     """
     names = tables.list_tables(spark, bronze_schema)
     tables.create_schema(spark, silver_schema)
@@ -94,7 +105,14 @@ def _load(
     load_time: datetime,
     count_distinct: bool,
 ) -> dict[str, Any]:
-    rows = bronze = tables.read(spark, source)
+    rows = tables.read(spark, source)
+    if settings.wider_types:
+        rows = cleaning.recover_rescued(rows, as_schema(settings.wider_types))
+    counts = _count_bronze(rows)
+    if settings.keep_rescued:
+        rows = rows.withColumnRenamed(RESCUED, _RESCUED_AS_PAYLOAD)
+    elif lacking := counts["rescued_rows"]:
+        log.warning("%s: %d rows lose values; set wider_types or keep_rescued", source, lacking)
     if settings.expectations:
         rows, _ = enforce(rows, settings.expectations)
     if settings.cast_types:
@@ -103,8 +121,11 @@ def _load(
     keys = _choose_keys(rows, source, settings)
     tally = Observation() if keys and count_distinct else None
     rows = cleaning.clean(rows, keys, version_order(rows, settings.newest_by), tally)
+    rows = rows.withColumnRenamed(_RESCUED_AS_PAYLOAD, RESCUED)
     for rule in settings.rules:
         rows = rows.transform(rule)
+    if settings.sort_by:
+        rows = rows.sortWithinPartitions(*map(column, settings.sort_by))
     silver_rows = publish_silver(rows, target, f"Cleaned rows of {source}", load_time).count()
 
     distinct_rows = None
@@ -112,14 +133,23 @@ def _load(
         distinct_rows = tally.get.get("distinct_rows") or 0
     elif not keys and not settings.rules:
         distinct_rows = silver_rows
-    return {
+    return counts | {
         "key_columns": ",".join(keys) or None,
-        "bronze_rows": bronze.count(),
         "distinct_rows": distinct_rows,
         "silver_rows": silver_rows,
     }
 
 
+def _count_bronze(rows: DataFrame) -> dict[str, int]:
+    recovered = F.col(cleaning.RECOVERED) if cleaning.RECOVERED in rows.columns else F.lit(False)
+    counts = rows.agg(
+        F.count("*").alias("bronze_rows"),
+        F.count_if(recovered).alias("recovered_rows"),
+        F.count(RESCUED if RESCUED in rows.columns else F.lit(None)).alias("rescued_rows"),
+    )
+    return counts.collect()[0].asDict()
+
+
 def _choose_keys(rows: DataFrame, source: str, settings: SilverSettings) -> Sequence[str]:
     if settings.keys is not None:
         return settings.keys

@@ -3,6 +3,9 @@
 The table is partitioned by the month in which each surviving version was loaded. New rows go to
 recent months and corrections mostly displace recent rows, so a merge rewrites only those months;
 the rest of the table keeps its files.
+
+Merges are numbered, and each row says in which one its payload last changed. Rows that a correction
+displaced are kept in a companion table, so that figures derived from them can be restated.
 """
 
 import logging
@@ -12,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.frames import cached, without_nulls
+from cupel.frames import cached, metadata_rows, without_nulls
 from cupel.functions.columns import is_among, quoted
-from cupel.functions.lineage import INGEST_TIME
+from cupel.functions.lineage import INGEST_TIME, payload_columns
 from cupel.operators.dedupe import latest_per_key, version_order, version_rank
 from cupel.sources import tables
 from cupel.sources.schemas import widen
@@ -23,8 +26,11 @@ from cupel.sources.tables import TableSpec
 log = logging.getLogger(__name__)
 
 LOAD_MONTH = "_cupel_month"
-_HELD_MONTH = "_cupel_held_month"
-_HELD_RANK = "_cupel_held_rank"
+CHANGED_IN = "_cupel_changed_in"
+# In the companion table: the displaced row, beside the columns of the row that took its place.
+DISPLACED = "_cupel_displaced"
+
+_LAST_MERGE = "cupel.last_merge"
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,9 @@ class MergeCounts:
     updated: int
 
 
+NO_CHANGE = MergeCounts(0, 0)
+
+
 def merge_latest(batch: DataFrame, table: str, keys: Sequence[str]) -> MergeCounts:
     """Insert new keys, and replace a stored row only by a newer version of it.
 
@@ -40,61 +49,75 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str]) -> MergeCoun
     ignored, and new columns are added. The table switches to the merged version only once that is
     completely written.
     """
-    stored = tables.read_if_exists(batch.sparkSession, table)
-    if stored is not None:
+    spark, keys = batch.sparkSession, list(keys)
+    stored = tables.read_if_exists(spark, table)
+    number = last_merge(spark, table) + 1 if stored else 1
+    batch = batch.withColumn(CHANGED_IN, F.lit(number))
+    if stored:
         columns = widen(stored.schema, batch.schema)
         stored, batch = stored.to(columns), batch.to(columns).drop(LOAD_MONTH)
-    order = version_order(batch)
-    latest = latest_per_key(without_nulls(batch, keys), keys, order)
+    latest = latest_per_key(without_nulls(batch, keys), keys)
     latest = latest.withColumn(LOAD_MONTH, F.date_format(F.col(INGEST_TIME).cast("date"), "yyyyMM"))
-    if stored is None:
-        spec = TableSpec([LOAD_MONTH], f"The latest version of each {', '.join(keys)}")
-        tables.replace(tables.evenly_sized(latest, [LOAD_MONTH]), table, spec)
-        counts = MergeCounts(tables.read(batch.sparkSession, table).count(), 0)
+    if stored:
+        # Knowing the true size of a small batch, Spark broadcasts its keys instead of shuffling.
+        with cached(latest):
+            counts = _merge(latest, stored, table, keys, number) if latest.count() else NO_CHANGE
     else:
-        counts = _merge(latest, stored, table, list(keys), order)
+        comment = f"The latest version of each {', '.join(keys)}"
+        spec = TableSpec([LOAD_MONTH], comment, {_LAST_MERGE: str(number)})
+        tables.replace(tables.evenly_sized(latest, [LOAD_MONTH]), table, spec)
+        counts = MergeCounts(tables.count_rows(spark, table), 0)
     log.info("%s: inserted %d rows, updated %d", table, counts.inserted, counts.updated)
     return counts
 
 
+def last_merge(spark: SparkSession, table: str) -> int:
+    """The number of the last merge that changed a table; 0 if it was written in another way."""
+    return int(tables.describe(spark, table).properties.get(_LAST_MERGE, 0))
+
+
+def _held_rows(stored: DataFrame, latest: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows of a batch's keys. The key columns alone show which months to read whole."""
+    wanted = latest.select(keys)
+    probed = stored.join(wanted, keys, "left_semi").select(LOAD_MONTH).distinct()
+    months = [month for (month,) in metadata_rows(probed, "load months")]
+    return stored.where(is_among(F.col(LOAD_MONTH), months)).join(wanted, keys, "left_semi")
+
+
 def _merge(
-    latest: DataFrame, stored: DataFrame, table: str, keys: list[str], order: Sequence[str]
+    latest: DataFrame, stored: DataFrame, table: str, keys: list[str], number: int
 ) -> MergeCounts:
-    """Both sides hold each key once, so no join here has a hot key.
-
-    The batch is cached and counted first. Knowing its true size, Spark broadcasts the keys of a
-    small one instead of shuffling the table.
-    """
-    with cached(latest):
-        if not latest.count():
-            return MergeCounts(0, 0)
-        held = stored.join(latest.select(keys), keys, "left_semi").select(
-            *keys,
-            version_rank(stored, order).alias(_HELD_RANK),
-            F.col(LOAD_MONTH).alias(_HELD_MONTH),
-        )
-        is_new = F.col(_HELD_RANK).isNull()
-        wins = is_new | (version_rank(latest, order) > F.col(_HELD_RANK))
-        with cached(latest.join(held, keys, "left").where(wins)) as changes:
-            kinds_of_move = changes.groupBy(is_new.alias("is_new"), _HELD_MONTH, LOAD_MONTH)
-            moves = kinds_of_move.count().collect()
-            months = {move[LOAD_MONTH] for move in moves}
-            months |= {move[_HELD_MONTH] for move in moves if not move.is_new}
-            if months:
-                _rewrite(months, changes.drop(_HELD_RANK, _HELD_MONTH), stored, table, keys)
+    """Both sides hold each key once, so no join here has a hot key."""
+    rank, payload = (
+        version_rank(latest, names) for names in (version_order(latest), payload_columns(latest))
+    )
+    whole = F.struct(F.struct("*").alias("row"), rank.alias("rank"), payload.alias("payload"))
+    held = F.col(DISPLACED)
+    unchanged_since = F.when(payload == held["payload"], held["row"][CHANGED_IN])
+    rivals = _held_rows(stored, latest, keys).select(*keys, whole.alias(DISPLACED))
+    winners = (
+        latest.join(rivals, keys, "left")
+        .where(held.isNull() | (rank > held["rank"]))
+        .withColumns({CHANGED_IN: F.coalesce(unchanged_since, CHANGED_IN), DISPLACED: held["row"]})
+    )
+    with cached(winners):
+        corrects = held.isNotNull() & (F.col(CHANGED_IN) == number)
+        kinds = {"is_new": held.isNull(), "corrects": corrects, "left": held[LOAD_MONTH]}
+        moves = winners.withColumns(kinds).groupBy(*kinds, LOAD_MONTH).count().collect()
+        if any(move.corrects for move in moves):
+            spec = TableSpec(comment=f"Corrections of {table}, each with the row that it displaced")
+            tables.append(winners.where(corrects), table + tables.DISPLACED_SUFFIX, spec)
+        months = {move[LOAD_MONTH] for move in moves} | {m.left for m in moves if not m.is_new}
+        if months:
+            touched = stored.where(is_among(F.col(LOAD_MONTH), months))
+            survivors = touched.join(winners.select(keys), keys, "left_anti")
+            rows = tables.evenly_sized(survivors.unionByName(winners.drop(DISPLACED)), [LOAD_MONTH])
+            emptied = {(month,) for month in months}
+            tables.replace_partitions(rows, table, emptied, {_LAST_MERGE: str(number)})
     inserted = sum(move["count"] for move in moves if move.is_new)
     return MergeCounts(inserted, sum(move["count"] for move in moves) - inserted)
 
 
-def _rewrite(
-    months: set[str | None], changes: DataFrame, stored: DataFrame, table: str, keys: list[str]
-) -> None:
-    touched = is_among(F.col(LOAD_MONTH), months)
-    survivors = stored.where(touched).join(changes.select(keys), keys, "left_anti")
-    rows = tables.evenly_sized(survivors.unionByName(changes), [LOAD_MONTH])
-    tables.replace_partitions(rows, table, emptied={(month,) for month in months})
-
-
 def publish_live_rows(spark: SparkSession, table: str, view: str, deleted: str) -> None:
     """Show a merged table without the rows whose boolean column ``deleted`` is true.
 
@@ -102,5 +125,5 @@ def publish_live_rows(spark: SparkSession, table: str, view: str, deleted: str)
     deleted key back.
     """
     live = f"FROM {tables.sql_name(table)} WHERE {quoted(deleted)} IS NOT TRUE"
-    query = f"SELECT * EXCEPT ({LOAD_MONTH}) {live}"
+    query = f"SELECT * EXCEPT ({LOAD_MONTH}, {CHANGED_IN}) {live}"
     tables.replace_view(spark, view, query, f"The live rows of {table}")

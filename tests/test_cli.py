@@ -56,7 +56,8 @@ def test_from_files_to_verified_gold(spark, workspace, capsys):
 def test_gold_is_not_rebuilt_from_a_failed_input(spark, workspace, landing):
     landing.drop({"DimDate.csv": "date_key\n1", "other.csv": "n\n1"})
     job = replace(landing.job, overrides={"dimdate": TableSettings(partition_by=["absent"])})
-    report = run_pipeline(spark, Pipeline(job, workspace.silver, workspace.gold))
+    pipeline = Pipeline(job, workspace.silver, workspace.gold, stop_on_failure=False)
+    report = run_pipeline(spark, pipeline)
     assert tuples(report, "layer", "table_name", "status") == [
         ("bronze", "dimdate", "ERROR"),
         ("bronze", "other", "OK"),
@@ -65,6 +66,14 @@ def test_gold_is_not_rebuilt_from_a_failed_input(spark, workspace, landing):
     ]
 
 
+def test_watch_fails_if_a_stream_cannot_start(spark, workspace, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr("signal.signal", lambda *_: None)
+    path = tmp_path / "pipeline.toml"
+    path.write_text(f'[schemas]\nbronze = "{workspace.bronze}"')
+    root = landing.drop({"---/a.csv": "n\n1"}).job.root
+    assert main(["watch", str(path), "--root", root], spark) == 1
+
+
 def test_rules_are_named_in_the_configuration(spark, tmp_path):
     path = tmp_path / "pipeline.toml"
     path.write_text('[silver.people]\nrules = ["cupel.retail.settings:tidy_names"]')

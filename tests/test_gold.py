@@ -1,16 +1,20 @@
 """The gold build and the customer measures, on a few rows whose answers are known."""
 
-from datetime import date
+import re
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cupel.errors import PreflightError, QualityError
+from cupel.functions.columns import utc_time
 from cupel.operators import customers, models, sales
 from cupel.plans import gold, layout
+from cupel.plans.restatement import restate_sales
+from cupel.plans.upsert import merge_latest
 from cupel.sources import tables
-from tests.support import LINES, frame, small_star, tuples
+from tests.support import LINES, frame, plan_of, small_star, tuples
 
 TEN, FOUR, FIVE = map(Decimal, (10, 4, 5))
 
@@ -94,6 +98,59 @@ def test_a_refresh_leaves_other_months_alone_and_can_be_repeated(spark, workspac
     assert "yyyymm=202401" in untouched
 
 
+def test_a_refresh_pushes_date_ranges_into_the_scan(spark, workspace, publish):
+    publish(small_star(spark, [(1, day, 1, "A", 1, TEN, FOUR) for day in (1, 32, 61, 999, None)]))
+    star = gold.SilverStar(spark, workspace.silver).frames()
+    lines = gold.lines_in(star, [("Internet", "202402")])
+    assert re.search(r"PushedFilters: \[[^\]]*OrEqual\(order_date_key,32\)", plan_of(lines))
+    assert "fact_reseller_sales" not in plan_of(lines)
+    with_unknown = gold.lines_in(star, [("Internet", "202402"), ("Internet", None)])
+    assert tuples(with_unknown, "order_date_key") == [(None,), (32,), (999,)]
+    assert re.search(r"fact_internet_sales.*PushedFilters: \[Or\(", plan_of(with_unknown))
+
+
+def delivered(spark, day_of_load, *orders):
+    lines = frame(spark, LINES, [(1, day, 1, order, 1, TEN, FOUR) for order, day in orders])
+    return lines.withColumn("_ingest_ts", utc_time(datetime(2024, 6, day_of_load)))
+
+
+def test_a_refresh_restates_months_that_corrections_left(spark, workspace, publish, monkeypatch):
+    star, table = small_star(spark, []), f"{workspace.silver}.fact_internet_sales"
+    monkeypatch.setattr(type(star.pop("fact_internet_sales")), "inputFiles", None)
+    merge_latest(delivered(spark, 1, ("A", 1)), table, ["sales_order_number"])
+    publish(star)
+    for day_of_load, day in ((2, 32), (3, 61)):
+        merge_latest(delivered(spark, day_of_load, ("A", day)), table, ["sales_order_number"])
+    gold.refresh_monthly_sales(spark, workspace.silver, workspace.gold, F.day("_ingest_ts") > 1)
+    refreshed = gold.read_monthly_sales(spark, workspace.gold)
+    assert tuples(refreshed, "yyyymm", "revenue") == [("202403", 10)]
+
+
+def test_a_restatement_ignores_repeats_and_catches_up_after_a_stop(spark, workspace):
+    for name, rows in small_star(spark, []).items():
+        if name != "fact_internet_sales":
+            tables.replace(rows, f"{workspace.silver}.{name}")
+
+    def restate(batch):
+        schemas = workspace.silver, workspace.gold
+        batches, keys = {"fact_internet_sales": batch}, ["sales_order_number"]
+        return sorted(month for _, month in restate_sales(spark, batches, keys, *schemas))
+
+    assert restate(delivered(spark, 1, ("A", 1), ("B", 100))) == ["202401", "202404"]
+    correction = delivered(spark, 2, ("A", 32), ("B", 100))
+    merge_latest(correction, f"{workspace.silver}.fact_internet_sales", ["sales_order_number"])
+    assert restate(correction) == ["202401", "202402"]
+    assert restate(correction) == []
+    restated = gold.read_monthly_sales(spark, workspace.gold)
+    assert tuples(restated, "yyyymm", "revenue") == [("202402", 10), ("202404", 10)]
+
+
+def test_a_sales_base_made_by_someone_else_is_not_rebuilt(spark, workspace):
+    tables.replace(spark.range(3), f"{workspace.silver}.{gold.SALES_BASE}")
+    gold.rebuild_own_sales_base(spark, workspace.silver)
+    assert workspace.read(f"{workspace.silver}.{gold.SALES_BASE}").count() == 3
+
+
 def test_a_clustered_table_can_still_be_refreshed(spark, workspace, publish):
     web = [(product, day, 1, "A", 1, TEN, FOUR) for product in (1, 2) for day in (1, 32)]
     published = tuples(publish(small_star(spark, web)))

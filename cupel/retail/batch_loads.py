@@ -9,17 +9,25 @@ from cupel.frames import conform, local_frame, union_all
 from cupel.functions import lineage
 from cupel.functions.columns import column, utc_time
 from cupel.operators.dedupe import one_per_record
-from cupel.plans import bronze
+from cupel.plans import bronze, outcomes
+from cupel.plans.discovery import SOURCE_TABLES
 from cupel.plans.loader import quarantine_table
+from cupel.plans.silver import SilverSettings, load_silver
 from cupel.retail import dataset, settings
 from cupel.retail.landing_zone import LandingZone, early_and_late
 from cupel.retail.settings import field_names
 from cupel.session import in_parallel
 from cupel.sources import tables
 from cupel.sources.json_files import BROKEN_RECORD
-from cupel.sources.settings import FAULTS, TableSettings
+from cupel.sources.settings import FAULTS, FORMATS, PARSE_MODES, TableSettings
 from cupel.workspace import Workspace
 
+_CUSTOMER_NUMBERS = "customer_key bigint, yearly_income bigint"
+_CUSTOMERS_AS_WRITTEN = """
+    customer_key bigint, full_name string, yearly_income string,
+    address struct<city: string, postal_code: string>, tags array<string>, loyalty_tier string
+"""
+
 
 def _rel_path() -> Column:
     return F.col(lineage.FILE_PATH).alias("rel_path")
@@ -62,17 +70,18 @@ def ingest_all_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_nested_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer exports, stored with their nesting and flattened on the way out."""
+    """The customer exports, stored with their nesting and flattened on the way out.
+
+    The files decide which members exist. Those shown here keep their values as they were written.
+    """
     chosen = replace(
         settings.CUSTOMER_EXPORTS,
-        column_types="customer_key bigint, yearly_income string",
+        column_types=_CUSTOMERS_AS_WRITTEN,
         quarantine=["broken"],
     )
     customers = conform(
         _load_source(spark, data_dir, "DimCustomer", chosen),
-        """_ingest_file_path string, customer_key bigint, full_name string, yearly_income string,
-        address struct<city: string, postal_code: string>, tags array<string>,
-        loyalty_tier string""",
+        f"_ingest_file_path string, {_CUSTOMERS_AS_WRITTEN}",
     )
     return customers.select(
         _rel_path(),
@@ -137,9 +146,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {
         "FactResellerSales": replace(settings.PINNED_TRADE_SALES, quarantine=FAULTS),
         "DimCustomer": replace(
-            settings.CUSTOMER_EXPORTS,
-            column_types="customer_key bigint, yearly_income bigint",
-            quarantine=FAULTS,
+            settings.CUSTOMER_EXPORTS, column_types=_CUSTOMER_NUMBERS, quarantine=FAULTS
         ),
     }
     zone = LandingZone(spark, data_dir).loading_sources(sources)
@@ -149,6 +156,98 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("table_name", _rel_path(), "reason", raw_line)
 
 
+def parse_mode_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored of the trade sales and the customers if malformed records are kept, left out,
+    or fail the load: the rows, and the total of the sales amounts or the incomes."""
+    sources = {
+        "FactResellerSales": settings.PINNED_TRADE_SALES,
+        "DimCustomer": replace(settings.CUSTOMER_EXPORTS, column_types=_CUSTOMER_NUMBERS),
+    }
+    amounts = {"factresellersales": "sales_amount", "dimcustomer": "yearly_income"}
+    job = LandingZone(spark, data_dir).loading_sources(sources, method="batch").land().job
+
+    def load(mode: str) -> DataFrame:
+        schema, totals = Workspace(spark).bronze, []
+        overrides = {
+            name: replace(chosen, read_options={**chosen.read_options, "mode": mode})
+            for name, chosen in job.overrides.items()
+        }
+        report = bronze.ingest(spark, replace(job, bronze_schema=schema, overrides=overrides))
+        for row in report.collect():
+            stored = tables.read_if_exists(spark, row.table_full_name) or spark.range(0)
+            amount = amounts[row.table_name]
+            totals.append(
+                conform(stored, f"{amount} decimal(28,4)").agg(
+                    F.lit(mode).alias("mode"),
+                    F.lit(row.table_name).alias("table_name"),
+                    F.lit(row.status).alias("status"),
+                    F.count("*").alias("rows_written"),
+                    F.sum(amount).cast("double").alias("total"),
+                )
+            )
+        return union_all(totals)
+
+    return union_all(in_parallel(spark, load, PARSE_MODES))
+
+
+def silver_rescue_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade sales in silver, where fractional and huge quantities are back in their column.
+
+    No file is read again. What still does not fit is listed as name=text, in field order.
+    """
+    sources = {"FactResellerSales": settings.PINNED_TRADE_SALES}
+    zone = LandingZone(spark, data_dir).loading_sources(sources, method="batch").land()
+    zone.ingest()
+    workspace, (name,) = zone.workspace, zone.job.tables
+    chosen = SilverSettings(keys=(), wider_types="order_quantity decimal(19,4)", keep_rescued=True)
+    outcomes.raise_on_error(load_silver(spark, workspace.bronze, workspace.silver, {name: chosen}))
+
+    fields = field_names(settings.TRADE_SALES_TYPES)
+
+    def placed(item: Column) -> Column:
+        surplus_place = F.substr(item["key"], F.lit(3)).try_cast("int")
+        place = F.coalesce(surplus_place, F.array_position(F.lit(fields), item["key"]) - 1)
+        return F.struct(place, F.concat_ws("=", item["key"], item["value"]).alias("text"))
+
+    items = F.map_entries(F.from_json(lineage.RESCUED, "map<string, string>"))
+    listed = F.array_join(F.sort_array(F.transform(items, placed))["text"], "|")
+    stored = workspace.read(f"{workspace.silver}.{name}")
+    return stored.select(*fields, listed.alias("still_rescued")).distinct()
+
+
+def collision_safe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table per source and its rows from each of two runs, between which the first run's files
+    are archived. Sources whose names clean alike keep the tables that they got on arrival."""
+    early, late = (LandingZone(spark, data_dir).land(files) for files in early_and_late())
+    everything = {"formats": FORMATS, "dedupe": False}
+    job = replace(
+        early.job,
+        mode="load",
+        method="batch",
+        overrides={name: replace(own, **everything) for name, own in settings.OVERRIDES.items()},
+        defaults=TableSettings(**everything),
+        require_files=False,
+        separate_collisions=True,
+        arrivals=early.archive,
+    )
+    statuses = {}
+    for zone, moment in ((early, dataset.START_OF_2024), (late, dataset.END_OF_ARRIVALS)):
+        report = bronze.ingest(spark, replace(job, root=zone.job.root, load_time=moment))
+        statuses |= {row.table_name: row.status for row in report.collect()}
+
+    loaded = [name for name, status in statuses.items() if status == outcomes.OK]
+    counts = [F.count_if(_run_number() == run).alias(f"run{run}_rows") for run in (1, 2)]
+    stored = [early.table(name).agg(F.lit(name).alias("table_name"), *counts) for name in loaded]
+    nothing = local_frame(spark, [], "table_name string, run1_rows bigint, run2_rows bigint")
+    status = F.when(F.col("run1_rows").isNull(), outcomes.ERROR).otherwise(outcomes.OK)
+    return (
+        early.table(SOURCE_TABLES)
+        .join(union_all([nothing, *stored]), "table_name", "left")
+        .select("source", "table_name", status.alias("status"), "run1_rows", "run2_rows")
+        .fillna(0)
+    )
+
+
 def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the web sales in two parts, and show when each column appeared and how full it is."""
     as_text = TableSettings(formats=["csv"], infer_types=False, dedupe=False)

@@ -250,3 +250,76 @@ SELECT 'stock_counts', 'warehouse', nullif(warehouse, ''), count(*) FROM stock_c
 UNION ALL
 SELECT 'dim_customer', NULL, NULL, count(*) FROM dim_customer
 """
+
+TOTALS_BY_PARSE_MODE = f"""
+{_TRADE_RECORDS}, judged AS (
+    SELECT
+        'factresellersales' AS table_name,
+        len(texts) <> 8 OR list_count(texts) > list_sum(is_typed::INT[]) AS malformed,
+        sales_amount::DECIMAL(28, 4) AS amount
+    FROM trade_records
+    UNION ALL
+    SELECT
+        table_name,
+        broken
+            OR {json_text("customer_key")} IS NOT NULL
+                AND {json_whole_number("customer_key")} IS NULL
+            OR {json_text("yearly_income")} IS NOT NULL
+                AND {json_whole_number("yearly_income")} IS NULL,
+        {json_whole_number("yearly_income")}
+    FROM json_records
+    WHERE source = 'DimCustomer'
+), loads AS (
+    SELECT
+        *,
+        mode = 'FAILFAST' AND table_name IN (SELECT table_name FROM judged WHERE malformed) AS fails
+    FROM (VALUES ('PERMISSIVE'), ('DROPMALFORMED'), ('FAILFAST')) AS modes (mode),
+        (VALUES ('factresellersales'), ('dimcustomer')) AS names (table_name)
+)
+SELECT
+    mode, loads.table_name, if(fails, 'ERROR', 'OK') AS status, count(malformed) AS rows_written,
+    sum(amount)::DOUBLE AS total
+FROM loads
+LEFT JOIN judged
+    ON judged.table_name = loads.table_name AND NOT fails AND (mode = 'PERMISSIVE' OR NOT malformed)
+GROUP BY ALL
+"""
+
+_WIDER_TRADE_TYPES = settings.TRADE_SALES_TYPES.replace("quantity int", "quantity decimal(19,4)")
+
+RECOVERED_TRADE_SALES = f"""
+{RECORDS}, widened AS (
+    SELECT
+        texts, {typed(_WIDER_TRADE_TYPES, "texts[{position}]")},
+        [{each(_TRADE_FIELDS, "? IS NOT NULL", ", ")}] AS is_typed
+    FROM csv_records
+    WHERE source = 'FactResellerSales' AND list_count(texts) > 0
+)
+SELECT DISTINCT {_TRADE_FIELDS}, list_aggregate(list_transform(texts, lambda text, place: if(
+    is_typed[place], NULL,
+    coalesce([{each(_TRADE_FIELDS, "'?'", ", ")}][place], '_c' || (place - 1)) || '=' || text
+)), 'string_agg', '|') AS still_rescued
+FROM widened
+"""
+
+ROWS_PER_SOURCE_AND_RUN = f"""
+{RECORDS}, named AS (
+    SELECT
+        source,
+        nullif(table_name, '') AS base_name,
+        row_number() OVER (PARTITION BY table_name ORDER BY min(landed_at), source) AS turn,
+        if(regexp_full_match(table_name, '[a-z0-9_]+'), 'OK', 'ERROR') AS status
+    FROM data_files
+    GROUP BY source, table_name
+)
+SELECT
+    source,
+    if(turn = 1, base_name, base_name || '__' || turn) AS table_name,
+    status,
+    count(*) FILTER (first_run = 1 AND status = 'OK') AS run1_rows,
+    count(*) FILTER (first_run = 2 AND status = 'OK') AS run2_rows
+FROM named LEFT JOIN (
+    SELECT source, first_run FROM csv_records UNION ALL SELECT source, first_run FROM json_records
+) USING (source)
+GROUP BY ALL
+"""

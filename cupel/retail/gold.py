@@ -9,6 +9,7 @@ from cupel.functions.lineage import INGEST_TIME
 from cupel.operators import sales
 from cupel.operators.changes import CHANGE_TYPE
 from cupel.plans import feeds, gold
+from cupel.plans.restatement import restate_sales
 from cupel.retail import dataset, settings
 from cupel.retail.silver import clean_into_silver
 from cupel.sources import tables
@@ -82,6 +83,18 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.withColumn("refreshed", gold.in_partitions(touched))
 
 
+def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after two batches were merged through silver, with the months marked that the second
+    one restated: those that a new or corrected line entered, and those that one left."""
+    workspace = _with_lookups_in_silver(spark, data_dir)
+    facts = dataset.read_all(spark, data_dir, list(sales.FACTS.values()))
+    for period in dataset.periods(dataset.MID_2024):
+        batches = {name: rows.where(period) for name, rows in facts.items()}
+        touched = restate_sales(spark, batches, settings.LINE_KEY, workspace.silver, workspace.gold)
+    stored = decimals_as_doubles(gold.read_monthly_sales(spark, workspace.gold))
+    return stored.withColumn("refreshed", gold.in_partitions(touched))
+
+
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly figures that were added or restated after the middle of 2024."""
     workspace = _with_fact_history(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of :mod:`cupel.retail.gold` in DuckDB SQL, for checking them independently."""
 
-from cupel.retail.silver_sql import LATEST_TRADE_LINES, LATEST_WEB_LINES
+from cupel.retail.silver_sql import LATEST_TRADE_LINES, LATEST_WEB_LINES, PAYLOADS
 
 _LINE_COLUMNS = """
     product_key, order_date_key, sales_order_number, order_quantity, sales_amount,
@@ -152,3 +152,25 @@ FROM ({described(_ALL_LINES)})
 WHERE order_quantity IS NOT NULL AND discount_pct IS NOT NULL
 GROUP BY channel, product_category, product_subcategory
 """
+
+
+def _changed_winners(fact: str, latest: str) -> str:
+    """The payloads that win their key either before the middle of 2024 or in the end, not both."""
+    earlier = latest.replace(fact, f"(FROM {fact} WHERE _ingest_ts < TIMESTAMP '2024-07-01')")
+    before, after = (f"(SELECT {PAYLOADS[fact]} FROM ({lines}))" for lines in (earlier, latest))
+    differing = f"({before} EXCEPT {after}) UNION ALL ({after} EXCEPT {before})"
+    return f"(SELECT *, NULL AS _ingest_ts FROM ({differing}))"
+
+
+_CHANGED_LINES = stacked(
+    _changed_winners("fact_internet_sales", LATEST_WEB_LINES),
+    _changed_winners("fact_reseller_sales", LATEST_TRADE_LINES),
+)
+
+RESTATED_MONTHLY_SALES = f"""
+SELECT *, EXISTS (
+    FROM ({described(_CHANGED_LINES)}) AS changed
+    WHERE changed.channel = gold.channel AND changed.yyyymm IS NOT DISTINCT FROM gold.yyyymm
+) AS refreshed
+FROM ({CLEANED_MONTHLY_SALES}) AS gold
+"""

@@ -38,13 +38,14 @@ WITH visible_files AS (
         regexp_replace(file_name, '\.[^.]*$', '') AS stem,
         if(contains(rel_path, '/'), split_part(rel_path, '/', 1), stem) AS source,
         {cleaned("source")} AS table_name,
-        if(landed_at < TIMESTAMP '2024-01-01', 1, 2) AS first_run
+        if(landed_at < TIMESTAMP '2024-01-01', 1, 2) AS first_run,
+        least(greatest(year(landed_at) - 2021, 1), 3) AS wave
     FROM landing_files
     WHERE body <> '' AND NOT regexp_matches(rel_path, '(^|/)[_.]')
 ), data_files AS (FROM visible_files WHERE ext IN ('csv', 'json'))
 """
 
-_FILE = "rel_path, file_name, ext, source, table_name, landed_at, first_run"
+_FILE = "rel_path, file_name, ext, source, table_name, landed_at, first_run, wave"
 
 # Both kinds of record have their lower-cased field ``names`` and the ``texts`` that go with them.
 RECORDS = rf"""
@@ -127,13 +128,13 @@ def json_whole_number(name: str) -> str:
 # What makes records of a table without declared types equal: their non-null values by name.
 RECORD_IDENTITIES = f"""
 {RECORDS}, identities AS (
-    SELECT table_name, ext, first_run, list_sort(list_filter(
+    SELECT table_name, ext, first_run, wave, list_sort(list_filter(
         list_transform(texts, lambda f, i: coalesce(names[i], i::VARCHAR) || '=' || f),
         lambda pair: pair IS NOT NULL
     )) AS fields
     FROM csv_records
     UNION ALL
-    SELECT table_name, ext, first_run, if(broken, [line], coalesce((
+    SELECT table_name, ext, first_run, wave, if(broken, [line], coalesce((
         SELECT list(lower(fullkey) || '=' || coalesce(atom::VARCHAR, type) ORDER BY lower(fullkey))
         FROM json_tree(content)
         WHERE type <> 'NULL' OR path <> '$'

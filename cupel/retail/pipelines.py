@@ -1,18 +1,24 @@
 """Jobs that run all three layers, from landed files to the monthly sales."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.frames import decimals_as_doubles, materialize, union_all
-from cupel.plans import gold
+from cupel.frames import conform, decimals_as_doubles, local_frame, materialize, union_all
+from cupel.operators.changes import CHANGE_TYPE
+from cupel.plans import feeds, gold
 from cupel.plans.outcomes import raise_on_error
 from cupel.plans.pipeline import Pipeline, run_pipeline, verify_pipeline
 from cupel.retail import settings
 from cupel.retail.landing_zone import LandingZone, early_and_late
+from cupel.sources import tables
 
 
 def _pipeline(zone: LandingZone) -> Pipeline:
-    return Pipeline(zone.job, zone.workspace.silver, zone.workspace.gold, settings.STAR_CLEANING)
+    """Checks are reported but stop nothing: with no usable sales, gold is simply empty."""
+    layers = zone.job, zone.workspace.silver, zone.workspace.gold
+    return Pipeline(*layers, settings.STAR_CLEANING, stop_on_failure=False)
 
 
 def _run(zone: LandingZone) -> DataFrame:
@@ -49,3 +55,50 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         snapshots.append(materialize(totals.select(F.lit(run_no).alias("run_no"), "*")))
     return decimals_as_doubles(union_all(snapshots))
+
+
+def verified_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three checked runs. The second allows no bad record, so it stops after bronze and readers
+    keep the first run's gold. The third is lenient again and publishes what was held back."""
+    zone = LandingZone(spark, data_dir).loading_sources(settings.STAR_SOURCES, method="batch")
+    early, late = early_and_late()
+
+    def run(run_no: int, max_bad_records: int | None = None) -> DataFrame:
+        checked = replace(_pipeline(zone), stop_on_failure=True, max_bad_records=max_bad_records)
+        report = raise_on_error(run_pipeline(spark, checked))
+        with_files = [row.table_name for row in report.collect() if row.file_count]
+        published = tables.read_if_exists(spark, f"{checked.gold_schema}.{gold.MONTHLY_SALES}")
+        revenue = published and published.agg(F.sum("revenue").cast("double")).collect()[0][0]
+        return report.where(F.col("table_name").isin(*with_files, gold.MONTHLY_SALES)).select(
+            F.lit(run_no).alias("run_no"),
+            *["layer", "table_name", "status", "bad_records", "table_rows"],
+            F.when(F.col("layer") == "gold", F.lit(revenue).cast("double")).alias("revenue"),
+        )
+
+    zone.land(early)
+    first = run(1)
+    zone.land(late)
+    return union_all([first, run(2, max_bad_records=0), run(3)])
+
+
+def layer_change_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of three scheduled runs put on the change feeds of bronze and gold. The third finds
+    no new file, and so adds nothing."""
+    zone = LandingZone(spark, data_dir).loading_sources(settings.STAR_SOURCES, change_feeds=True)
+    pipeline = _pipeline(zone)
+    columns = f"run_no int, table_name string, {CHANGE_TYPE} string, amount decimal(29,4)"
+    changes = [local_frame(spark, [], columns)]
+    for run_no, files in enumerate([*early_and_late(), F.lit(False)], start=1):
+        zone.land(files)
+        report = raise_on_error(run_pipeline(spark, pipeline))
+        for row in report.where("feed_version IS NOT NULL").collect():
+            feed = feeds.feed_of(f"{pipeline.schemas[row.layer]}.{row.table_name}")
+            rows = feeds.read_changes(spark, feed, row.feed_version, row.feed_version)
+            rows = rows.withColumnsRenamed({"sales_amount": "amount", "revenue": "amount"})
+            labels = {"run_no": F.lit(run_no), "table_name": F.lit(row.table_name)}
+            changes.append(conform(rows.withColumns(labels), columns))
+    return (
+        union_all(changes)
+        .groupBy("run_no", "table_name", CHANGE_TYPE)
+        .agg(F.count("*").alias("row_count"), F.sum("amount").cast("double").alias("amount"))
+    )

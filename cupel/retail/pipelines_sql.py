@@ -6,17 +6,40 @@ from cupel.retail.landing_zone_sql import RECORDS, typed
 from cupel.retail.silver_sql import LINE_KEY, each
 
 
+def _fields(source: str) -> str:
+    return ", ".join(settings.field_names(settings.STAR_SOURCES[source].schema))
+
+
+def _judged(source: str, seen: str) -> str:
+    fit = "(? IS NOT NULL OR texts[list_position(names, '?')] IS NULL)"
+    return f"""
+    SELECT *, ext = 'json' OR len(texts) = len(names) AND {each(_fields(source), fit, " AND ")}
+        AS is_good
+    FROM (
+        SELECT *, {typed(settings.STAR_SOURCES[source].schema)}
+        FROM any_records
+        WHERE source = '{source}' AND {seen}
+    )
+    """
+
+
+def _bronze(source: str, seen: str, first_copy: str) -> str:
+    return f"""
+    SELECT
+        {_fields(source)}, first(rel_path ORDER BY {first_copy}) AS kept_path,
+        min(first_run) AS stored_in
+    FROM ({_judged(source, seen)})
+    WHERE is_good
+    GROUP BY {_fields(source)}
+    """
+
+
 def _silver(source: str, seen: str, first_copy: str) -> str:
-    types = settings.STAR_SOURCES[source].schema
-    fields = ", ".join(settings.field_names(types))
+    fields = _fields(source)
     key = LINE_KEY if source.startswith("Fact") else fields.split(",")[0]
-    fits = each(fields, "(? IS NOT NULL OR texts[list_position(names, '?')] IS NULL)", " AND ")
     return f"""
-    SELECT {fields}, first(rel_path ORDER BY {first_copy}) AS kept_path
-    FROM (SELECT *, {typed(types)} FROM any_records WHERE source = '{source}' AND {seen})
-    WHERE (ext = 'json' OR len(texts) = len(names) AND {fits})
-        AND {each(key, "? IS NOT NULL", " AND ")}
-    GROUP BY {fields}
+    FROM ({_bronze(source, seen, first_copy)})
+    WHERE {each(key, "? IS NOT NULL", " AND ")}
     QUALIFY row_number() OVER (
         PARTITION BY {key} ORDER BY kept_path DESC, {each(fields, "? DESC NULLS LAST", ", ")}
     ) = 1
@@ -38,6 +61,10 @@ def _gold(seen: str, first_copy: str) -> str:
     """
 
 
+def _gold_after(run_no: int) -> str:
+    return _gold(f"first_run <= {run_no}", "first_run, rel_path")
+
+
 _ANY_RECORDS = f"""
 {RECORDS}, any_records AS MATERIALIZED (
     FROM csv_records UNION ALL BY NAME FROM json_records WHERE NOT broken
@@ -56,8 +83,90 @@ MONTHLY_TOTALS_BY_RUN = _ANY_RECORDS + " UNION ALL ".join(
         sum(revenue::DECIMAL(29, 4))::DOUBLE AS revenue,
         sum(units)::BIGINT AS units,
         sum(gross_margin::DECIMAL(29, 4))::DOUBLE AS gross_margin
-    FROM ({_gold(f"first_run <= {run_no}", "first_run, rel_path")})
+    FROM ({_gold_after(run_no)})
     GROUP BY channel, yyyymm
     """
     for run_no in (1, 2)
 )
+
+
+def _layer_counts(source: str, seen_run: int) -> str:
+    seen = f"first_run <= {seen_run}"
+    return f"""
+    SELECT
+        {seen_run} AS seen_run,
+        '{source.lower()}' AS table_name,
+        (SELECT count(*) FROM json_records WHERE source = '{source}' AND {seen} AND broken)
+            + (SELECT count(*) FROM ({_judged(source, seen)}) WHERE NOT is_good) AS bad_records,
+        (SELECT count(*) FROM ({_bronze(source, seen, "rel_path")})) AS bronze_rows,
+        (SELECT count(*) FROM ({_silver(source, seen, "rel_path")})) AS silver_rows
+    WHERE EXISTS (FROM data_files WHERE source = '{source}' AND {seen})
+    """
+
+
+_LAYER_COUNTS = [_layer_counts(name, run) for name in settings.STAR_SOURCES for run in (1, 2)]
+_GOLD_COUNTS = [
+    f"""SELECT {run} AS seen_run, count(*) AS gold_rows,
+    sum(revenue::DECIMAL(29, 4))::DOUBLE AS revenue FROM ({_gold_after(run)})"""
+    for run in (1, 2)
+]
+
+CHECKED_RUNS = f"""
+{_ANY_RECORDS}, counts AS MATERIALIZED ({" UNION ALL ".join(_LAYER_COUNTS)}),
+gold AS ({" UNION ALL ".join(_GOLD_COUNTS)}),
+runs AS (
+    SELECT
+        run_no, seen_run, gold_rows, revenue,
+        bool_or(bronze_rows = 0 OR run_no = 2 AND bad_records > 0) IS NOT TRUE AS cleans,
+        cleans AND bool_or(silver_rows = 0) IS NOT TRUE AS builds
+    FROM (VALUES (1, 1), (2, 2), (3, 2)) AS schedule (run_no, seen_run)
+    JOIN gold USING (seen_run) LEFT JOIN counts USING (seen_run)
+    GROUP BY run_no, seen_run, gold_rows, revenue
+)
+SELECT
+    run_no, 'bronze' AS layer, table_name,
+    if(bronze_rows = 0 OR run_no = 2 AND bad_records > 0, 'FAILED', 'OK') AS status,
+    bad_records, bronze_rows AS table_rows, NULL::DOUBLE AS revenue
+FROM runs JOIN counts USING (seen_run)
+UNION ALL
+SELECT
+    run_no, 'silver', table_name, if(cleans, if(silver_rows = 0, 'FAILED', 'OK'), 'SKIPPED'), NULL,
+    max(if(cleans, silver_rows, 0)) OVER (PARTITION BY table_name ORDER BY run_no), NULL
+FROM runs JOIN counts USING (seen_run)
+UNION ALL
+SELECT
+    run_no, 'gold', 'gold_sales_monthly', if(builds, if(gold_rows = 0, 'FAILED', 'OK'), 'SKIPPED'),
+    NULL, coalesce(arg_max(gold_rows, run_no) FILTER (builds) OVER (ORDER BY run_no), 0),
+    arg_max(revenue, run_no) FILTER (builds) OVER (ORDER BY run_no)
+FROM runs
+"""
+
+_BRONZE_INSERTS = [
+    f"""SELECT stored_in AS run_no, '{name.lower()}' AS table_name, 'insert' AS _change_type,
+    {"sales_amount" if name.startswith("Fact") else "NULL"} AS amount
+    FROM ({_bronze(name, "true", "rel_path")})"""
+    for name in settings.STAR_SOURCES
+]
+
+FEED_TOTALS_BY_RUN = f"""
+{_ANY_RECORDS}, earlier AS MATERIALIZED ({_gold_after(1)}),
+later AS MATERIALIZED ({_gold_after(2)}),
+changes AS (
+    {" UNION ALL ".join(_BRONZE_INSERTS)}
+    UNION ALL
+    SELECT 1, 'gold_sales_monthly', 'insert', revenue::DECIMAL(29, 4) FROM earlier
+    UNION ALL
+    SELECT 2, 'gold_sales_monthly', if(
+        count(*) OVER (PARTITION BY yyyymm, channel, product_category, product_subcategory) = 1,
+        alone, paired
+    ), revenue::DECIMAL(29, 4)
+    FROM (
+        SELECT *, 'delete' AS alone, 'update_preimage' AS paired
+        FROM (FROM earlier EXCEPT FROM later)
+        UNION ALL SELECT *, 'insert', 'update_postimage' FROM (FROM later EXCEPT FROM earlier)
+    )
+)
+SELECT run_no, table_name, _change_type, count(*) AS row_count, sum(amount)::DOUBLE AS amount
+FROM changes
+GROUP BY ALL
+"""

@@ -94,10 +94,10 @@ STAR_SOURCES = {
     "DimProductCategory": _vetted(CATEGORY_TYPES),
 }
 # File paths start with the day of the export, so the greatest path holds the latest correction.
+_LOOKUP_CLEANING = SilverSettings(newest_by=[FILE_PATH])
+_LINE_CLEANING = replace(_LOOKUP_CLEANING, keys=LINE_KEY, sort_by=["order_date_key"])
 STAR_CLEANING = {
-    source.lower(): SilverSettings(
-        keys=LINE_KEY if source.startswith("Fact") else None, newest_by=[FILE_PATH]
-    )
+    source.lower(): _LINE_CLEANING if source.startswith("Fact") else _LOOKUP_CLEANING
     for source in STAR_SOURCES
 }
 

@@ -74,3 +74,32 @@ SELECT
     (SELECT count(*) FROM stored WHERE came_in <= run_no) AS table_rows
 FROM (VALUES (1, 'batch'), (2, 'stream'), (3, 'batch'), (4, 'stream')) AS runs (run_no, ingest_mode)
 """
+
+INGEST_HISTORY_WITHOUT_ERRORS = f"""
+{RECORD_IDENTITIES}, plans AS (
+    SELECT
+        run_no, table_name, min(ext) AS format, regexp_full_match(table_name, '[a-z0-9_]+') AS loads
+    FROM (SELECT *, unnest(range(wave, 5))::INT AS run_no FROM data_files)
+    WHERE run_no < 4 OR table_name = 'dimproduct'
+    GROUP BY ALL
+), stored AS (
+    SELECT table_name, min(run_no) AS stored_in
+    FROM identities JOIN plans USING (table_name)
+    WHERE ext = format AND wave <= run_no AND loads
+    GROUP BY table_name, fields, run_no = 4
+), counted AS (
+    SELECT
+        run_no, table_name, loads,
+        if(loads, row_number() OVER (PARTITION BY table_name ORDER BY run_no) - 1, NULL) AS version,
+        count(*) FILTER (stored_in = run_no) AS rows_written,
+        count(*) FILTER (stored_in = run_no OR stored_in < run_no AND run_no < 4) AS table_rows
+    FROM plans LEFT JOIN stored USING (table_name)
+    GROUP BY run_no, table_name, loads
+)
+SELECT
+    run_no, table_name, ['batch', 'stream', 'continuous', 'batch'][run_no] AS ingest_mode,
+    CASE WHEN version = 0 THEN 'Created' WHEN run_no = 4 THEN 'Overwritten'
+        WHEN loads THEN 'Appended' END AS operation,
+    version, rows_written, table_rows, if(loads, 'OK', 'ERROR') AS status
+FROM counted
+"""

@@ -48,6 +48,9 @@ JOBS = [
     (batch_loads.schema_evolution_append, batch_loads_sql.COLUMNS_BY_LOAD),
     (batch_loads.partition_override_write, batch_loads_sql.ROWS_PER_PARTITION),
     (batch_loads.reprocess_table, batch_loads_sql.ROWS_PER_FILE_AFTER_RELOAD),
+    (batch_loads.parse_mode_ingest, batch_loads_sql.TOTALS_BY_PARSE_MODE),
+    (batch_loads.silver_rescue_recovery, batch_loads_sql.RECOVERED_TRADE_SALES),
+    (batch_loads.collision_safe_ingest, batch_loads_sql.ROWS_PER_SOURCE_AND_RUN),
     (stream_loads.ingest_stream, stream_loads_sql.STREAMED_WEB_SALES),
     (stream_loads.ingest_all_stream, stream_loads_sql.STREAM_LOAD_COUNTS),
     (stream_loads.stream_schema_drift, stream_loads_sql.CUSTOMER_FIELDS_BY_RUN),
@@ -71,6 +74,7 @@ JOBS = [
     (gold.bronze_to_gold, gold_sql.CLEANED_MONTHLY_SALES),
     (gold.sales_base, gold_sql.SALES_LINES),
     (gold.gold_incremental_refresh, gold_sql.REFRESHED_MONTHLY_SALES),
+    (gold.gold_restatement, gold_sql.RESTATED_MONTHLY_SALES),
     (gold.gold_change_feed, gold_sql.MONTHLY_SALES_CHANGES),
     (gold.top_sales_preview, gold_sql.LEADING_GOLD_ROWS),
     (gold.sales_rollup, gold_sql.SALES_AT_COARSER_GRAINS),
@@ -78,6 +82,8 @@ JOBS = [
     (gold.promo_lift, gold_sql.PROMOTION_LIFT),
     (pipelines.files_to_gold, pipelines_sql.MONTHLY_SALES_FROM_FILES),
     (pipelines.scheduled_refresh, pipelines_sql.MONTHLY_TOTALS_BY_RUN),
+    (pipelines.verified_publish, pipelines_sql.CHECKED_RUNS),
+    (pipelines.layer_change_feeds, pipelines_sql.FEED_TOTALS_BY_RUN),
     (customers.customer_summary, customers_sql.PURCHASE_TOTALS),
     (customers.customer_ltv, customers_sql.LIFETIME_VALUE),
     (customers.ltv_by_geography, customers_sql.VALUE_BY_REGION),
@@ -121,6 +127,12 @@ def test_batch_load_of_every_table(spark, odd_dir):
     assert all((row.exception is None) == (row.status == "OK") for row in report.collect())
 
 
+def test_history_of_four_kinds_of_run(spark, odd_dir):
+    trail, sql = stream_loads.ingest_audit_trail(spark, odd_dir), stream_loads_sql
+    assert_matches_sql(trail.drop("exception"), odd_dir, sql.INGEST_HISTORY_WITHOUT_ERRORS)
+    assert all((row.exception is None) == (row.status == "OK") for row in trail.collect())
+
+
 def test_a_full_run_passes_its_acceptance_checks(spark, odd_dir):
     report = pipelines.acceptance_report(spark, odd_dir)
     assert report.where("NOT passed").collect() == []

@@ -5,8 +5,8 @@ concatenated inputs. A piece of text is encoded by encoding its halves and joini
 
 ``join`` rests on this fact: a sequence of tokens is the encoding of its bytes exactly if each pair
 of neighbours is the encoding of that pair's bytes, since the first merge to cross a boundary would
-also cross it in the pair alone. So once a re-encoded window around the seam starts and ends with the
-tokens it had before, every pair of neighbours comes from a true encoding, and the rest is final.
+also cross it in the pair alone. So once a re-encoded window around the seam starts and ends with
+its old tokens, every pair of neighbours comes from a true encoding, and the rest is final.
 """
 
 import base64
@@ -36,6 +36,7 @@ _MEMO_ENTRIES = 400_000
 _MEMO_KEY_LENGTH = 40
 _ROWS_AT_ONCE = 256
 
+type Ranks = Mapping[bytes, int]
 type Tokens = tuple[int, ...]
 
 
@@ -54,7 +55,7 @@ class _Memo(dict):
         return value
 
 
-def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> Tokens:
+def merge_by_rank(data: bytes, ranks: Ranks) -> Tokens:
     """Encode directly: merge the neighbours of lowest rank, leftmost first, while any can merge."""
     size, rank_of = len(data), ranks.get
     after, before = list(range(1, size + 2)), list(range(-1, size))
@@ -84,7 +85,7 @@ def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> Tokens:
 class Encoder:
     """The monoid of encodings under one vocabulary, with bounded memory of recent results."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Ranks):
         self._ranks = ranks
         self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
         self._known: dict[bytes, Tokens] = {}
@@ -127,7 +128,7 @@ class Encoder:
         return tokens
 
 
-def text_encoder(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[str], bytes]:
+def text_encoder(ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Callable[[str], bytes]:
     """A function from a text to its packed ids, which encodes each match of ``pattern`` alone."""
     pieces, packed = regex.compile(pattern).findall, _Memo(Encoder(ranks).pack).__getitem__
     return lambda text: b"".join(map(packed, pieces(text)))
@@ -146,9 +147,7 @@ def read_ranks(path: str | None = None, max_bytes: int = 64 << 20) -> dict[bytes
 class Tokenizer:
     """Encodes and decodes columns by a fixed vocabulary, without special tokens or any shuffle."""
 
-    def __init__(
-        self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
-    ):
+    def __init__(self, spark: SparkSession, ranks: Ranks, pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         prepare(spark)

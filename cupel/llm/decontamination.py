@@ -8,6 +8,7 @@ filled consistently: what the item calls by one name, the document must call by
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -95,12 +96,9 @@ def find_leaks(
     match nothing, and repeated rows on either side count once.
     """
     matching = matching or Matching()
-    item_widths = range(matching.shortest_item, matching.window + 1)
-    items = materialize(
-        explode_texts(
-            benchmark, "item_id", "text", lambda texts: _windows(texts, item_widths), _WINDOW_COLUMNS
-        ).distinct()
-    )
+    of_items = partial(_windows, widths=range(matching.shortest_item, matching.window + 1))
+    items = explode_texts(benchmark, "item_id", "text", of_items, _WINDOW_COLUMNS)
+    items = materialize(items.distinct())
     count, found_widths = items.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
     widths = sorted({*found_widths, matching.window})
     size = min(bloom.bytes_needed(count, 1e-6), matching.max_filter_bytes)

@@ -64,9 +64,8 @@ def near_duplicate_vectors(
     vector = column(vector_col)
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.when(finite & F.exists(vector, lambda value: value != 0), vector)
-    vectors = rows.select(column(id_col).alias("id"), usable.alias("vector")).withColumn(
-        "digest", F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
-    )
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
+    vectors = rows.select(column(id_col), usable).toDF("id", "vector").withColumn("digest", digest)
     classes = materialize(
         vectors.where("vector IS NOT NULL")
         .groupBy("digest", "vector")

@@ -2,8 +2,8 @@
 
 Patterns find the protected entities. Masking them is not enough if a nearby term occurs almost only
 beside the same entity, because the corpus then tells a reader what the mask hides. Of N documents,
-let n(e) mention the entity, n(t) hold the term and n(e, t) hold the term near the entity. The entity
-carries log(N / n(e)) bits, and the term discloses log(N n(e, t) / (n(e) n(t))) of them.
+let n(e) mention the entity, n(t) hold the term and n(e, t) hold the term near the entity. The
+entity carries log(N / n(e)) bits, and the term discloses log(N n(e, t) / (n(e) n(t))) of them.
 
 Everything here is a built-in DataFrame operation: no Python runs on the executors.
 """

@@ -1,9 +1,9 @@
 """Finding and redacting credentials.
 
 Three patterns report assignments, access key ids and long hexadecimal runs as they stand. Beyond
-those, any long base64 or hex run is a candidate. It is decoded, and reported only if its bytes parse
-as a private key or a signed token, or are text that holds one. Images, digests, public keys and
-certificates look just as random, and are left alone.
+those, any long base64 or hex run is a candidate. It is decoded, and reported only if its bytes
+parse as a private key or a signed token, or are text that holds one. Images, digests, public keys
+and certificates look just as random, and are left alone.
 """
 
 import re

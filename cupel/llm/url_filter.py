@@ -1,9 +1,9 @@
 """Allow and block lists for URLs, looked up in Bloom filter cascades (Larisch et al., 2017).
 
-A cascade's first level holds the listed keys, the second the first level's false positives among all
-keys that the corpus can ask about, the third the listed keys that the second wrongly holds, and so
-on until a level makes no mistake. For those keys the answer is exact, at a few bytes per rule, so
-pages are judged where they lie instead of being joined to the list.
+A cascade's first level holds the listed keys, the second the first level's false positives among
+all keys that the corpus can ask about, the third the listed keys that the second wrongly holds, and
+so on until a level makes no mistake. For those keys the answer is exact, at a few bytes per rule,
+so pages are judged where they lie instead of being joined to the list.
 """
 
 from collections.abc import Iterator, Sequence

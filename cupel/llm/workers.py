@@ -1,11 +1,6 @@
 """Running per-text Python functions on the executors, in Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
 from typing import Any
 
 import numpy as np
@@ -16,31 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from cupel import storage
 from cupel.functions.columns import column
-from cupel.session import apply_defaults, scratch_path
+from cupel.session import apply_defaults
+from cupel.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
 
-@cache
 def prepare(spark: SparkSession) -> None:
     """Fill in the session's settings and send the library to executors that lack it."""
     apply_defaults(spark)
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as bundle:
-        _add_sources(bundle, resources.files("cupel"), "cupel")
-    path = scratch_path(spark, "library") + ".zip"
-    storage.write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
-def _add_sources(bundle: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(bundle, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            bundle.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
+    ship_library(spark)
 
 
 def text_of(name: str) -> Column:

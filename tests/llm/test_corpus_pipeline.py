@@ -24,8 +24,8 @@ ROWS = [
 def data_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     extras = {name: F.lit("mine") for name in ("rejected", "contaminated", "secrets", "redacted")}
-    label = F.when(F.col("doc_id") < 12, "xx")
-    docs = documents(spark, ROWS).withColumns({"lang": label, "n_chars": F.length("text"), **extras})
+    usual = {"lang": F.when(F.col("doc_id") < 12, "xx"), "n_chars": F.length("text")}
+    docs = documents(spark, ROWS).withColumns(usual | extras)
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     documents(spark, [ITEM]).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
     return folder

@@ -23,7 +23,10 @@ LAYOUTS = {
     "template": ("<template><table><td>x</template>y", "y"),
     "misnested": ("<b hidden><p>x</b></p>y", "y"),
     "self-closing vector": ("<svg><title/><text>x</text></svg>", "x"),
-    "nested lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e", "- a\n  9. b\n  10. c\n      d\n- e"),
+    "nested lists": (
+        "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e",
+        "- a\n  9. b\n  10. c\n      d\n- e",
+    ),
     "reversed list": ("<ol reversed><li>a<li>b<li value=7>c</ol>", "3. a\n2. b\n7. c"),
     "definitions": ("<dl><dt>t<dd>d<dt>u</dl><blockquote>q<p>r", "t\n  d\nu\n\n> q\n>\n> r"),
     "implied cells": ("<table><td>a<td>bb<tr><td>cccc<td>d</table>e", "a     bb\ncccc  d\n\ne"),
@@ -31,7 +34,10 @@ LAYOUTS = {
         "<table><tr><td rowspan=2>r<td colspan=2>wide one<td>z<tr><td>a<td>b<td>c",
         "r  wide one  z\n   a  b      c",
     ),
-    "cell lines": ("<table><tr><td>a<br>bbb<td>漢字<td>x<tr><td><td>c<td>y", "a    漢字  x\nbbb\n     c     y"),
+    "cell lines": (
+        "<table><tr><td>a<br>bbb<td>漢字<td>x<tr><td><td>c<td>y",
+        "a    漢字  x\nbbb\n     c     y",
+    ),
     "table order": ("<table>stray<tfoot><td>f<tbody><td>b<caption>c</table>", "stray\nc\nb\nf"),
     "nested table": ("<table><td>a<td><table><td>b<tr><td>c</table><td>d", "a  b  d\n   c"),
     "cut off": ("<p>kept<a href='never", "kept"),

@@ -93,7 +93,7 @@ def test_the_threshold_is_a_share_of_the_information(spark):
     disease = [pii.EntityKind("disease", r"\bmeasles\b")]
 
     def ending(max_disclosure):
-        policy = pii.Policy(disease, max_disclosure, generalise=lambda _: F.lit(None).cast("string"))
+        policy = pii.Policy(disease, max_disclosure, generalise=lambda term: F.nullif(term, term))
         rows = by_id(pii.sanitise(documents(spark, texts), policy))
         return rows[0].sanitised.split()[2:], rows[4].sanitised
 

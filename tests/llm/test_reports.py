@@ -15,8 +15,9 @@ from tests.llm.test_pii import PLAIN_RULES, plain_entities
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import in_duckdb
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_SECRETS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (ASSIGNMENT, 12),
     "access": ("()(AKIA[A-Z0-9]+)", 18),
     "hex": ("()([0-9a-f]+)", 16),
 }

@@ -1,4 +1,4 @@
-"""Secret scanning. Every key, token and password here is made up for the tests and opens nothing."""
+"""Secret scanning. Every key, token and password here is made up for the tests."""
 
 import base64
 import json
@@ -92,7 +92,7 @@ def test_no_input_is_an_error(data, text):
 def test_patterns_and_their_minimum_lengths():
     text = "😀 Api_Key' = 'abcdefghijkl token=short AKIA" + "A" * 14 + " AKIA1 " + "0f" * 8 + " 0f0f"
     assert find_secrets(text) == [("assign", 2, 26), ("access", 39, 57), ("hex", 64, 80)]
-    assert find_secrets("toKen=abcdefghijklmnop") == []
+    assert find_secrets("to\N{KELVIN SIGN}en=abcdefghijklmnop") == []
 
 
 def test_scan_redacts_odd_rows(spark):

@@ -11,10 +11,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.frames import bounded_rows
+from cupel.functions.columns import column
 from cupel.llm.characters import code_points, lower_case, members
 from cupel.llm.workers import prepare, text_lists, text_of, text_udf
 
@@ -104,8 +105,8 @@ def fit(
     """Learn from the rows that have a label and a letter. Without any, the model has no labels."""
     training = training or Training()
     prepare(docs.sparkSession)
-    labelled = docs.select(text_of(label_col).alias("label"), text_of(text_col).alias("text"))
-    labelled = labelled.where((F.col("label") != "") & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select(column(label_col).cast("string"), text_of(text_col))
+    labelled = labelled.toDF("label", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     sample = _sample(labelled, training)
     idf = _inverse_document_frequencies(labelled)
     model = LanguageModel(idf, *_centroids(sample, idf, training), floors={})
@@ -151,22 +152,20 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes. Only hashes are ranked."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    cut_offs = bounded_rows(
-        drawn.select("label", "draw")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= training.sample_per_language)
-        .groupBy("label")
-        .agg(F.max("draw")),
+    """A few more distinct texts per language than are needed: those whose hash falls under a rate.
+
+    The rate comes from a sketch of each language's texts, so no language is ever sorted as a whole.
+    """
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    wanted = 1.25 * training.sample_per_language + 20
+    rates = bounded_rows(
+        drawn.groupBy("label").agg(wanted / F.hll_sketch_estimate(F.hll_sketch_agg("draw"))),
         training.max_languages,
         "languages (see max_languages)",
     )
-    by_label = F.create_map(*(F.lit(value) for row in cut_offs for value in row))
-    cut_off = by_label.cast("map<string, bigint>")[F.col("label")]
-    return drawn.where(F.col("draw") <= cut_off).dropDuplicates(["label", "draw"])
+    by_label = F.create_map(*(F.lit(value) for row in rates for value in row))
+    rate = by_label.cast("map<string, double>")[F.col("label")]
+    return drawn.where(F.col("draw") / 2.0**63 <= rate).dropDuplicates(["label", "draw"])
 
 
 def _centroids(
@@ -177,8 +176,9 @@ def _centroids(
         return features, _weights(features, counts, idf)
 
     def cluster(group: pa.Table) -> pa.Table:
-        vectors = np.zeros((len(group), FEATURES), np.float32)
-        for dense, sparse in zip(vectors, group.sort_by("draw")["vector"], strict=True):
+        chosen = group.sort_by("draw")["vector"][: training.sample_per_language]
+        vectors = np.zeros((len(chosen), FEATURES), np.float32)
+        for dense, sparse in zip(vectors, chosen, strict=True):
             dense[sparse["features"].values.to_numpy()] = sparse["weights"].values.to_numpy()
         centres = spherical_k_means(vectors, training.centroids_per_language, training.iterations)
         return pa.table({"label": group["label"][:1], "centres": [centres.tobytes()]})

@@ -1,7 +1,7 @@
 """Removing passages that repeat across a corpus, by content-defined chunking.
 
-A gear hash (Xia et al., 2014) rolls over each text, and a chunk ends wherever it is lower than at
-all nearby positions. A boundary thus depends only on the characters around it: an insertion moves
+A gear hash (Xia et al., 2014) rolls over each text, and a chunk ends wherever no nearby position
+has a lower one. A boundary thus depends only on the characters around it: an insertion moves
 the boundaries next to it and no others. Chunks are matched by a 128-bit digest, so only digests and
 positions are shuffled to find repeats.
 """
@@ -30,9 +30,9 @@ _CHUNK_COLUMNS = "high bigint, low bigint, start int, size int, again boolean"
 class Chunking:
     """Sizes in characters. Boundaries are over ``horizon`` apart, and twice that on average.
 
-    Stretches without a boundary, such as one character repeated, are cut every ``max_chunk``. A run
-    of repeated chunks is removed only if it reaches ``min_span``, which spares common phrases. With
-    ``within_documents``, a passage is also removed where it repeats inside its first document.
+    A stretch without a boundary is cut every ``max_chunk``. A run of repeated chunks is removed
+    only if it reaches ``min_span``, which spares common phrases. With ``within_documents``, a
+    passage is also removed where it repeats inside its first document.
     """
 
     horizon: int = 24
@@ -61,7 +61,7 @@ def chunk_ends(points: np.ndarray, chunking: Chunking) -> np.ndarray:
         step = min(covered, horizon - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     around = np.minimum(lowest[: -horizon - 1], lowest[horizon + 1 :])
-    cuts = np.flatnonzero(hashes[horizon:-horizon] < around) + horizon + 1
+    cuts = _spaced(np.flatnonzero(hashes[horizon:-horizon] <= around) + horizon + 1, horizon)
     edges = np.concatenate(([0], cuts, [len(points)]))
     forced = [
         np.arange(edges[at], edges[at + 1], chunking.max_chunk)[1:]
@@ -70,6 +70,17 @@ def chunk_ends(points: np.ndarray, chunking: Chunking) -> np.ndarray:
     return np.sort(np.concatenate([edges[edges > 0], *forced]))
 
 
+def _spaced(cuts: np.ndarray, horizon: int) -> np.ndarray:
+    """In a periodic text the minima tie. Skipping the close ones leaves chunks of whole periods."""
+    if (cuts[1:] - cuts[:-1] > horizon).all():
+        return cuts
+    kept = [0]
+    for cut in cuts.tolist():
+        if cut - kept[-1] > horizon:
+            kept.append(cut)
+    return np.array(kept[1:])
+
+
 def _chunks(texts: Sequence[str], chunking: Chunking) -> list[np.ndarray]:
     counts, digests, starts, ends, again = [], [], [], [], []
     for text in texts:
@@ -96,10 +107,10 @@ def repeated_spans(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``id``, ``start`` and ``end`` of every run of chunks that a smaller id also holds.
+    """``id``, ``start`` and ``end`` of every run of repeated chunks, and whether it ``is_first``.
 
-    The owner of a chunk is a minimum that combines map-side. Only chunks that repeat are joined
-    back, and adaptive execution splits the partition of one that very many documents share.
+    A chunk comes first in the smallest id, a minimum that combines map-side. Only chunks that
+    repeat are joined back, and adaptive execution splits the partition of a very common one.
     """
     chunking = chunking or Chunking()
     chunks = explode_texts(
@@ -112,15 +123,16 @@ def repeated_spans(
         .where("owner != last OR inside")
         .select("high", "low", "owner")
     )
-    in_order = Window.partitionBy("id").orderBy("start", "end")
+    in_order = Window.partitionBy("id", "is_first").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         chunks.join(owners, ["high", "low"])
-        .where((F.col("id") != F.col("owner")) | inside)
-        .selectExpr("id", "start", "start + size AS end")
+        .where(F.col("id").isNotNull())
+        .withColumn("is_first", (F.col("id") == F.col("owner")) & ~inside)
+        .selectExpr("id", "is_first", "start", "start + size AS end")
         .withColumn("opens", F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start")))
-        .select("id", F.max("opens").over(in_order).alias("start"), "end")
-        .groupBy("id", "start")
+        .withColumn("start", F.max("opens").over(in_order))
+        .groupBy("id", "is_first", "start")
         .agg(F.max("end").alias("end"))
         .where(F.col("end") - F.col("start") >= chunking.min_span)
     )
@@ -133,23 +145,26 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``removed_spans`` (start, end) and the ``deduplicated`` text that is left without them.
+    """Add ``removed_spans`` (start, end), the ``deduplicated`` text and ``repeated_chars``.
 
-    The document with the smallest id keeps a passage. Others lose its whole chunks, so a few words
-    at either end may stay. A null text gives an empty one. Rows that share an id are one document
-    and get the same spans; a row with a null id is left as it is.
+    The document with the smallest id keeps a passage, which still counts as repeated there. Others
+    lose its whole chunks, so a few words at either end may stay. A null text gives an empty one.
+    Rows that share an id are one document and get the same spans; one with a null id is unchanged.
     """
-    key, found = (f"_{unique_token()}" for _ in range(2))
+    key, found, repeated = (f"_{unique_token()}" for _ in range(3))
+    later_copy = F.when(~F.col("is_first"), F.struct("start", "end"))
     per_document = materialize(
         repeated_spans(docs, chunking, id_col=id_col, text_col=text_col)
-        .groupBy(F.col("id").alias(key))
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(found))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(later_copy)), F.sum(F.col("end") - F.col("start")))
+        .toDF(key, found, repeated)
     )
     removed = F.coalesce(found, F.array())
     return (
         docs.join(per_document, column(id_col) == F.col(key), "left")
         .withColumns({"removed_spans": removed, "deduplicated": _cut(text_of(text_col), removed)})
-        .drop(key, found)
+        .withColumn("repeated_chars", F.coalesce(repeated, F.lit(0)))
+        .drop(key, found, repeated)
     )
 
 

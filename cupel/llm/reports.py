@@ -66,6 +66,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read(spark, data_dir, "documents")).select(
         "doc_id",
         (F.size("removed_spans") > 0).alias("has_duplicate"),
+        "repeated_chars",
         removed.cast("bigint").alias("removed_chars"),
         F.to_json("removed_spans").alias("removed_spans"),
         F.col("deduplicated").alias("text"),

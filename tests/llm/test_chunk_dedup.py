@@ -50,6 +50,11 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
     assert len(set(chunks(f"{text[:5000]}new{text[5000:]}")) - set(chunks(text))) <= 3
 
 
+def test_periodic_text_is_cut_alike_wherever_it_starts():
+    early, late = (chunks(f"{prose(n, n)} {'again ' * 40}")[-3] for n in (10, 17))
+    assert early == late and len(early) == 5 * len("again ")
+
+
 def test_passages_of_fifty_words_go_from_all_but_their_first_document(spark):
     texts = [
         f"{prose(1000 + 2 * n + copy, 20 + copy)} {prose(n, 51)} {prose(5000 + 2 * n + copy, 30)}"
@@ -58,8 +63,10 @@ def test_passages_of_fifty_words_go_from_all_but_their_first_document(spark):
     ]
     texts += [None, "", "short", "short", "a" * 5000, "a" * 5000, prose(77_777, 60_000)]
     rows = by_id(remove_repeats(with_clashing_columns(documents(spark, texts))))
-    assert [row.deduplicated for row in rows] == plain_removal(texts)
+    kept = [row.deduplicated for row in rows]
+    assert kept == plain_removal(texts)
     assert [bool(row.removed_spans) for row in rows[:300]] == [False, True] * 150
+    assert rows[0].repeated_chars == rows[1].repeated_chars == len(texts[1]) - len(kept[1])
     assert keeps_clashing_columns(rows)
 
 

@@ -16,6 +16,7 @@ from cupel.frames import local_frame
 from cupel.operators.sales import leading_rows
 from cupel.plans import audit, bronze, gold, layout, outcomes, preview, silver
 from cupel.plans.discovery import METHODS
+from cupel.plans.history import read_history
 from cupel.plans.pipeline import Pipeline, run_pipeline, verify_pipeline
 from cupel.session import build_session
 from cupel.sources import tables
@@ -75,10 +76,16 @@ def verify(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
     return verify_pipeline(spark, pipeline)
 
 
+def history(spark: SparkSession, pipeline: Pipeline) -> DataFrame:
+    """Show what every ingest did to each table, failures and overwrites included."""
+    runs = read_history(spark, pipeline.ingest.bronze_schema)
+    return runs.orderBy("recorded_at", "table_name").withColumnRenamed("status", "outcome")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cupel")
     commands = parser.add_subparsers(dest="command", required=True)
-    for step in (plan, sample, ingest, watch, clean, publish, run, verify):
+    for step in (plan, sample, ingest, watch, clean, publish, run, verify, history):
         command = commands.add_parser(
             step.__name__, help=step.__doc__, argument_default=argparse.SUPPRESS
         )

@@ -3,6 +3,7 @@
 ``from_csv`` needs the number of fields in advance, and hides both surplus and missing ones.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -44,6 +45,16 @@ class Dialect:
         fields = F.zip_with(*(F.regexp_extract_all(led, field, form) for form in (1, 2)), content)
         return F.when(record.contains(self.quote), fields).otherwise(self._split_unquoted(record))
 
+    @property
+    def unquoted_field(self) -> str:
+        """A pattern for a field that holds neither a quote nor a delimiter."""
+        return f"[^{_regex_literal(self.delimiter + self.quote)}]++"
+
+    def record_of(self, fields: Iterable[str]) -> str:
+        """A pattern for a whole record, each field of which is empty or matches its own pattern."""
+        optional = (f"(?:{pattern})?+" for pattern in fields)
+        return rf"\A{_regex_literal(self.delimiter).join(optional)}\z"
+
     def enclosed(self, value: Column) -> Column:
         """``value`` written as a quoted field."""
         special = f"[{_regex_literal(self.quote + self.escape)}]"

@@ -37,7 +37,8 @@ def _sealed(text: Column) -> Column:
 
 
 def _unsealed(printed: Column) -> Column:
-    return F.substr(F.substring_index(printed, _AFTER_TEXT, 1), F.lit(2))
+    size = F.octet_length(printed) - len("[" + _AFTER_TEXT)
+    return F.substr(printed.cast("binary"), F.lit(2), size).cast("string")
 
 
 def looks_like_object(text: Column) -> Column:

@@ -38,7 +38,6 @@ _LOCAL_TIMESTAMP = rf"{_DATE}([ T]{_CLOCK}(\.[0-9]{{1,6}})?)?"
 
 # Spark's casts trim spaces, and take 'yes' for a boolean or '2024' for a date. These do not.
 _PATTERNS = (
-    (IntegralType, _INTEGER),
     (DecimalType, _DECIMAL),
     (FractionalType, _NUMBER),
     (BooleanType, _BOOLEAN),
@@ -92,6 +91,10 @@ def fit(
         return text
     if isinstance(data_type, CONTAINER_TYPES):
         return F.lit(None).cast(data_type)
+    if isinstance(data_type, IntegralType):
+        # This cast only has to be kept from trimming, which is much cheaper than a pattern.
+        unpadded = (text >= "+") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+        return F.when(unpadded, text.try_cast(data_type))
     pattern = next((form for family, form in _PATTERNS if isinstance(data_type, family)), None)
     if pattern is None:
         return text.try_cast(data_type.simpleString())
@@ -149,6 +152,16 @@ FILE_TYPES = TypeLadder(
     ),
 )
 
+# For each of those types, the common values that are certain to fit it without a cast to prove it.
+_EARLY_DATE = r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+CERTAIN_FITS = {
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+",
+    "boolean": _BOOLEAN,
+    "date": _EARLY_DATE,
+    "timestamp": _EARLY_DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+}
+
 # For stored text: no cast may drop leading zeros, or digits beyond the 15 that a double keeps.
 LOSSLESS_TYPES = TypeLadder(
     types=("boolean", "int", "bigint", "double", "date", "timestamp"),

@@ -42,9 +42,6 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# It would warn about every CSV file, whose header the library binds itself.
-_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,8 +52,6 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     apply_defaults(spark)
-    log4j = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
-    log4j.setLevel(_HEADER_LOGGER, "ERROR")
     return spark
 
 

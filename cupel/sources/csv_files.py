@@ -1,7 +1,7 @@
 """Read CSV files whose headers differ from one another.
 
 Spark's CSV source binds the fields of all files by position, so a reordered header silently swaps
-values. Here it only cuts files into records, which keeps bulk exports splittable. Each record's
+values. Here Spark only cuts files into records, which keeps bulk exports splittable. Each record's
 fields are then bound to its own file's header.
 """
 
@@ -20,14 +20,13 @@ from cupel.functions.columns import any_of, computed_once, constant
 from cupel.functions.csv_text import Dialect
 from cupel.functions.json_text import merge_objects
 from cupel.functions.lineage import FILE_PATH, RESCUED, SOURCE_FORMAT
-from cupel.functions.text_types import FILE_TYPES, TYPES_BY_NAME
+from cupel.functions.text_types import CERTAIN_FITS, FILE_TYPES, TYPES_BY_NAME
 from cupel.sources import records
 from cupel.sources.landing import FileSet, join_file_facts
 from cupel.sources.settings import TableSettings, is_on
 
-# With this syntax a line is one field, or else comes back whole. No line holds a line feed.
-_NO_SYNTAX = {"sep": "\x1f", "quote": "\n", "escape": "\n"}
 _PASSED_TO_SPARK = ("encoding", "comment", "linesep")
+_GUESSING_ROWS = 1000
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _BINDING = "struct<positions: array<int>, labels: array<string>, leaves_fields: boolean>"
 
@@ -53,20 +52,31 @@ class CsvReader(records.RecordReader):
             trim_trailing=is_on(self.options, "ignoretrailingwhitespace"),
             empty_value=self.options.get("emptyvalue", ""),
         )
-        # Listed before the headers, so a file that lands meanwhile is never read without its own.
-        self._texts = self._scan(skip_header=is_on(self.options, "header")).select("uri", "text")
+        self._has_header = is_on(self.options, "header")
+        self._spans_lines = is_on(self.options, "multiline") and bool(quote)
+        # One listing serves every pass, so a file is never read without its own header.
+        scan = self._scan_quoted_records() if self._spans_lines else self.scan_lines()
+        is_comment = F.lit(False)
+        if (comment := self.options.get("comment")) and not self._spans_lines:
+            is_comment = F.col("text").startswith(comment)
+        self._texts = scan.where(~records.is_blank(F.col("text")) & ~is_comment)
 
     def headers(self) -> DataFrame:
-        """Per file, the lower-cased ``names`` of its header; ``_c0`` and so on without one."""
-        firsts = records.first_in_file(self._scan(skip_header=False), F.col("text"))
-        firsts = self.files.keep_chosen(firsts)
+        """Per file, the lower-cased ``names`` of its header; ``_c0`` and so on without one.
+
+        The ``first`` record is known to be ``unique`` if it is the file's only one without a digit.
+        """
+        wordy, first_is_wordy = (~F.col(name).rlike("[0-9]") for name in ("text", "first"))
+        firsts = records.first_in_file(self._texts, F.col("text"), F.count_if(wordy).alias("wordy"))
         fields = self.dialect.split(F.col("first"))
         if is_on(self.options, "header"):
             names = F.transform(fields, lambda name: F.lower(name))
         else:
             names = F.transform(fields, lambda _, position: F.format_string("_c%d", position))
-        path = self.files.path_at(F.col("uri"))
-        return firsts.select("uri", path.alias("rel_path"), names.alias("names"))
+        unique = first_is_wordy & (F.col("wordy") == 1)
+        return self.files.keep_chosen(firsts.where(F.col("first").isNotNull())).withColumns(
+            {"rel_path": self.files.path_at(F.col("uri")), "names": names, "unique": unique}
+        )
 
     def column_types(self, group: Column | None = None) -> list[ColumnType]:
         """Each column's type, judged by all of its values, per group of files.
@@ -74,19 +84,44 @@ class CsvReader(records.RecordReader):
         ``group`` is an expression of a file's ``rel_path``. Values are judged by position within
         each header layout, so a task hands on one row per layout, and names are matched after that.
         """
+        parts = self._parts(F.lit("") if group is None else group)
+        rows = join_file_facts(self._rows, parts, self._file_count, "inner")
+        # A header counts as a record without values, so that every column is reported.
+        return self._judge(rows.unionByName(parts, allowMissingColumns=True))
+
+    def _parts(self, group: Column) -> DataFrame:
+        layout = self._layout_number().alias("layout")
+        return self._kept_headers.select("uri", group.alias("group"), layout)
+
+    def _inferred_types(self) -> dict[str, str]:
+        """The types of :meth:`column_types`, without taking most records apart.
+
+        A few records suggest a type for each column. One pattern per layout then clears the records
+        that agree with those, and only the others are judged field by field.
+        """
+
+        def types_of(some: DataFrame) -> dict[str, str]:
+            return {seen.column_name: seen.data_type for seen in self._judge(some) if seen.filled}
+
+        rows = join_file_facts(self._rows, self._parts(F.lit("")), self._file_count, "inner")
+        if "locale" in self.options or self.dialect.delimiter not in (",", ";", "|", "\t"):
+            return types_of(rows)
+        few = self.keep(rows.limit(_GUESSING_ROWS))
+        guess, fits = types_of(few), CERTAIN_FITS | {"string": self.dialect.unquoted_field}
+        patterns = [
+            self.dialect.record_of(fits.get(guess.get(name), "") for name in layout.names)
+            for layout in self._layouts
+        ]
+        agrees = F.regexp_instr("text", constant(patterns, "array<string>")[F.col("layout")]) > 0
+        return types_of(few.union(rows.where(~agrees)))
+
+    def _judge(self, rows: DataFrame) -> list[ColumnType]:
         width = max((len(layout.names) for layout in self._layouts), default=0)
         if not width:
             return []
-        parts = self._kept_headers.select(
-            "uri",
-            (F.lit("") if group is None else group).alias("group"),
-            self._layout_number().alias("layout"),
-        )
         cells = {f"cell_{position}": F.get("fields", position) for position in range(width)}
-        rows = join_file_facts(self._rows, parts, self._file_count, "inner")
         tallies = (
-            # A header counts as a record without values, so that every column is reported.
-            rows.unionByName(parts, allowMissingColumns=True)
+            self._with_fields(rows)
             .withColumns(cells)
             .withColumns({name: self.without_locale(self._filled(F.col(name))) for name in cells})
             .groupBy("group", "layout")
@@ -104,7 +139,7 @@ class CsvReader(records.RecordReader):
         """Only a new column costs a pass over the values."""
         types = {name: "string" for layout in self._layouts for name in layout.names}
         if self.infers_types and set(types) - set(typed_already):
-            types.update((found.column_name, found.data_type) for found in self.column_types())
+            types |= self._inferred_types()
         return StructType([StructField(name, TYPES_BY_NAME[kind]) for name, kind in types.items()])
 
     def typed(self, schema: StructType) -> DataFrame:
@@ -158,7 +193,8 @@ class CsvReader(records.RecordReader):
         positions = F.col("binding.positions")
         texts = (self._filled(F.get(fields, positions[i])) for i in range(len(columns)))
         # A lambda takes its whole projection out of generated code, so this one stands apart.
-        rows = self._bound_rows(columns).withColumn("unbound", computed_once(unbound))
+        rows = self._with_fields(self._bound_rows(columns))
+        rows = rows.withColumn("unbound", computed_once(unbound))
         return rows.withColumns({f"text_{i}": text for i, text in enumerate(texts)})
 
     def _bound_rows(self, columns: Sequence[str]) -> DataFrame:
@@ -182,8 +218,12 @@ class CsvReader(records.RecordReader):
 
     @cached_property
     def _layouts(self) -> list[Row]:
-        """The different headers, commonest first, each with its number of ``files``."""
-        seen = self._kept_headers.groupBy("names").agg(F.count("*").alias("files"))
+        """The different headers, commonest first, with their ``files`` and their ``spellings``."""
+        seen = self._kept_headers.groupBy("names").agg(
+            F.count("*").alias("files"),
+            F.collect_set(F.when(F.lit(self._has_header), F.col("first"))).alias("spellings"),
+            F.bool_and("unique").alias("unique"),
+        )
         layouts = metadata_rows(seen, "different headers")
         return sorted(layouts, key=lambda layout: (-layout.files, layout.names))
 
@@ -193,40 +233,47 @@ class CsvReader(records.RecordReader):
 
     @cached_property
     def _rows(self) -> DataFrame:
-        """One row per record: its file's ``uri``, its ``text`` and its ``fields``."""
-        texts = self._texts
-        if is_on(self.options, "multiline"):
+        """One row per record: its file's ``uri`` and its ``text``."""
+        texts = self._texts.select("uri", "text")
+        if self._has_header:
+            texts = self._without_headers(texts)
+        if self._spans_lines:
             texts = records.spread_if_lopsided(texts, records.FileSizes.of(self.files.listing()))
-        return texts.withColumn("fields", self.dialect.split(F.col("text")))
+        return texts
+
+    def _with_fields(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("fields", self.dialect.split(F.col("text")))
+
+    def _without_headers(self, texts: DataFrame) -> DataFrame:
+        """Headers are known by their text. Records that merely read like one are put back."""
+        like_header = F.col("text").isin([text for row in self._layouts for text in row.spellings])
+        if all(layout.unique for layout in self._layouts):
+            return texts.where(~like_header)
+        repeats = texts.where(like_header).exceptAll(self._kept_headers.select("uri", "first"))
+        return texts.where(~like_header).union(self.keep(repeats))
 
-    def _scan(self, skip_header: bool) -> DataFrame:
-        """The ``text`` of each non-blank record.
+    def _scan_quoted_records(self) -> DataFrame:
+        """The ``text`` of each record, where quoted fields may span lines.
 
         The schema has a single column, so Spark hands over any wider record whole, as corrupt.
         """
         dialect = self.dialect
-        spans_lines = is_on(self.options, "multiline") and bool(dialect.quote)
-        syntax = {"sep": dialect.delimiter, "quote": dialect.quote, "escape": dialect.escape}
-        options = {
-            "linesep": "\n",
-            **{name: self.options[name] for name in _PASSED_TO_SPARK if name in self.options},
-            **(syntax if spans_lines else _NO_SYNTAX),
-        }
+        passed = {name: self.options[name] for name in _PASSED_TO_SPARK if name in self.options}
         reader = self.files.spark.read.format("csv").schema("only string, whole string")
         reader = reader.options(
-            header=skip_header,
-            multiLine=spans_lines,
+            multiLine=True,
             columnNameOfCorruptRecord="whole",
             inputBufferSize=2**16,
-            **options,
+            sep=dialect.delimiter,
+            quote=dialect.quote,
+            escape=dialect.escape,
+            **{"linesep": "\n", **passed},
         )
         only = records.without_line_end(F.col("only"))
-        if spans_lines:
-            enclosed = dialect.enclosed(F.coalesce(only, F.lit("")))
-            only = F.when(records.is_blank(only), "").otherwise(enclosed)
+        enclosed = dialect.enclosed(F.coalesce(only, F.lit("")))
+        only = F.when(records.is_blank(only), "").otherwise(enclosed)
         text = F.coalesce(F.btrim("whole", F.lit("\r\n")), only)
-        lines = self.files.scan(reader, self.file_format).withColumn("text", text)
-        return lines.where(~records.is_blank(F.col("text")))
+        return self.files.scan(reader, self.file_format).withColumn("text", text)
 
     def _filled(self, text: Column) -> Column:
         return self.unless_null_marker(F.when(text != "", text))

@@ -195,9 +195,7 @@ class JsonReader(records.RecordReader):
     def _texts(self) -> DataFrame:
         """One row per record: its file's ``uri``, its ``text`` and whether that ``is_line``."""
         ship_library(self.files.spark)
-        reader = self.files.spark.read.format("text")
-        scan = self.files.scan(reader.option("lineSep", self.options.get("linesep", "\n")), "json")
-        scan = self._with_text(scan, records.without_line_end(self._decoded(F.col("value"))))
+        scan = self._in_standard_json(self.scan_lines())
         text = F.col("text")
         lines = scan.where(~records.is_blank(text)).select("uri", text)
         lines = self.files.keep_chosen(lines).withColumn("is_line", F.lit(True))
@@ -219,22 +217,18 @@ class JsonReader(records.RecordReader):
         small_enough = F.col("_metadata.file_size") <= sizes.largest
         bodies = self.files.scan(reader, "json").where(small_enough)
         bodies = join_file_facts(bodies, documents, sizes.files, "left_semi")
-        body = F.ltrim(self._decoded(F.col("value")), F.lit("\N{BYTE ORDER MARK}"))
-        texts = self._with_text(bodies, body).select("uri", "text")
+        body = F.ltrim(self.decoded(F.col("value")), F.lit("\N{BYTE ORDER MARK}"))
+        texts = self._in_standard_json(bodies.withColumn("text", body)).select("uri", "text")
         texts = texts.mapInArrow(_split_documents, "uri string, text string")
         return records.spread_if_lopsided(texts.withColumn("is_line", F.lit(False)), sizes)
 
-    def _with_text(self, scan: DataFrame, written: Column) -> DataFrame:
-        """Add the ``text``: as written or, under lenient options, rewritten as standard JSON."""
-        allowed = [name for name in LENIENT_JSON_OPTIONS if is_on(self.options, name)]
+    def _in_standard_json(self, scan: DataFrame) -> DataFrame:
+        """Under lenient options, rewrite each ``text`` and drop those that are only a comment."""
+        text, allowed = F.col("text"), [n for n in LENIENT_JSON_OPTIONS if is_on(self.options, n)]
         if not allowed:
-            return scan.withColumn("text", written)
-        scan = scan.where(records.is_blank(written) | ~json_text.is_only_comment(written, allowed))
-        return scan.withColumn("text", computed_once(json_text.standardised(written, allowed)))
-
-    def _decoded(self, text: Column) -> Column:
-        encoding = self.options.get("encoding")
-        return F.decode(text.cast("binary"), encoding) if encoding else text
+            return scan
+        scan = scan.where(~json_text.is_only_comment(text, allowed))
+        return scan.withColumn("text", computed_once(json_text.standardised(text, allowed)))
 
 
 def _strings(texts: pa.Array) -> Iterator[str]:

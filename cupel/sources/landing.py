@@ -103,7 +103,8 @@ class FileSet:
         )
         uri = F.col("_metadata.file_path")
         # Spark skips hidden names itself, except for some that start with '_'.
-        wanted = F.substring_index(uri, "/_", self.root.count("/_") + 1) == uri
+        only_in_root = F.substring_index(uri, "/_", self.root.count("/_") + 1) == uri
+        wanted = ~uri.contains("/_") | only_in_root
         if chosen := self.chosen:
             wanted &= F.unix_micros("_metadata.file_modification_time") >= chosen.earliest_micros
             wanted &= self.path_at(uri).between(chosen.first_path, chosen.last_path)

@@ -61,6 +61,17 @@ class RecordReader(AbstractContextManager):
         four working columns named at the top of this module.
         """
 
+    def scan_lines(self) -> DataFrame:
+        """Every line's ``text``, decoded and without its ending, with its file's ``uri``."""
+        reader = self.files.spark.read.format("text")
+        reader = reader.option("lineSep", self.options.get("linesep", "\n"))
+        text = without_line_end(self.decoded(F.col("value")))
+        return self.files.scan(reader, self.file_format).withColumn("text", text)
+
+    def decoded(self, raw: Column) -> Column:
+        encoding = self.options.get("encoding")
+        return F.decode(raw.cast("binary"), encoding) if encoding else raw
+
     def keep(self, rows: DataFrame) -> DataFrame:
         self._cached.append(rows.persist())
         return rows
@@ -88,21 +99,13 @@ class RecordReader(AbstractContextManager):
         return text if marker is None else F.when(text != marker, text)
 
 
-def first_in_file(lines: DataFrame, value: Column) -> DataFrame:
-    """Per file of a line scan, ``value`` on its ``first`` line, and its ``size_bytes``."""
-    return (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            "uri",
-            F.col("_metadata.file_size").alias("size_bytes"),
-            value.alias("value"),
-            F.monotonically_increasing_id().alias("scan_order"),
-        )
-        .groupBy("uri")
-        # Collecting makes Spark aggregate in a hash table. For texts alone it would sort the lines.
-        .agg(F.collect_set("size_bytes")[0], F.min_by("value", "scan_order"))
-        .toDF("uri", "size_bytes", "first")
-    )
+def first_in_file(lines: DataFrame, value: Column, *aggregates: Column) -> DataFrame:
+    """Per file of a line scan: ``value`` on its ``first`` line, ``size_bytes`` and aggregates."""
+    scan_order = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    # Collecting makes Spark aggregate in a hash table. For texts alone it would sort the lines.
+    size = F.collect_set("_metadata.file_size")[0].alias("size_bytes")
+    first = F.min_by(value, "scan_order").alias("first")
+    return lines.withColumn("scan_order", scan_order).groupBy("uri").agg(first, size, *aggregates)
 
 
 class FileSizes(NamedTuple):
@@ -131,4 +134,4 @@ def without_line_end(line: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but white space. As in Spark's readers, it is no record."""
-    return ~line.rlike(r"\S")
+    return (line < "!") & ~line.rlike(r"\S")

@@ -42,6 +42,9 @@ def test_from_files_to_verified_gold(spark, workspace, capsys):
         ("silver", "OK", 6),
     ]
     assert step("verify") == 0
+    capsys.readouterr()
+    assert step("history") == 0
+    assert capsys.readouterr().out.count("Created") == 6
 
     assert main(["compact", "retail_bronze.factinternetsales"], spark) == 0
     assert step("ingest", "--table", "factinternetsales", "--method", "batch") == 0

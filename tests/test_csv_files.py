@@ -52,6 +52,12 @@ def test_fields_follow_their_own_header(landing):
     assert tuples(table, "id", "v", "w") == [(1, "x", None), (2, "y", "z")]
 
 
+def test_records_that_read_like_a_header_are_kept(landing):
+    files = {"a.csv": "q1,v\nq1,v\nv,q1\nq1,v\n", "b.csv": "v,q1\nx,y\n"}
+    expected = [("q1", "v"), ("q1", "v"), ("v", "q1"), ("y", "x")]
+    assert tuples(landing.load(files, dedupe=False), "q1", "v") == expected
+
+
 def test_a_bulk_file_is_read_by_many_tasks(spark, landing, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     rows = [(n, f"name, {n}") for n in range(1000)]
@@ -130,6 +136,16 @@ def test_columns_may_share_names_with_the_readers_working_columns(landing):
     assert tuples(table, *header) == [tuple(header)]
 
 
+def test_one_late_value_decides_a_type(landing):
+    usual = [(n, n, n, "2024-01-01", "2024-01-01", "true", None) for n in range(3000)]
+    late = [(2**63, 1, 1, "2024-01-31", "2024-01-01", "TRUE", None)]
+    late += [(1, "1,5", 1, "2024-01-01", "2023-02-29", "true", 7)]
+    table = landing.load({"a.csv": written([tuple("abcdefg"), *usual, *late])})
+    expected = "double string bigint date string boolean bigint"
+    assert [data_type for _, data_type in table.dtypes[:7]] == expected.split()
+    assert rescued(table) == []
+
+
 def test_a_stored_type_stays_and_later_misfits_are_rescued(landing):
     landing.load({"a.csv": "n\n1\n"})
     table = landing.load({"b.csv": "n\n1.5\n"}, quarantine=FAULTS)

@@ -228,7 +228,7 @@ def test_a_large_batch_never_shuffles_the_stored_hashes(landing, monkeypatch, co
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("cupel.operators.dedupe.BROADCAST_KEYS", 0)
     append = tables.append
-    monkeypatch.setattr(tables, "append", lambda rows, *rest: rows.explain() or append(rows, *rest))
+    monkeypatch.setattr(tables, "append", lambda new, *rest: new.explain() or append(new, *rest))
     assert tuples(landing.load({"b.csv": "n\n2\n3"}), "n") == [(1,), (2,), (3,)]
     assert re.search(r"Sort .*\n.*Filter .*\n.*Bucketed: true", capsys.readouterr().out)
 

@@ -3,13 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_of
-
 # 2^14 registers take at most 16 KB and give a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 
-def distinct_sketch(*values: Column) -> Column:
-    """An aggregate: a sketch of the distinct combinations of ``values`` that hold no null."""
-    complete = all_of(value.isNotNull() for value in values)
-    return F.hll_sketch_agg(F.when(complete, F.xxhash64(*values)), SKETCH_PRECISION)
+def distinct_sketch(value: Column) -> Column:
+    """An aggregate: a sketch of the distinct non-null values."""
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)

@@ -125,6 +125,8 @@ def recover_rescued(bronze: DataFrame, wider: StructType) -> DataFrame:
 
     Adds a flag that says whether a row got a value back.
     """
+    if RESCUED not in bronze.columns:
+        bronze = bronze.withColumn(RESCUED, F.lit(None).cast("string"))
     rescued = F.from_json(RESCUED, "map<string, string>")
     names = {name.lower(): name for name in bronze.columns}
     values, returned = {}, []

@@ -100,7 +100,7 @@ class TableLoader:
         self.generation = unique_token()
         self._spark = spark
         self._overwrite = job.overwrite
-        self._surveyed = StructType()
+        self._backlog_schema = StructType()
         self._rows_written = 0
         self._feed_version = None
         self._operation = history.OVERWRITTEN if job.overwrite else history.APPENDED
@@ -110,10 +110,10 @@ class TableLoader:
         if self._has_table:
             self.generation = tables.describe(spark, plan.full_name).properties.get(GENERATION, "0")
 
-    def survey(self, files: FileSet, formats: Sequence[str]) -> None:
+    def look_ahead(self, files: FileSet, formats: Sequence[str]) -> None:
         """Type and check a whole backlog, so that loading it in parts ends as one load would."""
         with self._typed(files, formats) as (schema, _):
-            self._surveyed = schema
+            self._backlog_schema = schema
 
     def load(self, files: FileSet, formats: Sequence[str]) -> None:
         """Read ``files``, type and stamp their records, and store those that are new."""
@@ -145,7 +145,7 @@ class TableLoader:
     def _typed(
         self, files: FileSet, formats: Sequence[str]
     ) -> Iterator[tuple[StructType, DataFrame]]:
-        settings, known = self.plan.settings, self._surveyed
+        settings, known = self.plan.settings, self._backlog_schema
         if self._has_table:
             known = widen(tables.read(self._spark, self.plan.full_name).schema, known)
         with open_readers(files, formats, settings) as readers:

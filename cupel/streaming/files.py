@@ -44,7 +44,7 @@ class TableStream:
         self.loader = loader
         self._spark = spark
         self._on_batch = on_batch
-        self._surveyed_until = -1
+        self._seen_until = -1
         checkpoint = checkpoint_path(spark, loader)
         self._arrivals = storage.make_folder(spark, f"{checkpoint}/arrivals")
         self.look_for_files(loader.plan)
@@ -89,7 +89,7 @@ class TableStream:
 
     def _load_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         if self.loader.job.max_files_per_batch:
-            self._survey_backlog(arrivals)
+            self._look_ahead(arrivals)
         files = self.loader.plan.files.only(arrivals)
         if files.chosen.count:
             self.loader.load(files, files.chosen.formats)
@@ -97,14 +97,14 @@ class TableStream:
         if self._on_batch:
             self._on_batch(self.loader.plan.name, batch_id, files.chosen.count)
 
-    def _survey_backlog(self, arrivals: DataFrame) -> None:
+    def _look_ahead(self, arrivals: DataFrame) -> None:
         """Before the first part of a backlog is stored, let the loader see all of it."""
         found_at = arrivals.agg(F.min("found_at")).collect()[0][0] or -1
-        if found_at > self._surveyed_until:
+        if found_at > self._seen_until:
             backlog = self._arrived().where(F.col("found_at") >= found_at)
             files = self.loader.plan.files.only(backlog)
-            self.loader.survey(files, files.chosen.formats)
-            self._surveyed_until = backlog.agg(F.max("found_at")).collect()[0][0]
+            self.loader.look_ahead(files, files.chosen.formats)
+            self._seen_until = backlog.agg(F.max("found_at")).collect()[0][0]
 
 
 def checkpoint_path(spark: SparkSession, loader: TableLoader) -> str:

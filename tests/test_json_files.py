@@ -194,6 +194,14 @@ def test_a_pinned_schema_checks_kinds_and_keeps_member_order(landing):
     assert rescued(table) == [{"n": "7", "at": '{"x":1,"y":2}', "more": '{"z":1.50,"a":null}'}]
 
 
+def test_members_may_have_any_name(landing):
+    names = ["1e5", "select", "a b.c`", "${x}", "é", "x<y>:", "object<a"]
+    record = dict.fromkeys([*names, ""], 1) | {"none": {}, "list": [{}]}
+    table = landing.load({"a.json": json.dumps(record)})
+    assert table.columns[:9] == sorted([*names, "none", "list"])
+    assert rescued(table) == [{"": "1"}]
+
+
 def test_members_of_any_depth_are_found(landing):
     deep = 1
     for _ in range(7):

@@ -1,19 +1,12 @@
-"""Byte-level byte-pair encoding as a tree reduction over a monoid.
+"""Byte-level byte-pair encoding and decoding of a corpus, by a fixed vocabulary.
 
-Encodings form a monoid: the empty one is the identity, and ``join`` gives the encoding of two
-concatenated inputs. A piece of text is encoded by encoding its halves and joining them.
-
-``join`` rests on this fact: a sequence of tokens is the encoding of its bytes exactly if each pair
-of neighbours is the encoding of that pair's bytes, since the first merge to cross a boundary would
-also cross it in the pair alone. So once a re-encoded window around the seam starts and ends with
-its old tokens, every pair of neighbours comes from a true encoding, and the rest is final.
+A task splits a few megabytes of text into pieces, encodes each distinct piece once by the tree
+reduction of :mod:`cupel.llm.bpe_tree`, and gathers the ids back into documents.
 """
 
 import base64
-import heapq
 import os
-import struct
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from typing import Self
 
 import numpy as np
@@ -21,117 +14,18 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from cupel.errors import LimitError
 from cupel.functions.columns import column
-from cupel.llm.workers import prepare, text_of, text_udf
+from cupel.llm.bpe_tree import Ranks, Vocabulary
+from cupel.llm.workers import prepare, text_lists, text_of
+from cupel.session import unique_token
 
 # The public split pattern that the 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_LEAF_BYTES = 4
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_LENGTH = 40
-_ROWS_AT_ONCE = 256
-
-type Ranks = Mapping[bytes, int]
-type Tokens = tuple[int, ...]
-
-
-class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
-def merge_by_rank(data: bytes, ranks: Ranks) -> Tokens:
-    """Encode directly: merge the neighbours of lowest rank, leftmost first, while any can merge."""
-    size, rank_of = len(data), ranks.get
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    queue = [
-        (rank, at, at + 2)
-        for at in range(size - 1)
-        if (rank := rank_of(data[at : at + 2])) is not None
-    ]
-    heapq.heapify(queue)
-    while queue:
-        _, start, end = heapq.heappop(queue)
-        middle = after[start]
-        if after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, size, start
-        if start and (rank := rank_of(data[before[start] : end])) is not None:
-            heapq.heappush(queue, (rank, before[start], end))
-        if end < size and (rank := rank_of(data[start : after[end]])) is not None:
-            heapq.heappush(queue, (rank, start, after[end]))
-    tokens, at = [], 0
-    while at < size:
-        tokens.append(ranks[data[at : after[at]]])
-        at = after[at]
-    return tuple(tokens)
-
-
-class Encoder:
-    """The monoid of encodings under one vocabulary, with bounded memory of recent results."""
-
-    def __init__(self, ranks: Ranks):
-        self._ranks = ranks
-        self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
-        self._known: dict[bytes, Tokens] = {}
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of both sides' bytes, by doubling a window until its edges are stable."""
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            data = b"".join(map(self._bytes_of, left[-back:] + right[:ahead]))
-            window = self._known.get(data) or self._keep(data, merge_by_rank(data, self._ranks))
-            if back < len(left) and window[0] != left[-back]:
-                back *= 2
-            elif ahead < len(right) and window[-1] != right[ahead - 1]:
-                ahead *= 2
-            else:
-                return left[:-back] + window + right[ahead:]
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The encoding of some bytes, from the encodings of their halves."""
-        if known := self._known.get(data):
-            return known
-        if len(data) <= _LEAF_BYTES:
-            return self._keep(data, merge_by_rank(data, self._ranks))
-        half = len(data) // 2
-        return self._keep(data, self.join(self.reduce(data[:half]), self.reduce(data[half:])))
-
-    def pack(self, piece: str) -> bytes:
-        """A piece's ids as little-endian 32-bit integers. A piece in the vocabulary is one id."""
-        data = piece.encode()
-        tokens = (self._ranks[data],) if data in self._ranks else self.reduce(data)
-        return struct.pack(f"<{len(tokens)}I", *tokens)
-
-    def _keep(self, data: bytes, tokens: Tokens) -> Tokens:
-        if len(data) <= _MEMO_KEY_LENGTH:
-            if len(self._known) >= _MEMO_ENTRIES:
-                self._known.clear()
-            self._known[data] = tokens
-        return tokens
-
-
-def text_encoder(ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Callable[[str], bytes]:
-    """A function from a text to its packed ids, which encodes each match of ``pattern`` alone."""
-    pieces, packed = regex.compile(pattern).findall, _Memo(Encoder(ranks).pack).__getitem__
-    return lambda text: b"".join(map(packed, pieces(text)))
+_BYTES_AT_ONCE = 8 << 20
 
 
 def read_ranks(path: str | None = None, max_bytes: int = 64 << 20) -> dict[bytes, int]:
@@ -144,14 +38,22 @@ def read_ranks(path: str | None = None, max_bytes: int = 64 << 20) -> dict[bytes
         return {base64.b64decode(token): int(rank) for token, rank in fields}
 
 
+def encode_texts(texts: list[str], vocabulary: Vocabulary, pattern: str) -> list[np.ndarray]:
+    """The ids of each text, with every match of ``pattern`` encoded on its own."""
+    split = regex.compile(pattern).findall
+    pieces = [pa.array(split(text), pa.large_string()) for text in texts]
+    distinct = pa.concat_arrays(pieces).cast(pa.large_binary()).dictionary_encode()
+    encoded = vocabulary.encode(distinct.dictionary.to_pylist()).take(distinct.indices)
+    ends = encoded.offsets.to_numpy()[np.cumsum([len(own) for own in pieces])]
+    return np.split(encoded.values.to_numpy(), ends[:-1])
+
+
 class Tokenizer:
-    """Encodes and decodes columns by a fixed vocabulary, without special tokens or any shuffle."""
+    """Encodes and decodes columns without special tokens, and without any shuffle."""
 
     def __init__(self, spark: SparkSession, ranks: Ranks, pattern: str = SPLIT_PATTERN):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         prepare(spark)
-        self._ranks = spark.sparkContext.broadcast(dict(ranks))
+        self._vocabulary = spark.sparkContext.broadcast(Vocabulary(ranks))
         self._pattern = pattern
 
     @classmethod
@@ -163,47 +65,50 @@ class Tokenizer:
 
         A null or empty text has no ids. Every row is encoded on its own, repeats included.
         """
-        ranks, pattern = self._ranks, self._pattern
 
-        def start() -> Callable:
-            to_bytes = text_encoder(ranks.value, pattern)
-            return to_bytes if packed else lambda text: np.frombuffer(to_bytes(text), "<i4")
+        def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encoded(batches):
+                yield _packed(ids) if packed else pa.array(ids, pa.list_(pa.int32()))
 
-        ids_of = text_udf(docs.sparkSession, start, "binary" if packed else "array<int>")
         # Otherwise the optimizer would encode again for every expression that uses the ids.
-        return docs.withColumn("token_ids", ids_of.asNondeterministic()(text_of(text_col)))
+        once = F.arrow_udf(ids_of, "binary" if packed else "array<int>").asNondeterministic()
+        return docs.withColumn("token_ids", once(text_of(text_col)))
 
     def decode(self, rows: DataFrame, *, ids_col: str = "token_ids") -> DataFrame:
         """Add ``decoded``, the bytes of ids in either form. Null or unknown ids give null."""
-        ranks = self._ranks
-
-        def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = {rank: token for token, rank in ranks.value.items()}
-            leaves = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
-            for batch in batches:
-                for start in range(0, len(batch), _ROWS_AT_ONCE):
-                    part = batch[start : start + _ROWS_AT_ONCE]
-                    yield pa.array([_concatenate(leaves, ids) for ids in part], pa.binary())
-
-        return rows.withColumn("decoded", F.arrow_udf(bytes_of, BinaryType())(column(ids_col)))
-
-
-def _concatenate(leaves: pa.Array, ids: pa.Scalar) -> bytes | None:
-    if not ids.is_valid:
-        return None
-    if isinstance(ids, pa.BinaryScalar):
-        numbers = np.frombuffer(ids.as_buffer(), "<u4")
-    else:
-        numbers = ids.values.fill_null(-1).to_numpy().astype(np.uint64)
-    return _up_the_tree(leaves, np.minimum(numbers, len(leaves) - 1))
-
-
-def _up_the_tree(leaves: pa.Array, ids: np.ndarray, fan_in: int = 4096) -> bytes | None:
-    """A node's bytes are its children's, concatenated. The lowest nodes gather many tokens."""
-    if len(ids) > fan_in:
-        halves = [_up_the_tree(leaves, half) for half in np.array_split(ids, 2)]
-        return None if None in halves else b"".join(halves)
-    tokens = leaves.take(ids)
-    if tokens.null_count:
-        return None
-    return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
+
+        def bytes_of(batch: pa.Array) -> pa.Array:
+            return self._decoded(map(_unpacked, batch))
+
+        return rows.withColumn("decoded", F.arrow_udf(bytes_of, "binary")(column(ids_col)))
+
+    def round_trip(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
+        """Add the packed ``token_ids`` and what they are ``decoded`` to, in one Python worker."""
+        names, both = ["token_ids", "decoded"], f"_{unique_token()}"
+
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encoded(batches):
+                yield pa.StructArray.from_arrays([_packed(ids), self._decoded(ids)], names)
+
+        trip = F.arrow_udf(there_and_back, "token_ids binary, decoded binary")(text_of(text_col))
+        parts = {name: F.col(both)[name] for name in names}
+        return docs.withColumn(both, trip).withColumns(parts).drop(both)
+
+    def _encoded(self, batches: Iterable[pa.Array]) -> Iterator[list[np.ndarray]]:
+        for texts in text_lists(batches, _BYTES_AT_ONCE):
+            yield encode_texts(texts, self._vocabulary.value, self._pattern)
+
+    def _decoded(self, documents: Iterable[np.ndarray]) -> pa.Array:
+        return pa.array(map(self._vocabulary.value.decode, documents), pa.binary())
+
+
+def _packed(documents: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array((ids.astype("<u4").tobytes() for ids in documents), pa.binary())
+
+
+def _unpacked(ids: pa.Scalar) -> np.ndarray:
+    """The ids of either form, with -1 for whatever is null or cut off."""
+    if isinstance(ids, pa.ListScalar) and ids.is_valid:
+        return ids.values.fill_null(-1).to_numpy()
+    is_whole = ids.is_valid and len(ids.as_buffer()) % 4 == 0
+    return np.frombuffer(ids.as_buffer(), "<u4") if is_whole else np.array([-1])

@@ -98,9 +98,8 @@ def token_digests() -> list[Column]:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of what they decode to."""
-    tokenizer = Tokenizer.from_file(spark)
-    encoded = tokenizer.encode(read(spark, data_dir, "documents"), packed=True)
-    return tokenizer.decode(encoded).select("doc_id", *token_digests())
+    decoded = Tokenizer.from_file(spark).round_trip(read(spark, data_dir, "documents"))
+    return decoded.select("doc_id", *token_digests())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

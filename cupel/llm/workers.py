@@ -1,6 +1,7 @@
 """Running per-text Python functions on the executors, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -16,11 +17,16 @@ from cupel.session import apply_defaults
 from cupel.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
+_BYTES_PER_ROW = 1000
+# Spark's default batch of long texts is held several times over, outside the JVM's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def prepare(spark: SparkSession) -> None:
     """Fill in the session's settings and send the library to executors that lack it."""
     apply_defaults(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     ship_library(spark)
 
 
@@ -41,9 +47,18 @@ def strings(texts: pa.Array) -> list[str]:
     return [(raw or b"").decode(errors="replace") for raw in texts.cast("large_binary").to_pylist()]
 
 
-def text_lists(batches: Iterable[pa.Array]) -> Iterator[list[str]]:
-    """All texts of a task, about a megabyte at a time."""
-    return (strings(batch[part]) for batch in batches for part in slices(batch))
+def text_lists(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[list[str]]:
+    """All texts of a task, about ``size`` bytes at a time."""
+    texts, held = [], 0
+    parts = (batch[part] for batch in batches for part in slices(batch))
+    for text in chain.from_iterable(map(strings, parts)):
+        texts.append(text)
+        held += len(text) + _BYTES_PER_ROW
+        if held >= size:
+            yield texts
+            texts, held = [], 0
+    if texts:
+        yield texts
 
 
 def text_udf(spark: SparkSession, start: Callable[[], Callable[[str], Any]], returns: str):

@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cupel.frames import local_frame
-from cupel.llm.bpe import SPLIT_PATTERN, Encoder, Tokenizer, merge_by_rank, read_ranks, text_encoder
+from cupel.llm.bpe import SPLIT_PATTERN, Tokenizer, encode_texts, read_ranks
+from cupel.llm.bpe_tree import Vocabulary
 from tests.llm.corpus import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import plan_of
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-LETTERS = st.text(alphabet="ab", max_size=40).map(str.encode)
+LETTERS = st.lists(st.text(alphabet="ab", max_size=90), min_size=1)
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +31,8 @@ def expected(ranks):
 
 @pytest.fixture(scope="module")
 def encode(ranks):
-    packed = text_encoder(ranks)
-    return lambda text: [token for (token,) in struct.iter_unpack("<I", packed(text))]
+    vocabulary = Vocabulary(ranks)
+    return lambda text: encode_texts(["", text, "x"], vocabulary, SPLIT_PATTERN)[1].tolist()
 
 
 @settings(deadline=None, max_examples=400)
@@ -51,13 +52,13 @@ def test_long_runs_whose_seams_spread(encode, expected, unit):
     assert encode("x" + unit * 5001) == expected("x" + unit * 5001)
 
 
-@settings(max_examples=500)
-@given(st.lists(st.text(alphabet="ab", min_size=2, max_size=5), unique=True), LETTERS, LETTERS)
-def test_join_is_right_under_any_ranking(merges, left, right):
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text(alphabet="ab", min_size=2, max_size=5), unique=True), LETTERS)
+def test_the_tree_is_right_under_any_ranking(merges, pieces):
     ranks = SINGLE_BYTES | {token.encode(): 256 + at for at, token in enumerate(merges)}
-    encoder = Encoder(ranks)
-    joined = encoder.join(encoder.reduce(left), encoder.reduce(right))
-    assert joined == merge_by_rank(left + right, ranks)
+    own = tiktoken.Encoding("own", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    encoded = Vocabulary(ranks).encode([piece.encode() for piece in pieces])
+    assert encoded.to_pylist() == [own.encode_ordinary(piece) for piece in pieces]
 
 
 @pytest.mark.parametrize("packed", [False, True])
@@ -73,6 +74,7 @@ def test_round_trip_of_odd_rows(spark, ranks, expected, packed):
         assert row.token_ids == (struct.pack(f"<{len(ids)}I", *ids) if packed else ids)
         assert row.decoded == (text or "").encode()
     assert keeps_clashing_columns(rows)
+    assert not packed or by_id(tokenizer.round_trip(docs)) == rows
 
 
 def test_null_and_unknown_ids_decode_to_null(spark):

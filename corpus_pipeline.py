@@ -56,8 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are decoded again, and ``round_trip`` says that this gave the text back. A null text has
     no tokens.
     """
-    tokenizer = Tokenizer.from_file(spark)
-    decoded = tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text"), packed=True))
+    decoded = Tokenizer.from_file(spark).round_trip(docs.select("doc_id", "text"))
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select(
         "doc_id", *reports.token_digests(), "token_ids", intact.alias("round_trip")

@@ -126,7 +126,7 @@ class TypeLadder:
         ballots = " ".join(
             f"WHEN {text} RLIKE {sql_string(_whole(pattern))} "
             f"AND try_cast({text} AS {holders[0]}) IS NOT NULL "
-            f"THEN {sum(1 << self.types.index(holder) for holder in holders)}"
+            f"THEN {self._mask(holders)}"
             for pattern, holders in self.shapes
         )
         return F.expr(f"bit_and(CASE {ballots} WHEN {text} <> '' THEN 0 END)")
@@ -139,6 +139,14 @@ class TypeLadder:
                 return name
         return "string"
 
+    def common(self, *names: str) -> str:
+        """The first type that holds whatever each of the named types was chosen for."""
+        masks = {holders[0]: self._mask(holders) for _, holders in self.shapes}
+        return self.choose(masks.get(name, 0) for name in names)
+
+    def _mask(self, holders: Iterable[str]) -> int:
+        return sum(1 << self.types.index(holder) for holder in holders)
+
 
 # For files: anything that reads as a number is one, zero-padded or not.
 FILE_TYPES = TypeLadder(

@@ -55,7 +55,7 @@ def silver_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     workspace.attach(workspace.bronze, dataset.paths(data_dir, ALL_TABLES))
     report = load_silver(spark, workspace.bronze, workspace.silver, settings.FACT_CLEANING)
-    return report.drop("exception")
+    return report.drop("recovered_rows", "rescued_rows", "exception")
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ class CsvReader(records.RecordReader):
         wordy, first_is_wordy = (~F.col(name).rlike("[0-9]") for name in ("text", "first"))
         firsts = records.first_in_file(self._texts, F.col("text"), F.count_if(wordy).alias("wordy"))
         fields = self.dialect.split(F.col("first"))
-        if is_on(self.options, "header"):
+        if self._has_header:
             names = F.transform(fields, lambda name: F.lower(name))
         else:
             names = F.transform(fields, lambda _, position: F.format_string("_c%d", position))
@@ -106,14 +106,16 @@ class CsvReader(records.RecordReader):
         rows = join_file_facts(self._rows, self._parts(F.lit("")), self._file_count, "inner")
         if "locale" in self.options or self.dialect.delimiter not in (",", ";", "|", "\t"):
             return types_of(rows)
-        few = self.keep(rows.limit(_GUESSING_ROWS))
-        guess, fits = types_of(few), CERTAIN_FITS | {"string": self.dialect.unquoted_field}
+        guess = types_of(rows.limit(_GUESSING_ROWS))
+        fits = CERTAIN_FITS | {"string": self.dialect.unquoted_field}
         patterns = [
             self.dialect.record_of(fits.get(guess.get(name), "") for name in layout.names)
             for layout in self._layouts
         ]
         agrees = F.regexp_instr("text", constant(patterns, "array<string>")[F.col("layout")]) > 0
-        return types_of(few.union(rows.where(~agrees)))
+        for name, needed in types_of(rows.where(~agrees)).items():
+            guess[name] = FILE_TYPES.common(needed, guess.get(name, needed))
+        return guess
 
     def _judge(self, rows: DataFrame) -> list[ColumnType]:
         width = max((len(layout.names) for layout in self._layouts), default=0)

@@ -96,10 +96,17 @@ def _confirmations(text: str) -> Iterator[Finding]:
             yield Finding(secret[0], match.start(), match.start() + 2 * secret[1])
     for match in _WRAPPED.finditer(text):
         lines = list(_LINE.finditer(text, *match.span()))
-        if secret := _secret_in(from_base64("".join(line[0] for line in lines))):
-            decoded_sizes = np.cumsum([len(line[0]) for line in lines]) * 3 // 4
-            last = lines[np.searchsorted(decoded_sizes, secret[1])]
-            yield Finding(secret[0], match.start(), last.end())
+        yield from _in_base64(lines)
+        # Several lines may be one wrapped value, or a list of values.
+        for line in lines[1:]:
+            yield from _in_base64([line])
+
+
+def _in_base64(lines: list[re.Match]) -> Iterator[Finding]:
+    if secret := _secret_in(from_base64("".join(line[0] for line in lines))):
+        decoded_sizes = np.cumsum([len(line[0]) for line in lines]) * 3 // 4
+        last = lines[np.searchsorted(decoded_sizes, secret[1])]
+        yield Finding(secret[0], lines[0].start(), last.end())
 
 
 def _secret_in(data: bytes) -> tuple[str, int] | None:

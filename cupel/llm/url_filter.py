@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cupel.errors import LimitError
-from cupel.frames import materialize
+from cupel.frames import materialize, metadata_rows
 from cupel.functions.columns import constant
 from cupel.llm import bloom
 from cupel.llm.workers import prepare, text_of
@@ -137,9 +137,9 @@ def judge_urls(
     one that is null or lacks ``://`` has an empty host and path. Repeated rows are judged alike.
     """
     table = materialize(_rule_table(rules))
-    shapes = sorted(table.select("labels", "path_length").distinct().collect(), reverse=True)
+    shapes = metadata_rows(table.select("labels", "path_length").distinct(), "shapes of rules")
     host, path = host_and_path(text_of(url_col))
-    keys = _keys(host, path, shapes)
+    keys = _keys(host, path, sorted(shapes, reverse=True))
     universe = pages.select(F.explode(keys).alias("key"))
     cascades = pages.sparkSession.sparkContext.broadcast(
         (

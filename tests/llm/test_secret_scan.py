@@ -71,6 +71,11 @@ def test_keys_are_confirmed_in_every_wrapping(kind):
     assert confirmed(f"data: {b64(pem.encode())}") == [(f"encoded_{kind}", b64(pem.encode()))]
 
 
+def test_a_key_in_a_list_of_other_values():
+    listed = "\n".join(map(b64, [noise(48), noise(33), RSA]))
+    assert confirmed(listed) == [("rsa_private_key", b64(RSA))]
+
+
 def test_tokens_need_a_header_that_fits_their_signature():
     assert confirmed(f"Bearer {SIGNED}.") == [("signed_token", SIGNED)]
     for header, size in [({"alg": "HS256"}, 33), ({"alg": "x"}, 32), ({"alg": []}, 32), ({}, 32)]:

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 REPORT = """
     table_name string, key_columns string, bronze_rows bigint, distinct_rows bigint,
-    silver_rows bigint, recovered_rows bigint, rescued_rows bigint, status string, exception string
+    silver_rows bigint, status string, exception string, recovered_rows bigint, rescued_rows bigint
 """
 # Under this name the rescued data counts as payload while a table is cleaned.
 _RESCUED_AS_PAYLOAD = "rescued data (kept)"

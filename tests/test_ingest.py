@@ -230,7 +230,8 @@ def test_a_large_batch_never_shuffles_the_stored_hashes(landing, monkeypatch, co
     append = tables.append
     monkeypatch.setattr(tables, "append", lambda new, *rest: new.explain() or append(new, *rest))
     assert tuples(landing.load({"b.csv": "n\n2\n3"}), "n") == [(1,), (2,), (3,)]
-    assert re.search(r"Sort .*\n.*Filter .*\n.*Bucketed: true", capsys.readouterr().out)
+    straight_into_sort = r"Sort .*\n(\W*(Project|Filter) .*\n)*\W*FileScan .*Bucketed: true"
+    assert re.search(straight_into_sort, capsys.readouterr().out)
 
 
 def test_a_replayed_micro_batch_is_stored_once(spark, landing):

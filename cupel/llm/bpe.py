@@ -25,7 +25,7 @@ from cupel.session import unique_token
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 
 def read_ranks(path: str | None = None, max_bytes: int = 64 << 20) -> dict[bytes, int]:

@@ -59,6 +59,8 @@ def text_lists(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator
             texts, held = [], 0
     if texts:
         yield texts
+    # Workers outlive their tasks, and Arrow would hold on to each one's peak.
+    pa.default_memory_pool().release_unused()
 
 
 def text_udf(spark: SparkSession, start: Callable[[], Callable[[str], Any]], returns: str):

@@ -95,6 +95,10 @@ class Policy:
     context_terms: int = 20
     generalise: Callable[[Column], Column] = first_letters
 
+    def __post_init__(self):
+        if self.context_terms < 1:
+            raise ValueError("context_terms must be positive")
+
 
 def sanitise(docs: DataFrame, policy: Policy | None = None, *, text_col: str = "text") -> DataFrame:
     """Add ``spans`` (kind, start, end, replacement; by start) and the ``sanitised`` text.
@@ -114,7 +118,8 @@ def sanitise(docs: DataFrame, policy: Policy | None = None, *, text_col: str = "
         {"spans": F.array().cast(SPANS_TYPE), "sanitised": text}
     )
 
-    contexts = materialize(_contexts(exposed.select(digest, mentions).toDF("digest", "mentions")))
+    in_context = _with_nearby_terms(text, F.col(mentions), policy.context_terms)
+    contexts = materialize(_contexts(exposed.select(digest, in_context).toDF("digest", "mentions")))
     scores = _disclosures(docs.select(text.alias("text")), contexts, policy)
     revealing = materialize(scores.where(F.col("disclosure") >= policy.max_disclosure))
     planned = materialize(_edits(contexts, revealing, policy)).toDF(digest, edits)
@@ -155,18 +160,15 @@ def _forms(terms: Column, policy: Policy) -> Column:
 
 
 def _mentions(text: Column, policy: Policy) -> Column:
-    """Every valid match with its entity and the terms around it."""
+    """Every valid match with its entity."""
 
     def of_kind(kind: EntityKind) -> Column:
         def describe(match: Column) -> Column:
-            sides = F.reverse(_terms(match["before"])), _terms(match["after"])
-            nearby = F.concat(*(F.slice(side, 1, policy.context_terms) for side in sides))
             return F.struct(
                 F.lit(kind.name).alias("kind"),
                 match["start"].alias("start"),
                 match["end"].alias("end"),
                 F.concat(F.lit(f"{kind.name}:"), kind.identity(match["value"])).alias("entity"),
-                _folded(nearby).alias("terms"),
             )
 
         valid = F.filter(spans.matches(text, kind.pattern), lambda hit: kind.valid(hit["value"]))
@@ -175,6 +177,30 @@ def _mentions(text: Column, policy: Policy) -> Column:
     return F.concat(*map(of_kind, policy.kinds))
 
 
+def _with_nearby_terms(text: Column, mentions: Column, count: int) -> Column:
+    """Each mention's entity, with the ``count`` terms on either side that no mask hides."""
+
+    def describe(mention: Column, terms: Column, place: Column) -> Column:
+        places = F.sequence(place - count, place + count - 1)
+        nearby = F.array_compact(F.transform(places, lambda at: F.get(terms, at)))
+        return F.struct(mention["entity"].alias("entity"), _folded(nearby).alias("terms"))
+
+    def numbered(by_gap: Column) -> Column:
+        sizes = F.transform(by_gap, lambda terms: F.size(terms))
+        places = spans.running(sizes, lambda later, earlier: later + earlier)
+        return F.struct(F.flatten(by_gap).alias("terms"), places.alias("places"))
+
+    def describe_all(ordered: Column) -> Column:
+        return spans.bind(
+            spans.bind(F.transform(spans.gaps(text, ordered), _terms), numbered),
+            lambda known: F.transform(
+                ordered, lambda mention, at: describe(mention, known["terms"], known["places"][at])
+            ),
+        )
+
+    return spans.bind(spans.in_reading_order(mentions), describe_all)
+
+
 def _contexts(exposed: DataFrame) -> DataFrame:
     """Per distinct text and entity: the ``copies`` of the text and the nearby ``terms``."""
     return (

@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH, _BYTES_PER_CHARACTER = "UTF-32", 4
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``use`` refers to it."""
@@ -30,30 +33,27 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost, non-overlapping matches of a pattern that cannot match an empty text.
 
-    Each has a ``start``, an ``end``, its ``value``, and the text ``before`` and ``after`` it as far
-    as the neighbouring matches.
+    Each has a ``start``, an ``end`` and its ``value``.
     """
 
     def locate(parts: Column) -> Column:
-        found, gaps = parts["found"], parts["gaps"]
+        found, skipped = parts["found"], parts["skipped"]
 
         def describe(value: Column, at: Column, end: Column) -> Column:
             return F.struct(
                 (end - F.length(value)).alias("start"),
                 end.alias("end"),
                 value.alias("value"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
             )
 
-        advances = F.transform(found, lambda value, at: F.length(gaps[at]) + F.length(value))
+        advances = F.transform(found, lambda value, at: F.length(skipped[at]) + F.length(value))
         return bind(
             running(advances, lambda later, earlier: later + earlier),
             lambda ends: F.transform(found, lambda value, at: describe(value, at, ends[at])),
         )
 
     values = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return bind(F.struct(values.alias("found"), F.split(text, pattern).alias("gaps")), locate)
+    return bind(F.struct(values.alias("found"), F.split(text, pattern).alias("skipped")), locate)
 
 
 def in_reading_order(spans: Column) -> Column:
@@ -73,15 +73,35 @@ def in_reading_order(spans: Column) -> Column:
     return bind(F.array_sort(spans, compare), with_reach)
 
 
+def gaps(text: Column, ordered: Column) -> Column:
+    """The text before each span and after the last. A span inside another has an empty gap.
+
+    Spark finds an offset in UTF-8 by counting from the start, so the cuts are made in a fixed-width
+    copy. The decoder drops one leading byte order mark, which must not be the text's own.
+    """
+
+    def cut(wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            size = _BYTES_PER_CHARACTER * F.greatest(end - start, F.lit(0))
+            piece = wide.substr(_BYTES_PER_CHARACTER * start + 1, size)
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), _FIXED_WIDTH)
+
+        last_end = F.coalesce(F.array_max(ordered["end"]), F.lit(0))
+        rest = between(last_end, (F.length(wide) / _BYTES_PER_CHARACTER).cast("int"))
+        before = F.transform(ordered, lambda span: between(span["reach"], span["start"]))
+        return F.concat(before, F.array(rest))
+
+    return bind(F.encode(text, _FIXED_WIDTH), cut)
+
+
 def replace(text: Column, ordered: Column) -> Column:
     """Put each span's ``replacement`` in its place. Spans that overlap are replaced as one."""
 
-    def piece(span: Column) -> Column:
-        gap = span["start"] - span["reach"]
-        return F.when(gap >= 0, F.concat(text.substr(span["reach"] + 1, gap), span["replacement"]))
+    def piece(gap: Column, span: Column) -> Column:
+        return F.concat_ws("", gap, F.when(span["start"] >= span["reach"], span["replacement"]))
 
-    rest = F.substr(text, F.coalesce(F.array_max(ordered["end"]), F.lit(0)) + 1)
-    return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
+    replaced = F.array_join(F.zip_with(gaps(text, ordered), ordered, piece), "")
+    return F.when(F.size(ordered) > 0, replaced).otherwise(text)
 
 
 def listing(spans: Column) -> Column:

@@ -87,6 +87,14 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert [row.sanitised for row in rows[3:]] == others + ["the quokka [EMAIL]"] * 5
 
 
+def test_context_reaches_past_numbers_and_other_entities(spark):
+    card = "4111 1111 1111 1111"
+    exposed = [f"far zyzzyva, 90210, u{n}@example.org, {card} of the quokka far" for n in range(3)]
+    others = [f"of the 90299 {prose(n, 3)}" for n in range(30)]
+    rows = by_id(pii.sanitise(documents(spark, exposed + others), pii.Policy(context_terms=2)))
+    assert rows[0].sanitised == "far [REMOVED], 902*, [EMAIL], [CARD] of the quokka far"
+
+
 def test_the_threshold_is_a_share_of_the_information(spark):
     # Of 64 documents 4 mention the entity, which is 4 bits. The term is in 8 and discloses 3.
     texts = [f"{prose(n, 2)} rash measles" for n in range(4)] + ["rash"] * 4 + ["fine"] * 56

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cupel.frames import materialize
-from cupel.functions.columns import column
 from cupel.llm import spans
 from cupel.llm.characters import code_points, scramble
-from cupel.llm.workers import explode_texts, text_of
-from cupel.session import unique_token
+from cupel.llm.workers import explode_texts, join_findings, text_of
 
 GEAR = scramble(np.arange(1 << 16)).astype(np.uint32)
 _CHUNK_COLUMNS = "high bigint, low bigint, start int, size int, again boolean"
@@ -107,7 +105,7 @@ def repeated_spans(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``id``, ``start`` and ``end`` of every run of repeated chunks, and whether it ``is_first``.
+    """Every run of repeated chunks (id, version, start, end), and whether it ``is_first``.
 
     A chunk comes first in the smallest id, a minimum that combines map-side. Only chunks that
     repeat are joined back, and adaptive execution splits the partition of a very common one.
@@ -123,16 +121,16 @@ def repeated_spans(
         .where("owner != last OR inside")
         .select("high", "low", "owner")
     )
-    in_order = Window.partitionBy("id", "is_first").orderBy("start", "end")
+    in_order = Window.partitionBy("id", "version", "is_first").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         chunks.join(owners, ["high", "low"])
         .where(F.col("id").isNotNull())
         .withColumn("is_first", (F.col("id") == F.col("owner")) & ~inside)
-        .selectExpr("id", "is_first", "start", "start + size AS end")
+        .selectExpr("id", "version", "is_first", "start", "start + size AS end")
         .withColumn("opens", F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start")))
         .withColumn("start", F.max("opens").over(in_order))
-        .groupBy("id", "is_first", "start")
+        .groupBy("id", "version", "is_first", "start")
         .agg(F.max("end").alias("end"))
         .where(F.col("end") - F.col("start") >= chunking.min_span)
     )
@@ -149,23 +147,26 @@ def remove_repeats(
 
     The document with the smallest id keeps a passage, which still counts as repeated there. Others
     lose its whole chunks, so a few words at either end may stay. A null text gives an empty one.
-    Rows that share an id are one document and get the same spans; one with a null id is unchanged.
+    Rows that share an id are one document, so neither loses a passage to the other, and each gets
+    the spans of its own text. A row with a null id is unchanged.
     """
-    key, found, repeated = (f"_{unique_token()}" for _ in range(3))
     later_copy = F.when(~F.col("is_first"), F.struct("start", "end"))
-    per_document = materialize(
+    per_text = (
         repeated_spans(docs, chunking, id_col=id_col, text_col=text_col)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(later_copy)), F.sum(F.col("end") - F.col("start")))
-        .toDF(key, found, repeated)
-    )
-    removed = F.coalesce(found, F.array())
-    return (
-        docs.join(per_document, column(id_col) == F.col(key), "left")
-        .withColumns({"removed_spans": removed, "deduplicated": _cut(text_of(text_col), removed)})
-        .withColumn("repeated_chars", F.coalesce(repeated, F.lit(0)))
-        .drop(key, found, repeated)
+        .groupBy("id", "version")
+        .agg(
+            F.sort_array(F.collect_list(later_copy)).alias("removed"),
+            F.sum(F.col("end") - F.col("start")).alias("repeated"),
+        )
     )
+    marked, found = join_findings(docs, per_text, id_col, text_col)
+    removed = F.coalesce(F.col(found)["removed"], F.array())
+    results = {
+        "removed_spans": removed,
+        "deduplicated": _cut(text_of(text_col), removed),
+        "repeated_chars": F.coalesce(F.col(found)["repeated"], F.lit(0)),
+    }
+    return marked.withColumns(results).drop(found)
 
 
 def _cut(text: Column, removed: Column) -> Column:

@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.frames import materialize
-from cupel.functions.columns import column
 from cupel.llm import bloom
 from cupel.llm.templates import NAME, WORD, tokenize, window_hashes
-from cupel.llm.workers import explode_texts
-from cupel.session import unique_token
+from cupel.llm.workers import explode_texts, join_findings
 
+_PAIR = ("id", "version", "item_id", "item_version")
 _WINDOW_COLUMNS = (
     "hash bigint, templated boolean, position int, length int, "
     "fillers array<bigint>, kinds array<tinyint>"
@@ -89,7 +88,7 @@ def find_leaks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per document ``id`` and leaked ``item_id`` of ``benchmark`` (item_id, text).
+    """One row per document (id, version) and leaked ``item_id`` of ``benchmark`` (item_id, text).
 
     ``coverage`` is the share of the item's tokens that were found. ``reparameterised`` says that
     some slot has another filler. Case, punctuation and spacing are ignored, null and empty texts
@@ -111,21 +110,21 @@ def find_leaks(
     return (
         _alignments(candidates, items)
         .where(_is_consistent(F.col("tokens"), matching.max_conflicts))
-        .groupBy("id", "item_id", "length")
+        .groupBy(*_PAIR, "length")
         .agg(
             (found / F.col("length")).alias("coverage"),
             F.max(F.size("tokens")).alias("aligned"),
             F.bool_or(changed).alias("reparameterised"),
         )
         .where(f"coverage >= {matching.min_coverage} OR aligned >= {matching.min_aligned}")
-        .select("id", "item_id", "coverage", "reparameterised")
+        .select("id", "version", "item_id", "coverage", "reparameterised")
     )
 
 
 def _alignments(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """The matched ``tokens`` per document, item and offset: at most as many as the item has."""
     in_items = items.withColumnsRenamed(
-        {"id": "item_id", "position": "item_position", "fillers": "originals"}
+        {name: f"item_{name}" for name in ("id", "version", "position")} | {"fillers": "originals"}
     )
     token = F.struct(
         F.expr("item_position + step AS place"),
@@ -137,7 +136,7 @@ def _alignments(candidates: DataFrame, items: DataFrame) -> DataFrame:
         candidates.drop("length", "kinds")
         .join(in_items, ["hash", "templated"])
         .select("*", F.posexplode("kinds").alias("step", "kind"))
-        .groupBy("id", "item_id", "length", "templated", F.expr("position - item_position"))
+        .groupBy(*_PAIR, "length", "templated", F.expr("position - item_position"))
         .agg(F.collect_set(token).alias("tokens"))
     )
 
@@ -164,21 +163,16 @@ def mark_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items``, the best ``coverage`` and ``reparameterised``.
 
-    Clean documents get false and zero, as do all if the benchmark is empty. Rows that share an id
-    share a verdict. A row with a null id cannot be referred to, and is never marked.
+    Clean documents get false and zero, as do all if the benchmark is empty. Each row is judged by
+    its own text, also where its id is null or shared.
     """
-    key, summary = (f"_{unique_token()}" for _ in range(2))
-    facts = F.struct(
+    leaks = find_leaks(docs, benchmark, matching, id_col=id_col, text_col=text_col)
+    verdicts = leaks.groupBy("id", "version").agg(
         F.count("*").alias("n_items"),
         F.max("coverage").alias("coverage"),
         F.max("reparameterised").alias("reparameterised"),
     )
-    leaks = find_leaks(docs, benchmark, matching, id_col=id_col, text_col=text_col)
-    verdicts = materialize(leaks.groupBy(F.col("id").alias(key)).agg(facts.alias(summary)))
+    judged, verdict = join_findings(docs, verdicts, id_col, text_col)
     if_clean = {"n_items": 0, "coverage": 0.0, "reparameterised": False}
-    details = {name: F.coalesce(F.col(summary)[name], F.lit(no)) for name, no in if_clean.items()}
-    return (
-        docs.join(verdicts, column(id_col) == F.col(key), "left")
-        .withColumns({"contaminated": F.col(key).isNotNull(), **details})
-        .drop(key, summary)
-    )
+    details = {name: F.coalesce(F.col(verdict)[name], F.lit(no)) for name, no in if_clean.items()}
+    return judged.withColumns({"contaminated": F.col(verdict).isNotNull(), **details}).drop(verdict)

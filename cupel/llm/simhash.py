@@ -17,7 +17,8 @@ from xxhash import xxh64_intdigest
 from cupel.frames import materialize
 from cupel.functions.columns import column
 from cupel.llm.groups import with_component_id
-from cupel.llm.workers import text_of, text_udf
+from cupel.llm.workers import text_of, text_udf, version_of
+from cupel.session import unique_token
 
 HASH_SEED = 42
 _VOTES_AT_ONCE = 50_000
@@ -104,18 +105,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    A repeated row stays once. Rows with a null id cannot be told apart, so they all stay.
+    A repeated row stays once. Rows that share an id or have none are told apart by their texts, and
+    a null id counts as the largest.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **settings)
+    key, name = column(id_col), f"_{unique_token()}"
+    rank = F.struct(key.isNull().alias("last"), key.alias("id"), version_of(text_col).alias("text"))
+    ranked = docs.select(rank.alias("doc_id"), column(text_col).alias("text"))
     fates = materialize(
-        groups.toDF("id", "fingerprint", "component_id")
-        .groupBy("id")
-        .agg(F.expr("bool_or(id = component_id) AS leads"), F.expr("count(*) AS copies"))
+        near_duplicate_groups(ranked, **settings)
+        .groupBy(F.col("doc_id").alias(name))
+        .agg(F.expr("bool_or(doc_id = component_id) AS leads"), F.expr("count(*) AS copies"))
         .where("NOT leads OR copies > 1")
     )
-    kept = docs.join(fates.select(F.col("id").alias(id_col)), id_col, "left_anti")
-    repeated = fates.where("leads").select(F.col("id").alias(id_col))
-    if not repeated.isEmpty():
-        once = docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
-        kept = kept.unionByName(once)
-    return kept.select(*map(column, docs.columns))
+    kept = docs.join(fates.select(name), rank == F.col(name), "left_anti")
+    repeated = fates.where("leads").select(name)
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(repeated, rank == F.col(name), "left_semi").withColumn(name, rank)
+    return kept.unionByName(copies.dropDuplicates([name]).drop(name))

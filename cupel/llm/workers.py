@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from cupel.frames import materialize
 from cupel.functions.columns import column
-from cupel.session import apply_defaults
+from cupel.session import apply_defaults, unique_token
 from cupel.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
@@ -35,6 +36,24 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def version_of(text_col: str) -> Column:
+    """A hash of the text, which tells apart the rows that share an id or have none."""
+    return F.xxhash64(text_of(text_col))
+
+
+def join_findings(
+    docs: DataFrame, findings: DataFrame, id_col: str, text_col: str
+) -> tuple[DataFrame, str]:
+    """Give each document its row of ``findings`` (id, version, ...) as a struct, or else null.
+
+    Also returns the name of that column, which is none of the documents' own.
+    """
+    name = f"_{unique_token()}"
+    found = F.col(name)
+    same = column(id_col).eqNullSafe(found["id"]) & (version_of(text_col) == found["version"])
+    return docs.join(materialize(findings.select(F.struct("*").alias(name))), same, "left"), name
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Divide text or binary values into runs of about a megabyte. No value is split."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
@@ -84,20 +103,21 @@ def explode_texts(
     expand: Callable[[list[str]], Sequence[np.ndarray | pa.Array]],
     returns: str,
 ) -> DataFrame:
-    """Any number of rows per document: its ``id``, then the columns of ``returns``.
+    """Any number of rows per document: its ``id`` and ``version``, then the columns ``returns``.
 
     ``expand`` takes several texts. It returns each row's index among them, then the columns.
     """
     prepare(docs.sparkSession)
     source = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
-    schema = StructType([source.schema["id"], *StructType.fromDDL(returns)])
+    source = source.withColumn("version", version_of("text"))
+    schema = StructType([*source.drop("text").schema, *StructType.fromDDL(returns)])
     arrow_schema = to_arrow_schema(schema)
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 owners, *columns = expand(strings(batch["text"][part]))
-                ids = batch["id"][part].take(owners)
-                yield pa.record_batch([ids, *columns], arrow_schema.names).cast(arrow_schema)
+                keys = (batch[name][part].take(owners) for name in ("id", "version"))
+                yield pa.record_batch([*keys, *columns], arrow_schema.names).cast(arrow_schema)
 
     return source.mapInArrow(each_batch, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cupel.frames import local_frame
 
 # Names that the operators use for their own working columns.
-CLASHING = "id node hash key start end digest vector label mask cell original row a.b".split()
+CLASHING = "id version node hash key start end digest vector label mask cell original row a.b".split()
 
 
 def prose(seed: int, words: int) -> str:

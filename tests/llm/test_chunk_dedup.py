@@ -85,5 +85,12 @@ def test_repeated_rows_and_null_ids(spark):
     assert [row.deduplicated for row in rows] == [text, text, "", "", text]
 
 
+def test_a_text_is_not_cut_by_the_spans_of_another_with_its_id(spark):
+    copied, own = prose(1, 100), prose(2, 100)
+    rows = remove_repeats(documents(spark, [(1, copied), (2, copied), (2, own)])).collect()
+    found = {(row.doc_id, row.text): row.deduplicated for row in rows}
+    assert found == {(1, copied): copied, (2, copied): "", (2, own): own}
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

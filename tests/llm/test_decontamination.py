@@ -66,11 +66,17 @@ def test_odd_rows(spark, benchmark):
     rows = [(0, None), (1, ""), (2, ORIGINAL), (2, ORIGINAL), (3, f"{prose(9, 90_000)} {ORIGINAL}")]
     docs = with_clashing_columns(documents(spark, [*rows, *halves, (None, ORIGINAL)])).coalesce(1)
     marked = by_id(mark_contaminated(docs, benchmark))
-    assert [row.n_items for row in marked] == [0, 0, 1, 1, 1, 0, 0, 0]
+    assert [row.n_items for row in marked] == [0, 0, 1, 1, 1, 0, 0, 1]
     assert all(row.contaminated == (row.n_items > 0) for row in marked)
     assert keeps_clashing_columns(marked)
 
 
+def test_rows_with_a_shared_or_null_id_go_by_their_own_text(spark, benchmark):
+    rows = [(doc_id, text) for doc_id in (1, None) for text in (ORIGINAL, prose(7, 40))]
+    marked = mark_contaminated(documents(spark, rows), benchmark).collect()
+    assert len(marked) == 4 and all(row.contaminated == (row.text == ORIGINAL) for row in marked)
+
+
 def test_empty_tables(spark, benchmark):
     assert mark_contaminated(documents(spark, []), benchmark).collect() == []
     unmarked = mark_contaminated(documents(spark, [ORIGINAL]), benchmark.limit(0))

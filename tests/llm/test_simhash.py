@@ -83,5 +83,13 @@ def test_one_document_of_each_group_stays(spark):
     assert keeps_clashing_columns(kept.collect())
 
 
+def test_rows_with_a_shared_or_null_id_go_by_their_own_text(spark):
+    a, b, c = (prose(n, 80) for n in range(3))
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (None, c.upper())]
+    kept = by_id(drop_near_duplicates(documents(spark, [*rows, (3, None), (3, "")])))
+    found = [(row.doc_id, (row.text or "").lower()) for row in kept]
+    assert found == [(1, a), (2, b), (3, ""), (None, c)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -35,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row of a document that holds a benchmark item. Null and empty texts stay."""
+    """Drop every row whose text holds a benchmark item. Null and empty texts stay."""
     marked = mark_contaminated(_beside_original(docs), reports.read(spark, sf_dir, "benchmark"))
     return marked.where("NOT contaminated").select("original.*")
 

@@ -2,7 +2,7 @@
 
 All visible text is kept, menus and footers included. Blocks start new lines, paragraphs are set off
 by a blank line, list items get markers and hanging indents, and table cells line up in columns.
-Visibility follows tags, the ``hidden`` attribute and inline styles; style sheets are not applied.
+Visibility follows tags, the ``hidden`` attribute, inline styles and the page's own style sheets.
 """
 
 import re
@@ -13,6 +13,7 @@ from unicodedata import combining, east_asian_width
 
 from pyspark.sql import DataFrame
 
+from cupel.llm.html_style import apply_styles
 from cupel.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, tags
 from cupel.llm.workers import text_of, text_udf
 
@@ -29,12 +30,13 @@ WIDEST_COLUMN = 60
 
 _ON_OWN_LINE = BLOCKS | CELLS | tags("caption optgroup option textarea tr")
 _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
 def visible_text(page: str) -> str:
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    return "\n".join(_render_all(parse(page).children, _Flow(), _Style()).finish())
+    body = parse(page)
+    apply_styles(body)
+    return "\n".join(_render_all(body.children, _Flow(), _Style()).finish())
 
 
 def extract_text(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
@@ -102,14 +104,9 @@ class _Flow:
         return self._lines
 
 
-def _declarations(element: Element) -> dict[str, str]:
-    style = element.attributes.get("style")
-    return dict(_DECLARATION.findall(style.lower())) if style else {}
-
-
 def _style_of(element: Element, outer: _Style) -> _Style | None:
     """The style of an element's content, or None if none of it can be seen."""
-    tag, attributes, declared = element.tag, element.attributes, _declarations(element)
+    tag, attributes, declared = element.tag, element.attributes, element.declared
     hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     if tag in NEVER_SHOWN or declared.get("display", "none" if hidden else "") == "none":
         return None
@@ -147,7 +144,7 @@ def _render_all(nodes: Iterable[Element | str], flow: _Flow, style: _Style) -> _
         if isinstance(node, str):
             flow.write(node if style.visible else " ", style.preformatted)
         elif inner := _style_of(node, style):
-            display = _declarations(node).get("display", "")
+            display = node.declared.get("display", "")
             is_block = display in ("block", "flex", "grid") or (
                 node.tag in _ON_OWN_LINE and not display.startswith("inline")
             )

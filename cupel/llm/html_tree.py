@@ -63,6 +63,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    declared: dict[str, str] = field(default_factory=dict)
 
 
 def parse(page: str) -> Element:

@@ -19,6 +19,23 @@ LAYOUTS = {
     "attributes": ('<a title="1>2" href=/x/>link</a> 1 < 2', "link 1 < 2"),
     "hidden": ("<p hidden>x<p style='color:red; DISPLAY: none'>y<p>z", "z"),
     "visibility": ("<i style='visibility:hidden'>x<b style='visibility:visible'>y</b></i>", "y"),
+    "style sheet": ("<p class='a b'>x<p class=a>y<style>/* } */ P.a.b,#n{display:none}", "y"),
+    "specificity": (
+        "<style>#i{display:block} .a{display:none} b{display:inline}</style>"
+        "<b class=a>x</b>w<b class=a id=i>y</b><b class=a style=display:inline>z</b>",
+        "w\ny\nz",
+    ),
+    "important": ("<style>i{display:none !important}</style><i style=display:inline>x</i>y", "y"),
+    "combinators": (
+        "<style>nav > i, body .a u{display:none}</style>"
+        "<nav><i>x</i><b class=a><i>y<u>x</u></i></b><u>z</u></nav>",
+        "yz",
+    ),
+    "conditional rules": (
+        "<style>@import 'a{';@media print{i{display:none}} i:hover{display:none} b{display:none}"
+        "</style><style media=print>i{display:none}</style><i>y</i><b>x</b>",
+        "y",
+    ),
     "closed widgets": ("<details><summary>s</summary>x</details><dialog>y</dialog>", "s"),
     "template": ("<template><table><td>x</template>y", "y"),
     "misnested": ("<b hidden><p>x</b></p>y", "y"),

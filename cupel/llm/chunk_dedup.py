@@ -1,9 +1,9 @@
 """Removing passages that repeat across a corpus, by content-defined chunking.
 
-A gear hash (Xia et al., 2014) rolls over each text, and a chunk ends wherever no nearby position
-has a lower one. A boundary thus depends only on the characters around it: an insertion moves
-the boundaries next to it and no others. Chunks are matched by a 128-bit digest, so only digests and
-positions are shuffled to find repeats.
+A gear hash (Xia et al., 2014) rolls over each text, and a chunk ends with the word in which no
+nearby position has a lower one. A boundary thus depends only on the characters around it: an
+insertion moves the boundaries next to it and no others. Chunks are matched by a 128-bit digest, so
+only digests and positions are shuffled to find repeats.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ _CHUNK_COLUMNS = "high bigint, low bigint, start int, size int, again boolean"
 
 @dataclass(frozen=True)
 class Chunking:
-    """Sizes in characters. Boundaries are over ``horizon`` apart, and twice that on average.
+    """Sizes in characters. The hash's minima are over ``horizon`` apart, and twice that on average.
 
     A stretch without a boundary is cut every ``max_chunk``. A run of repeated chunks is removed
     only if it reaches ``min_span``, which spares common phrases. With ``within_documents``, a
@@ -60,7 +60,7 @@ def chunk_ends(points: np.ndarray, chunking: Chunking) -> np.ndarray:
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     around = np.minimum(lowest[: -horizon - 1], lowest[horizon + 1 :])
     cuts = _spaced(np.flatnonzero(hashes[horizon:-horizon] <= around) + horizon + 1, horizon)
-    edges = np.concatenate(([0], cuts, [len(points)]))
+    edges = np.concatenate(([0], _between_words(points, cuts, horizon), [len(points)]))
     forced = [
         np.arange(edges[at], edges[at + 1], chunking.max_chunk)[1:]
         for at in np.flatnonzero(edges[1:] - edges[:-1] > chunking.max_chunk)
@@ -79,6 +79,13 @@ def _spaced(cuts: np.ndarray, horizon: int) -> np.ndarray:
     return np.array(kept[1:])
 
 
+def _between_words(points: np.ndarray, cuts: np.ndarray, horizon: int) -> np.ndarray:
+    """Move each cut to the next word within the horizon, so that a removal leaves whole words."""
+    word_starts = np.append(np.flatnonzero(points <= ord(" ")) + 1, len(points) + horizon)
+    following = word_starts[np.searchsorted(word_starts, cuts)]
+    return np.where(following - cuts < horizon, following, cuts)
+
+
 def _chunks(texts: Sequence[str], chunking: Chunking) -> list[np.ndarray]:
     counts, digests, starts, ends, again = [], [], [], [], []
     for text in texts:

@@ -50,6 +50,11 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
     assert len(set(chunks(f"{text[:5000]}new{text[5000:]}")) - set(chunks(text))) <= 3
 
 
+def test_no_word_is_cut_in_two():
+    text = prose(1, 2000)
+    assert [word for chunk in chunks(text) for word in chunk.split()] == text.split()
+
+
 def test_periodic_text_is_cut_alike_wherever_it_starts():
     early, late = (chunks(f"{prose(n, n)} {'again ' * 40}")[-3] for n in (10, 17))
     assert early == late and len(early) == 5 * len("again ")

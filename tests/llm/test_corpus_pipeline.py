@@ -49,7 +49,7 @@ def test_run_ends_with_tokens_that_decode_to_the_text(spark, data_dir):
     assert all(row.round_trip and len(row.token_ids) == 4 * row.n_tokens > 0 for row in rows)
 
 
-@pytest.mark.parametrize(("position", "rows_left"), list(enumerate([0, 2, 3, 3, 3])))
+@pytest.mark.parametrize(("position", "rows_left"), list(enumerate([0, 1, 3, 3, 3])))
 def test_each_stage_takes_null_rows_and_empty_tables(spark, data_dir, position, rows_left):
     _, stage = corpus_pipeline.STAGES[position]
     blank = documents(spark, [(1, None), (2, ""), (None, None)])

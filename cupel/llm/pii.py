@@ -1,8 +1,8 @@
 """Information-theoretic sanitisation of personal data, after Sánchez and Batet (2016).
 
-Patterns find the protected entities. Masking them is not enough if a nearby term occurs almost only
-beside the same entity, because the corpus then tells a reader what the mask hides. Of N documents,
-let n(e) mention the entity, n(t) hold the term and n(e, t) hold the term near the entity. The
+Patterns find the protected entities. Masking them is not enough if a term occurs almost only in
+texts with the same entity, because the corpus then tells a reader what the mask hides. Of N
+documents, let n(e) mention the entity, n(t) hold the term and n(e, t) do both, at any distance. The
 entity carries log(N / n(e)) bits, and the term discloses log(N n(e, t) / (n(e) n(t))) of them.
 
 Everything here is a built-in DataFrame operation: no Python runs on the executors.
@@ -84,7 +84,7 @@ class Policy:
     """What is protected, and how much of it a term may give away.
 
     A term is revealing if it discloses at least ``max_disclosure`` of an entity's information and
-    stands within ``context_terms`` terms of it in at least ``min_support`` different texts. Below
+    stands unmasked anywhere in at least ``min_support`` different texts that mention it. Below
     that support, every rare word would look revealing by chance. ``generalise`` gives a lower-case
     term's broader form, or null if it has none.
     """
@@ -92,13 +92,8 @@ class Policy:
     kinds: Sequence[EntityKind] = PERSONAL_DATA
     max_disclosure: float = 0.9
     min_support: int = 3
-    context_terms: int = 20
     generalise: Callable[[Column], Column] = first_letters
 
-    def __post_init__(self):
-        if self.context_terms < 1:
-            raise ValueError("context_terms must be positive")
-
 
 def sanitise(docs: DataFrame, policy: Policy | None = None, *, text_col: str = "text") -> DataFrame:
     """Add ``spans`` (kind, start, end, replacement; by start) and the ``sanitised`` text.
@@ -118,11 +113,14 @@ def sanitise(docs: DataFrame, policy: Policy | None = None, *, text_col: str = "
         {"spans": F.array().cast(SPANS_TYPE), "sanitised": text}
     )
 
-    in_context = _with_nearby_terms(text, F.col(mentions), policy.context_terms)
-    contexts = materialize(_contexts(exposed.select(digest, in_context).toDF("digest", "mentions")))
-    scores = _disclosures(docs.select(text.alias("text")), contexts, policy)
-    revealing = materialize(scores.where(F.col("disclosure") >= policy.max_disclosure))
-    planned = materialize(_edits(contexts, revealing, policy)).toDF(digest, edits)
+    texts = exposed.select(digest, text, mentions).toDF("digest", "text", "mentions")
+    entities = materialize(_supported_entities(texts, policy))
+    forms = materialize(_supported_forms(docs.select(text.alias("text")), texts, entities, policy))
+    total = docs.count()
+    # No form meets an entity in more documents than mention it, which rules out the common ones.
+    pairs = entities.join(forms, "digest").where(_reveals(F.col("with_entity"), total, policy))
+    revealing = materialize(_revealing(pairs, total, policy))
+    planned = materialize(_edits(pairs, revealing, policy)).toDF(digest, edits)
 
     found = F.concat(_masks(F.col(mentions)), _term_spans(text, F.col(edits)))
     reported = F.filter(
@@ -150,7 +148,7 @@ def _folded(terms: Column) -> Column:
 
 
 def _forms(terms: Column, policy: Policy) -> Column:
-    """The terms and their broader forms, each once."""
+    """The terms and then their broader forms, each once."""
 
     def extended(bound: Column) -> Column:
         broader = F.array_distinct(F.transform(bound, lambda term: policy.generalise(term)))
@@ -177,72 +175,86 @@ def _mentions(text: Column, policy: Policy) -> Column:
     return F.concat(*map(of_kind, policy.kinds))
 
 
-def _with_nearby_terms(text: Column, mentions: Column, count: int) -> Column:
-    """Each mention's entity, with the ``count`` terms on either side that no mask hides."""
+def _unmasked_terms(text: Column, mentions: Column) -> Column:
+    """Every term that no mask hides, in lower case and once."""
+    gaps = spans.bind(spans.in_reading_order(mentions), lambda ordered: spans.gaps(text, ordered))
+    return F.array_distinct(_folded(_terms(F.array_join(gaps, " "))))
 
-    def describe(mention: Column, terms: Column, place: Column) -> Column:
-        places = F.sequence(place - count, place + count - 1)
-        nearby = F.array_compact(F.transform(places, lambda at: F.get(terms, at)))
-        return F.struct(mention["entity"].alias("entity"), _folded(nearby).alias("terms"))
 
-    def numbered(by_gap: Column) -> Column:
-        sizes = F.transform(by_gap, lambda terms: F.size(terms))
-        places = spans.running(sizes, lambda later, earlier: later + earlier)
-        return F.struct(F.flatten(by_gap).alias("terms"), places.alias("places"))
+def _supported_entities(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Per distinct text and ``entity``: the text's ``copies`` and the documents ``with_entity``.
 
-    def describe_all(ordered: Column) -> Column:
-        return spans.bind(
-            spans.bind(F.transform(spans.gaps(text, ordered), _terms), numbered),
-            lambda known: F.transform(
-                ordered, lambda mention, at: describe(mention, known["terms"], known["places"][at])
-            ),
-        )
+    An entity in fewer than ``min_support`` distinct texts is left out, as no pair of it has more.
+    """
+    mentioned = materialize(
+        exposed.select("digest", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+        .groupBy("digest", "entity")
+        .agg(F.count("*").alias("copies"))
+    )
+    supported = (
+        mentioned.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("support"))
+        .where(F.col("support") >= policy.min_support)
+    )
+    # Spark only splits a hot key's partition if both sides of the join come from a plain shuffle.
+    return mentioned.join(materialize(supported.drop("support")), "entity")
 
-    return spans.bind(spans.in_reading_order(mentions), describe_all)
 
+def _supported_forms(
+    corpus: DataFrame, exposed: DataFrame, entities: DataFrame, policy: Policy
+) -> DataFrame:
+    """Per distinct text in ``entities``: each unmasked ``form`` and the documents ``with_form``.
 
-def _contexts(exposed: DataFrame) -> DataFrame:
-    """Per distinct text and entity: the ``copies`` of the text and the nearby ``terms``."""
-    return (
-        exposed.groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.first("mentions").alias("mentions"))
-        .select("digest", "copies", F.inline("mentions"))
-        .groupBy("digest", "copies", "entity")
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    ``is_term`` is false for a form that is only the broader one of a term. A form in fewer than
+    ``min_support`` of these texts is left out, as no pair of it has more.
+    """
+    terms = materialize(
+        exposed.dropDuplicates(["digest"])
+        .join(entities, "digest", "left_semi")
+        .select("digest", _unmasked_terms(F.col("text"), F.col("mentions")).alias("terms"))
     )
-
-
-def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """The share of an ``entity``'s information that each well-supported ``form`` discloses."""
-    forms = (
-        texts.select(F.explode(_forms(_folded(_terms(F.col("text"))), policy)).alias("form"))
+    held = (
+        terms.withColumn("size", F.size("terms"))
+        .select("digest", "size", F.posexplode(_forms(F.col("terms"), policy)).alias("at", "form"))
+        .select("digest", "form", (F.col("at") < F.col("size")).alias("is_term"))
+    )
+    supported = held.groupBy("form").count().where(F.col("count") >= policy.min_support)
+    counted = (
+        corpus.select(F.explode(_forms(_folded(_terms(F.col("text"))), policy)).alias("form"))
         .groupBy("form")
         .agg(F.count("*").alias("with_form"))
+        .where(F.col("with_form") >= policy.min_support)
+        .join(materialize(supported.select("form")), "form", "left_semi")
     )
-    entities = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    together = (
-        contexts.select("entity", "copies", F.explode(_forms(F.col("terms"), policy)).alias("form"))
-        .groupBy("entity", "form")
+    return held.join(materialize(counted), "form")
+
+
+def _reveals(with_both: Column, total: int, policy: Policy) -> Column:
+    """Whether a form discloses too much if it meets the entity in ``with_both`` documents."""
+    information = F.log2(F.lit(total) / F.col("with_entity"))
+    disclosed = information + F.log2(with_both / F.col("with_form"))
+    return F.try_divide(disclosed, information) >= policy.max_disclosure
+
+
+def _revealing(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Each ``entity`` with every well-supported ``form`` that reveals it."""
+    return (
+        pairs.groupBy("entity", "form", "with_entity", "with_form")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
         .where(F.col("support") >= policy.min_support)
-    )
-    information = F.log2(F.lit(texts.count()) / F.col("with_entity"))
-    disclosed = information + F.log2(F.col("with_both") / F.col("with_form"))
-    # Spark only splits a hot key's partition if both sides of the join come from a plain shuffle.
-    return (
-        together.join(materialize(forms.where(F.col("with_form") >= policy.min_support)), "form")
-        .join(materialize(entities.where(F.col("with_entity") >= policy.min_support)), "entity")
-        .select("entity", "form", F.try_divide(disclosed, information).alias("disclosure"))
+        .where(_reveals(F.col("with_both"), total, policy))
+        .select("entity", "form")
     )
 
 
-def _edits(contexts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+def _edits(pairs: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Per text that needs any: a map from its revealing terms to their replacements."""
     by_term = revealing.select("entity", F.col("form").alias("term"))
-    by_broader = revealing.select("entity", F.col("form").alias("broader"), "disclosure")
-    safe_form = F.when(F.count("disclosure") == 0, F.col("broader"))
+    by_broader = revealing.select("entity", F.col("form").alias("broader"), "form")
+    safe_form = F.when(F.count("form") == 0, F.col("broader"))
     return (
-        contexts.select("digest", "entity", F.explode("terms").alias("term"))
+        pairs.where("is_term")
+        .select("digest", "entity", F.col("form").alias("term"))
         .join(by_term, ["entity", "term"], "left_semi")
         .withColumn("broader", policy.generalise(F.col("term")))
         .join(by_broader, ["entity", "broader"], "left")

@@ -1,8 +1,11 @@
 """Personal data and revealing terms. All addresses and numbers here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cupel.llm import pii
@@ -91,8 +94,68 @@ def test_context_reaches_past_numbers_and_other_entities(spark):
     card = "4111 1111 1111 1111"
     exposed = [f"far zyzzyva, 90210, u{n}@example.org, {card} of the quokka far" for n in range(3)]
     others = [f"of the 90299 {prose(n, 3)}" for n in range(30)]
-    rows = by_id(pii.sanitise(documents(spark, exposed + others), pii.Policy(context_terms=2)))
-    assert rows[0].sanitised == "far [REMOVED], 902*, [EMAIL], [CARD] of the quokka far"
+    rows = by_id(pii.sanitise(documents(spark, exposed + others)))
+    assert rows[0].sanitised == (
+        "[REMOVED] [REMOVED], 902*, [EMAIL], [CARD] of the [REMOVED] [REMOVED]"
+    )
+
+
+@pytest.mark.parametrize("near", [3, 0])
+def test_a_term_is_counted_and_edited_however_far_from_the_mention(spark, near):
+    fillers = [""] * near + ["and " * 25] * (4 - near)
+    exposed = [f"{n} ann@example.org {filler}zyzzyva" for n, filler in enumerate(fillers)]
+    rows = by_id(pii.sanitise(documents(spark, exposed + ["and"] * 9996)))
+    assert [row.sanitised for row in rows[:4]] == [
+        f"{n} [EMAIL] {filler}[REMOVED]" for n, filler in enumerate(fillers)
+    ]
+
+
+def plain_sanitised(texts, policy):
+    """Score every pair of an address and a form, in texts of words that spaces separate."""
+
+    def broader(term):
+        return f"{term[:3]}*" if len(term) > 3 else None
+
+    holders = defaultdict(set)
+    for at, text in enumerate(texts):
+        for word in text.lower().split():
+            for form in {word} if "@" in word else {word, broader(word)} - {None}:
+                holders[form].add(at)
+
+    def reveals(form, entity):
+        both = holders[form] & holders[entity]
+        if len({texts[at] for at in both}) < policy.min_support:
+            return False
+        information = math.log2(len(texts) / len(holders[entity]))
+        return 1 + math.log2(len(both) / len(holders[form])) / information >= policy.max_disclosure
+
+    def edited(word, text):
+        if "@" in word:
+            return "[EMAIL]"
+        term = word.lower()
+        revealed = [entity for entity in text.split() if "@" in entity and reveals(term, entity)]
+        if not revealed:
+            return word
+        safe = broader(term) and not any(reveals(broader(term), entity) for entity in revealed)
+        return broader(term) if safe else pii.REMOVED
+
+    return [" ".join(edited(word, text) for word in text.split()) for text in texts]
+
+
+@pytest.mark.parametrize("policy", [pii.Policy(), pii.Policy(max_disclosure=0.6, min_support=2)])
+def test_edits_match_those_from_scoring_every_pair(spark, policy):
+    draw = random.Random(5)
+    common, rare = [*prose(0, 30).split(), "carpet"], [*prose(1, 23).split(), "Cardiology"]
+    texts = []
+    for _ in range(300):
+        words = draw.choices(common, k=60) + draw.sample(rare, draw.random() < 0.2)
+        for n in draw.sample(range(len(rare)), draw.choice([0] * 7 + [1, 1, 3])):
+            words += [f"u{n}@example.org"] + [rare[n]] * draw.choice([0, 1, 1, 1, 2])
+        texts += [" ".join(draw.sample(words, len(words)))] * draw.choice([1, 1, 1, 2])
+    expected = plain_sanitised(texts, policy)
+    assert any(pii.REMOVED in text for text in expected)
+    rows = by_id(pii.sanitise(documents(spark, texts), policy))
+    assert [row.sanitised for row in rows] == expected
 
 
 def test_the_threshold_is_a_share_of_the_information(spark):

@@ -39,6 +39,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path in its file system. It is an error if ``target`` exists."""
+    file_system, location = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
     folder = make_folder(spark, f"{parent}/cupel-{uuid.uuid4().hex}")

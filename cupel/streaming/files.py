@@ -6,6 +6,7 @@ listing and appended to a Parquet folder that Spark's file source follows. Each
 DataFrame, goes through the same loader as a batch load, and is stored before Spark commits it.
 """
 
+import threading
 import time
 from collections.abc import Callable
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cupel import storage
 from cupel.errors import LoadError
-from cupel.frames import cached
+from cupel.frames import cached, local_frame
 from cupel.plans.discovery import TablePlan
 from cupel.plans.loader import TableLoader
 from cupel.sources import tables
@@ -45,7 +46,9 @@ class TableStream:
         self._spark = spark
         self._on_batch = on_batch
         self._seen_until = -1
-        checkpoint = checkpoint_path(spark, loader)
+        self._listed_until = -1
+        self._publishing = threading.Lock()
+        self._checkpoint = checkpoint = checkpoint_path(spark, loader)
         self._arrivals = storage.make_folder(spark, f"{checkpoint}/arrivals")
         self.look_for_files(loader.plan)
 
@@ -65,10 +68,11 @@ class TableStream:
         with cached(new):
             if not new.count():
                 return
-            limit = self.loader.job.max_files_per_batch or 0
-            # Lists that are written one after the other are also streamed in path order.
-            lists = new.orderBy("rel_path").coalesce(1) if limit else new.hint("rebalance")
-            lists.write.option("maxRecordsPerFile", limit).parquet(self._arrivals, mode="append")
+            if limit := self.loader.job.max_files_per_batch:
+                self._publish_in_order(new, limit)
+            else:
+                lists = new.hint("rebalance").write.option("maxRecordsPerFile", 0)
+                lists.parquet(self._arrivals, mode="append")
 
     def wait_for_files(self, count: int) -> None:
         """Block until this stream has stored ``count`` files in all. Raises if it ends first."""
@@ -84,8 +88,26 @@ class TableStream:
         finally:
             self.query.stop()
 
+    def _publish_in_order(self, files: DataFrame, size: int) -> None:
+        """Write lists of ``size`` files in parallel, then put them on the stream in path order."""
+        spark = self._spark
+        scratch = storage.new_temporary_folder(spark, self._checkpoint)
+        batches, staged = _in_batches(files, size, f"{scratch}/ranges"), f"{scratch}/lists"
+        batches.write.option("maxRecordsPerFile", 0).parquet(staged, partitionBy="batch")
+        count = sum(name.startswith("batch=") for name in storage.list_names(spark, staged))
+        with self._publishing:
+            for batch in range(count):
+                folder = f"{staged}/batch={batch}"
+                (name,) = (n for n in storage.list_names(spark, folder) if n.endswith(".parquet"))
+                # Spark's file source goes by modification time, so no two lists may share one.
+                self._listed_until = max(self._listed_until + 1, time.time_ns() // 1_000_000)
+                storage.set_modified(spark, f"{folder}/{name}", self._listed_until)
+                storage.move(spark, f"{folder}/{name}", f"{self._arrivals}/{batch:010d}-{name}")
+
     def _arrived(self) -> DataFrame:
-        return self._spark.read.schema(_ARRIVALS).parquet(self._arrivals)
+        """Every arrival so far. A backlog that is being published is waited for."""
+        with self._publishing:
+            return self._spark.read.schema(_ARRIVALS).parquet(self._arrivals)
 
     def _load_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         if self.loader.job.max_files_per_batch:
@@ -107,6 +129,33 @@ class TableStream:
             self._seen_until = backlog.agg(F.max("found_at")).collect()[0][0]
 
 
+def _in_batches(files: DataFrame, size: int, scratch: str) -> DataFrame:
+    """Give every ``size`` files in path order a ``batch`` number from 0, and partition by it.
+
+    Ranges of paths are numbered side by side, and only one row per range is fetched.
+    """
+    spark = files.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The ranges come from a sample, so computing them twice could give different ones.
+    (
+        files.repartitionByRange(tasks, "rel_path")
+        .sortWithinPartitions("rel_path")
+        .withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
+        .write.parquet(scratch)
+    )
+    ranged = spark.read.schema(f"{_ARRIVALS}, part int, id bigint").parquet(scratch)
+    ranges = ranged.groupBy("part").agg(F.min("id"), F.count("*")).collect()
+    shifts, offset = [], 0
+    for part, first_id, count in sorted(ranges):
+        shifts.append({"part": part, "shift": offset - first_id})
+        offset += count
+    return (
+        ranged.join(F.broadcast(local_frame(spark, shifts, "part int, shift bigint")), "part")
+        .select(*files.columns, F.expr(f"(id + shift) div {size}").alias("batch"))
+        .repartition(tasks, "batch")
+    )
+
+
 def checkpoint_path(spark: SparkSession, loader: TableLoader) -> str:
     """Where a table's current generation keeps its progress, outside the landing folder."""
     job = loader.job

@@ -137,6 +137,35 @@ def test_a_backlog_gives_the_same_table_however_it_is_cut(landing, files_per_bat
     assert tuples(landing.table("t"), "n", "_ingest_file_name") == [(10, "a.csv"), (10.5, "b.csv")]
 
 
+def test_a_backlog_is_listed_by_several_tasks_and_streamed_in_path_order(spark, landing, tmp_path):
+    landing.drop({f"t/{n:02}.csv": f"n\n{n}" for n in reversed(range(23))})
+    checkpoints, stored = tmp_path / "checkpoints", []
+    job = replace(
+        landing.job, method="stream", max_files_per_batch=5, checkpoint_root=str(checkpoints)
+    )
+    bronze.ingest(spark, job, lambda *_: stored.append(tuples(landing.table("t"), "n")))
+    assert stored == [[(n,) for n in range(end)] for end in (5, 10, 15, 20, 23)]
+    lists = checkpoints.glob("t/*/arrivals/*.parquet")
+    writing_tasks = [re.search(r"part-(\d+)", path.name)[1] for path in lists]
+    assert len(writing_tasks) == 5 and len(set(writing_tasks)) > 1
+
+
+def test_a_backlog_that_was_published_in_part_is_completed(landing, monkeypatch):
+    landing.drop({f"t/{n}.csv": f"n\n{n}" for n in range(3)})
+    landing.job = replace(landing.job, method="stream", overrides=NO_DEDUPE, max_files_per_batch=2)
+    move = storage.move
+
+    def move_and_crash(*arguments):
+        move(*arguments)
+        raise OSError("a failure made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "move", move_and_crash)
+        assert landing.ingest()["t"].status == "ERROR"
+    landing.ingest()
+    assert tuples(landing.table("t"), "n") == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("count", [2, 600])
 def test_glob_like_names_are_stored_before_their_micro_batch_ends(spark, landing, count):
     landing.drop({f"t/part[{n}].csv": f"n\n{n}" for n in range(count)})

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.frames import local_frame, union_all
+from cupel.frames import local_frame, materialize, union_all
 from cupel.functions.sketches import distinct_sketch
 
 type Star = Mapping[str, DataFrame]
@@ -22,6 +22,8 @@ STAR_TABLES = (*FACTS.values(), "dim_date", *PRODUCT_TABLES)
 GRAIN = ("yyyymm", "channel", "product_category", "product_subcategory")
 MEASURES = ("revenue", "units", "orders", "gross_margin", "avg_order_value")
 LINE_VALUES = ("sales_amount", "order_quantity", "sales_order_number", "total_product_cost")
+# Where order numbers are held in memory, there is a task for every so many lines.
+LINES_PER_TASK = 500_000
 
 
 def month_label(year: Column, month: Column) -> Column:
@@ -126,19 +128,53 @@ def _roll_up(
 
 
 def sales_at_coarser_grains(lines: DataFrame) -> DataFrame:
-    """The gold measures by category, channel, month and in total, from one scan of the lines.
+    """The gold measures by category, channel, month and in total.
 
-    Order counts of finer groups cannot be added up, because an order spans several of them. So
-    the lines are first added up per order and category, and only those sums are rolled up.
+    Order counts of finer groups cannot be added up, because an order spans several of them. So at
+    each grain an order is counted only in the first of its categories. Only a few rows per category
+    are rolled up, and no task holds more order numbers as the lines grow.
     """
     levels = {"month": "yyyymm", "channel": "channel", "category": "product_category"}
-    grain = [*levels.values(), "sales_order_number"]
-    orders = lines.groupBy(grain).agg(*sums())
-    added_up = [F.sum(name).alias(name) for name in orders.columns if name not in grain]
-    totals = _roll_up(orders, levels, [*added_up, order_count()])
+    grain = list(levels.values())
+    order_lines = F.count("sales_order_number").alias("order_lines")
+    amounts = materialize(lines.groupBy(grain).agg(*sums(), order_lines))
+    line_count = amounts.agg(F.sum("order_lines")).collect()[0][0] or 0
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    orders = _orders_by_depth(lines, grain, max(line_count // LINES_PER_TASK + 1, cores))
+
+    finest_first = [f"orders_{depth}" for depth in reversed(range(len(grain) + 1))]
+    added_up = [F.sum(name).alias(name) for name in amounts.columns if name in MEASURES]
+    counted = [F.sum(name).alias(name) for name in finest_first]
+    categories = union_all([amounts, orders]).groupBy(grain).agg(*added_up, *counted)
+    at_grain = F.array(*map(F.sum, finest_first))[F.bit_count(F.grouping_id())]
+    totals = _roll_up(categories, levels, [*added_up, at_grain.alias("orders")])
     return with_order_value(totals.fillna(0, ["orders"]))
 
 
+def _orders_by_depth(lines: DataFrame, grain: Sequence[str], tasks: int) -> DataFrame:
+    """Per group, counts ``orders_<n>`` that add up to the distinct orders by the first n columns.
+
+    Repeats are dropped by group and order first, which spreads out a much-used order number.
+    """
+    order = "sales_order_number"
+    placed = (
+        lines.where(F.col(order).isNotNull())
+        .select(*grain, order)
+        .repartition(tasks, *grain, order)
+        .distinct()
+        .repartition(tasks, order)
+    )
+    groups = Window.partitionBy(order).orderBy(*grain)
+    new_from = F.when(F.row_number().over(groups) == 1, 0)
+    for depth, name in enumerate(grain[:-1], start=1):
+        new_from = new_from.when(~F.col(name).eqNullSafe(F.lag(name).over(groups)), depth)
+    counts = [
+        F.count_if(F.col("new_from") <= depth).alias(f"orders_{depth}")
+        for depth in range(len(grain) + 1)
+    ]
+    return placed.withColumn("new_from", new_from.otherwise(len(grain))).groupBy(grain).agg(*counts)
+
+
 def order_sketches(lines: DataFrame) -> DataFrame:
     """Per gold row, the line count and a mergeable sketch of its order numbers."""
     return lines.groupBy("calendar_year", *GRAIN).agg(

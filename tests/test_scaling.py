@@ -108,6 +108,26 @@ def test_a_rollup_expands_sums_rather_than_lines(spark, sample_dir):
     assert re.search(r"Expand .*\n.*HashAggregate", plan_of(gold.sales_rollup(spark, sample_dir)))
 
 
+def test_a_rollup_counts_orders_in_more_tasks_as_the_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 10)
+    count = 30 * spark.sparkContext.defaultParallelism
+    lines = spark.range(count).selectExpr(
+        "nullif(string(id % 3), '0') AS yyyymm",
+        "nullif(string(id % 2), '0') AS channel",
+        "nullif(string(id % 5), '0') AS product_category",
+        "if(id = 0, NULL, string(id div 7)) AS sales_order_number",
+        "id AS sales_amount",
+        "1 AS order_quantity",
+        "1 AS total_product_cost",
+    )
+    grain = sales.GRAIN[:3]
+    expected = lines.rollup(*grain).agg(F.sum("sales_amount"), sales.order_count())
+    rolled = sales.sales_at_coarser_grains(lines)
+    tasks = re.findall(r"hashpartitioning\(.*sales_order_number#\d+, (\d+)\)", plan_of(rolled))
+    assert set(tasks) == {str(count // 10)}
+    assert tuples(rolled, *grain, "revenue", "orders") == tuples(expected)
+
+
 def test_gold_reads_only_the_columns_that_it_needs(spark, sample_dir):
     plan = plan_of(gold.top_sales_preview(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan

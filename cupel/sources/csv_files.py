@@ -54,12 +54,15 @@ class CsvReader(records.RecordReader):
         )
         self._has_header = is_on(self.options, "header")
         self._spans_lines = is_on(self.options, "multiline") and bool(quote)
-        # One listing serves every pass, so a file is never read without its own header.
+
+    @cached_property
+    def _texts(self) -> DataFrame:
+        """One listing serves every pass, so a file is never read without its own header."""
         scan = self._scan_quoted_records() if self._spans_lines else self.scan_lines()
         is_comment = F.lit(False)
         if (comment := self.options.get("comment")) and not self._spans_lines:
             is_comment = F.col("text").startswith(comment)
-        self._texts = scan.where(~records.is_blank(F.col("text")) & ~is_comment)
+        return scan.where(~records.is_blank(F.col("text")) & ~is_comment)
 
     def headers(self) -> DataFrame:
         """Per file, the lower-cased ``names`` of its header; ``_c0`` and so on without one.
@@ -275,7 +278,7 @@ class CsvReader(records.RecordReader):
         enclosed = dialect.enclosed(F.coalesce(only, F.lit("")))
         only = F.when(records.is_blank(only), "").otherwise(enclosed)
         text = F.coalesce(F.btrim("whole", F.lit("\r\n")), only)
-        return self.files.scan(reader, self.file_format).withColumn("text", text)
+        return records.in_file(self.files.scan(reader, self.file_format), text)
 
     def _filled(self, text: Column) -> Column:
         return self.unless_null_marker(F.when(text != "", text))

@@ -20,6 +20,8 @@ from cupel.sources.settings import FORMATS
 COLLISION_SEPARATOR = "__"
 # Facts about each file, such as its header, are broadcast up to this many files.
 BROADCAST_FILES = 250_000
+# Up to this many files are looked up by name, rather than by listing their folders again.
+NAMED_FILES = 32
 
 # Hadoop's local file system looks for a checksum file, and fails on a name with a colon in it.
 _WITHOUT_CHECKSUMS = {
@@ -101,6 +103,23 @@ class FileSet:
             recursiveFileLookup=True,
             pathGlobFilter=self.name_filter([file_format]),
         )
+        return self._within_bounds(rows)
+
+    def contents(self, file_format: str) -> DataFrame:
+        """The ``uri``, ``size_bytes`` and ``content`` of each file that :meth:`scan` reads."""
+        has_format = F.col("_metadata.file_path").rlike(rf"(?i)\.{file_format}\z")
+        files = self._within_bounds(self._binary_files().where(has_format))
+        return files.select("uri", F.col("_metadata.file_size").alias("size_bytes"), "content")
+
+    def around(self, files: DataFrame) -> Self:
+        """A set that still has the given rows of :meth:`contents`, and is quick to list if few."""
+        found = files.select(self.path_at(F.col("uri"))).take(NAMED_FILES + 1)
+        paths = tuple(f"{self.root}/{path}" for (path,) in found)
+        # Hadoop cannot expand a pattern that has a colon in it, so only plain paths are named.
+        are_plain = all(names.glob_literal(path) == path for path in paths)
+        return replace(self, patterns=paths) if are_plain and len(paths) <= NAMED_FILES else self
+
+    def _within_bounds(self, rows: DataFrame) -> DataFrame:
         uri = F.col("_metadata.file_path")
         # Spark skips hidden names itself, except for some that start with '_'.
         only_in_root = F.substring_index(uri, "/_", self.root.count("/_") + 1) == uri
@@ -129,18 +148,20 @@ class FileSet:
         """One row per visible, non-empty file. No file is opened."""
         if self.chosen:
             return self.chosen.listing
-        reader = self.spark.read.format("binaryFile").options(**_WITHOUT_CHECKSUMS)
-        if self.stem_pattern != "*":
-            reader = reader.option("pathGlobFilter", self.name_filter(FORMATS))
-        binary_files = reader.load(list(self.patterns), recursiveFileLookup=True)
         return describe_files(
-            binary_files.select(
+            self._binary_files().select(
                 self.relative(F.col("path")).alias("rel_path"),
                 F.col("length").alias("size_bytes"),
                 F.col("modificationTime").alias("landed_at"),
             )
         )
 
+    def _binary_files(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").options(**_WITHOUT_CHECKSUMS)
+        if self.stem_pattern != "*":
+            reader = reader.option("pathGlobFilter", self.name_filter(FORMATS))
+        return reader.load(list(self.patterns), recursiveFileLookup=True)
+
 
 def join_file_facts(
     rows: DataFrame, facts: DataFrame, file_count: int, how: str, on: str = "uri"

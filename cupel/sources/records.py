@@ -5,6 +5,7 @@ record nor its file, and whatever does not fit can be kept beside the typed colu
 """
 
 from abc import abstractmethod
+from codecs import BOM_UTF8
 from collections.abc import Collection
 from contextlib import AbstractContextManager
 from functools import cached_property
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
+from cupel import storage
+from cupel.functions.columns import computed_once
 from cupel.functions.text_types import fit, with_plain_numbers
 from cupel.sources.landing import FileSet
 from cupel.sources.settings import TableSettings, is_on
@@ -30,6 +33,18 @@ FAULT = "_ingest_fault"
 # An unsplittable file holds up a load if it exceeds one core's share, within these bounds.
 SMALLEST_STRAGGLER_BYTES = 2**20
 LARGEST_TASK_BYTES = 256 * 2**20
+# Opening a small file costs more than reading it. Up to this size a file is read whole and once,
+# and a task takes such files up to a total that goes by their bytes rather than by their number.
+SMALL_FILE_BYTES = 2**20
+SMALL_FILES_TASK_BYTES = 16 * 2**20
+
+
+class FilesBySize(NamedTuple):
+    """The contents of the ``small`` files, of up to ``limit`` bytes, and where any others are."""
+
+    small: DataFrame
+    limit: int
+    bulk: FileSet | None
 
 
 class RecordReader(AbstractContextManager):
@@ -44,8 +59,14 @@ class RecordReader(AbstractContextManager):
         self.infers_types = is_on(self.options, "inferschema", default=True)
         self.declared_names = [field.name.lower() for field in settings.declared()]
         self._cached: list[DataFrame] = []
+        self._is_open = False
+
+    def __enter__(self) -> Self:
+        self._is_open = True
+        return self
 
     def __exit__(self, *_) -> None:
+        self._is_open = False
         for rows in self._cached:
             rows.unpersist()
 
@@ -62,11 +83,35 @@ class RecordReader(AbstractContextManager):
         """
 
     def scan_lines(self) -> DataFrame:
-        """Every line's ``text``, decoded and without its ending, with its file's ``uri``."""
-        reader = self.files.spark.read.format("text")
+        """Every line's ``text``, decoded and without its ending, placed as by :func:`in_file`."""
+        if "linesep" in self.options:
+            lines = self._stream_lines(self.files)
+        else:
+            small, limit, bulk = self.by_size
+            lines = _lines_of(small)
+            if bulk:
+                lines = lines.unionByName(self._stream_lines(bulk, larger_than=limit))
+        return lines.withColumn("text", without_line_end(self.decoded(F.col("text"))))
+
+    def _stream_lines(self, files: FileSet, larger_than: int = 0) -> DataFrame:
+        reader = files.spark.read.format("text")
         reader = reader.option("lineSep", self.options.get("linesep", "\n"))
-        text = without_line_end(self.decoded(F.col("value")))
-        return self.files.scan(reader, self.file_format).withColumn("text", text)
+        scan = files.scan(reader, self.file_format)
+        return in_file(scan.where(F.col("_metadata.file_size") > larger_than), F.col("value"))
+
+    @cached_property
+    def by_size(self) -> FilesBySize:
+        """Inside the reader's context, all passes share one reading of the small files."""
+        spark, size = self.files.spark, F.col("size_bytes")
+        contents = self.files.contents(self.file_format)
+        limit = min(SMALL_FILE_BYTES, storage.split_bytes(spark))
+        cores = spark.sparkContext.defaultParallelism
+        figures = F.sum(F.when(size <= limit, size)), F.bool_or(size > limit)
+        small_bytes, has_bulk = contents.select(size).coalesce(cores).agg(*figures).collect()[0]
+        tasks = cores * ((small_bytes or 0) // (cores * SMALL_FILES_TASK_BYTES) + 1)
+        small = contents.where(size <= limit).repartition(tasks, "uri")
+        bulk = self.files.around(contents.where(size > limit)) if has_bulk else None
+        return FilesBySize(self.keep(small) if self._is_open else small, limit, bulk)
 
     def decoded(self, raw: Column) -> Column:
         encoding = self.options.get("encoding")
@@ -99,13 +144,36 @@ class RecordReader(AbstractContextManager):
         return text if marker is None else F.when(text != marker, text)
 
 
+def in_file(scan: DataFrame, text: Column) -> DataFrame:
+    """Each ``text`` with its file's ``uri`` and ``size_bytes``.
+
+    A file's first text has its least ``scan_order``.
+    """
+    scan_order = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    size = F.col("_metadata.file_size").alias("size_bytes")
+    return scan.select("uri", size, scan_order.alias("scan_order"), text.alias("text"))
+
+
+def _lines_of(contents: DataFrame) -> DataFrame:
+    """Cut whole files into the lines that Spark's text source finds in them, byte for byte."""
+    content = F.col("content")
+    start = F.when(F.substring(content, 1, len(BOM_UTF8)) == BOM_UTF8, len(BOM_UTF8)).otherwise(0)
+    end = F.length(content) - (F.substring(content, -1, 1) == b"\n").cast("int")
+    # Latin-1 has a character for every byte, so splitting spoils no text in any other encoding.
+    lines = F.split(F.decode(F.substring(content, start + 1, end - start), "ISO-8859-1"), "\n")
+    return (
+        contents.where(F.length(content) > start)
+        .select("uri", "size_bytes", F.posexplode(lines).alias("scan_order", "text"))
+        .withColumn("text", computed_once(F.encode("text", "ISO-8859-1").cast("string")))
+    )
+
+
 def first_in_file(lines: DataFrame, value: Column, *aggregates: Column) -> DataFrame:
     """Per file of a line scan: ``value`` on its ``first`` line, ``size_bytes`` and aggregates."""
-    scan_order = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     # Collecting makes Spark aggregate in a hash table. For texts alone it would sort the lines.
-    size = F.collect_set("_metadata.file_size")[0].alias("size_bytes")
+    size = F.collect_set("size_bytes")[0].alias("size_bytes")
     first = F.min_by(value, "scan_order").alias("first")
-    return lines.withColumn("scan_order", scan_order).groupBy("uri").agg(first, size, *aggregates)
+    return lines.groupBy("uri").agg(first, size, *aggregates)
 
 
 class FileSizes(NamedTuple):

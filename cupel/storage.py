@@ -68,6 +68,11 @@ def partition_folders(spark: SparkSession, table: str) -> list[str]:
     return [unquote(partitions.apply(at).location().toString()) for at in range(partitions.size())]
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The size above which the session always shares a file out among tasks."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

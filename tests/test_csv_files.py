@@ -16,7 +16,7 @@ from cupel.sources import records
 from cupel.sources.csv_files import CsvReader
 from cupel.sources.landing import FileSet
 from cupel.sources.settings import FAULTS, TableSettings
-from tests.support import frame, in_order, tuples
+from tests.support import frame, in_order, tuples, write_files
 
 _FIELDS = st.text('ab ,|\t"\\$é\n\ufdd3\ufdd4')
 
@@ -211,3 +211,32 @@ def test_settings_precedence_and_validation():
     for mistake in (*mistakes, {"read_options": {"mode": "lenient"}}):
         with pytest.raises(ValueError):
             TableSettings(**mistake)
+
+
+def test_small_files_are_opened_once_for_all_passes(spark, landing):
+    landing.drop({"a.csv": "n,v\n1,x\n,\n", "b.csv": "v,n\ny,2"})
+    with CsvReader(FileSet.under(spark, landing.job.root), TableSettings()) as reader:
+        assert reader.headers().count() == 2
+        for name in ("a.csv", "b.csv"):
+            (landing.folder / name).unlink()
+        typed = reader.typed(reader.discover())
+        assert tuples(typed, "n", "v") == [(None, None), (1, "x"), (2, "y")]
+
+
+@pytest.mark.parametrize("small_bytes, named_files", [(100, 32), (5, 32), (5, 1)])
+def test_small_and_bulk_files_are_cut_into_the_same_lines(
+    spark, tmp_path, monkeypatch, small_bytes, named_files
+):
+    monkeypatch.setattr(records, "SMALL_FILE_BYTES", small_bytes)
+    monkeypatch.setattr("cupel.sources.landing.NAMED_FILES", named_files)
+    mark = "\N{BYTE ORDER MARK}".encode()
+    bodies = [b"", b"\n", b"a", b"\na\n\n", b"a\r\nb\rc\r\n", b"\xff\xe9\n\xc3\n\x00\x85"]
+    bodies += [mark, mark + b"\n", mark + "é\n".encode() + mark + b"b"]
+    root = write_files(tmp_path, {f"{n}:00.csv": body for n, body in enumerate(bodies)})
+
+    def lines(**options):
+        with CsvReader(FileSet.under(spark, root), TableSettings(read_options=options)) as reader:
+            scan = reader.scan_lines().withColumn("text", F.hex("text"))
+            return tuples(scan, "uri", "text"), tuples(records.first_in_file(scan, F.col("text")))
+
+    assert lines() == lines(lineSep="\n")

@@ -212,10 +212,13 @@ class JsonReader(records.RecordReader):
         return lines.unionByName(self._document_texts(documents, sizes))
 
     def _document_texts(self, documents: DataFrame, sizes: records.FileSizes) -> DataFrame:
-        reader = self.files.spark.read.format("text").option("wholetext", True)
-        # The size test prunes the listing, so a bulk JSON Lines export is never read whole.
-        small_enough = F.col("_metadata.file_size") <= sizes.largest
-        bodies = self.files.scan(reader, "json").where(small_enough)
+        small, limit, bulk = self.by_size
+        bodies = small.select("uri", F.col("content").cast("string").alias("value"))
+        if bulk and sizes.largest > limit:
+            reader = bulk.spark.read.format("text").option("wholetext", True)
+            # The size test prunes the listing, so a bulk JSON Lines export is never read whole.
+            in_range = F.col("_metadata.file_size").between(limit + 1, sizes.largest)
+            bodies = bodies.union(bulk.scan(reader, "json").where(in_range).select("uri", "value"))
         bodies = join_file_facts(bodies, documents, sizes.files, "left_semi")
         body = F.ltrim(self.decoded(F.col("value")), F.lit("\N{BYTE ORDER MARK}"))
         texts = self._in_standard_json(bodies.withColumn("text", body)).select("uri", "text")

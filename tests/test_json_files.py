@@ -208,3 +208,15 @@ def test_members_of_any_depth_are_found(landing):
         deep = {"in": deep}
     table = landing.load({"a.json": json.dumps(deep)})
     assert tuples(table, ".".join(["in"] * 7), "_rescued_data") == [(1, None)]
+
+
+def test_small_documents_are_opened_once_for_all_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cupel.sources.records.SMALL_FILE_BYTES", 10)
+    small = {"lines.json": '{"n": 1}\n', "array.json": '[{"n": 2}]'}
+    bulk = {"long.json": '[{"n": 3}]\n', "export.json": '{"n": 4}\n{"n": 5}\n'}
+    files = FileSet.under(spark, write_files(tmp_path, small | bulk))
+    with JsonReader(files, TableSettings()) as reader:
+        schema = reader.discover()
+        for name in small:
+            (tmp_path / name).unlink()
+        assert tuples(reader.typed(schema), "n") == [(n,) for n in range(1, 6)]

@@ -117,7 +117,7 @@ class TableLoader:
 
     def load(self, files: FileSet, formats: Sequence[str]) -> None:
         """Read ``files``, type and stamp their records, and store those that are new."""
-        settings = self.plan.settings
+        settings, files = self.plan.settings, files.listed()
         with self._typed(files, formats) as (_, typed):
             stamped = with_lineage(typed, settings.identity, self.job.load_time)
             if settings.quarantine:

@@ -46,7 +46,8 @@ class FileSet:
     """Some of the files under a landing root, described by glob patterns.
 
     ``root`` is fully qualified. ``patterns`` name files, or folders to descend into, and a file's
-    stem has to match ``stem_pattern``. If some are ``chosen``, only those count.
+    stem has to match ``stem_pattern``. If some are ``chosen``, only those count. With a
+    ``snapshot``, listings and contents come from that instead of from the folder as it is by then.
     """
 
     spark: SparkSession
@@ -54,6 +55,7 @@ class FileSet:
     patterns: tuple[str, ...]
     stem_pattern: str = "*"
     chosen: Choice | None = None
+    snapshot: DataFrame | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Self:
@@ -85,6 +87,10 @@ class FileSet:
         )
         return replace(self, chosen=Choice(listing, *bounds.collect()[0]))
 
+    def listed(self) -> Self:
+        """The files that are there now, so that several steps can share one walk of the folder."""
+        return replace(self, snapshot=self._binary_files())
+
     def name_filter(self, formats: Sequence[str]) -> str:
         extensions = ",".join(map(names.any_case_glob, formats))
         return f"{self.stem_pattern}.{{{extensions}}}"
@@ -157,6 +163,8 @@ class FileSet:
         )
 
     def _binary_files(self) -> DataFrame:
+        if self.snapshot is not None:
+            return self.snapshot
         reader = self.spark.read.format("binaryFile").options(**_WITHOUT_CHECKSUMS)
         if self.stem_pattern != "*":
             reader = reader.option("pathGlobFilter", self.name_filter(FORMATS))

@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameReader
 
 from cupel import storage
 from cupel.errors import LimitError, PreflightError
@@ -23,6 +24,19 @@ from tests.support import frame, tuples
 NO_DEDUPE = {"t": TableSettings(dedupe=False)}
 
 
+@pytest.fixture
+def walks(monkeypatch):
+    """The last name of every path that Spark is asked to list recursively."""
+    walked, load = [], DataFrameReader.load
+
+    def noting(reader, paths, **options):
+        walked.extend(path.rpartition("/")[2] for path in paths)
+        return load(reader, paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", noting)
+    return walked
+
+
 def test_preflight_stops_before_any_write(spark, landing):
     landing.drop({"notes.txt": "x", "_hidden/a.csv": "a\n1", "empty.csv": ""})
     mistakes = {
@@ -299,3 +313,12 @@ def test_an_archive_cannot_write_outside_its_folder(spark, landing):
     archive = frame(spark, "rel_path string, body string", [("a/../../out.csv", "x")])
     with pytest.raises(PythonException, match="leaves the landing folder"):
         restore(archive, landing.job.root)
+
+
+def test_both_formats_and_the_quarantine_share_one_listing(landing, walks):
+    vetted = {"formats": ["csv", "json"], "schema": "n int", "quarantine": ["bad_value"]}
+    landing.load({"a.csv": "n\n1\nword"}, **vetted)
+    walks.clear()
+    assert tuples(landing.load({"b.json": '{"n": 2}'}, **vetted), "n") == [(1,), (2,)]
+    assert tuples(landing.table("t__quarantine"), "raw_record") == [("word",)]
+    assert walks.count("t") == 1

@@ -322,3 +322,10 @@ def test_both_formats_and_the_quarantine_share_one_listing(landing, walks):
     assert tuples(landing.load({"b.json": '{"n": 2}'}, **vetted), "n") == [(1,), (2,)]
     assert tuples(landing.table("t__quarantine"), "raw_record") == [("word",)]
     assert walks.count("t") == 1
+
+
+def test_a_stream_finds_and_loads_new_files_from_one_listing(landing, walks):
+    landing.drop({"t/a.csv": "n\n1"}).ingest()
+    walks.clear()
+    report = landing.drop({"t/b.csv": "n\n1\n2"}).ingest(method="stream")["t"]
+    assert (report.rows_written, report.table_rows, walks.count("t")) == (1, 2, 1)

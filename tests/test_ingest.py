@@ -329,3 +329,9 @@ def test_a_stream_finds_and_loads_new_files_from_one_listing(landing, walks):
     walks.clear()
     report = landing.drop({"t/b.csv": "n\n1\n2"}).ingest(method="stream")["t"]
     assert (report.rows_written, report.table_rows, walks.count("t")) == (1, 2, 1)
+
+
+def test_all_micro_batches_of_a_backlog_share_one_listing(landing, walks):
+    landing.drop({"t/a.csv": "n\n1\n1", "t/b.csv": "n\n1"})
+    report = landing.ingest(method="stream", overrides=NO_DEDUPE, max_files_per_batch=1)["t"]
+    assert (report.table_rows, walks.count("t")) == (3, 1)

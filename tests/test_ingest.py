@@ -335,3 +335,12 @@ def test_all_micro_batches_of_a_backlog_share_one_listing(landing, walks):
     landing.drop({"t/a.csv": "n\n1\n1", "t/b.csv": "n\n1"})
     report = landing.ingest(method="stream", overrides=NO_DEDUPE, max_files_per_batch=1)["t"]
     assert (report.table_rows, walks.count("t")) == (3, 1)
+
+
+def test_an_append_without_deduplication_lists_each_source_once(landing, walks):
+    landing.job = replace(landing.job, separate_collisions=True, overrides=NO_DEDUPE)
+    landing.drop({"t/a.csv": "n\n1"}).ingest()
+    walks.clear()
+    report = landing.drop({"t/b.csv": "n\n1", "t!/a.csv": "n\n1"}).ingest()
+    assert {name: row.table_rows for name, row in report.items()} == {"t": 2, "t__2": 1}
+    assert (walks.count("t"), walks.count("t!")) == (1, 1)

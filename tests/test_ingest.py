@@ -344,3 +344,9 @@ def test_an_append_without_deduplication_lists_each_source_once(landing, walks):
     report = landing.drop({"t/b.csv": "n\n1", "t!/a.csv": "n\n1"}).ingest()
     assert {name: row.table_rows for name, row in report.items()} == {"t": 2, "t__2": 1}
     assert (walks.count("t"), walks.count("t!")) == (1, 1)
+
+
+def test_a_stream_of_json_lines_and_documents_lists_its_folder_once(landing, walks):
+    landing.drop({"t/a.json": '{"n": 1}', "t/b.json": '[{"n": 2}]'}).ingest(method="stream")
+    assert tuples(landing.table("t"), "n") == [(1,), (2,)]
+    assert walks.count("t") == 1

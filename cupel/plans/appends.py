@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cupel.frames import cached
+from cupel.frames import cached, materialize
 from cupel.functions.lineage import FILE_PATH, RECORD_HASH
 from cupel.operators.dedupe import missing_copies, one_per_record, relevant_keys
 from cupel.sources import tables
@@ -61,10 +61,22 @@ def append_file_records(
     with cached(paths):
         held = join_file_facts(stored, paths, paths.count(), "left_semi", FILE_PATH)
         if not held.isEmpty():
-            records = missing_copies(records, held.select(FILE_PATH, RECORD_HASH))
+            records = _not_yet_held(records, held.select(FILE_PATH, RECORD_HASH))
         return _counted(tables.append, _arranged(records, spec), table, spec)
 
 
+def _not_yet_held(records: DataFrame, held: DataFrame) -> DataFrame:
+    """Hashes alone tell which files lack a copy, so only the records of those are shuffled."""
+    lacking = records.select(held.columns).exceptAll(held)
+    unfinished = materialize(lacking.select(FILE_PATH).distinct())
+    if not (count := unfinished.count()):
+        return records.limit(0)
+    return missing_copies(
+        join_file_facts(records, unfinished, count, "left_semi", FILE_PATH),
+        join_file_facts(held, unfinished, count, "left_semi", FILE_PATH),
+    )
+
+
 def _arranged(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.buckets:
         return rows.repartition(spec.buckets.count, spec.buckets.column)

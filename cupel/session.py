@@ -23,6 +23,8 @@ JOB_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Landed files are mostly small. By default a task would take no more than 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # The JVM only interprets a longer method, and typing all fields of a record soon makes one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keeps one sketch per gold row in a hash table instead of sorting all the sales lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Stream state lives on the executors' disks, and only its changes are checkpointed.

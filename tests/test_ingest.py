@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameReader
 from cupel import storage
 from cupel.errors import LimitError, PreflightError
 from cupel.frames import METADATA_LIMIT_SETTING, materialize
-from cupel.plans import bronze, feeds, history
+from cupel.plans import appends, bronze, feeds, history
 from cupel.plans.discovery import METHODS, Ingest
 from cupel.sources import tables
 from cupel.sources.archive import restore
@@ -350,3 +350,19 @@ def test_a_stream_of_json_lines_and_documents_lists_its_folder_once(landing, wal
     landing.drop({"t/a.json": '{"n": 1}', "t/b.json": '[{"n": 2}]'}).ingest(method="stream")
     assert tuples(landing.table("t"), "n") == [(1,), (2,)]
     assert walks.count("t") == 1
+
+
+def test_a_replay_shuffles_only_the_records_of_files_that_lack_a_copy(landing, monkeypatch):
+    compared, missing_copies = [], appends.missing_copies
+
+    def noting(rows, held):
+        compared.append(tuples(rows.select("_ingest_file_name").distinct()))
+        return missing_copies(rows, held)
+
+    monkeypatch.setattr(appends, "missing_copies", noting)
+    landing.load({"a.csv": "n\n1\n1", "b.csv": "n\n2", "c.csv": "n\n3"}, dedupe=False)
+    for again in ({"b.csv": "n\n2\n2", "c.csv": "n\n4"}, {"a.csv": "n,v\n1,\n1,"}):
+        stored = landing.load(again, dedupe=False)
+        assert tuples(stored, "n") == [(1,), (1,), (2,), (2,), (3,), (4,)]
+    assert compared == [[("b.csv",), ("c.csv",)]]
+    assert "v" in stored.columns

@@ -161,3 +161,9 @@ def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PreflightError, match=session.SHARED_FOLDER_SETTING):
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_generated_methods_stay_short_enough_for_the_jvm_to_compile(spark):
+    fresh = spark.newSession()
+    session.apply_defaults(fresh)
+    assert int(fresh.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.frames import cached, materialize
-from cupel.functions.lineage import FILE_PATH, RECORD_HASH
+from cupel.functions.lineage import FILE_PATH, INGEST_DATE, RECORD_HASH
 from cupel.operators.dedupe import missing_copies, one_per_record, relevant_keys
 from cupel.sources import tables
 from cupel.sources.landing import FileSet, join_file_facts
+from cupel.sources.records import FileSizes
+from cupel.sources.settings import FORMATS
 from cupel.sources.tables import Buckets, TableSpec
 
 log = logging.getLogger(__name__)
 
+# A load with less than this for each core is gathered for writing, so as not to make tiny files.
+WRITING_TASK_BYTES = 4 * 2**20
+
 
 def append_new_records(
     records: DataFrame, table: str, spec: TableSpec = tables.PLAIN, overwrite: bool = False
@@ -48,21 +53,38 @@ def append_file_records(
     table: str,
     spec: TableSpec = tables.PLAIN,
     overwrite: bool = False,
+    whole_files: bool = False,
 ) -> int:
     """Store every record as often as its file holds it, however often the file is loaded.
 
     If the table already has rows from one of ``files``, after a replay or a half-finished write,
-    only the missing copies are added. Returns the number of rows stored.
+    only the missing copies are added. Returns the number of rows stored. ``whole_files`` says that
+    the records are still spread over tasks as the files were read, rather than a few picked out.
     """
+
+    def for_writing(layout: TableSpec) -> DataFrame:
+        return records if whole_files and _fills_tasks(files, layout) else _arranged(records, spec)
+
     stored = None if overwrite else tables.read_if_exists(records.sparkSession, table)
     if stored is None:
-        return _counted(tables.replace, _arranged(records, spec), table, spec)
+        return _counted(tables.replace, for_writing(spec), table, spec)
     paths = files.listing().select(F.col("rel_path").alias(FILE_PATH))
     with cached(paths):
         held = join_file_facts(stored, paths, paths.count(), "left_semi", FILE_PATH)
-        if not held.isEmpty():
-            records = _not_yet_held(records, held.select(FILE_PATH, RECORD_HASH))
-        return _counted(tables.append, _arranged(records, spec), table, spec)
+        if held.isEmpty():
+            new = for_writing(tables.describe(records.sparkSession, table))
+        else:
+            new = _arranged(_not_yet_held(records, held.select(FILE_PATH, RECORD_HASH)), spec)
+        return _counted(tables.append, new, table, spec)
+
+
+def _fills_tasks(files: FileSet, spec: TableSpec) -> bool:
+    """Whether a load has one partition, and is large enough to be written where it is read."""
+    if spec.buckets or set(spec.partition_by) - {INGEST_DATE}:
+        return False
+    cores = files.spark.sparkContext.defaultParallelism
+    data_files = files.listing().where(F.col("ext").isin(*FORMATS))
+    return FileSizes.of(data_files).total >= cores * WRITING_TASK_BYTES
 
 
 def _not_yet_held(records: DataFrame, held: DataFrame) -> DataFrame:

@@ -173,7 +173,9 @@ class TableLoader:
             stamped = stamped.withColumn(records.FAULT, fault).where(F.col(records.FAULT).isNull())
         rows = stamped.drop(*_WORKING_COLUMNS)
         if not settings.dedupe:
-            written = appends.append_file_records(rows, files, table, spec, self._overwrite)
+            written = appends.append_file_records(
+                rows, files, table, spec, self._overwrite, whole_files=True
+            )
         else:
             if settings.hash_buckets:
                 spec = replace(spec, buckets=Buckets(lineage.RECORD_HASH, settings.hash_buckets))

@@ -5,6 +5,7 @@ Restoring an archive, in full or up to a day, reproduces what the ingest saw at
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from cupel.sources.landing import describe_files
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
+_REMEMBERED_FOLDERS = 1024
 
 
 def list_archive(archive: DataFrame) -> DataFrame:
@@ -36,6 +38,7 @@ def restore(archive: DataFrame, folder: str) -> None:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
+        make_folder = lru_cache(_REMEMBERED_FOLDERS)(file_system.create_dir)
         for batch in batches:
             for path, body in zip(batch["rel_path"].to_pylist(), batch["body"], strict=True):
                 if ".." in path.split("/"):
@@ -43,7 +46,7 @@ def restore(archive: DataFrame, folder: str) -> None:
                 target = f"{root}/{path}"
                 parent = target.rpartition("/")[0]
                 partial = f"{parent}/.{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
+                make_folder(parent)
                 with file_system.open_output_stream(partial, compression=None) as stream:
                     stream.write(body.as_buffer())
                 file_system.move(partial, target)

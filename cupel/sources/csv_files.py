@@ -67,9 +67,10 @@ class CsvReader(records.RecordReader):
     def headers(self) -> DataFrame:
         """Per file, the lower-cased ``names`` of its header; ``_c0`` and so on without one.
 
-        The ``first`` record is known to be ``unique`` if it is the file's only one without a digit.
+        The ``first`` record is known to be ``unique`` if it is the file's only one that has a
+        letter and no digit.
         """
-        wordy, first_is_wordy = (~F.col(name).rlike("[0-9]") for name in ("text", "first"))
+        wordy, first_is_wordy = _is_wordy(F.col("text")), _is_wordy(F.col("first"))
         firsts = records.first_in_file(self._texts, F.col("text"), F.count_if(wordy).alias("wordy"))
         fields = self.dialect.split(F.col("first"))
         if self._has_header:
@@ -261,6 +262,7 @@ class CsvReader(records.RecordReader):
         """The ``text`` of each record, where quoted fields may span lines.
 
         The schema has a single column, so Spark hands over any wider record whole, as corrupt.
+        Inside the reader's context, all passes share one such scan.
         """
         dialect = self.dialect
         passed = {name: self.options[name] for name in _PASSED_TO_SPARK if name in self.options}
@@ -278,7 +280,8 @@ class CsvReader(records.RecordReader):
         enclosed = dialect.enclosed(F.coalesce(only, F.lit("")))
         only = F.when(records.is_blank(only), "").otherwise(enclosed)
         text = F.coalesce(F.btrim("whole", F.lit("\r\n")), only)
-        return records.in_file(self.files.scan(reader, self.file_format), text)
+        scan = records.in_file(self.files.scan(reader, self.file_format), text)
+        return self.keep(scan) if self._is_open else scan
 
     def _filled(self, text: Column) -> Column:
         return self.unless_null_marker(F.when(text != "", text))
@@ -289,6 +292,10 @@ def _json_object(members: dict[str, Column]) -> Column:
     return F.to_json(F.struct(*by_name), _WITHOUT_NULLS)
 
 
+def _is_wordy(text: Column) -> Column:
+    return ~text.rlike("[0-9]") & text.rlike(r"\p{L}")
+
+
 def _is_positional(name: str) -> bool:
     return re.fullmatch(r"_c[0-9]+", name) is not None
 

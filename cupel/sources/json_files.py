@@ -209,7 +209,8 @@ class JsonReader(records.RecordReader):
         if not sizes.files:
             return lines
         lines = join_file_facts(lines, documents, sizes.files, "left_anti")
-        return lines.unionByName(self._document_texts(documents, sizes))
+        members = self._document_texts(documents, sizes)
+        return lines.unionByName(self.keep(members) if self._is_open else members)
 
     def _document_texts(self, documents: DataFrame, sizes: records.FileSizes) -> DataFrame:
         small, limit, bulk = self.by_size

@@ -240,3 +240,20 @@ def test_small_and_bulk_files_are_cut_into_the_same_lines(
             return tuples(scan, "uri", "text"), tuples(records.first_in_file(scan, F.col("text")))
 
     assert lines() == lines(lineSep="\n")
+
+
+def test_multi_line_files_are_opened_once_for_all_passes(spark, landing):
+    landing.drop({"a.csv": 'n,v\n1,"x\ny"\n', "b.csv": "v,n\nz,2"})
+    settings = TableSettings(read_options={"multiLine": True})
+    with CsvReader(FileSet.under(spark, landing.job.root), settings) as reader:
+        assert reader.headers().count() == 2
+        for name in ("a.csv", "b.csv"):
+            (landing.folder / name).unlink()
+        assert tuples(reader.typed(reader.discover()), "n", "v") == [(1, "x\ny"), (2, "z")]
+
+
+def test_an_empty_record_starts_no_search_for_repeated_headers(spark, landing):
+    landing.drop({"a.csv": "n,v\n,\n1,x", "b.csv": "n,v\nn,v", "c.csv": ",\n,"})
+    with CsvReader(FileSet.under(spark, landing.job.root), TableSettings()) as reader:
+        found = tuples(reader.headers(), "rel_path", "unique")
+    assert found == [("a.csv", True), ("b.csv", False), ("c.csv", False)]

@@ -366,3 +366,19 @@ def test_a_replay_shuffles_only_the_records_of_files_that_lack_a_copy(landing, m
         assert tuples(stored, "n") == [(1,), (1,), (2,), (2,), (3,), (4,)]
     assert compared == [[("b.csv",), ("c.csv",)]]
     assert "v" in stored.columns
+
+
+def test_a_large_load_is_written_by_the_tasks_that_read_it(spark, landing, monkeypatch):
+    def files_after(wave, **settings):
+        files = {f"{wave}-{n}.csv": f"wave,n\n{wave},{n}" for n in range(20)}
+        stored = landing.load(files, dedupe=False, **settings)
+        assert tuples(stored, "wave", "n") == [(w, n) for w in range(wave + 1) for n in range(20)]
+        return tables.count_files(spark, f"{landing.job.bronze_schema}.t")
+
+    monkeypatch.setattr("cupel.sources.records.SMALL_FILES_TASK_BYTES", 50)
+    landing.job = replace(landing.job, method="stream")
+    assert files_after(0) == 1
+    monkeypatch.setattr(appends, "WRITING_TASK_BYTES", 0)
+    assert files_after(1) > 2
+    landing.job = replace(landing.job, overwrite=True)
+    assert files_after(2, partition_by=["wave"]) == 3

@@ -19,7 +19,7 @@ from cupel.sources.archive import restore
 from cupel.sources.landing import FileSet
 from cupel.sources.settings import TableSettings
 from cupel.streaming.watch import ingest_continuously
-from tests.support import frame, tuples
+from tests.support import Landing, frame, tuples
 
 NO_DEDUPE = {"t": TableSettings(dedupe=False)}
 
@@ -382,3 +382,27 @@ def test_a_large_load_is_written_by_the_tasks_that_read_it(spark, landing, monke
     assert files_after(1) > 2
     landing.job = replace(landing.job, overwrite=True)
     assert files_after(2, partition_by=["wave"]) == 3
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_planning_and_loading_share_one_walk_of_each_source(landing, walks, method):
+    landing.drop({"t/x/a.csv": "n\n1", "T!/b.csv": "n\n2", "u.json": '{"n": 3}'})
+    landing.drop(dict.fromkeys(["_x/a.csv", "v._COPYING_/a.csv", "t/_k=1/a.csv"], "n\n9"))
+    report = landing.ingest(method=method)
+    assert {name: row.table_rows for name, row in report.items()} == {"t": 2, "u": 1}
+    assert sorted(walks) == ["T!", "t", "u.json"]
+
+
+def test_bulk_files_are_read_without_walking_their_folder_again(landing, walks, monkeypatch):
+    monkeypatch.setattr("cupel.sources.records.SMALL_FILE_BYTES", 3)
+    plain = Landing(landing.workspace, landing.folder.with_name("plain"))
+    stored = plain.load({f"{n}.csv": f"n\n{n}" for n in range(50)})
+    assert tuples(stored, "n") == [(n,) for n in range(50)]
+    assert walks.count("t") == 1
+
+
+@pytest.mark.parametrize("notes", [["10:00.txt"], [f"{n}.txt" for n in range(70)]])
+def test_a_root_with_odd_or_many_entries_is_walked_as_a_whole(landing, walks, notes):
+    landing.drop(dict.fromkeys(notes, "x"))
+    assert tuples(landing.load({"a.csv": "n\n1"}), "n") == [(1,)]
+    assert len(walks) == 2
